@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kithdex.functions.fields import integer
+# Three unsigned integers short enough to be a month, a day and a year from 1 to 9999.
+_DATE_SHAPE = r"^ *\+?0*\d{1,2} */ *\+?0*\d{1,2} */ *\+?0*[1-9]\d{0,3} *(/|\z)"
+# Any two pieces, and then an integer.
+_YEAR_SHAPE = r"^[^/]*/[^/]*/ *[+-]?\d+ *(/|\z)"
 
 
-def _piece(text: Column, position: int) -> Column:
-    return integer(F.get(F.split(text, "/"), position))
+def _piece(text: Column, place: int) -> Column:
+    return F.substring_index(F.substring_index(text, "/", place), "/", -1)
 
 
 def _date_or_null(year: Column, month: Column, day: Column) -> Column:
@@ -22,13 +25,13 @@ def birth_date(text: Column) -> Column:
 
     The year is literal and lies between 1 and 9999, so ``1/2/96`` is in the year 96.
     """
-    month, day, year = (_piece(text, position).try_cast("int") for position in range(3))
-    return F.when(year.between(1, 9999), _date_or_null(year, month, day))
+    month, day, year = (_piece(text, place).try_cast("int") for place in (1, 2, 3))
+    return F.when(text.rlike(_DATE_SHAPE), _date_or_null(year, month, day))
 
 
 def birth_year(text: Column) -> Column:
     """The third piece of the text if it is an integer, whether or not the date is real."""
-    return _piece(text, 2)
+    return F.when(text.rlike(_YEAR_SHAPE), _piece(text, 3).try_cast("bigint"))
 
 
 def age(born: Column, as_of: date | None = None) -> Column:

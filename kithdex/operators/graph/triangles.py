@@ -14,6 +14,7 @@ from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import PAIR, attach_to_both, both_directions, pair_of
 from kithdex.plans.ranking import highest_with_ties, top_per_group
 from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.sets import explode_common
 from kithdex.plans.skew import HotKeys
 
 CORNERS = ["low", "middle", "high"]
@@ -34,16 +35,15 @@ def _upward_lists(graph: FriendGraph) -> DataFrame:
 
 
 def _closed(graph: FriendGraph, upward: DataFrame, chosen: Column) -> DataFrame:
-    """For each chosen friendship of ``low`` and ``middle``, the ``highs`` that close a triangle."""
+    """The triangles on each chosen friendship of ``low`` and ``middle``."""
     bases = upward.where(F.size("above") > 1).withColumn("middle", F.explode("above")).where(chosen)
     joined = graph.hubs.join(bases, upward.toDF("middle", "further"), "middle")
-    return joined.select("low", "middle", F.array_intersect("above", "further").alias("highs"))
+    return explode_common(joined, "further", "above", "high").select(CORNERS)
 
 
 def triangles(graph: FriendGraph) -> DataFrame:
     """Each set of three mutual friends once, as ``low``, ``middle`` and ``high``."""
-    closed = _closed(graph, _upward_lists(graph), F.lit(True))
-    return closed.select("low", "middle", F.explode("highs").alias("high"))
+    return _closed(graph, _upward_lists(graph), F.lit(True))
 
 
 def _sides(found: DataFrame) -> DataFrame:
@@ -128,10 +128,10 @@ def estimate_triangles(
     """
     upward = _upward_lists(graph)
     draw = F.pmod(F.xxhash64("low", "middle"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    n_closed = F.size("highs").cast("bigint")
     rate = min(1.0, first_sample / max(graph.friendships.count(), 1))
     while True:
-        sums = _closed(graph, upward, draw < rate).agg(F.sum(n_closed), F.sum(n_closed * n_closed))
+        counts = _closed(graph, upward, draw < rate).groupBy("low", "middle").count()
+        sums = counts.agg(F.sum("count"), F.sum(F.col("count") ** 2))
         total, squares = (value or 0 for value in sums.first())
         margin = _STANDARD_ERRORS * math.sqrt((1 - rate) * squares)
         if rate == 1.0 or margin < relative_error * total:

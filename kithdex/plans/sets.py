@@ -16,6 +16,19 @@ _PAGE_KEY = ["_owner", "_page"]
 # The page number of a set that is not cut up. Pages of a large set count from 1.
 _WHOLE = 0
 _PAGES_PER_INLINE_SET = 16
+# Up to about this many comparisons, scanning two arrays is faster than building a hash set.
+_MAX_COMPARISONS = 1024
+
+
+def explode_common(rows: DataFrame, first: str, second: str, name: str) -> DataFrame:
+    """Replace two arrays of distinct values by one row per value ``name`` that both hold."""
+    is_long = F.size(first).cast("bigint") * F.size(second) > _MAX_COMPARISONS
+    candidates = F.when(is_long, F.array_intersect(first, second)).otherwise(F.col(first))
+    return (
+        rows.withColumn(name, F.explode(candidates))
+        .where(is_long | F.array_contains(second, F.col(name)))
+        .drop(first, second)
+    )
 
 
 class SetTable:
@@ -93,8 +106,7 @@ class SetTable:
         """
         hot = self._hot_pages(pairs, first, second)
         found = hot.join(self._probes(pairs, first, second, hot), self._pages, _PAGE_KEY)
-        shared = F.array_intersect("_members", "_sought")
-        return found.select(*pairs.columns, F.explode(shared).alias(name))
+        return explode_common(found, "_sought", "_members", name).select(*pairs.columns, name)
 
     def members_of_smaller(
         self, pairs: DataFrame, first: str, second: str, name: str, other: str

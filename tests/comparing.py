@@ -51,3 +51,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """A result as sorted plain tuples."""
+    return sorted(map(tuple, result.collect()))
