@@ -66,7 +66,8 @@ def youngest_friend_age(
     The other columns identify the list. With a line's position among them, a user who has several
     lines gets a row for each.
     """
-    aged = attach_ages(explode_edges(adjacency), compute_ages(profiles, as_of), on_missing)
+    ages = materialize(compute_ages(profiles, as_of).select("user_id", "age"))
+    aged = attach_ages(explode_edges(adjacency), ages, on_missing)
     return min_age_per_user(aged, _row_key(adjacency))
 
 

@@ -1,6 +1,6 @@
-"""Who matters in the network: by influence, by depth, and by bridging."""
+"""Who matters in the network: by influence, and by bridging distant groups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
@@ -51,72 +51,6 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return state.rows.select("user_id", (F.col("score") / n_users).alias("score"))
 
 
-def _tally(messages: DataFrame, *fields: str) -> DataFrame:
-    """Each user's distinct messages with their ``count``. Counting first keeps a hub's short."""
-    counted = messages.groupBy("user_id", *fields).count()
-    return counted.groupBy("user_id").agg(F.collect_list(F.struct(*fields, "count")).alias("tally"))
-
-
-def _count_where(applies) -> Column:
-    return F.aggregate(
-        "tally",
-        F.lit(0).cast("bigint"),
-        lambda total, entry: total + F.when(applies(entry), entry["count"]).otherwise(0),
-    )
-
-
-def core_numbers(graph: FriendGraph) -> DataFrame:
-    """Each user's exact ``core_number``: the largest k of a group where all have k friends inside.
-
-    Every user holds an upper bound, and lowers it to the largest k such that k friends have a
-    bound of k or more, until no bound moves (Montresor et al., 2013). ``support[k]`` counts those
-    friends, so only users whose bound has just dropped need to tell anyone.
-    """
-    heard = _tally(graph.tell_friends(graph.degrees), "n_friends")
-    h_index = F.aggregate(
-        F.sort_array("tally", asc=False),
-        F.expr("named_struct('seen', 0L, 'best', 0L)"),
-        lambda state, entry: F.struct(
-            (state["seen"] + entry["count"]).alias("seen"),
-            F.greatest(
-                state["best"], F.least(state["seen"] + entry["count"], entry["n_friends"])
-            ).alias("best"),
-        ),
-        lambda state: state["best"],
-    )
-    first_support = F.transform(
-        F.sequence(F.lit(1), "bound"), lambda k: _count_where(lambda e: e["n_friends"] >= k)
-    )
-    lowered = F.transform(
-        "support",
-        lambda n, place: n - _count_where(lambda e: (e["bound"] <= place) & (place < e["before"])),
-    )
-    n_supported = F.size(F.filter("support", lambda n, place: n > place)).cast("bigint")
-    dropped = F.col("bound") < F.col("before")
-
-    state = Stage.save(
-        heard.withColumn("bound", h_index).select(
-            "user_id",
-            _count_where(lambda _: F.lit(True)).alias("before"),
-            "bound",
-            first_support.alias("support"),
-        ),
-        n_dropped=F.count_if(dropped),
-    )
-    while state.measures["n_dropped"]:
-        news = graph.tell_friends(state.rows.where(dropped).drop("support"))
-        state = state.advance(
-            state.rows.join(_tally(news, "before", "bound"), "user_id", "left")
-            .withColumn("support", F.when(F.isnull("tally"), F.col("support")).otherwise(lowered))
-            .select(
-                "user_id", F.col("bound").alias("before"), n_supported.alias("bound"), "support"
-            ),
-            n_dropped=F.count_if(dropped),
-        )
-    cores = state.rows.select("user_id", F.col("bound").alias("core_number"))
-    return graph.degrees.join(cores, "user_id")
-
-
 def _path_counts(graph: FriendGraph, pivots: DataFrame) -> list[Stage]:
     """Level by level, the users at that distance from each pivot and their ``n_paths`` from it."""
     start = pivots.select("user_id", F.col("user_id").alias("pivot_id"), F.lit(1.0).alias("n_paths"))

@@ -12,6 +12,7 @@ from kithdex.plans.skew import lookup
 _VOTES_PER_CHECKPOINT = 2
 # Users move at the same time. Holding some back each sweep keeps neighbours from trading places.
 _PERCENT_MOVING = 70
+_NEGLIGIBLE_GAIN = 1e-7
 
 
 def _with_sizes(members: DataFrame, key: list[str]) -> DataFrame:
@@ -79,7 +80,9 @@ class _WeightedGraph:
         others = F.col("total") - F.when(stays, F.col("strength")).otherwise(0)
         gain = F.col("weight") - share * others
         may_move = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(100)) < _PERCENT_MOVING
-        best = F.max(F.struct(gain, stays, F.xxhash64("option"), "option"))["option"]
+        # Equal gains go to the node's own community, and otherwise by hash.
+        preference = F.when(stays, 1.0).otherwise(F.xxhash64("option") / 2.0**64)
+        best = F.max_by("option", gain + _NEGLIGIBLE_GAIN * preference)
         surplus = F.col("inside") + F.col("weight") - share * F.col("total")
         moves = (
             self._options(nodes)
@@ -133,7 +136,7 @@ def modularity_communities(
     for level in range(1, max_levels + 1):
         found = level_graph.find_communities(max_sweeps, min_gain)
         gain = found.measures["modularity"] - reached
-        if gain < 1e-9:
+        if gain < _NEGLIGIBLE_GAIN:
             break
         reached += gain
         communities = found.rows.select("user_id", "community")

@@ -1,8 +1,8 @@
 """Connected components, by randomised contraction (Bögeholz et al., ICDE 2020).
 
-In each pass every user joins whichever neighbour, or themself, has the lowest hash, and the graph
-is rebuilt on those groups. It shrinks by a constant factor each time, so the number of passes is
-logarithmic even for a long chain, and the first pass is most of the work.
+In each pass every user points at whichever neighbour, or themself, has the lowest hash, and joins
+the user two pointers away. The graph is then rebuilt on those groups. It keeps shrinking by a
+constant factor, so the number of passes is logarithmic even for a long chain.
 """
 
 from collections.abc import Sequence
@@ -12,23 +12,31 @@ from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.graph.triangles import CORNERS, triangles
-from kithdex.operators.links import PAIR, both_directions, pair_of
+from kithdex.operators.links import LINK, PAIR, both_directions, pair_of
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys, lookup
 
+# Keeping the hash lets a large group swallow its neighbours. Changing it breaks up unlucky orders.
+_PASSES_PER_HASH = 4
 
-def _choose_groups(pairs: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), user) for user in ("user_id", "friend_id"))
-    group = F.when(own <= F.min(other), F.col("user_id")).otherwise(F.min_by("friend_id", other))
-    return both_directions(pairs).groupBy(*scope, "user_id").agg(group.alias("label"))
 
+def _choose_groups(pairs: DataFrame, scope: Sequence[str], seed: int, hot: HotKeys) -> DataFrame:
+    own, other = (F.xxhash64(F.lit(seed), user) for user in LINK)
+    lowest = F.when(own <= F.min(other), F.col("user_id")).otherwise(F.min_by("friend_id", other))
+    pointers = both_directions(pairs).groupBy(*scope, "user_id").agg(lowest.alias("target"))
+    onward = pointers.toDF(*scope, "target", "label")
+    return hot.join(pointers, onward, [*scope, "target"]).drop("target")
 
-def _contract(pairs: DataFrame, groups: DataFrame, scope: Sequence[str]) -> DataFrame:
+
+def _contract(pairs: DataFrame, scope: Sequence[str], pass_no: int) -> tuple[DataFrame, DataFrame]:
+    """Each user's group, and the pairs of groups that are still tied."""
     hot = HotKeys.find(pairs, [*scope, "user_id"], both_directions)
+    groups = materialize(_choose_groups(pairs, scope, pass_no // _PASSES_PER_HASH, hot))
     for end in PAIR:
         labels = groups.withColumnRenamed("user_id", end)
         pairs = hot.join(pairs, labels, [*scope, end]).drop(end).withColumnRenamed("label", end)
-    return pairs.where(F.col("user_a") != F.col("user_b")).select(*scope, *pair_of(*PAIR)).distinct()
+    between_groups = pairs.where(F.col("user_a") != F.col("user_b"))
+    return groups, between_groups.select(*scope, *pair_of(*PAIR)).distinct()
 
 
 def component_labels(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -36,12 +44,12 @@ def component_labels(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Rows that differ in the ``scope`` columns belong to separate graphs, which are solved together.
     """
-    passes = [materialize(_choose_groups(pairs, scope, seed=0))]
-    remaining = Stage.save(_contract(pairs, passes[0], scope))
+    groups, tied = _contract(pairs, scope, pass_no=0)
+    passes, remaining = [groups], Stage.save(tied)
     while remaining.n_rows:
-        passes.append(materialize(_choose_groups(remaining.rows, scope, seed=len(passes))))
-        remaining = remaining.advance(_contract(remaining.rows, passes[-1], scope))
-    remaining.discard()
+        groups, tied = _contract(remaining.rows, scope, len(passes))
+        passes.append(groups)
+        remaining = remaining.advance(tied)
     labels = passes.pop()
     for groups in reversed(passes):
         later = labels.withColumnRenamed("label", "final").withColumnRenamed("user_id", "label")

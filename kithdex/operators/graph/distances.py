@@ -74,7 +74,8 @@ def estimate_distance_distribution(graph: FriendGraph, max_hops: int = 6) -> Dat
         sketches = sketches.advance(_one_hop_further(graph, sketches.rows), n_others=n_others)
         estimates.append(min(n_possible, max(estimates[-1], sketches.measures["n_others"] // 2)))
     sketches.discard()
-    rows = [(hops, estimate, n_possible) for hops, estimate in enumerate(estimates, start=1)]
-    return graph.links.sparkSession.createDataFrame(
-        rows, "hops BIGINT, est_pairs BIGINT, n_possible BIGINT"
+    return graph.links.sparkSession.range(1, max_hops + 1, numPartitions=1).select(
+        F.col("id").alias("hops"),
+        F.lit(estimates).cast("array<bigint>")[F.col("id") - 1].alias("est_pairs"),
+        F.lit(n_possible).cast("bigint").alias("n_possible"),
     )

@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import PAIR, both_directions, pair_of
-from kithdex.plans.ordered import number_rows
 from kithdex.plans.pairing import Memberships, shared_groups
-from kithdex.plans.ranking import top_per_group
+from kithdex.plans.ranking import RankedLists, top_per_group
 from kithdex.plans.scratch import materialize
-from kithdex.plans.skew import lookup
 
 # A user who defers this many friends belongs to about 2 ** 6 sets of them.
 _MAX_DEFERRED = 6
-_IDS_PER_PAGE = 32
 
 
 def _lowest_ids_per_set(
@@ -36,17 +33,9 @@ def _lowest_ids_per_set(
         # Among the lowest ids may be the user and all their friends, who cannot be suggested.
         .select("user_id", subset.alias("subset"), (F.col("n_friends") + 1 + k).alias("n_needed"))
     )
-    pages = (
-        number_rows(members, "place", within="subset", order=["user_id"])
-        .groupBy("subset", F.ceil(F.col("place") / _IDS_PER_PAGE).alias("page"))
-        .agg(F.sort_array(F.collect_list("user_id")).alias("ids"))
-    )
-    last_page = F.ceil(F.col("n_needed") / _IDS_PER_PAGE)
-    readers = members.withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
-    n_left = F.least(F.col("n_needed") - (F.col("page") - 1) * _IDS_PER_PAGE, F.lit(_IDS_PER_PAGE))
+    lowest_ids = RankedLists(members.withColumnRenamed("user_id", "other_id"), "subset", "other_id")
     return (
-        lookup(readers, pages, ["subset", "page"])
-        .withColumn("other_id", F.explode(F.slice("ids", 1, n_left.cast("int"))))
+        lowest_ids.first(members, "n_needed")
         .where(F.col("user_id") != F.col("other_id"))
         .select(
             *pair_of("user_id", "other_id"),

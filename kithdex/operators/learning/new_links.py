@@ -1,7 +1,7 @@
 """Predicting which pairs of unlinked users will become linked."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +103,8 @@ def predict_new_links(
             array_to_vector(F.col("features")).alias("features"),
             F.col("linked").cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+        # With so few features, reweighted least squares needs only a handful of passes.
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(training)
         score = 1 / (1 + F.exp(-linear_response(model, "features")))
     else:
         # With a single label there is nothing to tell apart but the smoothed base rate.

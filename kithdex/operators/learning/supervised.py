@@ -2,8 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,9 @@ def is_held_out(user: str) -> Column:
     return F.col(user) % _HELD_OUT_ONE_IN == 0
 
 
-def linear_response(model: LinearRegressionModel | LogisticRegressionModel, inputs: str) -> Column:
+def linear_response(
+    model: LinearRegressionModel | GeneralizedLinearRegressionModel, inputs: str
+) -> Column:
     """A fitted model's weighted sum of an array column, as a plain expression.
 
     Unlike ``model.transform``, this ships no model object and stays in generated code.

@@ -51,6 +51,7 @@ class Memberships:
             .groupBy("member")
             .agg(F.sort_array(F.collect_list("group")).alias("deferred"))
         )
+        self._max_deferred = max_deferred
         self._entries = hot_members.join(entries, self.deferred, "member", "left")
 
     def meetings(self) -> DataFrame:
@@ -67,7 +68,11 @@ class Memberships:
             F.col("deferred").alias("other_deferred"),
             defers.alias("other_defers"),
         )
-        both_defer = F.array_size(F.array_intersect("deferred", "other_deferred"))
+        # Spelled out, because array_intersect would build two hash sets for every meeting.
+        also_deferred = (
+            F.when(F.array_contains("other_deferred", F.get("deferred", place)), 1).otherwise(0)
+            for place in range(self._max_deferred)
+        )
         return (
             tiled_join(active, others, "group", "size")
             .where(F.col("other_defers") | (F.col("member") < F.col("other")))
@@ -75,7 +80,7 @@ class Memberships:
                 F.least("member", "other").alias("member_a"),
                 F.greatest("member", "other").alias("member_b"),
                 "weight",
-                F.coalesce(both_defer, F.lit(0)).alias("n_deferred"),
+                sum(also_deferred, F.lit(0)).alias("n_deferred"),
             )
         )
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithdex.plans.ordered import SUM, Order, running
-from kithdex.plans.skew import Keys, key_list, lookup
+from kithdex.plans.ordered import SUM, Order, number_rows, running
+from kithdex.plans.scratch import materialize
+from kithdex.plans.skew import HotKeys, Keys, key_list, lookup
+
+_VALUES_PER_PAGE = 32
 
 
 def top_per_group(
@@ -44,3 +47,39 @@ def rank_by(rows: DataFrame, score: str, name: str) -> DataFrame:
     reached = running(histogram, "_reached", SUM, F.col("_tied"), order=[F.desc(score)])
     ranks = reached.select(score, (F.col("_reached") - F.col("_tied") + 1).alias(name))
     return lookup(rows, ranks, score).select(*rows.columns, name)
+
+
+class RankedLists:
+    """A sorted list of values per key, from which many rows can each take the first few.
+
+    Lists are stored in small pages, so a long one is neither held in one row nor copied whole.
+    """
+
+    def __init__(
+        self,
+        entries: DataFrame,
+        key: str,
+        value: str,
+        *,
+        ascending: bool = True,
+        hot: HotKeys | None = None,
+    ):
+        self._key, self._value = key, value
+        order = [F.asc(value) if ascending else F.desc(value)]
+        self._pages = materialize(
+            number_rows(entries.select(key, value), "_place", within=key, order=order, hot=hot)
+            .groupBy(key, F.ceil(F.col("_place") / _VALUES_PER_PAGE).alias("_page"))
+            .agg(F.sort_array(F.collect_list(value), ascending).alias("_values"))
+        )
+
+    def first(self, requests: DataFrame, count: str) -> DataFrame:
+        """Repeat each request for the first ``count`` values of its key's list."""
+        wanted = F.col(count)
+        pages = F.sequence(F.lit(1), F.ceil(wanted / _VALUES_PER_PAGE))
+        reads = requests.where(wanted > 0).withColumn("_page", F.explode(pages))
+        return (
+            lookup(reads, self._pages, [self._key, "_page"])
+            .select(*reads.columns, F.posexplode("_values").alias("_offset", self._value))
+            .where((F.col("_page") - 1) * _VALUES_PER_PAGE + F.col("_offset") < wanted)
+            .drop("_page", "_offset")
+        )

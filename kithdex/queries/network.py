@@ -7,6 +7,7 @@ from kithdex.operators.graph import (
     closeness,
     communities,
     components,
+    cores,
     distances,
     suggestions,
     summaries,
@@ -98,7 +99,7 @@ def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deeply each user is embedded in the network."""
-    return centrality.core_numbers(friend_graph(spark, data_dir))
+    return cores.core_numbers(friend_graph(spark, data_dir))
 
 
 def label_communities(spark: SparkSession, data_dir: str) -> DataFrame:

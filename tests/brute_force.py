@@ -119,4 +119,7 @@ def betweenness(friends: Friends) -> dict[int, float]:
 def personalised_pagerank(friends: Friends, restart: float) -> tuple[list[int], np.ndarray]:
     users, matrix = adjacency_matrix(friends)
     step = matrix / matrix.sum(axis=1, keepdims=True)
-    return users, restart * np.linalg.inv(np.eye(len(users)) - (1 - restart) * step)
+    ranks = np.eye(len(users))
+    for _ in range(100):
+        ranks = restart * np.eye(len(users)) + (1 - restart) * ranks @ step
+    return users, ranks

@@ -117,8 +117,10 @@ def test_broker_scores_follow_exact_betweenness(spark, small_dir):
     assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
 
 
-@pytest.mark.parametrize("data_dir", ["odd_dir", "small_dir"], indirect=True)
-def test_random_walks_suggest_strangers_of_high_personalised_pagerank(spark, data_dir):
+@pytest.mark.parametrize(
+    ("data_dir", "min_captured"), [("odd_dir", 0.85), ("small_dir", 0.95)], indirect=["data_dir"]
+)
+def test_walks_suggest_strangers_of_high_personalised_pagerank(spark, data_dir, min_captured):
     friends = friends_in(data_dir)
     users, exact = brute_force.personalised_pagerank(friends, walks.DEFAULT_RESTART)
     suggested = defaultdict(list)
@@ -135,6 +137,5 @@ def test_random_walks_suggest_strangers_of_high_personalised_pagerank(spark, dat
             best = sum(sorted(strangers.values())[-10:])
             captured.append(sum(map(strangers.get, suggested[user])) / best)
             furthest = max([furthest, *map(hops.get, suggested[user])])
-    print("CAPTURED", np.mean(captured), np.mean([len(s) == 10 for s in suggested.values()]))
-    assert np.mean(captured) > 0.85
+    assert np.mean(captured) > min_captured
     assert furthest > 2
