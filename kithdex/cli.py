@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from kithdex.errors import KithdexError
 from kithdex.filesystem import Folder
-from kithdex.jobs import all_reports, loads, merges, reports
+from kithdex.jobs import all_reports, loads, merges, reports, streams
 from kithdex.jobs.intake import JobOptions
 from kithdex.plans.scratch import scratch_scope
 from kithdex.queries import catalog
@@ -42,6 +42,7 @@ _COMMANDS: dict[str, Callable] = {
     "upsert-profiles": merges.upsert_profiles,
     "apply-link-events": merges.apply_link_events,
     "refresh-mutual-friends": merges.refresh_mutual_friends,
+    "stream": streams.run_stream,
     "query": run_query,
 }
 
@@ -57,6 +58,11 @@ _ARGUMENTS: dict[str, dict] = {
     "output_path": {"help": "folder to write"},
     "data_dir": {"help": "folder of Parquet tables"},
     "query": {"choices": sorted(catalog()), "metavar": "query", "help": "one of: %(choices)s"},
+    "stream": {"choices": streams.STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
+    "inbox_path": {"help": "folder in which files arrive"},
+    "home_path": {"help": "folder for the job's checkpoint and tables; reuse it to resume"},
+    "files_per_batch": {"type": int, "help": "most files in one batch (default: %(default)s)"},
+    "every": {"help": "keep running, with batches at this interval, such as '1 minute'"},
     "seed_path": {"help": "Parquet data to start from while the table has no version"},
     "as_of": {"type": date.fromisoformat, "help": "day on which ages are taken (default: today)"},
     "after_year": {"type": int, "help": "count births after this year (default: %(default)s)"},

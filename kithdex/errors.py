@@ -15,3 +15,7 @@ class BadInputError(KithdexError):
 
 class ScratchFolderError(KithdexError):
     """The cluster names no shared folder for intermediate tables."""
+
+
+class UsageError(KithdexError):
+    """A job was given arguments that do not go together."""

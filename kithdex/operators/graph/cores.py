@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
-from kithdex.operators.links import PAIR
+from kithdex.operators.links import PAIR, both_directions
 from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.sets import SetTable
 
 
 def _upper_bounds(graph: FriendGraph) -> DataFrame:
@@ -29,12 +30,16 @@ def _upper_bounds(graph: FriendGraph) -> DataFrame:
     )
 
 
-def _candidates(graph: FriendGraph) -> DataFrame:
-    """A friendship supports both its users at every level up to the lower of their bounds."""
+def _ties(graph: FriendGraph) -> DataFrame:
+    """Each edge with the ``highest`` level at which both its users are candidates."""
+    bounded = graph.friendships_with(materialize(_upper_bounds(graph)))
+    highest = F.least("bound_a", "bound_b").alias("highest")
+    return both_directions(materialize(bounded.select(*PAIR, highest)))
+
+
+def _candidates(ties: DataFrame) -> DataFrame:
     return (
-        graph.friendships_with(materialize(_upper_bounds(graph)))
-        .withColumn("user_id", F.explode(F.array(*PAIR)))
-        .groupBy("user_id", F.least("bound_a", "bound_b").alias("highest"))
+        ties.groupBy("user_id", "highest")
         .count()
         .withColumn("level", F.explode(F.sequence(F.lit(1), "highest")))
         .groupBy("user_id", "level")
@@ -46,12 +51,23 @@ def _drops_out() -> Column:
     return F.col("support") < F.col("level")
 
 
-def _peeled(graph: FriendGraph, candidates: DataFrame) -> DataFrame:
+def _peeled(candidates: DataFrame, ties: SetTable) -> DataFrame:
     """The candidates who stay, with their support less the friends who have just dropped out."""
-    losses = graph.tell_friends(candidates.where(_drops_out()))
+    # A hub drops out of many levels at once. Only friends who reach those levels are told.
+    dropped = (
+        candidates.where(_drops_out())
+        .groupBy("user_id")
+        .agg(F.min("level").alias("lowest"), F.collect_list("level").alias("levels"))
+    )
+    losses = (
+        ties.fan_out(dropped, "user_id", "tie")
+        .where(F.col("lowest") <= F.col("tie.highest"))
+        .withColumn("level", F.explode("levels"))
+        .where(F.col("level") <= F.col("tie.highest"))
+    )
     return (
         candidates.where(~_drops_out())
-        .union(losses.select("user_id", "level", F.lit(-1)))
+        .union(losses.select("tie.friend_id", "level", F.lit(-1)))
         .groupBy("user_id", "level")
         .agg(F.sum("support").alias("support"), (F.max("support") > 0).alias("is_candidate"))
         .where("is_candidate")
@@ -66,11 +82,13 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
         "present": F.collect_set("level"),
         "unstable": F.collect_set(F.when(_drops_out(), F.col("level"))),
     }
-    state = Stage.save(_candidates(graph), **levels)
+    ties = _ties(graph)
+    tie_sets = SetTable(ties.withColumn("tie", F.struct("friend_id", "highest")), "user_id", "tie")
+    state = Stage.save(_candidates(ties), **levels)
     cores = []
     while unstable := state.measures["unstable"]:
         is_unstable = F.col("level").isin(unstable)
-        following = Stage.save(_peeled(graph, state.rows.where(is_unstable)), **levels)
+        following = Stage.save(_peeled(state.rows.where(is_unstable), tie_sets), **levels)
         if len(unstable) < len(state.measures["present"]):
             cores.append(state.rows.where(~is_unstable))
         else:

@@ -7,7 +7,8 @@ from kithdex.queries.inputs import REPORT_DAY, friend_graph, stored_profiles
 from kithdex.sources.tables import read_table
 from kithdex.sources.text import POSITION
 from kithdex.streaming import events, lines, patterns
-from kithdex.streaming.job import StreamJob, replay
+from kithdex.streaming.inbox import replay
+from kithdex.streaming.job import StreamJob
 
 
 def _backfill(spark: SparkSession, data_dir: str, job: type[StreamJob], *arguments) -> DataFrame:

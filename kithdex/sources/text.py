@@ -5,8 +5,9 @@ The *reading order* of lines is by file name, then by offset.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kithdex.filesystem import Folder
 from kithdex.functions.formats import report_line
@@ -44,43 +45,42 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return blocked.join(blocks, _BLOCK, "left").select(line_no.alias("line_no"), *lines.columns)
 
 
-def _scan_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its input split, its order in the split and its bytes on disk."""
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The ``file_name`` and ``line`` of text files, with what :func:`locate_lines` needs."""
     # Reading up to LF alone keeps the CR characters, whose bytes count toward later offsets.
-    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     ends_in_cr = F.col("value").endswith("\r")
     without_cr = F.when(ends_in_cr, F.left("value", F.length("value") - 1))
     chunks = raw.select(
         F.url_decode(encoded_path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
         ends_in_cr.alias("_crlf"),
         F.split(F.coalesce(without_cr, "value"), "\r").alias("_lines"),
     )
     ends_in_crlf = F.col("_crlf") & (F.col("_piece") == F.size("_lines") - 1)
-    return (
-        chunks.select("*", F.posexplode("_lines").alias("_piece", "line"))
-        .withColumn("_bytes", F.octet_length("line") + F.when(ends_in_crlf, 2).otherwise(1))
-        .drop("_crlf", "_lines")
-    )
+    n_bytes = F.octet_length("line") + F.when(ends_in_crlf, 2).otherwise(1)
+    pieces = chunks.select("*", F.posexplode_outer("_lines").alias("_piece", "line"))
+    return pieces.select(*_BLOCK, n_bytes.alias("_bytes"), "line")
+
 
+def locate_lines(scanned: DataFrame) -> DataFrame:
+    """Give the rows of :func:`scan_text`, still in scan order, a ``line_no`` and ``byte_offset``.
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines. Spark skips the windows and joins if their columns go unused."""
-    scanned = _scan_splits(spark, path)
+    Each window sees one input split. Spark skips the windows and joins if neither column is used.
+    """
     sizes = scanned.groupBy(_BLOCK).agg(
         F.count("*").alias("_n_lines"), F.sum("_bytes").alias("_n_bytes")
     )
     splits = _with_lines_before(sizes).withColumn(
         "_bytes_before", total_before("_n_bytes", ["file_name"], ["_block"])
     )
-    order = ["_row", "_piece"]
-    return scanned.join(splits, _BLOCK, "left").select(
-        (F.col("_lines_before") + total_before(F.lit(1), _BLOCK, order) + 1).alias("line_no"),
-        "file_name",
-        (F.col("_bytes_before") + total_before("_bytes", _BLOCK, order)).alias("byte_offset"),
-        "line",
+    line_no = F.col("_lines_before") + total_before(F.lit(1), _BLOCK, ["_row"]) + 1
+    byte_offset = F.col("_bytes_before") + total_before("_bytes", _BLOCK, ["_row"])
+    return (
+        scanned.withColumn("_row", F.monotonically_increasing_id())
+        .join(splits, _BLOCK, "left")
+        .select(line_no.alias("line_no"), "file_name", byte_offset.alias("byte_offset"), "line")
     )
 
 
@@ -91,7 +91,7 @@ def read_lines(spark: SparkSession, path: str, line_format: LineFormat = "text")
     """
     if line_format == "parquet":
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return _read_text(spark, path).drop("line_no")
+    return locate_lines(scan_text(spark.read, path)).drop("line_no")
 
 
 def read_numbered_lines(
@@ -100,7 +100,7 @@ def read_numbered_lines(
     """Like :func:`read_lines`, with each line's ``line_no``."""
     if line_format == "parquet":
         return number_lines(read_lines(spark, path, line_format))
-    return _read_text(spark, path)
+    return locate_lines(scan_text(spark.read, path))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -18,7 +18,8 @@ from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import lookup
 from kithdex.sources.tables import SCHEMAS
-from kithdex.streaming.job import Inbox, StreamJob
+from kithdex.streaming.inbox import Inbox
+from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
 
 

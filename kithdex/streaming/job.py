@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithdex.filesystem import Folder
 from kithdex.plans.scratch import scratch_scope
-from kithdex.sources.tables import SCHEMAS
+from kithdex.streaming.inbox import Inbox
 
 # State that must outlive any delay is kept on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -36,21 +35,6 @@ def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder in which Parquet files arrive, and how many of them make a batch at most."""
-
-    path: str
-    files_per_batch: int = 1000
-
-
-def replay(rows: DataFrame, arrival_order: list[str], path: str, n_batches: int = 3) -> Inbox:
-    """Lay a stored table out as an inbox, to backfill a job with it in several batches."""
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    rows.repartitionByRange(n_batches * files_per_batch, *arrival_order).write.parquet(path)
-    return Inbox(path, files_per_batch)
-
-
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables all lie under ``home``.
 
@@ -83,13 +67,8 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
         spark = self.home.spark
-        source = (
-            spark.readStream.schema(SCHEMAS[self.reads])
-            .option("maxFilesPerTrigger", self.inbox.files_per_batch)
-            .parquet(self.inbox.path)
-        )
         writer = (
-            self.transform(source)
+            self.transform(self.inbox.stream(spark, self.reads))
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.home / "checkpoint").path)
             .foreachBatch(self._store_and_tidy)

@@ -10,7 +10,8 @@ from kithdex.plans.scratch import materialize
 from kithdex.sources.parsers import bad_lines, good_lines, parse_profile_lines
 from kithdex.sources.tables import LINES_SCHEMA
 from kithdex.sources.text import POSITION
-from kithdex.streaming.job import Inbox, StreamJob
+from kithdex.streaming.inbox import Inbox
+from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
 
 
@@ -27,7 +28,7 @@ class InvertedIndex(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.postings.commit(tokenize(batch).select("token", *POSITION), batch_id)
+        self.postings.commit(tokenize(self.inbox.lines(batch)).select("token", *POSITION), batch_id)
 
     def result(self) -> DataFrame:
         """How many postings each token has in each file, and the offsets that they span."""
@@ -95,7 +96,7 @@ class LatestProfiles(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_profile_lines(batch)
+        parsed = parse_profile_lines(self.inbox.lines(batch))
         self.quarantine.commit(bad_lines(parsed), batch_id)
         versions = good_lines(parsed).withColumn("n_versions", F.lit(1))
         self.profiles.commit(_last_versions(versions), batch_id)

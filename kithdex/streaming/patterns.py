@@ -15,7 +15,8 @@ from kithdex.operators import sequences
 from kithdex.operators.links import LINK, PAIR, pair_of
 from kithdex.plans.scratch import Stage
 from kithdex.plans.skew import lookup
-from kithdex.streaming.job import Inbox, StreamJob
+from kithdex.streaming.inbox import Inbox
+from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
 
 _MICROS_PER_SECOND = 1_000_000

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from kithdex.cli import main
 from kithdex.filesystem import Folder
 from kithdex.queries.definitions import sql_definitions
 from kithdex.queries.inputs import REPORT_DAY, friend_graph, stored_profiles
 from kithdex.streaming import events, lines, patterns
-from kithdex.streaming.job import Inbox
+from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.sink import BatchTable
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -96,3 +97,22 @@ def test_a_table_ignores_repeated_and_unfinished_batches_across_compactions(spar
         table.commit(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(1111,)]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+
+
+@pytest.mark.parametrize(
+    ("stream", "columns", "expected"),
+    [
+        ("latest-profiles", ["dob_raw", "byte_offset", "n_versions"], ("last", 17, 3)),
+        ("inverted-index", ["token", "first_offset", "n_postings"], ("last", 17, 1)),
+        ("most-frequent-tokens", ["token", "n_occurrences", "place"], ("1", 3, 2)),
+    ],
+)
+def test_the_command_line_follows_arriving_text_files(spark, tmp_path, stream, columns, expected):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    command = ["stream", stream, str(inbox), str(tmp_path / "home"), "--line-format", "text"]
+    (inbox / "b.txt").write_bytes(b"1,,,,,,,,,early\r\n1,,,,,,,,,last\r\n")
+    assert main(command) == 0
+    (inbox / "a.txt").write_bytes(b"1,,,,,,,,,first\n")
+    assert main([*command, "--output-path", str(tmp_path / "out")]) == 0
+    assert expected in rows_of(spark.read.parquet(str(tmp_path / "out")).select(columns))
