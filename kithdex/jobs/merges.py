@@ -88,7 +88,7 @@ def refresh_mutual_friends(
     if not table.exists():
         table.replace(mutual.mutual_friends(links))
     stored = table.read()
-    new_links = events.apply_events(events.states_of_links(links), log).where("is_listed")
+    new_links = events.links_after(links, log)
     changes = materialize(mutual.mutual_friend_changes(stored, new_links, editors=log))
     _publish(table, mutual.apply_mutual_friend_changes(stored, changes), intake)
     return changes

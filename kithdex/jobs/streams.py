@@ -60,7 +60,6 @@ def run_stream(
         static = [FriendGraph(_static_table(spark, links_path, "friend_links"))]
     inbox = Inbox(inbox_path, files_per_batch, line_format)
     job = job_type(Folder(spark, home_path), inbox, *static)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
+    job.start(every).awaitTermination()
     if output_path:
         write_table(job.result(), output_path)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.operators.links import LINK, usable_links
+from kithdex.plans.scratch import materialize
 
 
 def _fault() -> Column:
@@ -88,3 +89,10 @@ def apply_events(stored_states: DataFrame, events: DataFrame) -> DataFrame:
     before = stored_states.withColumn("was_stored", F.col("is_listed"))
     changes = states_of_events(events).withColumn("was_stored", F.lit(False))
     return latest_states(before.unionByName(changes), was_stored=F.max("was_stored"))
+
+
+def links_after(links: DataFrame, events: DataFrame) -> DataFrame:
+    """The distinct links that exist after ``events``."""
+    decided = materialize(latest_states(states_of_events(events)).select(*LINK, "is_listed"))
+    untouched = usable_links(links).distinct().join(decided, LINK, "left_anti")
+    return untouched.union(decided.where("is_listed").select(LINK))

@@ -53,7 +53,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 def _path_counts(graph: FriendGraph, pivots: DataFrame) -> list[Stage]:
     """Level by level, the users at that distance from each pivot and their ``n_paths`` from it."""
-    start = pivots.select("user_id", F.col("user_id").alias("pivot_id"), F.lit(1.0).alias("n_paths"))
+    start = pivots.select("user_id", "user_id", F.lit(1.0)).toDF(*_VISIT, "n_paths")
     levels = [Stage.save(start)]
     while levels[-1].n_rows:
         reached = (

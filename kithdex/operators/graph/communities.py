@@ -56,7 +56,7 @@ class _WeightedGraph:
         self._hubs = hot_users(ties)
 
     def _options(self, nodes: DataFrame) -> DataFrame:
-        """Each node's own and neighbouring communities, with their ``total`` and its tie to them."""
+        """Each node's own and neighbouring communities, with their ``total`` strengths."""
         totals = nodes.groupBy("community").agg(F.sum("strength").alias("total"))
         placed = lookup(nodes, totals, "community")
         neighbours = self._hubs.join(

@@ -28,7 +28,7 @@ def _choose_groups(pairs: DataFrame, scope: Sequence[str], seed: int, hot: HotKe
     return hot.join(pointers, onward, [*scope, "target"]).drop("target")
 
 
-def _contract(pairs: DataFrame, scope: Sequence[str], pass_no: int) -> tuple[DataFrame, DataFrame]:
+def _shrink(pairs: DataFrame, scope: Sequence[str], pass_no: int) -> tuple[DataFrame, DataFrame]:
     """Each user's group, and the pairs of groups that are still tied."""
     hot = HotKeys.find(pairs, [*scope, "user_id"], both_directions)
     groups = materialize(_choose_groups(pairs, scope, pass_no // _PASSES_PER_HASH, hot))
@@ -44,10 +44,10 @@ def component_labels(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     Rows that differ in the ``scope`` columns belong to separate graphs, which are solved together.
     """
-    groups, tied = _contract(pairs, scope, pass_no=0)
+    groups, tied = _shrink(pairs, scope, pass_no=0)
     passes, remaining = [groups], Stage.save(tied)
     while remaining.n_rows:
-        groups, tied = _contract(remaining.rows, scope, len(passes))
+        groups, tied = _shrink(remaining.rows, scope, len(passes))
         passes.append(groups)
         remaining = remaining.advance(tied)
     labels = passes.pop()

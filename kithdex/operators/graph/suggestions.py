@@ -5,6 +5,7 @@ So each user defers their most popular friends (see :mod:`kithdex.plans.pairing`
 candidate except those who share nothing but deferred friends with the user. Everyone who defers
 the same set of friends scores at least its size, and ties go to lower ids, so of these candidates
 only the few lowest ids per set can reach anyone's top list. Those are added directly.
+Crowds of cloned accounts are answered once, for all of them.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import PAIR, both_directions, pair_of
 from kithdex.plans.pairing import Memberships, shared_groups
 from kithdex.plans.ranking import RankedLists, top_per_group
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.skew import lookup
 
 # A user who defers this many friends belongs to about 2 ** 6 sets of them.
 _MAX_DEFERRED = 6
@@ -45,9 +47,25 @@ def _lowest_ids_per_set(
     )
 
 
-def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) -> DataFrame:
-    """For each user, the ``k`` non-friends with the most mutual friends, lower ids first."""
-    entries = graph.edges_with(graph.degrees).select(
+def _surplus_clones(graph: FriendGraph, k: int) -> DataFrame:
+    """The users who have exactly the same friends as ``k + 1`` lower ids.
+
+    They can be on nobody's list, and their own list is that of the last of those, ``stand_in``.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "friend_id")) for seed in (1, 2))
+    users = graph.edges.groupBy("user_id").agg(F.array(*digests).alias("fingerprint"))
+    stand_ins = (
+        top_per_group(users, "fingerprint", ["user_id"], k + 1)
+        .where(F.col("place") > k)
+        .select("fingerprint", F.col("user_id").alias("stand_in"))
+    )
+    clones = lookup(users, stand_ins, "fingerprint")
+    return clones.where(F.col("user_id") > F.col("stand_in")).drop("fingerprint")
+
+
+def _best_strangers(graph: FriendGraph, edges: DataFrame, k: int, min_mutual: int) -> DataFrame:
+    """Suggestions among the users of ``edges``, which carry each friend's ``n_friends``."""
+    entries = edges.select(
         F.col("user_id").alias("member"),
         F.col("friend_id").alias("group"),
         F.col("n_friends").alias("size"),
@@ -65,3 +83,15 @@ def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) ->
     )
     candidates = both_directions(strangers).withColumnRenamed("friend_id", "candidate_id")
     return top_per_group(candidates, "user_id", [F.desc("n_mutual"), "candidate_id"], k)
+
+
+def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) -> DataFrame:
+    """For each user, the ``k`` non-friends with the most mutual friends, lower ids first."""
+    edges = graph.edges_with(graph.degrees)
+    clones = Stage.save(_surplus_clones(graph, k))
+    if not clones.n_rows:
+        return _best_strangers(graph, edges, k, min_mutual)
+    without_clones = graph.hubs.join(edges, clones.rows, "user_id", "left_anti")
+    best = materialize(_best_strangers(graph, without_clones, k, min_mutual))
+    copied = lookup(clones.rows, best.withColumnRenamed("user_id", "stand_in"), "stand_in")
+    return best.unionByName(copied.drop("stand_in"))

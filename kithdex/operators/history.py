@@ -89,7 +89,7 @@ def _link_questions(asks: DataFrame, flips: DataFrame) -> DataFrame:
 
 
 def mutual_friends_at_add_time(links: DataFrame, events: DataFrame) -> DataFrame:
-    """For each add, the ``n_mutual`` ids on both lists just then, and whether it ``was_listed_back``.
+    """For each add, the ``n_mutual`` ids on both lists just then, and ``was_listed_back``.
 
     A shared id changes a pair's count when one of its two links flips while the other is on, so
     the count at each add is a running sum of such changes. Where the links flip more often than

@@ -104,8 +104,8 @@ def predict_new_links(
             F.col("linked").cast("double").alias("label"),
         )
         # With so few features, reweighted least squares needs only a handful of passes.
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(training)
-        score = 1 / (1 + F.exp(-linear_response(model, "features")))
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+        score = 1 / (1 + F.exp(-linear_response(regression.fit(training), "features")))
     else:
         # With a single label there is nothing to tell apart but the smoothed base rate.
         score = F.lit((n_linked + 1) / (n_training + 2))

@@ -28,5 +28,6 @@ def linear_response(
 
     Unlike ``model.transform``, this ships no model object and stays in generated code.
     """
-    terms = (F.col(inputs)[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(inputs)[place] * weight for place, weight in enumerate(weights))
     return sum(terms, F.lit(model.intercept))

@@ -3,7 +3,8 @@
 Each line is taken to draw its tokens partly from one topic and partly from the vocabulary at large.
 Topics start from *anchors*, frequent tokens that keep very different company (Arora et al., ICML
 2013), and are refined by assigning lines to topics and counting again. The model is a table with a
-row per token, so the vocabulary can be of any size.
+row per token, so the vocabulary can be of any size. Only tables with a fixed number of rows per
+topic are broadcast.
 """
 
 from typing import NamedTuple
@@ -12,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithdex.functions.numbers import steady
 from kithdex.operators.vocabulary import non_empty_tokens
 from kithdex.plans.ranking import top_overall, top_per_group
 from kithdex.plans.scratch import Stage, materialize
@@ -37,12 +39,14 @@ def _company(entries: DataFrame, candidates: Stage) -> np.ndarray:
     cells = (
         entries.join(F.broadcast(candidates.rows), "token")
         .groupBy("line_no")
-        .agg(F.collect_list(F.col("place") - 1).alias("present"))
+        .agg(F.sort_array(F.collect_list(F.col("place") - 1)).alias("present"))
+        .groupBy("present")
+        .count()
         .withColumn("row", F.explode("present"))
         .withColumn("column", F.explode("present"))
         .where(F.col("row") < F.col("column"))
         .groupBy("row", "column")
-        .agg(F.sum(1 / (F.size("present") - 1)))
+        .agg(F.sum(F.col("count") / (F.size("present") - 1)))
         .toArrow()
     )
     rows, columns, weights = (values.to_numpy() for values in cells.columns)
@@ -110,8 +114,9 @@ class _Corpus:
             model.groupBy("token")
             .pivot("topic_id", list(range(1, n_topics + 1)))
             .agg(F.sum(F.log1p(_ON_TOPIC_ODDS * F.col("lift"))))
+            .fillna(0.0)
         )
-        sums = (F.expr(f"round(coalesce(sum(`{name}`), 0), 6)") for name in weights.columns[1:])
+        sums = (steady(F.sum(topic), 6) for topic in weights.columns[1:])
         best = F.array_max("scores")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         return (
@@ -140,9 +145,10 @@ def learn_topics(
     telling_first = [F.desc(F.col("share") * F.log("lift")), "token"]
     in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
     leading = top_per_group(model.rows, "topic_id", telling_first, n_leading)
+    assigned = corpus.assign(model.rows, n_topics)
     return Topics(
         topics=leading.groupBy("topic_id").agg(in_order.alias("topic_tokens")),
-        lines=corpus.lines.drop("tokens").join(corpus.assign(model.rows, n_topics), "line_no", "left"),
+        lines=corpus.lines.drop("tokens").join(assigned, "line_no", "left"),
     )
 
 

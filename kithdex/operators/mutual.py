@@ -11,13 +11,17 @@ from kithdex.operators.links import (
     LINK,
     PAIR,
     attach_to_both,
+    both_directions,
     canonical_pairs,
     is_reciprocal,
     links_of,
+    pair_of,
     select_pairs,
+    usable_links,
 )
 from kithdex.plans.scratch import materialize
 from kithdex.plans.sets import SetTable
+from kithdex.plans.skew import lookup
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
@@ -77,9 +81,11 @@ def mutual_friend_changes(stored: DataFrame, links: DataFrame, editors: DataFram
     ``after``.
     """
     editors = materialize(editors.select("user_id").distinct())
-    pairs = linked_pairs(links)
-    lists = SetTable(links_of(pairs), *LINK)
-    after = intersect_lists(materialize(_involving(pairs, editors)), lists, "after")
+    links = materialize(usable_links(links))
+    pairs = linked_pairs(_involving(links.select(*LINK, *pair_of(*LINK)), editors))
+    compared = both_directions(pairs.where(is_reciprocal())).select("user_id").distinct()
+    lists = SetTable(lookup(links, materialize(compared), "user_id", "left_semi"), *LINK)
+    after = intersect_lists(pairs, lists, "after")
     before = _involving(stored, editors).withColumnRenamed("mutual_friends", "before")
     change_type = (
         F.when(F.col("before").isNull(), "insert")

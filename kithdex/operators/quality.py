@@ -47,11 +47,12 @@ def friend_export_diff(exported: DataFrame, stored_links: DataFrame) -> DataFram
         .select(*LINK, F.lit(True).alias("is_exported"))
         .union(usable_links(stored_links).withColumn("is_exported", F.lit(False)))
     )
+    change_type = F.when(F.col("is_exported"), "gained").otherwise("lost")
     changes = (
         sides.groupBy(LINK)
         .agg(F.min("is_exported").alias("only_exported"), F.max("is_exported").alias("is_exported"))
         .where(F.col("only_exported") | ~F.col("is_exported"))
-        .select(*LINK, F.when(F.col("is_exported"), "gained").otherwise("lost").alias("change_type"))
+        .select(*LINK, change_type.alias("change_type"))
     )
     present = exported.select("user_id", F.lit(True).alias("user_in_export")).distinct()
     return HotKeys.find(sides, "user_id").join(changes, present, "user_id", "left").fillna(False)

@@ -155,7 +155,7 @@ def ranked_search(
 
 
 def _segment(text: str, length: Column, n_segments: int, shift: Column) -> Column:
-    """The piece of ``text`` at segment ``segment_no`` of a term of ``length``, moved by ``shift``."""
+    """A key for the piece of ``text`` that lies ``shift`` after a term's segment ``segment_no``."""
     start = F.floor(F.col("segment_no") * length / n_segments)
     end = F.floor((F.col("segment_no") + 1) * length / n_segments)
     fits = (start + shift >= 0) & (end + shift <= F.length(text))
@@ -171,7 +171,8 @@ def term_corrections(counts: DataFrame, searches: DataFrame, max_distance: int =
     """
     n_segments = max_distance + 1
     counts = materialize(counts)
-    terms = searches.select(F.explode("terms").alias("token")).where(F.col("token") != "").distinct()
+    terms = searches.select(F.explode("terms").alias("token"))
+    terms = terms.where(F.col("token") != "").distinct()
     known = counts.join(terms, "token", "left_semi")
     unknown = materialize(terms.join(known, "token", "left_anti").toDF("term"))
     segments = unknown.withColumn("segment_no", F.explode(F.lit(list(range(n_segments))))).select(

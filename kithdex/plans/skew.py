@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithdex import settings
 
-# Only this many keys are salted. Any other key holds at most this fraction's inverse of the rows.
+# Only this many keys are salted, so any other key holds at most a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 # How often a key at the threshold is expected to show up in the sample.
 _EXPECTED_SIGHTINGS = 100
@@ -99,6 +99,7 @@ class HotKeys:
 
         A hot key's rows in ``many`` are salted and its rows in ``few`` are repeated once per salt.
         The salt is a hash of the row, so a task that is run again sends each row the same way.
+        Floating-point columns are left out of it, because a recomputed sum may differ slightly.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the repeated rows")
@@ -108,7 +109,8 @@ class HotKeys:
         if any(many.schema[key].dataType != few.schema[key].dataType for key in keys):
             raise TypeError(f"{keys} must have equal types on both sides to hash alike")
         n_parts = self._n_parts(keys)
-        salted = many.withColumn("_salt", F.pmod(F.hash(*many.columns), n_parts))
+        exact = [name for name, kind in many.dtypes if kind not in ("float", "double")]
+        salted = many.withColumn("_salt", F.pmod(F.hash(*exact), n_parts))
         repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

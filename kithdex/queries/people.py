@@ -76,7 +76,8 @@ def collect_friend_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_born_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of each exported friend list were born after 1995."""
-    return birthdates.count_born_after(collect_friend_birthdates(spark, data_dir)).drop("birthdates")
+    lists = collect_friend_birthdates(spark, data_dir)
+    return birthdates.count_born_after(lists).drop("birthdates")
 
 
 def friend_birthdate_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,4 +5,6 @@ WITH compared AS (
     WHERE n_occurrences >= 5
     GROUP BY token, n_occurrences
 )
-SELECT row_number() OVER (ORDER BY growth DESC, token) AS place, * FROM compared QUALIFY place <= 100
+SELECT row_number() OVER (ORDER BY growth DESC, token) AS place, *
+FROM compared
+QUALIFY place <= 100

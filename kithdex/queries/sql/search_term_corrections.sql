@@ -6,7 +6,8 @@ WITH unknown AS (
     SELECT term, list_distinct(string_split(term, '')) AS letters FROM unknown WHERE term <> ''
 ), near AS (
     SELECT term, token, n_occurrences, levenshtein(
-               array_to_string([chr(list_position(letters, c)) FOR c IN string_split(term, '')], ''),
+               array_to_string([chr(list_position(letters, c))
+                                FOR c IN string_split(term, '')], ''),
                array_to_string([chr(coalesce(list_position(letters, c), 127))
                                 FOR c IN string_split(token, '')], '')) AS distance
     FROM spelled JOIN token_counts ON abs(length(term) - length(token)) <= 2

@@ -15,7 +15,9 @@ def _backfill(spark: SparkSession, data_dir: str, job: type[StreamJob], *argumen
     home = scratch_folder(spark, job.__name__)
     arrival_order = ["received_at", "event_id"] if job.reads == "link_events" else POSITION
     inbox = replay(read_table(spark, data_dir, job.reads), arrival_order, (home / "inbox").path)
-    return job(home, inbox, *arguments).catch_up()
+    # Spark cannot merge the partitions of stream state, so their number follows the input's size.
+    partitions = max(spark.sparkContext.defaultParallelism, inbox.files_per_batch)
+    return job(home, inbox, *arguments).catch_up(partitions)
 
 
 def stream_link_state(spark: SparkSession, data_dir: str) -> DataFrame:

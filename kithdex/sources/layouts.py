@@ -67,8 +67,9 @@ def read_birthdate_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def format_youngest_ages(report: DataFrame) -> DataFrame:
-    """``user<TAB>age``"""
-    return _keyed(report, F.col("user_id"), F.col("min_age"))
+    """``user<TAB>age``. A user can have any number of such lines."""
+    tiebreak = F.xxhash64(*report.columns)
+    return report.select("user_id", "min_age", tiebreak).toDF("key", "value", "tiebreak")
 
 
 def read_youngest_ages(spark: SparkSession, path: str) -> DataFrame:

@@ -113,11 +113,15 @@ def write_results(results: DataFrame, path: str, *, single_file: bool = False) -
     """Write the ``key`` and ``value`` columns as ``key<TAB>value`` lines into a new folder.
 
     Taken by name, the files hold the lines in byte order of the key's text, and then by value.
-    ``single_file`` sends every line through one task, which suits small reports only.
+    Where one key can have very many lines, pass a further column that tells them apart, and they
+    are spread over several files. ``single_file`` sends every line through one task, which suits
+    small reports only.
     """
     Folder(results.sparkSession, path).require_absent()
-    texts = results.select(F.col("key").cast("string"), F.col("value").cast("string"))
-    # Ranges are cut on the key alone, so that no long value is sampled to choose their bounds.
-    ranged = texts.repartition(1) if single_file else texts.repartitionByRange("key")
+    texts = results.withColumns({name: F.col(name).cast("string") for name in ("key", "value")})
+    tiebreaks = texts.drop("key", "value").columns
+    # Bounds are chosen from a sample, which should not hold long values without need.
+    bounds = ["key", "value", *tiebreaks] if tiebreaks else ["key"]
+    ranged = texts.repartition(1) if single_file else texts.repartitionByRange(*bounds)
     ordered = ranged.sortWithinPartitions("key", "value")
     ordered.select(report_line(F.col("key"), F.col("value"))).write.text(path)

@@ -23,16 +23,19 @@ _STATE_DEFAULTS = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the length of the block."""
-    missing = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, conf[key])
+def _configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A query keeps those that it starts with."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -64,19 +67,28 @@ class StreamJob(ABC):
         with scratch_scope(self.home.spark):
             self.store(batch, batch_id)
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch at an interval such as ``1 minute``, or by default catch up and stop.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark fixes that number
+        at a job's first start.
+        """
         spark = self.home.spark
+        conf = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            conf["spark.sql.shuffle.partitions"] = str(partitions)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(self.inbox.stream(spark, self.reads))
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.home / "checkpoint").path)
+            .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
         )
-        with _defaults(spark, _STATE_DEFAULTS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        with _configured(spark, conf):
+            return writer.start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process the files that have arrived so far, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.result()

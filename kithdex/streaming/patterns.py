@@ -123,7 +123,8 @@ class AddingBursts(_AddHistoryJob):
         while True:
             first, last = earliest - margin, latest + margin
             nearby = sequences.with_slots(self._history_between(first, last), self.gap)
-            sessions = sequences.session_slots(lookup(nearby, users, "user_id", "left_semi"), self.gap)
+            related = lookup(nearby, users, "user_id", "left_semi")
+            sessions = sequences.session_slots(related, self.gap)
             may_be_cut = (F.col("start") < first + gap) | (F.col("end") > last - gap)
             relevant = sessions.where(
                 (F.col("start") <= latest)

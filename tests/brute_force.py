@@ -112,7 +112,8 @@ def betweenness(friends: Friends) -> dict[int, float]:
     for place, user in enumerate(users):
         on_path = np.add.outer(hops[place], hops[place]) == hops
         on_path[place, :] = on_path[:, place] = False
-        scores[user] = (np.outer(n_paths[place], n_paths[place])[on_path] / n_paths[on_path]).sum() / 2
+        n_through = np.outer(n_paths[place], n_paths[place])
+        scores[user] = (n_through[on_path] / n_paths[on_path]).sum() / 2
     return scores
 
 

@@ -26,7 +26,8 @@ _ARROW_TYPES = {
 _VALID_DATES = ["1/1/1996", "01/1/1996", "12/31/1995", "2/29/1992", "3/1/1971", "2/25/1950"]
 _ODD_DATES = [
     *["2/30/1996", "1/2/96", "6/1/2021", "3/1/2022", " 3/ +3/01980 ", "1/1/0", "1/1/10000"],
-    *["10/10/1582", "1/2/1999/x", "x/y/2001", "1999-01-02", "null", "1/1/-5", "a\tb]", "1/1/2000\t"],
+    *["10/10/1582", "1/2/1999/x", "x/y/2001", "1999-01-02", "null", "1/1/-5"],
+    *["a\tb]", "1/1/2000\t"],
 ]
 _TAGS = [
     *["red", "Red", " red", "RED ", "reed", "blue", "", " ", "a\tb", "[x]", '"q', "back\\slash"],
@@ -53,7 +54,8 @@ def _friendships(rng: random.Random) -> list[tuple[int, int]]:
 def _links(rng: random.Random) -> list[tuple]:
     links = [link for a, b in _friendships(rng) for link in ((a, b), (b, a))]
     one_sided = [(user, HUB) for user in range(2, 40)] + [(100, 999), (101, 999), (HUB, 998)]
-    return [*links, *one_sided, *[(1, 2)] * 40, (1, 1), (HUB, HUB), (400, None), (1, None), (1, None)]
+    lost = [(400, None), (1, None), (1, None)]
+    return [*links, *one_sided, *[(1, 2)] * 40, (1, 1), (HUB, HUB), *lost]
 
 
 def _as_files(lines: list[str], rng: random.Random) -> list[tuple]:
@@ -128,10 +130,12 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
     records += ["", ",,", ",x", "c,,", *["hot,red,blue,a,ab"] * 9, ",".join(["hot"] * 1100)]
     records += [",".join(_TAGS)] * 3
     index_lines = ["red\t[1, 10, 2]", "red\t[1, 10, 2]", "\t[ 007 ,+8,-9]", "a\tb\t[5]", "blue\t[]"]
-    index_lines += ["", "no tab", "x\t[ ]", "x\t[1,]", "x\t[1,,2]", "x\t1", "x\t[", "x\t[1] ", "x\t"]
+    index_lines += ["", "no tab", "x\t[ ]", "x\t[1,]", "x\t[1,,2]"]
+    index_lines += ["x\t1", "x\t[", "x\t[1] ", "x\t"]
     requests = [(rng.choice(users), rng.choice([*users, *[HUB] * 30])) for _ in range(300)]
     requests += [(None, 1), (1, None), (1, 1), (888, 888), (888, 1), *[(100, HUB), (2, 1)] * 20]
-    typos = ["rde", "bleu", "blueish", "\U0001f601", "\U0001f600b", "ete", "x" * 298 + "y", "z", "qq"]
+    typos = ["rde", "bleu", "blueish", "\U0001f601", "\U0001f600b", "ete"]
+    typos += ["x" * 298 + "y", "z", "qq"]
     terms = [*["hot"] * 8, *_TAGS, None]
     searches = [(rng.choices(terms, k=n % 4), rng.choices(terms, k=n % 3)) for n in range(70)]
     searches += [(None, None), ([None], []), (["hot"] * 3, None), (typos, None), (["hot", "?"], [])]

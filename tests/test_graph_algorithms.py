@@ -94,7 +94,8 @@ def test_modularity_levels_nest_improve_and_recover_planted_groups(spark):
     for level, user, community, size, _ in found:
         members = [other for other, own in levels[level].items() if own == community]
         assert (community, size) == (min(members), len(members))
-    assert reported == pytest.approx({n: brute_force.modularity(friends, levels[n]) for n in levels})
+    recomputed = {level: brute_force.modularity(friends, own) for level, own in levels.items()}
+    assert reported == pytest.approx(recomputed)
     for lower, upper in pairwise(levels):
         assert reported[lower] < reported[upper]
         assert all(levels[upper][user] == levels[upper][own] for user, own in levels[lower].items())

@@ -45,7 +45,9 @@ def test_every_requested_unlinked_pair_is_labelled_and_scored(spark, odd_dir):
     stored = {frozenset(link) for link in TABLES["friend_links"]}
     added = {frozenset(row[1:3]) for row in TABLES["link_events"] if row[3] == "add" and row[4]}
     asked = {frozenset(row[1:]) - {None} for row in TABLES["pair_requests"]} - stored
-    expected = [(*sorted(pair), pair in added, min(pair) % 5 == 0) for pair in asked if len(pair) == 2]
+    expected = [
+        (*sorted(pair), pair in added, min(pair) % 5 == 0) for pair in asked if len(pair) == 2
+    ]
     found = rows_of(models.predict_new_links(spark, odd_dir))
     assert [row[:4] for row in found] == sorted(expected)
     assert all(0 <= row[4] <= 1 for row in found)
@@ -62,8 +64,8 @@ def test_held_out_events_change_no_link_score(spark, small_dir):
 
 
 def test_birth_years_are_no_worse_than_the_mean_of_friends(spark, medium_dir):
-    people = stored_profiles(spark, medium_dir, "dob_raw")
-    predictions = birth_years.predict_birth_year(friend_graph(spark, medium_dir), people, 1900, 2020)
+    graph, people = friend_graph(spark, medium_dir), stored_profiles(spark, medium_dir, "dob_raw")
+    predictions = birth_years.predict_birth_year(graph, people, 1900, 2020)
     rows = predictions.rows.collect()
     errors = [row.predicted_year - row.known_year for row in rows if row.known_year]
     quality = predictions.quality.first()

@@ -84,7 +84,7 @@ def test_sets_of_every_size_intersect_exactly(spark):
     table = SetTable(spark.createDataFrame(entries, "owner LONG, member LONG"), "owner", "member")
     pairs = [(a, b) for a in sets for b in sets]
     found = table.shared_members(spark.createDataFrame(pairs, "a LONG, b LONG"), "a", "b", "member")
-    assert rows_of(found) == sorted((a, b, member) for a, b in pairs for member in sets[a] & sets[b])
+    assert rows_of(found) == sorted((a, b, n) for a, b in pairs for n in sets[a] & sets[b])
 
 
 def test_a_group_of_everyone_counts_without_pairing_anyone(spark):
@@ -110,7 +110,7 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
-    assert scratch_folder(configured, "table").path.startswith("hdfs:///work/")
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work"})
+    assert scratch_folder(configured, "table").path.startswith("hdfs:/work/")
     with pytest.raises(ScratchFolderError):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")

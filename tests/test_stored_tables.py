@@ -90,5 +90,6 @@ def test_appending_keeps_every_posting_and_leaves_the_archive(spark, tmp_path):
     archive.write_text(segments)
     records.write_text("a\nc\td,a\n")
     reports.append_to_index(spark, str(archive), str(records), out)
-    assert rows_of(read_index(spark, out).drop(*POSITION)) == [("a", [10, 2, 8, 8, 9]), ("c\td", [10])]
+    merged = read_index(spark, out).drop(*POSITION)
+    assert rows_of(merged) == [("a", [10, 2, 8, 8, 9]), ("c\td", [10])]
     assert archive.read_text() == segments

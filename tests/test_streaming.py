@@ -62,7 +62,8 @@ def test_a_crash_after_storing_a_batch_loses_and_doubles_nothing(spark, odd_dir,
 
 
 def test_one_late_add_joins_two_sessions_that_last_for_days(spark, tmp_path):
-    adds = sorted({row for row in odd_tables.TABLES["link_events"] if row[1] == 500}, key=lambda r: r[4])
+    every_half_hour = {row for row in odd_tables.TABLES["link_events"] if row[1] == 500}
+    adds = sorted(every_half_hour, key=lambda row: row[4])
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = patterns.AddingBursts(Folder(spark, str(tmp_path / "home")), Inbox(str(inbox)))

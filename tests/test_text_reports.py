@@ -62,7 +62,8 @@ def run(*arguments) -> int:
 
 
 def lines_in(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -107,7 +108,10 @@ def test_birth_dates_can_be_matched_by_mutual_friend(text_folder, tmp_path):
     flags = ["--match-on", "id", "--after-year", 1990, "--single-file"]
     assert run("shared-friend-birthdates", *inputs, tmp_path / "out", *flags) == 0
     assert len(list((tmp_path / "out").glob("part-*"))) == 1
-    assert lines_in(tmp_path / "out")[1:3] == ["1,2\t[1/1/1996,  1/1/1996], 2", "1,3\t[12/31/1995], 1"]
+    assert lines_in(tmp_path / "out")[1:3] == [
+        "1,2\t[1/1/1996,  1/1/1996], 2",
+        "1,3\t[12/31/1995], 1",
+    ]
 
 
 def test_bad_lines_are_quarantined_with_their_place(spark, tmp_path):
@@ -131,7 +135,9 @@ def test_bad_lines_are_quarantined_with_their_place(spark, tmp_path):
         ("most-frequent-tokens", [["a\t[1]", "b"]], "no_tab"),
     ],
 )
-def test_a_strict_run_fails_before_writing(text_folder, tmp_path, caplog, command, inputs, complaint):
+def test_a_strict_run_fails_before_writing(
+    text_folder, tmp_path, caplog, command, inputs, complaint
+):
     paths = [text_folder(f"input{place}", lines) for place, lines in enumerate(inputs)]
     assert run(command, *paths, tmp_path / "out", "--strict") == 1
     assert complaint in caplog.text
