@@ -5,6 +5,8 @@ ordinary set is one array, while a large set is hashed into small pages. A pair
 set and visits only those pages of the larger one where a member could be.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from kithdex.plans.skew import HotKeys
 _PAGE_KEY = ["_owner", "_page"]
 # The page number of a set that is not cut up. Pages of a large set count from 1.
 _WHOLE = 0
-_PAGES_PER_INLINE_SET = 16
+# As fractions of the largest inline set: the mean size of a page, and the size from which a set
+# is worth recording, so that a pair can tell which of its sets is the smaller.
+_PAGE_FRACTION = 1 / 64
+_RECORDED_FRACTION = 1 / 8
 # Up to about this many comparisons, scanning two arrays is faster than building a hash set.
 _MAX_COMPARISONS = 1024
 
@@ -35,34 +40,34 @@ class SetTable:
     """One set of non-null members per owner, stored once and then joined with any pairs."""
 
     def __init__(self, entries: DataFrame, owner: str, member: str):
-        inline = settings.INLINE_SET_SIZE.read(entries.sparkSession)
-        self._page_size = max(1, inline // _PAGES_PER_INLINE_SET)
+        self._inline = settings.INLINE_SET_SIZE.read(entries.sparkSession)
         entries = entries.select(F.col(owner).alias("_owner"), F.col(member).alias("_member"))
         sizes = entries.groupBy("_owner").agg(F.count("*").alias("_size"))
-        self._large = materialize(sizes.where(F.col("_size") > inline))
+        self._sizes = materialize(sizes.where(F.col("_size") > _RECORDED_FRACTION * self._inline))
         self._hot_owners = HotKeys.find(entries, "_owner")
         self._pages = materialize(
-            self._hot_owners.join(entries, self._large, "_owner", "left")
+            self._hot_owners.join(entries, self._sizes, "_owner", "left")
             .groupBy("_owner", self._page_of(F.col("_member"), F.col("_size")).alias("_page"))
             .agg(F.collect_set("_member").alias("_members"))
         )
 
     def _n_pages(self, size: Column) -> Column:
-        return F.ceil(size / self._page_size)
+        """Null for a set that is not cut up."""
+        page_size = math.ceil(_PAGE_FRACTION * self._inline)
+        return F.when(size > self._inline, F.ceil(size / page_size))
 
     def _page_of(self, member: Column, size: Column) -> Column:
-        """Where a member lies in a set. ``size`` is null unless the set is large."""
         return F.coalesce(1 + F.pmod(F.xxhash64(member), self._n_pages(size)), F.lit(_WHOLE))
 
-    def _with_large_size(self, pairs: DataFrame, owner: str, name: str, hot: HotKeys) -> DataFrame:
+    def _with_size(self, pairs: DataFrame, owner: str, name: str, hot: HotKeys) -> DataFrame:
         whole = F.lit(_WHOLE).cast("bigint").alias("_page")
-        large = self._large.select(F.col("_owner").alias(owner), whole, F.col("_size").alias(name))
-        return hot.join(pairs.select("*", whole), large, [owner, "_page"], "left").drop("_page")
+        sizes = self._sizes.select(F.col("_owner").alias(owner), whole, F.col("_size").alias(name))
+        return hot.join(pairs.select("*", whole), sizes, [owner, "_page"], "left").drop("_page")
 
     def _smaller_pages(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
         """The pages of each pair's smaller set, with the ``_larger`` owner and its ``_size``."""
-        sized = self._with_large_size(pairs, first, "_first_size", hot)
-        sized = self._with_large_size(sized, second, "_second_size", hot)
+        sized = self._with_size(pairs, first, "_first_size", hot)
+        sized = self._with_size(sized, second, "_second_size", hot)
         ends = [
             F.struct(F.col(size).alias("size"), F.col(owner).alias("owner"))
             for size, owner in [("_first_size", first), ("_second_size", second)]
@@ -80,7 +85,7 @@ class SetTable:
 
     def _probes(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
         """Each pair's smaller set, split up and addressed to pages of its larger set."""
-        is_paged = F.col("_size").isNotNull()
+        is_paged = F.col("_size") > self._inline
         return (
             self._smaller_pages(pairs, first, second, hot)
             .withColumn("_member", F.explode_outer(F.when(is_paged, F.col("_members"))))

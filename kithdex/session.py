@@ -12,6 +12,8 @@ _RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins hash rather than sort when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterative jobs would otherwise keep every iteration's shuffle files until a JVM collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,7 +26,7 @@ HOT_KEY_ROWS = Setting("spark.kithdex.hotKeyRows", 50_000)
 SMALL_INPUT_BYTES = Setting("spark.kithdex.smallInputBytes", 8 * 1024 * 1024)
 
 # The largest set that travels as one array. Larger sets are cut into pages.
-INLINE_SET_SIZE = Setting("spark.kithdex.inlineSetSize", 512)
+INLINE_SET_SIZE = Setting("spark.kithdex.inlineSetSize", 2048)
 
 # Groups above this size are kept out of pair generation wherever the result allows.
 LARGE_GROUP_SIZE = Setting("spark.kithdex.largeGroupSize", 32)

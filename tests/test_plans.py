@@ -79,7 +79,7 @@ def test_all_ties_at_the_cut_are_kept(spark):
 
 
 def test_sets_of_every_size_intersect_exactly(spark):
-    sets = {step: set(range(0, 3000, step)) for step in (1, 4, 7, 30, 500, 700)} | {0: set()}
+    sets = {step: set(range(0, 9000, step)) for step in (1, 4, 7, 30, 500, 700)} | {0: set()}
     entries = [(owner, member) for owner, members in sets.items() for member in members]
     table = SetTable(spark.createDataFrame(entries, "owner LONG, member LONG"), "owner", "member")
     pairs = [(a, b) for a in sets for b in sets]
