@@ -11,7 +11,9 @@ from kithdex.plans.skew import lookup
 
 _VOTES_PER_CHECKPOINT = 2
 # Users move at the same time. Holding some back each sweep keeps neighbours from trading places.
-_PERCENT_MOVING = 70
+# Whole communities have few, strong ties and trade places more readily than single users.
+_PERCENT_OF_USERS_MOVING = 70
+_PERCENT_OF_COMMUNITIES_MOVING = 50
 _NEGLIGIBLE_GAIN = 1e-7
 
 
@@ -50,9 +52,10 @@ class _WeightedGraph:
     friendships inside a node. ``volume`` is the sum of all users' numbers of friends.
     """
 
-    def __init__(self, ties: DataFrame, volume: int):
+    def __init__(self, ties: DataFrame, volume: int, percent_moving: int):
         self.ties = ties
         self.volume = volume
+        self._percent_moving = percent_moving
         self._hubs = hot_users(ties)
 
     def _options(self, nodes: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ class _WeightedGraph:
         share = F.col("strength") / self.volume
         others = F.col("total") - F.when(stays, F.col("strength")).otherwise(0)
         gain = F.col("weight") - share * others
-        may_move = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(100)) < _PERCENT_MOVING
+        may_move = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(100)) < self._percent_moving
         # Equal gains go to the node's own community, and otherwise by hash.
         preference = F.when(stays, 1.0).otherwise(F.xxhash64("option") / 2.0**64)
         best = F.max_by("option", gain + _NEGLIGIBLE_GAIN * preference)
@@ -116,7 +119,8 @@ class _WeightedGraph:
         """The graph whose nodes are the given communities."""
         ends = attach_to_both(self.ties, communities, hot=self._hubs)
         ties = ends.groupBy(*pair_of("community_a", "community_b")).agg(F.sum("weight"))
-        return _WeightedGraph(materialize(ties.toDF(*PAIR, "weight")), self.volume)
+        ties = materialize(ties.toDF(*PAIR, "weight"))
+        return _WeightedGraph(ties, self.volume, _PERCENT_OF_COMMUNITIES_MOVING)
 
 
 def modularity_communities(
@@ -128,7 +132,9 @@ def modularity_communities(
     of the one below and has a higher ``modularity``. A community is named by its lowest user id.
     """
     level_graph = _WeightedGraph(
-        graph.friendships.withColumn("weight", F.lit(1)), max(2 * graph.friendships.count(), 1)
+        ties=graph.friendships.withColumn("weight", F.lit(1)),
+        volume=max(2 * graph.friendships.count(), 1),
+        percent_moving=_PERCENT_OF_USERS_MOVING,
     )
     members = graph.degrees.select("user_id", F.col("user_id").alias("node"))
     levels: list[Stage] = []

@@ -51,6 +51,7 @@ def _surplus_clones(graph: FriendGraph, k: int) -> DataFrame:
     """The users who have exactly the same friends as ``k + 1`` lower ids.
 
     They can be on nobody's list, and their own list is that of the last of those, ``stand_in``.
+    Friend sets are compared by a 128-bit fingerprint.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "friend_id")) for seed in (1, 2))
     users = graph.edges.groupBy("user_id").agg(F.array(*digests).alias("fingerprint"))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kithdex.filesystem import Folder
 from kithdex.functions.formats import report_line
 from kithdex.plans.ordered import total_before
+from kithdex.plans.skew import shuffle_partitions
 from kithdex.sources.tables import LINES_SCHEMA
 
 LineFormat = Literal["text", "parquet"]
@@ -21,6 +22,8 @@ POSITION = ["file_name", "byte_offset"]
 _BLOCK = ["file_name", "_block"]
 # Lines are numbered in blocks of 2 MiB of a file, which bounds the work of any one window.
 _BLOCK_BITS = 21
+# Spark pads file numbers to five digits, so any more files would not sort by name.
+_MAX_FILES = 100_000
 
 
 def _with_lines_before(blocks: DataFrame) -> DataFrame:
@@ -122,6 +125,11 @@ def write_results(results: DataFrame, path: str, *, single_file: bool = False) -
     tiebreaks = texts.drop("key", "value").columns
     # Bounds are chosen from a sample, which should not hold long values without need.
     bounds = ["key", "value", *tiebreaks] if tiebreaks else ["key"]
-    ranged = texts.repartition(1) if single_file else texts.repartitionByRange(*bounds)
+    if single_file:
+        ranged = texts.repartition(1)
+    elif shuffle_partitions(results.sparkSession) > _MAX_FILES:
+        ranged = texts.repartitionByRange(_MAX_FILES, *bounds)
+    else:
+        ranged = texts.repartitionByRange(*bounds)
     ordered = ranged.sortWithinPartitions("key", "value")
     ordered.select(report_line(F.col("key"), F.col("value"))).write.text(path)
