@@ -30,8 +30,10 @@ def integers(text: Column) -> Column:
 
 
 def is_complete(values: Column) -> Column:
-    """Whether an array is there and holds no null."""
-    return F.coalesce(F.forall(values, lambda value: value.isNotNull()), F.lit(False))
+    """Whether an array of integers is there and holds no null."""
+    # A search that finds nothing is null if the array holds a null. Unlike ``forall``, it runs in
+    # generated code, which makes parsing almost twice as fast.
+    return F.array_contains(F.array_remove(values, 0), 0).isNotNull()
 
 
 def non_empty(text: Column) -> Column:

@@ -1,16 +1,22 @@
-"""Reading a job's inputs, and setting aside what is malformed."""
+"""Reading a job's inputs, and setting aside what is malformed.
 
-from collections.abc import Callable
+Lines are read and parsed in a single pass, which saves the typed columns that the job needs and the
+text of the bad lines. Validation, quarantine and the job itself then work from that narrow table.
+"""
+
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithdex.errors import BadInputError
 from kithdex.filesystem import Folder
 from kithdex.operators.events import unusable_events, usable_events
-from kithdex.sources import parsers
-from kithdex.sources.tables import read_parquet
-from kithdex.sources.text import LineFormat, read_lines, read_numbered_lines
+from kithdex.operators.index import posting_counts
+from kithdex.plans.scratch import Stage
+from kithdex.sources import parsers, text
+from kithdex.sources.tables import PROFILE_FIELDS, read_parquet
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,7 @@ class JobOptions:
     """
 
     strict: bool = False
-    line_format: LineFormat = "text"
+    line_format: text.LineFormat = "text"
     single_file: bool = False
 
 
@@ -36,12 +42,17 @@ def quarantine_folder(output: Folder, kind: str) -> Folder:
 
 
 class Intake:
-    """The inputs of one run. It hands out parsed rows and remembers the rejected ones."""
+    """The inputs of one run. It hands out parsed rows and remembers the rejected ones.
+
+    Parsed lines have a ``status`` and the columns named by ``reading_order``, which identify and
+    order them. Only a job that must state their byte offsets needs :meth:`located`.
+    """
 
     def __init__(self, spark: SparkSession, options: JobOptions):
         self._spark = spark
         self._options = options
         self._rejected: dict[str, DataFrame] = {}
+        self.reading_order = text.SCAN_ORDER[options.line_format]
 
     def _reject(self, kind: str, rows: DataFrame) -> None:
         if not self._options.strict:
@@ -49,29 +60,50 @@ class Intake:
         elif example := rows.drop("line").first():
             raise BadInputError(f"malformed {kind}, such as {example.asDict()}")
 
-    def _parse(self, kind: str, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        parsed = parse(read_lines(self._spark, path, self._options.line_format))
-        self._reject(kind, parsers.bad_lines(parsed))
-        return parsed
+    def _scan(self, path: str) -> DataFrame:
+        return text.scan_lines(self._spark, path, self._options.line_format)
+
+    def _admit(self, kind: str, parsed: DataFrame) -> DataFrame:
+        bad_text = F.when(parsers.is_malformed(), F.col("line"))
+        saved = Stage.save(parsed.withColumn("line", bad_text), n_bad=F.count("line"))
+        bad = parsers.bad_lines(self.located(saved.rows))
+        self._reject(kind, bad if saved.measures["n_bad"] else bad.limit(0))
+        return saved.rows.drop("line")
+
+    def located(self, parsed: DataFrame) -> DataFrame:
+        """All the parsed lines of an input, placed by ``file_name`` and ``byte_offset``."""
+        return text.with_offsets(parsed) if self._options.line_format == "text" else parsed
 
     def friend_lines(self, path: str) -> DataFrame:
-        return self._parse("friend_lines", path, parsers.parse_friend_lines)
+        """Each friend-list line's ``user_id`` and ``friends``."""
+        return self._admit("friend_lines", parsers.parse_friend_lines(self._scan(path)))
 
-    def profile_lines(self, path: str) -> DataFrame:
-        return self._parse("profile_lines", path, parsers.parse_profile_lines)
+    def profile_lines(self, path: str, fields: Collection[str] = PROFILE_FIELDS) -> DataFrame:
+        """Each profile line's ``user_id`` and the given ``fields``."""
+        unwanted = [name for name in PROFILE_FIELDS if name not in fields]
+        parsed = parsers.parse_profile_lines(self._scan(path))
+        return self._admit("profile_lines", parsed.drop(*unwanted))
 
     def index_lines(self, path: str) -> DataFrame:
-        return self._parse("index_lines", path, parsers.parse_index_lines)
+        """Each index line's ``token`` and ``postings``."""
+        return self._admit("index_lines", parsers.parse_index_lines(self._scan(path)))
+
+    def index_counts(self, path: str) -> DataFrame:
+        """Each index line's ``token`` and ``n_occurrences``. The postings are not kept."""
+        parsed = parsers.parse_index_lines(self._scan(path))
+        return self._admit("index_lines", posting_counts(parsed))
 
     def record_lines(self, path: str) -> DataFrame:
         """Numbered lines of any text. None can be malformed."""
-        return read_numbered_lines(self._spark, path, self._options.line_format)
+        return text.read_numbered_lines(self._spark, path, self._options.line_format)
 
     def link_events(self, path: str) -> DataFrame:
+        """The usable events of a Parquet log."""
         events = read_parquet(self._spark, path, like="link_events")
         self._reject("link_events", unusable_events(events))
         return usable_events(events)
 
     def write_quarantine(self, output: Folder) -> None:
+        """Keep what was rejected inside the job's output folder, one table per kind of input."""
         for kind, rows in self._rejected.items():
             rows.write.parquet(quarantine_folder(output, kind).path)

@@ -26,9 +26,9 @@ def load_friend_lines(
 ) -> DataFrame:
     """Load friend lists into a table with one row per good line."""
     output, intake = Folder(spark, output_path).require_absent(), Intake(spark, options)
-    parsed = intake.friend_lines(friends_path)
+    parsed = intake.located(intake.friend_lines(friends_path))
     _publish(good_lines(parsed), intake, output)
-    return parsed.drop("line")
+    return parsed
 
 
 def load_profile_lines(
@@ -39,12 +39,12 @@ def load_profile_lines(
     In the audit, ``is_current`` marks the lines that were loaded.
     """
     output, intake = Folder(spark, output_path).require_absent(), Intake(spark, options)
-    parsed = intake.profile_lines(profiles_path)
+    parsed = intake.located(intake.profile_lines(profiles_path))
     current = latest_profiles(good_lines(parsed), [*PROFILE_FIELDS, *POSITION], POSITION)
     _publish(current, intake, output)
     loaded = spark.read.schema(current.schema).parquet(output.path)
     marks = loaded.select(*POSITION, F.lit(True).alias("is_current"))
-    return parsed.drop("line").join(marks, POSITION, "left").fillna(False)
+    return parsed.join(marks, POSITION, "left").fillna(False)
 
 
 def load_index_lines(
@@ -52,6 +52,6 @@ def load_index_lines(
 ) -> DataFrame:
     """Load index files into a table of tokens and posting lists."""
     output, intake = Folder(spark, output_path).require_absent(), Intake(spark, options)
-    parsed = intake.index_lines(index_path)
+    parsed = intake.located(intake.index_lines(index_path))
     _publish(good_lines(parsed), intake, output)
-    return parsed.drop("line")
+    return parsed

@@ -14,12 +14,11 @@ from kithdex.operators.profiles import latest_profiles, merge_profiles
 from kithdex.plans.scratch import materialize
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.snapshots import SnapshotTable
-from kithdex.sources.tables import PROFILE_FIELDS, SCHEMAS, read_parquet
-from kithdex.sources.text import POSITION
+from kithdex.sources.tables import PROFILE_FIELDS, SCHEMAS, empty_table, read_parquet
 
 
 def _seed(spark: SparkSession, path: str | None, like: str) -> DataFrame:
-    return read_parquet(spark, path, like) if path else spark.createDataFrame([], SCHEMAS[like])
+    return read_parquet(spark, path, like) if path else empty_table(spark, SCHEMAS[like])
 
 
 def _publish(table: SnapshotTable, rows: DataFrame, intake: Intake) -> None:
@@ -45,7 +44,7 @@ def upsert_profiles(
         stored = table.read()
     else:
         stored = latest_profiles(_seed(spark, seed_path, "user_profiles"), PROFILE_FIELDS)
-    merged = merge_profiles(stored, latest_profiles(lines, PROFILE_FIELDS, POSITION))
+    merged = merge_profiles(stored, latest_profiles(lines, PROFILE_FIELDS, intake.reading_order))
     _publish(table, merged, intake)
     return table.read()
 

@@ -22,7 +22,7 @@ from kithdex.plans.scratch import materialize
 from kithdex.sources import layouts
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.tables import read_parquet
-from kithdex.sources.text import POSITION, write_results
+from kithdex.sources.text import write_results
 
 
 class _Report:
@@ -34,10 +34,12 @@ class _Report:
         self.intake = Intake(spark, options)
 
     def friend_lists(self, path: str) -> DataFrame:
-        return good_lines(self.intake.friend_lines(path))
+        lines = good_lines(self.intake.friend_lines(path))
+        return lines.select(*self.intake.reading_order, "user_id", "friends")
 
     def birth_dates(self, path: str) -> DataFrame:
-        return latest_profiles(good_lines(self.intake.profile_lines(path)), ["dob_raw"], POSITION)
+        lines = good_lines(self.intake.profile_lines(path, ["dob_raw"]))
+        return latest_profiles(lines, ["dob_raw"], self.intake.reading_order)
 
     def publish(self, results: DataFrame) -> None:
         write_results(results, self._output.path, single_file=self._single_file)
@@ -131,10 +133,10 @@ def most_frequent_tokens(
     Each index line competes alone, unless ``sum_lines`` adds up the lines of a token.
     """
     report = _Report(spark, output_path, replace(options, single_file=True))
-    counts = index.posting_counts(good_lines(report.intake.index_lines(index_path)))
+    counts = good_lines(report.intake.index_counts(index_path))
     if sum_lines:
         counts = counts.groupBy("token").agg(F.sum("n_occurrences").alias("n_occurrences"))
-    report.publish(layouts.format_top_tokens(index.top_with_ties(materialize(counts))))
+    report.publish(layouts.format_top_tokens(index.top_with_ties(counts)))
 
 
 def append_to_index(

@@ -87,8 +87,8 @@ def sort_postings(index: DataFrame, order: PostingOrder = "text") -> DataFrame:
 
 
 def posting_counts(index: DataFrame) -> DataFrame:
-    """Each index row's ``token`` and ``n_occurrences``. Rows of one token are not summed."""
-    return index.select("token", F.size("postings").cast("bigint").alias("n_occurrences"))
+    """Replace each row's ``postings`` by ``n_occurrences``. Rows of one token are not summed."""
+    return index.withColumn("n_occurrences", F.size("postings").cast("bigint")).drop("postings")
 
 
 def _highest_count() -> Column:

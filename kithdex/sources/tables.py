@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), like=name)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The limit lets Spark plan it away instead of running tasks for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, mark it complete, and return it as written."""
     folder = Folder(rows.sparkSession, path).require_absent()

@@ -12,18 +12,24 @@ from pyspark.sql.streaming import DataStreamReader
 from kithdex.filesystem import Folder
 from kithdex.functions.formats import report_line
 from kithdex.plans.ordered import total_before
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import shuffle_partitions
 from kithdex.sources.tables import LINES_SCHEMA
 
 LineFormat = Literal["text", "parquet"]
 
 POSITION = ["file_name", "byte_offset"]
+# The columns of :func:`scan_lines` that identify a line and sort in reading order. For text they
+# are the start of the line's input split and a number that rises by one per line within it.
+SCAN_ORDER = {"parquet": POSITION, "text": ["file_name", "_block", "_row"]}
 
 _BLOCK = ["file_name", "_block"]
 # Lines are numbered in blocks of 2 MiB of a file, which bounds the work of any one window.
 _BLOCK_BITS = 21
 # Spark pads file numbers to five digits, so any more files would not sort by name.
 _MAX_FILES = 100_000
+# A million splits of the default size hold 128 TB. Beyond that, their table is joined by shuffle.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def _with_lines_before(blocks: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of text files, with what :func:`locate_lines` needs."""
+    """The ``file_name`` and ``line`` of text files, with each line's split and size."""
     # Reading up to LF alone keeps the CR characters, whose bytes count toward later offsets.
     raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
@@ -67,43 +73,66 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     return pieces.select(*_BLOCK, n_bytes.alias("_bytes"), "line")
 
 
-def locate_lines(scanned: DataFrame) -> DataFrame:
-    """Give the rows of :func:`scan_text`, still in scan order, a ``line_no`` and ``byte_offset``.
+def in_scan_order(scanned: DataFrame) -> DataFrame:
+    """Record the order of the rows of :func:`scan_text`, before anything can disturb it."""
+    return scanned.withColumn("_row", F.monotonically_increasing_id())
 
-    Each window sees one input split. Spark skips the windows and joins if neither column is used.
+
+def scan_lines(spark: SparkSession, path: str, line_format: LineFormat = "text") -> DataFrame:
+    """Each ``line`` with the columns of ``SCAN_ORDER``, in one pass and without a shuffle."""
+    if line_format == "parquet":
+        return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return in_scan_order(scan_text(spark.read, path))
+
+
+def with_offsets(scanned: DataFrame) -> DataFrame:
+    """Place every line of a text scan by ``file_name`` and ``byte_offset``. None may be missing.
+
+    Each window sees one input split. Spark skips the windows and the join if no offset is used.
     """
-    sizes = scanned.groupBy(_BLOCK).agg(
-        F.count("*").alias("_n_lines"), F.sum("_bytes").alias("_n_bytes")
+    splits = (
+        scanned.groupBy(_BLOCK)
+        .agg(F.sum("_bytes").alias("_n_bytes"))
+        .withColumn("_bytes_before", total_before("_n_bytes", ["file_name"], ["_block"]))
     )
-    splits = _with_lines_before(sizes).withColumn(
-        "_bytes_before", total_before("_n_bytes", ["file_name"], ["_block"])
-    )
-    line_no = F.col("_lines_before") + total_before(F.lit(1), _BLOCK, ["_row"]) + 1
     byte_offset = F.col("_bytes_before") + total_before("_bytes", _BLOCK, ["_row"])
-    return (
-        scanned.withColumn("_row", F.monotonically_increasing_id())
-        .join(splits, _BLOCK, "left")
-        .select(line_no.alias("line_no"), "file_name", byte_offset.alias("byte_offset"), "line")
+    others = scanned.drop(*SCAN_ORDER["text"], "_bytes").columns
+    return scanned.join(splits, _BLOCK, "left").select(
+        "file_name", byte_offset.alias("byte_offset"), *others
     )
 
 
+def _with_line_numbers(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no`` to a text scan. Rows count up within a split, so one shift each suffices."""
+    sizes = scanned.groupBy(_BLOCK).agg(
+        F.count("*").alias("_n_lines"), F.min("_row").alias("_first_row")
+    )
+    shift = F.col("_lines_before") + 1 - F.col("_first_row")
+    splits = Stage.save(_with_lines_before(sizes).select(*_BLOCK, shift.alias("_shift")))
+    shifts = F.broadcast(splits.rows) if splits.n_rows <= _MAX_BROADCAST_SPLITS else splits.rows
+    line_no = F.col("_row") + F.col("_shift")
+    return scanned.join(shifts, _BLOCK, "left").withColumn("line_no", line_no).drop("_shift")
+
+
 def read_lines(spark: SparkSession, path: str, line_format: LineFormat = "text") -> DataFrame:
     """Read a file or a folder of files, one row per line, blank lines included.
 
     Lines end in LF, CRLF or CR. With ``line_format="parquet"`` the path holds a table of lines.
     """
-    if line_format == "parquet":
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return locate_lines(scan_text(spark.read, path)).drop("line_no")
+    scanned = scan_lines(spark, path, line_format)
+    return with_offsets(scanned) if line_format == "text" else scanned
 
 
 def read_numbered_lines(
     spark: SparkSession, path: str, line_format: LineFormat = "text"
 ) -> DataFrame:
     """Like :func:`read_lines`, with each line's ``line_no``."""
+    scanned = scan_lines(spark, path, line_format)
     if line_format == "parquet":
-        return number_lines(read_lines(spark, path, line_format))
-    return locate_lines(scan_text(spark.read, path))
+        return number_lines(scanned)
+    # Spark sizes splits by the cores at hand, so a second scan could cut the files differently.
+    numbered = _with_line_numbers(materialize(scanned))
+    return with_offsets(numbered).select("line_no", *POSITION, "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithdex.errors import UsageError
 from kithdex.sources.tables import LINES_SCHEMA, SCHEMAS
-from kithdex.sources.text import LineFormat, locate_lines, scan_text
+from kithdex.sources.text import LineFormat, in_scan_order, scan_text, with_offsets
 
 DEFAULT_FILES_PER_BATCH = 1000
 
@@ -33,7 +33,7 @@ class Inbox:
 
     def lines(self, batch: DataFrame) -> DataFrame:
         """A batch of lines with their offsets, which for text files must be worked out."""
-        return batch if self.line_format == "parquet" else locate_lines(batch).drop("line_no")
+        return batch if self.line_format == "parquet" else with_offsets(in_scan_order(batch))
 
 
 def replay(rows: DataFrame, arrival_order: list[str], path: str, n_batches: int = 3) -> Inbox:
