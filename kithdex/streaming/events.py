@@ -5,7 +5,7 @@ An event counts however late it comes, so no watermark drops any.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
@@ -22,9 +22,23 @@ from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
 
+_SECONDS_PER_HOUR = 3_600
+_SECONDS_PER_DAY = 86_400
+
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["event_id"])
+    """Each row once, in the batch that first brings it. Redeliveries are exact copies.
+
+    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a flood of one
+    event does not land on one task. Spark keeps a batch's timestamp when it runs the batch again.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class LinkState(StreamJob):
@@ -51,8 +65,13 @@ class LinkState(StreamJob):
         return self.links.read()
 
 
-def _highest_hourly_counts(hours: DataFrame) -> DataFrame:
-    counts = [F.max(name).alias(name) for name in ("n_adds", "n_removes", "n_late")]
+def _period_no(seconds: int) -> Column:
+    """Number the periods of that length since 1970 in UTC, and give that of ``event_time``."""
+    return F.floor(F.unix_seconds("event_time") / seconds)
+
+
+def _hourly_totals(hours: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("n_adds", "n_removes", "n_late")]
     return hours.groupBy("hour_start").agg(*counts)
 
 
@@ -66,23 +85,23 @@ class LinkActivity(StreamJob):
         self.hours = BatchTable(
             home / "hours",
             "hour_start TIMESTAMP, n_adds BIGINT, n_removes BIGINT, n_late BIGINT",
-            _highest_hourly_counts,
+            _hourly_totals,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 1 HOUR")
-        return (
-            _first_deliveries(events.usable_events(stream))
-            .groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"))
-            .agg(
-                F.count_if(events.is_add()).alias("n_adds"),
-                F.count_if(~events.is_add()).alias("n_removes"),
-                F.count_if(is_late).alias("n_late"),
-            )
+        hour_start = F.timestamp_seconds(_period_no(_SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
+        tallies = events.usable_events(stream).select(
+            "event_id",
+            hour_start.alias("hour_start"),
+            events.is_add().cast("int").alias("n_adds"),
+            (~events.is_add()).cast("int").alias("n_removes"),
+            F.when(is_late, 1).otherwise(0).alias("n_late"),
         )
+        return _first_deliveries(tallies)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.commit(batch, batch_id)
+        self.hours.commit(_hourly_totals(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -145,14 +164,28 @@ class AddNotices(StreamJob):
         return self.notices.read()
 
 
+def _daily_totals(days: DataFrame) -> DataFrame:
+    return days.groupBy("day", "friend_id").agg(F.sum("n_adds").alias("n_adds"))
+
+
 class MostAddedUsers(StreamJob):
-    """Keep the ``k`` most added users of every seven days that start at a UTC midnight."""
+    """Keep the ``k`` most added users of every ``n_days`` days that start at a UTC midnight.
+
+    Adds are counted per day. A batch sums up the windows of just the users that it adds to.
+    """
 
     reads = "link_events"
 
-    def __init__(self, home: Folder, inbox: Inbox, k: int = 10):
+    def __init__(self, home: Folder, inbox: Inbox, k: int = 10, n_days: int = 7):
         super().__init__(home, inbox)
         self.k = k
+        self.n_days = n_days
+        self.days = BatchTable(
+            home / "days",
+            "day BIGINT, friend_id BIGINT, n_adds BIGINT",
+            _daily_totals,
+            cluster_by="day",
+        )
         self.leaders = BatchTable(
             home / "leaders",
             "window_start TIMESTAMP, place BIGINT, friend_id BIGINT, n_adds BIGINT",
@@ -166,15 +199,26 @@ class MostAddedUsers(StreamJob):
         return leaders.select("window_start", "place", "friend_id", "n_adds")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        week = F.window("event_time", "7 days", "1 day")
-        return (
-            _first_deliveries(events.adds(stream))
-            .groupBy(week["start"].alias("window_start"), "friend_id")
-            .agg(F.count("*").alias("n_adds"))
-        )
+        day = _period_no(_SECONDS_PER_DAY).alias("day")
+        return _first_deliveries(events.adds(stream).select("event_id", day, "friend_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.leaders.commit(self._rank(batch), batch_id)
+        added = self.days.commit(_daily_totals(batch.withColumn("n_adds", F.lit(1))), batch_id)
+        first_day, last_day = added.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return
+        day, reach = F.col("day"), self.n_days - 1
+        window_start = F.timestamp_seconds(F.col("start") * _SECONDS_PER_DAY)
+        windows = (
+            self.days.read(batch_id)
+            .where(day.between(first_day - reach, last_day + reach))
+            .join(added.select("friend_id").distinct(), "friend_id", "left_semi")
+            .withColumn("start", F.explode(F.sequence(day - reach, day)))
+            .where(F.col("start").between(first_day - reach, last_day))
+            .groupBy(window_start.alias("window_start"), "friend_id")
+            .agg(F.sum("n_adds").alias("n_adds"))
+        )
+        self.leaders.commit(self._rank(windows), batch_id)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

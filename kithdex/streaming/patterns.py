@@ -31,11 +31,13 @@ class _AddHistoryJob(StreamJob):
     def __init__(self, home: Folder, inbox: Inbox):
         super().__init__(home, inbox)
         self.history = BatchTable(
-            home / "history", "event_id BIGINT, user_id BIGINT, friend_id BIGINT, micros BIGINT"
+            home / "history",
+            "event_id BIGINT, user_id BIGINT, friend_id BIGINT, micros BIGINT",
+            cluster_by="micros",
         )
 
-    def _history_between(self, earliest: int, latest: int) -> DataFrame:
-        return self.history.read().where(F.col("micros").between(earliest, latest))
+    def _history_between(self, earliest: int, latest: int, batch_id: int) -> DataFrame:
+        return self.history.read(batch_id).where(F.col("micros").between(earliest, latest))
 
     @abstractmethod
     def _revise(self, added: DataFrame, earliest: int, latest: int, batch_id: int) -> None:
@@ -66,7 +68,7 @@ class ReturnedAdds(_AddHistoryJob):
 
     def _revise(self, added: DataFrame, earliest: int, latest: int, batch_id: int) -> None:
         margin = sequences.to_micros(self.max_wait)
-        nearby = self._history_between(earliest - margin, latest + margin)
+        nearby = self._history_between(earliest - margin, latest + margin, batch_id)
         touched = added.select(*pair_of(*LINK)).distinct()
         related = lookup(nearby.select("*", *pair_of(*LINK)), touched, PAIR, "left_semi")
         replies = sequences.first_replies(
@@ -122,7 +124,7 @@ class AddingBursts(_AddHistoryJob):
         margin = _FIRST_MARGIN_IN_GAPS * gap
         while True:
             first, last = earliest - margin, latest + margin
-            nearby = sequences.with_slots(self._history_between(first, last), self.gap)
+            nearby = sequences.with_slots(self._history_between(first, last, batch_id), self.gap)
             related = lookup(nearby, users, "user_id", "left_semi")
             sessions = sequences.session_slots(related, self.gap)
             may_be_cut = (F.col("start") < first + gap) | (F.col("end") > last - gap)

@@ -7,57 +7,88 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from kithdex.filesystem import Folder
-
-_FULL, _DELTA = "full", "delta"
+from kithdex.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """One folder per batch, counted only once it is marked complete.
+    """One part per batch, counted only once it is marked complete.
 
-    Without ``merge`` batches are appended. With it they are upserted: a batch writes only its own
+    By default batches are appended. With ``merge`` they are upserted: a batch writes only its own
     rows, and ``merge`` reduces the rows of several batches to the current ones when the table is
-    read. It must give the same result however its input is grouped. Every ``compact_every``
-    batches the merged table is written out, which bounds the work of a read.
+    read. It must give the same result however its input is grouped.
+
+    Every ``fan_in`` parts are combined into one, and so are every ``fan_in`` of those. A read
+    therefore opens few folders, and a row is rewritten only a logarithmic number of times.
+    Combined parts are laid out in ranges of ``cluster_by``, so that a filter on it skips files.
+
+    A part lies at ``<last batch>/<number of batches>-<attempt>``.
     """
 
     folder: Folder
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 16
-
-    def _live_parts(self) -> list[str]:
-        """The newest complete copy of the whole table, if any, and the batches after it."""
-        paths = []
-        for name in reversed(self.folder.names()):
-            if (self.folder / name).is_complete():
-                paths.append((self.folder / name).path)
-                if _FULL in name:
-                    break
-        return paths
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+    cluster_by: str | None = None
+    fan_in: int = 16
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+
+    def _batch_folder(self, batch_id: int) -> Folder:
+        return self.folder / f"{batch_id:012d}"
+
+    def _parts_ending_at(self, batch_id: int) -> dict[int, Folder]:
+        """The complete parts whose last batch this is, by the number of batches they span."""
+        home = self._batch_folder(batch_id)
+        complete = (name for name in home.names() if (home / name).is_complete())
+        return {int(name.partition("-")[0]): home / name for name in complete}
+
+    def _scan(self, parts: list[Folder]) -> DataFrame:
         spark = self.folder.spark
-        if not paths:
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*paths)
+        if not parts:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
-    def read(self) -> DataFrame:
-        rows = self._scan(self._live_parts())
+    def _read_batches(self, first: int, last: int) -> DataFrame:
+        parts = []
+        while last >= first:
+            by_span = self._parts_ending_at(last)
+            span = max(by_span, default=1)
+            if by_span:
+                parts.append(by_span[span])
+            last -= span
+        rows = self._scan(parts)
         return self.merge(rows) if self.merge else rows
 
+    def _write(self, rows: DataFrame, batch_id: int, span: int) -> Folder:
+        part = self._batch_folder(batch_id) / f"{span}-{uuid4().hex}"
+        rows.write.parquet(part.path)
+        part.mark_complete()
+        return part
+
+    def _combine(self, batch_id: int) -> None:
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span not in self._parts_ending_at(batch_id):
+            rows = self._read_batches(batch_id + 1 - span, batch_id)
+            if self.cluster_by:
+                rows = rows.repartitionByRange(self.cluster_by)
+            self._write(rows, batch_id, span)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as it stood after batch ``through``, by default the newest."""
+        if through is None:
+            through = max(map(int, self.folder.names()), default=-1)
+        return self._read_batches(0, through)
+
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt already did. Return what is stored."""
-        prefix = f"{batch_id:012d}"
-        attempts = [self.folder / name for name in self.folder.names() if name.startswith(prefix)]
-        if part := next(filter(Folder.is_complete, attempts), None):
+        if part := self._parts_ending_at(batch_id).get(1):
             # Stateful operators save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            kind = _DELTA
-            if self.merge and (batch_id + 1) % self.compact_every == 0:
-                kind, rows = _FULL, self.merge(self._scan(self._live_parts()).unionByName(rows))
-            part = self.folder / f"{prefix}-{kind}-{uuid4().hex}"
-            rows.write.parquet(part.path)
-            part.mark_complete()
-        return self._scan([part.path])
+            part = self._write(rows, batch_id, span=1)
+        self._combine(batch_id)
+        return self._scan([part])

@@ -92,14 +92,40 @@ def test_a_table_ignores_repeated_and_unfinished_batches_across_compactions(spar
     def add_up(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    table = BatchTable(Folder(spark, str(tmp_path)), "id BIGINT", add_up, compact_every=3)
-    spark.range(1000, 1001).write.parquet(str(tmp_path / f"{2:012d}-full-unfinished"))
+    table = BatchTable(Folder(spark, str(tmp_path)), "id BIGINT", add_up, fan_in=3)
+    for unfinished in ("1-attempt", "3-attempt"):
+        spark.range(1000, 1001).write.parquet(str(tmp_path / f"{2:012d}" / unfinished))
     for batch_id in [0, 1, 1, 2, 2, 3]:
         table.commit(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(1111,)]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
 
 
+def test_appended_batches_are_combined_in_tiers_even_if_some_are_skipped(spark, tmp_path):
+    table = BatchTable(Folder(spark, str(tmp_path)), "id BIGINT", cluster_by="id", fan_in=2)
+    assert rows_of(table.read()) == []
+    batch_ids = [0, 2, 3, 4, 5, 6]
+    for batch_id in batch_ids:
+        stored = table.commit(spark.range(batch_id, batch_id + 1), batch_id)
+        assert rows_of(stored) == [(batch_id,)]
+    assert rows_of(table.read()) == [(batch_id,) for batch_id in batch_ids]
+    assert rows_of(table.read(through=2)) == [(0,), (2,)]
+    parts = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert sorted(part.partition("-")[0] for part in parts) == ["1", "2", "4"]
+
+
+def test_copies_of_an_event_are_combined_before_they_are_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    copies = [(1, 2, 3, "add", odd_tables.START, odd_tables.START)] * 50
+    odd_tables.write_rows(tmp_path / "inbox" / "0.parquet", "link_events", copies)
+    job = events.LinkActivity(Folder(spark, str(tmp_path / "home")), Inbox(str(tmp_path / "inbox")))
+    query = job.start()
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert rows_of(job.result().drop("hour_start")) == [(1, 0, 0)]
+
+
 @pytest.mark.parametrize(
     ("stream", "columns", "expected"),
     [
