@@ -11,3 +11,8 @@ def steady(value: Column, decimals: int) -> Column:
     """
     scale = 10.0**decimals
     return F.rint(value * scale) / scale
+
+
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Exact division of integers, truncated toward zero."""
+    return F.call_function("div", dividend, divisor)

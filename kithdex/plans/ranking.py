@@ -1,8 +1,9 @@
 """Top-k reports and ranks that never sort a whole table in one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithdex.functions.numbers import quotient
 from kithdex.plans.ordered import SUM, Order, number_rows, running
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys, Keys, key_list, lookup
@@ -49,37 +50,52 @@ def rank_by(rows: DataFrame, score: str, name: str) -> DataFrame:
     return lookup(rows, ranks, score).select(*rows.columns, name)
 
 
+def _page_of(index: Column) -> Column:
+    return quotient(index, F.lit(_VALUES_PER_PAGE))
+
+
 class RankedLists:
-    """A sorted list of values per key, from which many rows can each take the first few.
+    """An ascending list of values per key, from which many rows can each take a few.
 
     Lists are stored in small pages, so a long one is neither held in one row nor copied whole.
     """
 
-    def __init__(
-        self,
-        entries: DataFrame,
-        key: str,
-        value: str,
-        *,
-        ascending: bool = True,
-        hot: HotKeys | None = None,
-    ):
+    def __init__(self, entries: DataFrame, key: str, value: str, hot: HotKeys | None = None):
         self._key, self._value = key, value
-        order = [F.asc(value) if ascending else F.desc(value)]
         self._pages = materialize(
-            number_rows(entries.select(key, value), "_place", within=key, order=order, hot=hot)
-            .groupBy(key, F.ceil(F.col("_place") / _VALUES_PER_PAGE).alias("_page"))
-            .agg(F.sort_array(F.collect_list(value), ascending).alias("_values"))
+            number_rows(entries.select(key, value), "_place", within=key, order=[value], hot=hot)
+            .groupBy(key, _page_of(F.col("_place") - 1).alias("_page"))
+            .agg(F.sort_array(F.collect_list(value)).alias("_values"))
         )
 
-    def first(self, requests: DataFrame, count: str) -> DataFrame:
-        """Repeat each request for the first ``count`` values of its key's list."""
-        wanted = F.col(count)
-        pages = F.sequence(F.lit(1), F.ceil(wanted / _VALUES_PER_PAGE))
-        reads = requests.where(wanted > 0).withColumn("_page", F.explode(pages))
+    def _take(self, reads: DataFrame, is_wanted: Column) -> DataFrame:
+        """The wanted values of each read's ``_page``, judged by their ``_index`` in the list."""
         return (
             lookup(reads, self._pages, [self._key, "_page"])
             .select(*reads.columns, F.posexplode("_values").alias("_offset", self._value))
-            .where((F.col("_page") - 1) * _VALUES_PER_PAGE + F.col("_offset") < wanted)
-            .drop("_page", "_offset")
+            .withColumn("_index", F.col("_page") * _VALUES_PER_PAGE + F.col("_offset"))
+            .where(is_wanted)
+            .drop("_page", "_offset", "_index")
         )
+
+    def first(self, requests: DataFrame, count: str) -> DataFrame:
+        """Repeat each request for the first ``count`` values of its key's list."""
+        wanted = F.col(count)
+        pages = F.sequence(F.lit(0), _page_of(wanted - 1))
+        reads = requests.where(wanted > 0).withColumn("_page", F.explode(pages))
+        return self._take(reads, F.col("_index") < wanted)
+
+    def evenly_spaced(self, requests: DataFrame, count: str, length: str, phase: str) -> DataFrame:
+        """Repeat each request for ``count`` values at even intervals along its key's list.
+
+        ``length`` is that of the list, and ``count`` lies between 1 and it. If ``phase`` is drawn
+        evenly from 0 to ``length - 1``, every value has the same chance of being taken.
+        """
+        wanted, total, start = F.col(count), F.col(length), F.col(phase)
+        n_pages, step = _page_of(total - 1) + 1, F.col("_step")
+        # With fewer values than pages, each value lies on a page of its own.
+        page = F.when(wanted < n_pages, _page_of(quotient(step * total + start, wanted)))
+        steps = F.sequence(F.lit(0), F.least(wanted, n_pages) - 1)
+        reads = requests.withColumn("_step", F.explode(steps))
+        reads = reads.withColumn("_page", page.otherwise(step)).drop("_step")
+        return self._take(reads, F.pmod(start - F.col("_index") * wanted, total) < wanted)

@@ -1,5 +1,6 @@
 """The building blocks spread hot keys, and give the same answers when they do."""
 
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,6 +79,17 @@ def test_all_ties_at_the_cut_are_kept(spark):
     assert rows_of(kept) == [(0, 9, 1), (1, 7, 2), (2, 7, 2), (3, 7, 2)]
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 70])
+def test_evenly_spaced_values_give_each_value_the_same_chance(spark, count):
+    length = 70
+    lists = ranking.RankedLists(spark.range(length).withColumn("key", F.lit(0)), "key", "id")
+    requests = spark.range(length).toDF("phase")
+    requests = requests.withColumns({"key": F.lit(0), "n": F.lit(count), "length": F.lit(length)})
+    taken = lists.evenly_spaced(requests, "n", "length", "phase").collect()
+    assert Counter(row.phase for row in taken) == dict.fromkeys(range(length), count)
+    assert Counter(row.id for row in taken) == dict.fromkeys(range(length), count)
+
+
 def test_sets_of_every_size_intersect_exactly(spark):
     sets = {step: set(range(0, 9000, step)) for step in (1, 4, 7, 30, 500, 700)} | {0: set()}
     entries = [(owner, member) for owner, members in sets.items() for member in members]
