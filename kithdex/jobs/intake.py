@@ -4,6 +4,7 @@ Lines are read and parsed in a single pass, which saves the typed columns that t
 text of the bad lines. Validation, quarantine and the job itself then work from that narrow table.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from kithdex.plans.scratch import Stage
 from kithdex.sources import parsers, text
 from kithdex.sources.tables import PROFILE_FIELDS, read_parquet
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JobOptions:
@@ -66,8 +69,10 @@ class Intake:
     def _admit(self, kind: str, parsed: DataFrame) -> DataFrame:
         bad_text = F.when(parsers.is_malformed(), F.col("line"))
         saved = Stage.save(parsed.withColumn("line", bad_text), n_bad=F.count("line"))
+        n_bad = saved.measures["n_bad"]
+        _log.info("read %d %s, of which %d are malformed", saved.n_rows, kind, n_bad)
         bad = parsers.bad_lines(self.located(saved.rows))
-        self._reject(kind, bad if saved.measures["n_bad"] else bad.limit(0))
+        self._reject(kind, bad if n_bad else bad.limit(0))
         return saved.rows.drop("line")
 
     def located(self, parsed: DataFrame) -> DataFrame:

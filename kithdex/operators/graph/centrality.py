@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithdex.operators.graph.distances import breadth_first
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import LINK, usable_links
 from kithdex.plans.scratch import Stage, materialize
@@ -54,16 +55,28 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def _path_counts(graph: FriendGraph, pivots: DataFrame) -> list[Stage]:
     """Level by level, the users at that distance from each pivot and their ``n_paths`` from it."""
     start = pivots.select("user_id", "user_id", F.lit(1.0)).toDF(*_VISIT, "n_paths")
-    levels = [Stage.save(start)]
-    while levels[-1].n_rows:
-        reached = (
-            graph.tell_friends(levels[-1].rows)
-            .groupBy(_VISIT)
-            .agg(F.sum("n_paths").alias("n_paths"))
+    return breadth_first(graph, start, _VISIT, n_paths=F.sum("n_paths"))[:-1]
+
+
+def _with_onward_shares(graph: FriendGraph, levels: list[Stage]) -> list[Stage]:
+    """Work back from the furthest level, adding each row's ``distance`` and ``onward``.
+
+    That is the sum, over the targets beyond the user, of their share of paths / the paths' length.
+    """
+    per_path = ((1 / F.col("distance") + F.col("onward")) / F.col("n_paths")).alias("per_path")
+    credited: list[Stage] = []
+    for distance in range(len(levels) - 1, 0, -1):
+        rows = levels[distance].rows.withColumn("per_path", F.lit(0.0))
+        if credited:
+            returned = graph.tell_friends(credited[-1].rows.select(*_VISIT, per_path))
+            rows = rows.unionByName(returned, allowMissingColumns=True)
+        level = rows.groupBy(_VISIT).agg(
+            F.max("n_paths").alias("n_paths"),
+            F.lit(distance).alias("distance"),
+            (F.max("n_paths") * F.sum("per_path")).alias("onward"),
         )
-        seen = Stage.read_together(levels[-2:])
-        levels.append(Stage.save(reached.join(seen, _VISIT, "left_anti")))
-    return levels[:-1]
+        credited.append(levels[distance].advance(level.dropna(subset=["n_paths"])))
+    return credited
 
 
 def estimate_betweenness(graph: FriendGraph, n_pivots: int = 32) -> DataFrame:
@@ -76,23 +89,7 @@ def estimate_betweenness(graph: FriendGraph, n_pivots: int = 32) -> DataFrame:
     """
     n_users = graph.degrees.count()
     levels = _path_counts(graph, graph.degrees.orderBy(F.xxhash64("user_id")).limit(n_pivots))
-    # ``onward`` sums, over the targets beyond a user, the user's share of paths / their length.
-    credited: list[Stage] = []
-    for distance in range(len(levels) - 1, 0, -1):
-        level = levels[distance].rows.withColumn("distance", F.lit(distance))
-        if credited:
-            per_path = (1 / F.col("distance") + F.col("onward")) / F.col("n_paths")
-            returned = (
-                graph.tell_friends(credited[-1].rows.select(*_VISIT, per_path.alias("per_path")))
-                .groupBy(_VISIT)
-                .agg(F.sum("per_path").alias("per_path"))
-            )
-            onward = F.coalesce(F.col("n_paths") * F.col("per_path"), F.lit(0.0))
-            level = level.join(returned, _VISIT, "left").withColumn("onward", onward)
-        else:
-            level = level.withColumn("onward", F.lit(0.0))
-        credited.append(levels[distance].advance(level.drop("per_path")))
-
+    credited = _with_onward_shares(graph, levels)
     scale = n_users / max(min(n_pivots, n_users), 1)
     credits = graph.degrees.withColumn("credit", F.lit(0.0))
     if credited:

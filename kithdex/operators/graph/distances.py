@@ -1,6 +1,6 @@
 """Distances along friendships: exact from one user, and estimated between all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
@@ -11,23 +11,39 @@ _REACH_SKETCH_BITS = 11
 _DISTANCE_SKETCH_BITS = 10
 
 
-def hops_from(graph: FriendGraph, sources: DataFrame) -> DataFrame:
-    """Each reachable user's ``hops`` from the nearest of ``sources``, by breadth-first search.
+def breadth_first(
+    graph: FriendGraph, start: DataFrame, visit: list[str], **gathered: Column
+) -> list[Stage]:
+    """The rows at each distance from ``start``, nearest first. Only the last level is empty.
 
-    ``via_id`` is the lowest id among the user's friends who are one hop nearer.
+    The ``visit`` columns, among them ``user_id``, identify a row. Its other columns are the
+    ``gathered`` aggregates of what its friends one level nearer send, signed with ``sender_id``.
     """
-    no_one = F.lit(None).cast("bigint").alias("via_id")
-    levels = [Stage.save(sources.select("user_id", F.lit(0).cast("bigint").alias("hops"), no_one))]
+    aggregates = [aggregate.alias(name) for name, aggregate in gathered.items()]
+    levels = [Stage.save(start)]
     while levels[-1].n_rows:
+        # A friend of the newest level who was seen before lies in it or in the one before.
+        seen = Stage.read_together(levels[-2:]).select(visit)
         reached = (
-            graph.tell_friends(levels[-1].rows.select("user_id", "hops"))
-            .groupBy("user_id")
-            .agg((F.min("hops") + 1).alias("hops"), F.min("sender_id").alias("via_id"))
+            graph.tell_friends(levels[-1].rows)
+            .unionByName(seen, allowMissingColumns=True)
+            .groupBy(visit)
+            .agg(*aggregates, F.bool_and(F.isnotnull("sender_id")).alias("is_new"))
         )
-        # A friend of the newest level who was seen before lies in it or in the one before.
-        seen = Stage.read_together(levels[-2:])
-        levels.append(Stage.save(reached.join(seen, "user_id", "left_anti")))
-    return Stage.read_together(levels)
+        levels.append(Stage.save(reached.where("is_new").drop("is_new")))
+    return levels
+
+
+def hops_from(graph: FriendGraph, sources: DataFrame) -> DataFrame:
+    """Each reachable user's ``hops`` from the nearest of ``sources``.
+
+    ``via_id`` is the lowest id among the user's friends who are one hop nearer.
+    """
+    no_one = F.lit(None).cast("bigint").alias("via_id")
+    start = sources.select("user_id", F.lit(0).cast("bigint").alias("hops"), no_one)
+    return Stage.read_together(
+        breadth_first(graph, start, ["user_id"], hops=F.min("hops") + 1, via_id=F.min("sender_id"))
+    )
 
 
 def hops_from_top_user(graph: FriendGraph) -> DataFrame:

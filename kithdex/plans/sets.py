@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex import settings
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys
 
 _PAGE_KEY = ["_owner", "_page"]
@@ -42,9 +42,16 @@ class SetTable:
     def __init__(self, entries: DataFrame, owner: str, member: str):
         self._inline = settings.INLINE_SET_SIZE.read(entries.sparkSession)
         entries = entries.select(F.col(owner).alias("_owner"), F.col(member).alias("_member"))
-        sizes = entries.groupBy("_owner").agg(F.count("*").alias("_size"))
-        self._sizes = materialize(sizes.where(F.col("_size") > _RECORDED_FRACTION * self._inline))
-        self._hot_owners = HotKeys.find(entries, "_owner")
+        sizes = Stage.save(
+            entries.groupBy("_owner")
+            .agg(F.count("*").alias("_size"))
+            .where(F.col("_size") > _RECORDED_FRACTION * self._inline),
+            largest=F.coalesce(F.max("_size"), F.lit(0)),
+        )
+        self._sizes, self._hot_owners = sizes.rows, HotKeys()
+        hot_size = settings.HOT_KEY_ROWS.read(entries.sparkSession)
+        if sizes.measures["largest"] >= hot_size:
+            self._hot_owners = HotKeys.among(sizes.rows, "_owner", "_size", hot_size)
         self._pages = materialize(
             self._hot_owners.join(entries, self._sizes, "_owner", "left")
             .groupBy("_owner", self._page_of(F.col("_member"), F.col("_size")).alias("_page"))

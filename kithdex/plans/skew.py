@@ -62,20 +62,23 @@ class HotKeys:
         """Estimate the frequent ``keys`` of ``derive(rows)`` from a small sample of ``rows``."""
         if is_small(rows):
             return cls()
-        spark = rows.sparkSession
-        threshold = settings.HOT_KEY_ROWS.read(spark)
+        threshold = settings.HOT_KEY_ROWS.read(rows.sparkSession)
         sightings = min(threshold, _EXPECTED_SIGHTINGS)
+        sample = derive(rows.sample(sightings / threshold, seed=0))
+        return cls.among(sample.groupBy(key_list(keys)).count(), keys, "count", sightings)
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: Keys, count: str, threshold: int) -> HotKeys:
+        """The keys whose ``count`` reaches ``threshold``, from a table with one row per key."""
         frequent = (
-            derive(rows.sample(sightings / threshold, seed=0))
-            .groupBy(F.xxhash64(*key_list(keys)))
-            .count()
-            .where(F.col("count") >= sightings)
-            .orderBy(F.desc("count"))
+            counts.where(F.col(count) >= threshold)
+            .select(F.xxhash64(*key_list(keys)), count)
+            .orderBy(F.desc(count))
             .take(_MAX_HOT_KEYS)
         )
-        most = _PARTS_PER_PARTITION * shuffle_partitions(spark)
+        most = _PARTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
         return cls(
-            {key: min(most, math.ceil(_PARTS_AT_THRESHOLD * n / sightings)) for key, n in frequent}
+            {key: min(most, math.ceil(_PARTS_AT_THRESHOLD * n / threshold)) for key, n in frequent}
         )
 
     def __bool__(self) -> bool:

@@ -4,18 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_RECOMMENDED = {
+# These take effect only when a session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has hundreds of generated classes. One that is evicted must be compiled and warmed anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These give way to any value that the cluster or ``spark-submit`` sets.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins hash rather than sort when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs would otherwise keep every iteration's shuffle files until a JVM collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,5 +33,8 @@ def build_session(
 
     The library works on any session; this one is merely faster.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**_RECOMMENDED, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

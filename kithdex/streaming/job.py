@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A job changes the session's settings while it starts, so jobs start one at a time.
+_starting = Lock()
 
 
 @contextmanager
@@ -85,7 +88,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
         )
-        with _configured(spark, conf):
+        with _starting, _configured(spark, conf):
             return writer.start()
 
     def catch_up(self, partitions: int | None = None) -> DataFrame:
