@@ -36,11 +36,9 @@ def shared_entries(pairs: DataFrame, lists: SetTable, name: str) -> DataFrame:
 
 def intersect_lists(pairs: DataFrame, lists: SetTable, name: str = "shared") -> DataFrame:
     """Every pair, with the sorted array ``name`` of the distinct values on both its lists."""
-    # A row without a value keeps the pairs that share nothing, at no extra shuffle.
-    entries = shared_entries(pairs, lists, name).unionByName(
-        pairs.select(PAIR), allowMissingColumns=True
-    )
-    return entries.groupBy(PAIR).agg(F.sort_array(F.collect_list(name)).alias(name))
+    values = F.sort_array(F.collect_list(name)).alias(name)
+    shared = shared_entries(pairs, lists, name).groupBy(PAIR).agg(values)
+    return pairs.join(shared, PAIR, "left").select(*PAIR, F.coalesce(name, F.array()).alias(name))
 
 
 def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataFrame:
@@ -51,6 +49,12 @@ def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataF
     return intersect_lists(wanted, lists, "mutual_friends")
 
 
+def mutual_friend_rows(links: DataFrame) -> DataFrame:
+    """One row per linked pair and mutual ``friend_id``, the form that suits even two hubs."""
+    pairs = linked_pairs(links)
+    return shared_entries(pairs, SetTable(links_of(pairs), *LINK), "friend_id")
+
+
 def pair_neighborhoods(links: DataFrame) -> DataFrame:
     """Set the two lists of every linked pair side by side, one-sided pairs included.
 

@@ -77,3 +77,22 @@ def field_summary(lines: DataFrame, sep: str = ",") -> DataFrame:
         F.min(F.when(filled, F.struct(-count, "token")))["token"].alias("top_token"),
         F.max(F.when(filled, count).otherwise(0)).alias("top_count"),
     )
+
+
+def index_segment_audit(parsed: DataFrame) -> DataFrame:
+    """Check each file of a parsed index before it is merged or searched.
+
+    Counts its bad lines, empty lists and lists that are not sorted as text, and gives its distinct
+    tokens, its postings and the range of record lines that they span.
+    """
+    as_text = F.col("postings").cast("array<string>")
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.isnull("postings")).alias("n_bad"),
+        F.count_if(F.array_size("postings") == 0).alias("n_empty"),
+        F.count_if(as_text != F.sort_array(as_text)).alias("n_unsorted"),
+        F.count_distinct("token").alias("n_tokens"),
+        F.coalesce(F.sum(F.array_size("postings")), F.lit(0)).alias("n_postings"),
+        F.min(F.array_min("postings")).alias("first_line"),
+        F.max(F.array_max("postings")).alias("last_line"),
+    )

@@ -38,9 +38,14 @@ def _rarest(terms: DataFrame, hits: DataFrame) -> DataFrame:
     return materialize(chosen.select("rarest.*").drop("count"))
 
 
-def boolean_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
-    """The lines that hold all of a search's terms and none of its banned terms."""
-    hot = hot_tokens(lines)
+def boolean_search(
+    postings: DataFrame, searches: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The lines that hold all of a search's terms and none of its banned terms.
+
+    It needs only the ``token`` and ``line_no`` of ``postings``, so a stored index will do.
+    """
+    hot = HotKeys.find(postings, "token") if hot is None else hot
     cleaned = searches.select(
         "search_id",
         _without_nulls("terms").alias("wanted"),
@@ -48,7 +53,7 @@ def boolean_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
     named = cleaned.select(F.explode(F.concat("wanted", "banned")).alias("token"))
     held = materialize(
-        _occurrences_of(named, tokenize(lines.select("line_no", "line")), hot)
+        _occurrences_of(named, postings.select("token", "line_no"), hot)
         .groupBy("line_no")
         .agg(F.collect_set("token").alias("held"))
     )

@@ -32,7 +32,7 @@ def _self_contained(statement: str, shared: dict[str, str]) -> str:
     return f"WITH {relations}\nSELECT * FROM (\n{statement}\n)"
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(folder: Traversable = _SQL) -> dict[str, str]:
     """One complete statement for each query whose result SQL can state exactly."""
     shared = _statements(_SQL / "shared")
-    return {name: _self_contained(text, shared) for name, text in _statements(_SQL).items()}
+    return {name: _self_contained(text, shared) for name, text in _statements(folder).items()}

@@ -51,6 +51,11 @@ def intersect_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual.mutual_friends(read_table(spark, data_dir, "friend_links"))
 
 
+def mutual_friend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same mutual friends with one row each, so that no pair makes an oversized row."""
+    return mutual.mutual_friend_rows(read_table(spark, data_dir, "friend_links"))
+
+
 def requested_mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual friends of just those linked pairs that somebody asked about."""
     requested = mutual.mutual_friends(

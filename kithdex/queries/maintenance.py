@@ -7,6 +7,7 @@ from kithdex.jobs import loads, merges, reports
 from kithdex.operators import quality
 from kithdex.operators.links import LINK, PAIR
 from kithdex.queries.inputs import FROM_TABLES, exported_lists, output_path
+from kithdex.sources.parsers import parse_index_lines
 from kithdex.sources.tables import read_table, table_path
 from kithdex.sources.text import POSITION
 
@@ -74,3 +75,9 @@ def friend_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full and varied each field of the raw profile export is, and its most frequent value."""
     return quality.field_summary(read_table(spark, data_dir, "user_lines"))
+
+
+def index_segment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived index file's bad lines, empty and unsorted lists, size and range of lines."""
+    lines = read_table(spark, data_dir, "index_lines")
+    return quality.index_segment_audit(parse_index_lines(lines))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithdex.operators import index, search, vocabulary
+from kithdex.plans.scratch import materialize
 from kithdex.queries.inputs import archived_index, numbered_records, output_path
 from kithdex.sources import text
 from kithdex.sources.tables import read_table, write_table
@@ -101,7 +102,15 @@ def rising_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the lines with every wanted token and no banned one."""
     searches = read_table(spark, data_dir, "saved_searches")
-    return search.boolean_search(numbered_records(spark, data_dir), searches)
+    lines = numbered_records(spark, data_dir)
+    return search.boolean_search(index.tokenize(lines), searches, index.hot_tokens(lines))
+
+
+def search_archived_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same searches over the older records, answered from their archived index alone."""
+    searches = read_table(spark, data_dir, "saved_searches")
+    postings = index.flatten_index(archived_index(spark, data_dir)).distinct()
+    return search.boolean_search(materialize(postings), searches)
 
 
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:

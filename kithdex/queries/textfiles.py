@@ -1,4 +1,4 @@
-"""Between tables and text files: restoring and reading files, and laying rows out as text."""
+"""Tables laid out as text: the keys, values and order of report lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,41 +7,10 @@ from kithdex.functions.formats import list_text, pair_text
 from kithdex.operators import birthdates, links
 from kithdex.plans.ordered import number_rows
 from kithdex.queries.inputs import archived_index, output_path, stored_profiles
-from kithdex.sources import layouts, readers, text
+from kithdex.sources import layouts, text
 from kithdex.sources.tables import read_table
 
 
-def _restored(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Turn a table of lines back into a folder of text files, and return its path."""
-    path = output_path(spark, name)
-    text.write_lines(read_table(spark, data_dir, name), path)
-    return path
-
-
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records restored to text files and read from there, with their line numbers."""
-    lines = text.read_numbered_lines(spark, _restored(spark, data_dir, "record_lines"))
-    return lines.select("line_no", "line")
-
-
-def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good friend lists of the export, read from restored text files."""
-    path = _restored(spark, data_dir, "friend_lines")
-    return readers.read_adjacency(spark, path, strict=False).drop(*text.POSITION)
-
-
-def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good profile lines of the export, read from restored text files."""
-    path = _restored(spark, data_dir, "user_lines")
-    return readers.read_profiles(spark, path, strict=False).drop(*text.POSITION)
-
-
-def read_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good lines of the archived index, read from restored text files."""
-    path = _restored(spark, data_dir, "index_lines")
-    return readers.read_index(spark, path, strict=False).drop(*text.POSITION)
-
-
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived index rewritten as one sorted report, each line with its place in the files."""
     path = output_path(spark, "sorted_index")

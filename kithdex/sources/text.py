@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from kithdex.filesystem import Folder
 from kithdex.functions.formats import report_line
-from kithdex.plans.ordered import total_before
+from kithdex.plans.ordered import SUM, running, total_before
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import shuffle_partitions
 from kithdex.sources.tables import LINES_SCHEMA
@@ -34,16 +34,8 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 
 def _with_lines_before(blocks: DataFrame) -> DataFrame:
     """Given each block's ``_n_lines``, add how many lines precede the block in reading order."""
-    # The one global step sees a single row per file, like Spark's own listing of the input.
-    files = (
-        blocks.groupBy("file_name")
-        .agg(F.sum("_n_lines").alias("_n_lines"))
-        .select("file_name", total_before("_n_lines", [], ["file_name"]).alias("_file_start"))
-    )
-    in_file = total_before("_n_lines", ["file_name"], ["_block"])
-    return blocks.join(files, "file_name", "left").withColumn(
-        "_lines_before", F.col("_file_start") + in_file
-    )
+    reached = running(blocks, "_reached", SUM, F.col("_n_lines"), order=_BLOCK)
+    return reached.withColumn("_lines_before", F.col("_reached") - F.col("_n_lines"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -135,12 +127,6 @@ def read_numbered_lines(
     return with_offsets(numbered).select("line_no", *POSITION, "line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a table of lines as text files that hold them in reading order."""
-    Folder(lines.sparkSession, path).require_absent()
-    lines.orderBy(POSITION).select("line").write.text(path)
-
-
 def write_results(results: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write the ``key`` and ``value`` columns as ``key<TAB>value`` lines into a new folder.
 

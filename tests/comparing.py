@@ -1,15 +1,22 @@
 """Comparing Spark results with DuckDB's, in any row order."""
 
 import math
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from kithdex.plans.scratch import scratch_scope
+from kithdex.queries import Query
 from kithdex.sources.tables import SCHEMAS, table_path
 
+_QUERIES_AT_ONCE = 5
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -53,6 +60,36 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of the tests that are going to run in the requesting class."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    return [test.callspec.params["name"] for test in tests]
+
+
+@contextmanager
+def checking_concurrently(
+    spark: SparkSession, data_dir: str, cases: Mapping[str, tuple[Query, str | None]]
+) -> Iterator[dict[str, Future]]:
+    """Run each query and compare it with its SQL, if any. On small data one query idles most cores.
+
+    Asking a check for its result raises whatever the check raised.
+    """
+
+    def check(query: Query, sql: str | None) -> None:
+        with scratch_scope(spark):
+            result = query(spark, data_dir)
+            if sql is None:
+                result.collect()
+            else:
+                assert_matches_sql(result, sql, data_dir)
+
+    pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
+    try:
+        yield {name: pool.submit(check, *case) for name, case in cases.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as sorted plain tuples."""
     return sorted(map(tuple, result.collect()))

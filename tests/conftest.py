@@ -39,7 +39,7 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def as_if_large(spark):
     """Make a few dozen rows count as hot or large, so that small input takes the large paths."""
     conf = {

@@ -4,18 +4,33 @@ import pytest
 
 from kithdex.queries import catalog
 from kithdex.queries.definitions import sql_definitions
-from tests.comparing import assert_matches_sql
+from tests.comparing import checking_concurrently, selected_names
 
 QUERIES = catalog()
 DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_small_data_set(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), DEFINITIONS[name], small_dir)
+class TestOnTheSmallDataSet:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, small_dir):
+        cases = {name: (QUERIES[name], DEFINITIONS[name]) for name in selected_names(request)}
+        with checking_concurrently(spark, small_dir, cases) as checks:
+            yield checks
+
+    def test_matches_sql(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), DEFINITIONS[name], odd_dir)
+class TestOnOddRowsWithHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, odd_dir, as_if_large):
+        cases = {name: (QUERIES[name], DEFINITIONS[name]) for name in selected_names(request)}
+        with checking_concurrently(spark, odd_dir, cases) as checks:
+            yield checks
+
+    def test_matches_sql(self, checks, name):
+        checks[name].result()
