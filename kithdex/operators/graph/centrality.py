@@ -55,7 +55,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def _path_counts(graph: FriendGraph, pivots: DataFrame) -> list[Stage]:
     """Level by level, the users at that distance from each pivot and their ``n_paths`` from it."""
     start = pivots.select("user_id", "user_id", F.lit(1.0)).toDF(*_VISIT, "n_paths")
-    return breadth_first(graph, start, _VISIT, n_paths=F.sum("n_paths"))[:-1]
+    return list(breadth_first(graph, start, _VISIT, n_paths=F.sum("n_paths")))
 
 
 def _with_onward_shares(graph: FriendGraph, levels: list[Stage]) -> list[Stage]:

@@ -10,10 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithdex.operators.graph.components import component_labels
 from kithdex.operators.graph.friendships import FriendGraph
-from kithdex.operators.links import PAIR, both_directions
+from kithdex.operators.links import PAIR, both_directions, pair_of
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.sets import SetTable
+from kithdex.plans.skew import lookup
 
 
 def _upper_bounds(graph: FriendGraph) -> DataFrame:
@@ -75,8 +77,36 @@ def _peeled(candidates: DataFrame, ties: SetTable) -> DataFrame:
     )
 
 
-def core_numbers(graph: FriendGraph) -> DataFrame:
-    """The exact ``core_number`` of each user with friends, however many iterations it takes."""
+def _with_cascades(candidates: DataFrame, ties: SetTable) -> DataFrame:
+    """Take all support from the candidates who are bound to follow a friend out.
+
+    Someone with no support to spare drops out as soon as one friend does. So a connected group of
+    them falls as a whole, which one iteration at a time would take as long as the group is wide.
+    """
+    fragile = candidates.where(F.col("support") <= F.col("level")).select("level", "user_id")
+    neighbours = (
+        ties.fan_out(fragile, "user_id", "tie")
+        .where(F.col("level") <= F.col("tie.highest"))
+        .where(F.col("user_id") < F.col("tie.friend_id"))
+        .select("level", *pair_of("user_id", "tie.friend_id"))
+    )
+    pairs = lookup(neighbours, fragile.toDF("level", "user_b"), ["level", "user_b"], "left_semi")
+    labels = component_labels(materialize(pairs), ["level"])
+    grouped = materialize(candidates.join(labels, ["user_id", "level"]))
+    falling = grouped.where(_drops_out()).select("level", "label").distinct()
+    followers = lookup(grouped, falling, ["level", "label"], "left_semi")
+    return (
+        candidates.union(followers.select("user_id", "level", F.lit(0)))
+        .groupBy("user_id", "level")
+        .agg(F.min("support").alias("support"))
+    )
+
+
+def core_numbers(graph: FriendGraph, cascade_every: int = 24) -> DataFrame:
+    """The exact ``core_number`` of each user with friends, however many iterations it takes.
+
+    Every ``cascade_every`` iterations, chains of users who would fall one by one fall at once.
+    """
     # There are at most sqrt(2 * friendships) levels, so these sets are small.
     levels = {
         "present": F.collect_set("level"),
@@ -85,10 +115,14 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     ties = _ties(graph)
     tie_sets = SetTable(ties.withColumn("tie", F.struct("friend_id", "highest")), "user_id", "tie")
     state = Stage.save(_candidates(ties), **levels)
-    cores = []
+    cores, iteration = [], 0
     while unstable := state.measures["unstable"]:
         is_unstable = F.col("level").isin(unstable)
-        following = Stage.save(_peeled(state.rows.where(is_unstable), tie_sets), **levels)
+        candidates = state.rows.where(is_unstable)
+        iteration += 1
+        if iteration % cascade_every == 0:
+            candidates = materialize(_with_cascades(candidates, tie_sets))
+        following = Stage.save(_peeled(candidates, tie_sets), **levels)
         if len(unstable) < len(state.measures["present"]):
             cores.append(state.rows.where(~is_unstable))
         else:

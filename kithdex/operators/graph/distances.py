@@ -1,11 +1,20 @@
 """Distances along friendships: exact from one user, and estimated between all."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
-from kithdex.plans.scratch import Stage
-
+from kithdex.operators.links import LINK, both_directions
+from kithdex.plans.pairing import tiled_join
+from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.skew import lookup
+
+# The rows that doubling the jumps may take by default: so many per friendship, and so many anyway.
+_ROUTES_PER_FRIENDSHIP = 16
+_MIN_ROUTES = 10_000_000
 # Sketches have 2 ** bits registers, for standard errors of about 2.3% and 3.3%.
 _REACH_SKETCH_BITS = 11
 _DISTANCE_SKETCH_BITS = 10
@@ -13,37 +22,91 @@ _DISTANCE_SKETCH_BITS = 10
 
 def breadth_first(
     graph: FriendGraph, start: DataFrame, visit: list[str], **gathered: Column
-) -> list[Stage]:
-    """The rows at each distance from ``start``, nearest first. Only the last level is empty.
+) -> Iterator[Stage]:
+    """Yield ``start`` and then the rows at each distance from it, as long as there are any.
 
     The ``visit`` columns, among them ``user_id``, identify a row. Its other columns are the
     ``gathered`` aggregates of what its friends one level nearer send, signed with ``sender_id``.
     """
     aggregates = [aggregate.alias(name) for name, aggregate in gathered.items()]
-    levels = [Stage.save(start)]
-    while levels[-1].n_rows:
+    recent = [Stage.save(start)]
+    while True:
+        yield recent[-1]
         # A friend of the newest level who was seen before lies in it or in the one before.
-        seen = Stage.read_together(levels[-2:]).select(visit)
         reached = (
-            graph.tell_friends(levels[-1].rows)
-            .unionByName(seen, allowMissingColumns=True)
+            graph.tell_friends(recent[-1].rows)
+            .unionByName(Stage.read_together(recent).select(visit), allowMissingColumns=True)
             .groupBy(visit)
             .agg(*aggregates, F.bool_and(F.isnotnull("sender_id")).alias("is_new"))
         )
-        levels.append(Stage.save(reached.where("is_new").drop("is_new")))
-    return levels
+        recent = [recent[-1], Stage.save(reached.where("is_new").drop("is_new"))]
+        if not recent[-1].n_rows:
+            return
+
 
+def _doubled(jumps: DataFrame, max_routes: int) -> DataFrame | None:
+    """Every two ``jumps`` in a row as one, or None if that would take over ``max_routes`` rows."""
+    counts = jumps.groupBy("user_id").count()
+    forks = Stage.save(counts, n_routes=F.coalesce(F.sum(F.col("count") ** 2), F.lit(0)))
+    if forks.measures["n_routes"] > max_routes:
+        return None
+    legs = lookup(jumps, forks.rows, "user_id").select(*LINK, "count")
+    routes = tiled_join(legs, legs.withColumnRenamed("friend_id", "other_id"), "user_id", "count")
+    ends = routes.where(F.col("friend_id") != F.col("other_id")).select("friend_id", "other_id")
+    return materialize(ends.distinct().toDF(*LINK))
 
-def hops_from(graph: FriendGraph, sources: DataFrame) -> DataFrame:
+
+def _hops_beyond(graph: FriendGraph, levels: list[Stage], max_routes: int) -> DataFrame:
+    """The ``hops`` of the last of ``levels`` and of everyone further out, by ever longer jumps.
+
+    What lies this far out is mostly thin chains. There a jump of twice the length costs no more
+    rows, so a chain is crossed in a logarithmic number of steps. Where it would, the length stays.
+    The jumps include all shortest paths of their length, which keeps every distance exact.
+    """
+    outside = graph.degrees.join(Stage.read_together(levels[:-1]), "user_id", "left_anti")
+    jumps = both_directions(materialize(graph.friendships_with(outside.select("user_id"))))
+    known = Stage.save(levels[-1].rows.select("user_id", "hops"))
+    furthest, length, may_double = len(levels) - 1, 1, True
+    while True:
+        outermost = known.rows.where(F.col("hops") > furthest - length)
+        landed = lookup(jumps, outermost, "user_id").select("friend_id", F.col("hops") + length)
+        nearest = known.rows.union(landed).groupBy("user_id").agg(F.min("hops").alias("hops"))
+        known = known.advance(nearest, furthest=F.max("hops"))
+        furthest += length
+        if known.measures["furthest"] < furthest:
+            return known.rows
+        longer = _doubled(jumps, max_routes) if may_double else None
+        if may_double := longer is not None:
+            jumps, length = longer, 2 * length
+
+
+def hops_from(
+    graph: FriendGraph, sources: DataFrame, single_steps: int = 16, max_routes: int | None = None
+) -> DataFrame:
     """Each reachable user's ``hops`` from the nearest of ``sources``.
 
-    ``via_id`` is the lowest id among the user's friends who are one hop nearer.
+    ``via_id`` is the lowest id among the user's friends who are one hop nearer. The search takes
+    ``single_steps`` steps of one hop, which exhausts most social graphs, and then longer ones.
+    ``max_routes`` bounds the rows spent on lengthening them. Neither changes the result.
     """
+    if single_steps < 1:
+        raise ValueError("single_steps must be at least 1")
     no_one = F.lit(None).cast("bigint").alias("via_id")
     start = sources.select("user_id", F.lit(0).cast("bigint").alias("hops"), no_one)
-    return Stage.read_together(
-        breadth_first(graph, start, ["user_id"], hops=F.min("hops") + 1, via_id=F.min("sender_id"))
+    steps = {"hops": F.min("hops") + 1, "via_id": F.min("sender_id")}
+    levels = list(islice(breadth_first(graph, start, ["user_id"], **steps), single_steps + 1))
+    near = Stage.read_together(levels)
+    if len(levels) <= single_steps:
+        return near
+    if max_routes is None:
+        max_routes = max(_MIN_ROUTES, _ROUTES_PER_FRIENDSHIP * graph.friendships.count())
+    nearest = F.min(F.struct("hops", "sender_id"))
+    far = (
+        graph.tell_friends(_hops_beyond(graph, levels, max_routes))
+        .groupBy("user_id")
+        .agg((nearest["hops"] + 1).alias("hops"), nearest["sender_id"].alias("via_id"))
     )
+    return near.unionByName(far.join(near, "user_id", "left_anti"))
 
 
 def hops_from_top_user(graph: FriendGraph) -> DataFrame:

@@ -50,7 +50,9 @@ def _flips(links: DataFrame, events: DataFrame) -> DataFrame:
 def _level_at(steps: DataFrame, questions: DataFrame, key: list[str]) -> DataFrame:
     """Add ``level`` to each question: the sum of its key's steps before its moment."""
     merged = questions.withColumn("step", F.lit(0)).unionByName(steps, allowMissingColumns=True)
-    levels = running(merged, "level", SUM, F.col("step"), within=key, order=["moment"])
+    # All the stored mutual friends of two hubs share one moment, and must not share one task.
+    order = ["moment", "friend_id"]
+    levels = running(merged, "level", SUM, F.col("step"), within=key, order=order)
     return levels.where(F.col("step") == 0).drop("step")
 
 
@@ -106,7 +108,7 @@ def mutual_friends_at_add_time(links: DataFrame, events: DataFrame) -> DataFrame
     def listed(purpose: str) -> DataFrame:
         return answers.where(F.col("purpose") == purpose)
 
-    changes = listed("flip").select(*PAIR, "moment", F.col("flip").alias("step"))
+    changes = listed("flip").select(*PAIR, "friend_id", "moment", F.col("flip").alias("step"))
     summed = _level_at(changes, asks.drop(*LINK), PAIR)
     probed = listed("probe").groupBy("event_id", "friend_id").count().where(F.col("count") == 2)
     return (

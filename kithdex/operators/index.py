@@ -66,11 +66,11 @@ def collect_postings(
     """One row per ``token`` with all its ``postings``, sorted and written ``[n, n]``.
 
     A Spark row holds at most 2 GB, or some 150 million postings. For more frequent tokens set
-    ``max_per_row``, and their lists continue on further rows.
+    ``max_per_row``, and their lists continue on further rows, told apart by ``page_no``.
     """
     if max_per_row is not None:
         pages = page_postings(postings, max_per_row, order, hot)
-        return pages.select("token", list_text(F.col("postings")).alias("postings"))
+        return pages.withColumn("postings", list_text(F.col("postings")))
     lists = joined_in_order(_sortable(postings, order), "token", "line_no", LIST_SEPARATOR, hot=hot)
     return lists.select("token", bracketed(F.col("items")).alias("postings"))
 

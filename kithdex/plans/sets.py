@@ -21,6 +21,7 @@ _WHOLE = 0
 # is worth recording, so that a pair can tell which of its sets is the smaller.
 _PAGE_FRACTION = 1 / 64
 _RECORDED_FRACTION = 1 / 8
+_PAGES_PER_RUN = 256
 # Up to about this many comparisons, scanning two arrays is faster than building a hash set.
 _MAX_COMPARISONS = 1024
 
@@ -36,6 +37,18 @@ def explode_common(rows: DataFrame, first: str, second: str, name: str) -> DataF
     )
 
 
+def _for_each_page(rows: DataFrame) -> DataFrame:
+    """Replace ``_n_pages`` by a row per ``_page``. They are counted in runs, to keep arrays short."""
+    n_pages, start = F.col("_n_pages"), F.col("_start")
+    starts = F.sequence(F.lit(1), n_pages, F.lit(_PAGES_PER_RUN))
+    run = F.sequence(start, F.least(start + _PAGES_PER_RUN - 1, n_pages))
+    return (
+        rows.withColumn("_start", F.explode_outer(starts))
+        .withColumn("_page", F.explode(F.coalesce(run, F.lit([_WHOLE]))))
+        .drop("_n_pages", "_start")
+    )
+
+
 class SetTable:
     """One set of non-null members per owner, stored once and then joined with any pairs."""
 
@@ -80,15 +93,14 @@ class SetTable:
             for size, owner in [("_first_size", first), ("_second_size", second)]
         ]
         smaller, larger = F.least(*ends), F.greatest(*ends)
-        n_pages = self._n_pages(smaller["size"])
-        fetches = sized.select(
+        owners = sized.select(
             *pairs.columns,
             smaller["owner"].alias("_owner"),
-            F.explode(F.coalesce(F.sequence(F.lit(1), n_pages), F.lit([_WHOLE]))).alias("_page"),
+            self._n_pages(smaller["size"]).alias("_n_pages"),
             larger["owner"].alias("_larger"),
             larger["size"].alias("_size"),
         )
-        return hot.join(fetches, self._pages, _PAGE_KEY)
+        return hot.join(_for_each_page(owners), self._pages, _PAGE_KEY)
 
     def _probes(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
         """Each pair's smaller set, split up and addressed to pages of its larger set."""

@@ -1,3 +1,3 @@
-SELECT row_number() OVER (ORDER BY token, CAST(postings AS VARCHAR)) AS line_no,
+SELECT row_number() OVER (ORDER BY token, file_name, byte_offset) AS line_no,
        concat(token, chr(9), CAST(postings AS VARCHAR)) AS line
 FROM archive

@@ -67,9 +67,8 @@ def read_birthdate_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def format_youngest_ages(report: DataFrame) -> DataFrame:
-    """``user<TAB>age``. A user can have any number of such lines."""
-    tiebreak = F.xxhash64(*report.columns)
-    return report.select("user_id", "min_age", tiebreak).toDF("key", "value", "tiebreak")
+    """``user<TAB>age``. The report's other columns order the lines of one user."""
+    return report.withColumnsRenamed({"user_id": "key", "min_age": "value"})
 
 
 def read_youngest_ages(spark: SparkSession, path: str) -> DataFrame:
@@ -78,8 +77,8 @@ def read_youngest_ages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def format_index(index: DataFrame) -> DataFrame:
-    """``token<TAB>[n, n]``, from an index whose postings are already text."""
-    return _keyed(index, F.col("token"), F.col("postings"))
+    """``token<TAB>[n, n]``, from postings as text. Other columns order the lines of one token."""
+    return index.withColumnsRenamed({"token": "key", "postings": "value"})
 
 
 def read_index_text(spark: SparkSession, path: str) -> DataFrame:

@@ -130,21 +130,18 @@ def read_numbered_lines(
 def write_results(results: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write the ``key`` and ``value`` columns as ``key<TAB>value`` lines into a new folder.
 
-    Taken by name, the files hold the lines in byte order of the key's text, and then by value.
-    Where one key can have very many lines, pass a further column that tells them apart, and they
-    are spread over several files. ``single_file`` sends every line through one task, which suits
-    small reports only.
+    Taken by name, the files hold the lines in byte order of the key's text. Any further columns
+    order the lines of one key, which also lets very many of them spread over several files.
+    ``single_file`` sends every line through one task, which suits small reports only.
     """
     Folder(results.sparkSession, path).require_absent()
-    texts = results.withColumns({name: F.col(name).cast("string") for name in ("key", "value")})
-    tiebreaks = texts.drop("key", "value").columns
-    # Bounds are chosen from a sample, which should not hold long values without need.
-    bounds = ["key", "value", *tiebreaks] if tiebreaks else ["key"]
+    texts = results.withColumn("key", F.col("key").cast("string"))
+    order = ["key", *texts.drop("key", "value").columns]
     if single_file:
         ranged = texts.repartition(1)
     elif shuffle_partitions(results.sparkSession) > _MAX_FILES:
-        ranged = texts.repartitionByRange(_MAX_FILES, *bounds)
+        ranged = texts.repartitionByRange(_MAX_FILES, *order)
     else:
-        ranged = texts.repartitionByRange(*bounds)
-    ordered = ranged.sortWithinPartitions("key", "value")
+        ranged = texts.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order, "value")
     ordered.select(report_line(F.col("key"), F.col("value"))).write.text(path)

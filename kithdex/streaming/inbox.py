@@ -39,5 +39,8 @@ class Inbox:
 def replay(rows: DataFrame, arrival_order: list[str], path: str, n_batches: int = 3) -> Inbox:
     """Lay a stored table out as an inbox, to backfill a job with it in several batches."""
     files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    rows.repartitionByRange(n_batches * files_per_batch, *arrival_order).write.parquet(path)
+    # A row's place in the scan tells its copies apart, so that they can go to several files.
+    placed = rows.withColumn("_row", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(n_batches * files_per_batch, *arrival_order, "_row")
+    ranged.drop("_row").write.parquet(path)
     return Inbox(path, files_per_batch)

@@ -1,11 +1,12 @@
 """The iterative graph jobs agree with brute force on a graph with hubs, clones and chains."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
 
-from kithdex.operators.graph import centrality, communities, components, triangles
+from kithdex.operators.graph import centrality, communities, components, cores, distances, triangles
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.queries import network
 from kithdex.queries.inputs import friend_graph
@@ -20,9 +21,33 @@ LINKS = TABLES["friend_links"]
 FRIENDS = brute_force.friends_of(LINKS)
 
 
+def links_of(friendships) -> list[tuple]:
+    return [link for a, b in friendships for link in ((a, b), (b, a))]
+
+
 def graph_of(spark, friendships) -> FriendGraph:
-    links = [link for a, b in friendships for link in ((a, b), (b, a))]
-    return FriendGraph(spark.createDataFrame(links, SCHEMAS["friend_links"]))
+    return FriendGraph(spark.createDataFrame(links_of(friendships), SCHEMAS["friend_links"]))
+
+
+def straggling_friendships() -> list[tuple]:
+    """A chain of 600 that leads to a ring, a ladder and a random tangle."""
+    rng = random.Random(0)
+    return [
+        *pairwise(range(600)),
+        *pairwise([300, *range(1000, 1100), 300]),
+        *pairwise([599, *range(2000, 2060)]),
+        *pairwise(range(3000, 3060)),
+        *((user, user + 1000) for user in range(2000, 2060)),
+        *(tuple(rng.sample([2059, *range(4000, 4030)], 2)) for _ in range(60)),
+    ]
+
+
+def shortest_paths(friends: brute_force.Friends, source: int) -> list[tuple]:
+    hops = brute_force.distances(friends, source)
+    return sorted(
+        (user, n, min((friend for friend in friends[user] if hops[friend] == n - 1), default=None))
+        for user, n in hops.items()
+    )
 
 
 def test_components(spark, odd_dir):
@@ -47,12 +72,19 @@ def test_circles(spark, odd_dir):
 
 
 def test_hops_from_top_user(spark, odd_dir):
-    hops = brute_force.distances(FRIENDS, HUB)
-    expected = [
-        (user, n, min((friend for friend in FRIENDS[user] if hops[friend] == n - 1), default=None))
-        for user, n in hops.items()
-    ]
-    assert rows_of(network.hops_from_top_user(spark, odd_dir)) == sorted(expected)
+    assert rows_of(network.hops_from_top_user(spark, odd_dir)) == shortest_paths(FRIENDS, HUB)
+
+
+def test_hops_stay_exact_where_hubs_rule_out_longer_jumps(spark, odd_dir):
+    source = spark.range(305, 306).toDF("user_id")
+    found = distances.hops_from(friend_graph(spark, odd_dir), source, 6, max_routes=5000)
+    assert rows_of(found) == shortest_paths(FRIENDS, 305)
+
+
+def test_hops_cross_long_chains_in_jumps(spark):
+    friendships, source = straggling_friendships(), spark.range(1).toDF("user_id")
+    found = distances.hops_from(graph_of(spark, friendships), source, single_steps=1)
+    assert rows_of(found) == shortest_paths(brute_force.friends_of(links_of(friendships)), 0)
 
 
 def test_pagerank(spark, odd_dir):
@@ -60,10 +92,19 @@ def test_pagerank(spark, odd_dir):
     assert scores == pytest.approx(brute_force.pagerank(LINKS, iterations=20), rel=1e-10)
 
 
+def core_rows(friends: brute_force.Friends) -> list[tuple]:
+    numbers = brute_force.core_numbers(friends)
+    return sorted((user, len(friends[user]), core) for user, core in numbers.items())
+
+
 def test_core_numbers(spark, odd_dir):
-    cores = brute_force.core_numbers(FRIENDS)
-    expected = [(user, len(FRIENDS[user]), core) for user, core in cores.items()]
-    assert rows_of(network.core_numbers(spark, odd_dir)) == sorted(expected)
+    assert rows_of(network.core_numbers(spark, odd_dir)) == core_rows(FRIENDS)
+
+
+def test_long_chains_drop_out_of_a_core_at_once(spark):
+    friendships = straggling_friendships()
+    found = cores.core_numbers(graph_of(spark, friendships), cascade_every=3)
+    assert rows_of(found) == core_rows(brute_force.friends_of(links_of(friendships)))
 
 
 @pytest.mark.parametrize("min_mutual", [2, 3])

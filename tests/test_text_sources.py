@@ -18,6 +18,13 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture
+def several_files(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.usefixtures("tiny_splits")
 def test_offsets_and_numbers_are_exact_across_files_splits_and_line_ends(spark, tmp_path):
     rng, expected = random.Random(0), []
@@ -43,19 +50,31 @@ def test_lines_alone_are_read_without_a_shuffle(spark, tmp_path, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_text_lines_are_numbered_without_being_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("x\n")
+    text.read_numbered_lines(spark, str(tmp_path)).select("line_no", "line").explain()
+    assert " Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("several_files")
 def test_files_taken_by_name_hold_a_report_in_key_order(spark, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        numbers = spark.range(500).select(F.col("id").alias("key"), F.lit(' "v" ').alias("value"))
-        text.write_results(numbers, str(tmp_path / "out"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    numbers = spark.range(500).select(F.col("id").alias("key"), F.lit(' "v" ').alias("value"))
+    text.write_results(numbers, str(tmp_path / "out"))
     parts = sorted((tmp_path / "out").glob("part-*"))
     assert len(parts) > 1
     written = "".join(part.read_text() for part in parts)
     assert written == "".join(f'{key}\t "v" \n' for key in sorted(map(str, range(500))))
 
 
+@pytest.mark.usefixtures("several_files")
+def test_the_lines_of_one_key_spread_over_files_in_the_order_given(spark, tmp_path):
+    pages = spark.range(500).select(F.lit("hot").alias("key"), F.col("id").alias("value"), "id")
+    text.write_results(pages, str(tmp_path / "out"))
+    parts = [part.read_text() for part in sorted((tmp_path / "out").glob("part-*"))]
+    assert max(part.count("\n") for part in parts) < 125
+    assert "".join(parts) == "".join(f"hot\t{page_no}\n" for page_no in range(500))
+
+
 @pytest.mark.parametrize(
     ("read", "good", "bad"),
     [
