@@ -46,7 +46,8 @@ _COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-# How each job parameter appears. Those without a default are positional, the rest are flags.
+_NOT_ARGUMENTS = ("spark", "intake")
+# How the other job parameters appear. Those without a default are positional, the rest flags.
 _ARGUMENTS: dict[str, dict] = {
     "friends_path": {"help": "friend-list lines: a file or a folder"},
     "profiles_path": {"help": "profiles: a file or a folder"},
@@ -62,6 +63,7 @@ _ARGUMENTS: dict[str, dict] = {
     "inbox_path": {"help": "folder in which files arrive"},
     "home_path": {"help": "folder for the job's checkpoint and tables; reuse it to resume"},
     "files_per_batch": {"type": int, "help": "most files in one batch (default: %(default)s)"},
+    "max_delay": {"help": "longest time from an event's receipt to the inbox, such as '2 days'"},
     "every": {"help": "keep running, with batches at this interval, such as '1 minute'"},
     "seed_path": {"help": "Parquet data to start from while the table has no version"},
     "as_of": {"type": date.fromisoformat, "help": "day on which ages are taken (default: today)"},
@@ -80,12 +82,14 @@ _ARGUMENTS: dict[str, dict] = {
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
+        if name in _NOT_ARGUMENTS:
+            continue
         if name == "options":
             _add_arguments(parser, JobOptions)
         elif parameter.default is not parameter.empty:
             flag = f"--{name.replace('_', '-')}"
             parser.add_argument(flag, default=parameter.default, **_ARGUMENTS[name])
-        elif name != "spark":
+        else:
             parser.add_argument(name, **_ARGUMENTS[name])
 
 
@@ -99,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit code."""
     arguments = vars(_parser().parse_args(argv))
     job = _COMMANDS[arguments.pop("command")]
     if "options" in inspect.signature(job).parameters:

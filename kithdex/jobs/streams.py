@@ -43,6 +43,7 @@ def run_stream(
     every: str | None = None,
     line_format: LineFormat = "parquet",
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    max_delay: str | None = None,
     profiles_path: str | None = None,
     links_path: str | None = None,
     as_of: date | None = None,
@@ -58,7 +59,7 @@ def run_stream(
         static = [latest_profiles(history, ["dob_raw"]), as_of]
     elif job_type is events.AddNotices:
         static = [FriendGraph(_static_table(spark, links_path, "friend_links"))]
-    inbox = Inbox(inbox_path, files_per_batch, line_format)
+    inbox = Inbox(inbox_path, files_per_batch, line_format, max_delay)
     job = job_type(Folder(spark, home_path), inbox, *static)
     job.start(every).awaitTermination()
     if output_path:

@@ -1,6 +1,6 @@
 """Streaming jobs that fold link events into current states, counts and notices.
 
-An event counts however late it comes, so no watermark drops any.
+An event counts however old its ``event_time`` is, so there is no watermark on that.
 """
 
 from datetime import date
@@ -26,21 +26,6 @@ _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
-def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each row once, in the batch that first brings it. Redeliveries are exact copies.
-
-    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a flood of one
-    event does not land on one task. Spark keeps a batch's timestamp when it runs the batch again.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 class LinkState(StreamJob):
     """Keep the current state of every link that an event has touched."""
 
@@ -91,14 +76,13 @@ class LinkActivity(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 1 HOUR")
         hour_start = F.timestamp_seconds(_period_no(_SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
-        tallies = events.usable_events(stream).select(
-            "event_id",
+        return self.inbox.first_deliveries(
+            events.usable_events(stream),
             hour_start.alias("hour_start"),
             events.is_add().cast("int").alias("n_adds"),
             (~events.is_add()).cast("int").alias("n_removes"),
             F.when(is_late, 1).otherwise(0).alias("n_late"),
         )
-        return _first_deliveries(tallies)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.hours.commit(_hourly_totals(batch), batch_id)
@@ -148,7 +132,7 @@ class AddNotices(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(events.adds_of_others(stream).select("event_id", *LINK))
+        return self.inbox.first_deliveries(events.adds_of_others(stream), *LINK)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(batch).select("*", *pair_of(*LINK))
@@ -200,7 +184,7 @@ class MostAddedUsers(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day = _period_no(_SECONDS_PER_DAY).alias("day")
-        return _first_deliveries(events.adds(stream).select("event_id", day, "friend_id"))
+        return self.inbox.first_deliveries(events.adds(stream), day, "friend_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         added = self.days.commit(_daily_totals(batch.withColumn("n_adds", F.lit(1))), batch_id)

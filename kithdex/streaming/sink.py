@@ -80,7 +80,7 @@ class BatchTable:
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it stood after batch ``through``, by default the newest."""
         if through is None:
-            through = max(map(int, self.folder.names()), default=-1)
+            through = max(map(int, filter(str.isdigit, self.folder.names())), default=-1)
         return self._read_batches(0, through)
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streaming jobs reach the batch answer through shuffled arrivals, a crash and a restart."""
 
+import os
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +18,7 @@ from kithdex.streaming.sink import BatchTable
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, rows_of
 
+LONG_AGO = odd_tables.START.timestamp()
 JOBS = {
     "stream_link_state": events.LinkState,
     "stream_link_activity": events.LinkActivity,
@@ -114,6 +117,22 @@ def test_appended_batches_are_combined_in_tiers_even_if_some_are_skipped(spark,
     assert sorted(part.partition("-")[0] for part in parts) == ["1", "2", "4"]
 
 
+def test_a_promised_delay_bounds_the_state_and_still_counts_late_events_once(spark, tmp_path):
+    def add(event_id: int, days_late: int) -> tuple:
+        return event_id, 1, 2, "add", odd_tables.START, odd_tables.START + timedelta(days_late)
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    home = Folder(spark, str(tmp_path / "home"))
+    job = events.LinkActivity(home, Inbox(str(inbox), max_delay="2 days"))
+    odd_tables.write_rows(inbox / "0.parquet", "link_events", [add(1, 0), add(2, 30)])
+    query = job.start()
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 1
+    odd_tables.write_rows(inbox / "1.parquet", "link_events", [add(1, 0), add(2, 30), add(3, 29)])
+    assert rows_of(job.catch_up().select("n_adds", "n_late")) == [(3, 2)]
+
+
 def test_copies_of_an_event_are_combined_before_they_are_shuffled(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     copies = [(1, 2, 3, "add", odd_tables.START, odd_tables.START)] * 50
@@ -141,5 +160,6 @@ def test_the_command_line_follows_arriving_text_files(spark, tmp_path, stream, c
     (inbox / "b.txt").write_bytes(b"1,,,,,,,,,early\r\n1,,,,,,,,,last\r\n")
     assert main(command) == 0
     (inbox / "a.txt").write_bytes(b"1,,,,,,,,,first\n")
+    os.utime(inbox / "a.txt", (LONG_AGO, LONG_AGO))
     assert main([*command, "--output-path", str(tmp_path / "out")]) == 0
     assert expected in rows_of(spark.read.parquet(str(tmp_path / "out")).select(columns))
