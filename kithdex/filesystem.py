@@ -45,6 +45,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def move_to(self, target: Folder) -> None:
+        """Rename the folder to a path that is not taken."""
         system, source = self.hadoop_handles()
         _, destination = target.require_absent().hadoop_handles()
         system.mkdirs(destination.getParent())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
 from kithdex.jobs import reports
-from kithdex.jobs.intake import DEFAULT_OPTIONS, JobOptions
+from kithdex.jobs.intake import DEFAULT_OPTIONS, Intake, JobOptions
 
 _log = logging.getLogger(__name__)
 
@@ -43,13 +43,14 @@ def run_all_reports(
     """
     root = Folder(spark, output_path)
     with_profiles = (spark, friends_path, profiles_path)
+    shared = {"options": options, "intake": Intake(spark, options)}
     jobs: dict[str, Callable[[str], None]] = {
-        "mutual_friends": partial(reports.mutual_friends, spark, friends_path, options=options),
+        "mutual_friends": partial(reports.mutual_friends, spark, friends_path, **shared),
         "shared_friend_birthdates": partial(
-            reports.shared_friend_birthdates, *with_profiles, options=options
+            reports.shared_friend_birthdates, *with_profiles, **shared
         ),
         "youngest_friend_age": partial(
-            reports.youngest_friend_age, *with_profiles, options=options, as_of=as_of
+            reports.youngest_friend_age, *with_profiles, as_of=as_of, **shared
         ),
         "inverted_index": partial(reports.inverted_index, spark, records_path, options=options),
         "most_frequent_tokens": partial(

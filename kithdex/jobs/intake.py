@@ -55,6 +55,7 @@ class Intake:
         self._spark = spark
         self._options = options
         self._rejected: dict[str, DataFrame] = {}
+        self._admitted: dict[tuple[str, ...], DataFrame] = {}
         self.reading_order = text.SCAN_ORDER[options.line_format]
 
     def _reject(self, kind: str, rows: DataFrame) -> None:
@@ -66,7 +67,7 @@ class Intake:
     def _scan(self, path: str) -> DataFrame:
         return text.scan_lines(self._spark, path, self._options.line_format)
 
-    def _admit(self, kind: str, parsed: DataFrame) -> DataFrame:
+    def _save(self, kind: str, parsed: DataFrame) -> DataFrame:
         bad_text = F.when(parsers.is_malformed(), F.col("line"))
         saved = Stage.save(parsed.withColumn("line", bad_text), n_bad=F.count("line"))
         n_bad = saved.measures["n_bad"]
@@ -75,28 +76,34 @@ class Intake:
         self._reject(kind, bad if n_bad else bad.limit(0))
         return saved.rows.drop("line")
 
+    def _admit(self, kind: str, path: str, parsed: DataFrame) -> DataFrame:
+        request = (path, *parsed.columns)
+        if request not in self._admitted:
+            self._admitted[request] = self._save(kind, parsed)
+        return self._admitted[request]
+
     def located(self, parsed: DataFrame) -> DataFrame:
         """All the parsed lines of an input, placed by ``file_name`` and ``byte_offset``."""
         return text.with_offsets(parsed) if self._options.line_format == "text" else parsed
 
     def friend_lines(self, path: str) -> DataFrame:
         """Each friend-list line's ``user_id`` and ``friends``."""
-        return self._admit("friend_lines", parsers.parse_friend_lines(self._scan(path)))
+        return self._admit("friend_lines", path, parsers.parse_friend_lines(self._scan(path)))
 
     def profile_lines(self, path: str, fields: Collection[str] = PROFILE_FIELDS) -> DataFrame:
         """Each profile line's ``user_id`` and the given ``fields``."""
         unwanted = [name for name in PROFILE_FIELDS if name not in fields]
         parsed = parsers.parse_profile_lines(self._scan(path))
-        return self._admit("profile_lines", parsed.drop(*unwanted))
+        return self._admit("profile_lines", path, parsed.drop(*unwanted))
 
     def index_lines(self, path: str) -> DataFrame:
         """Each index line's ``token`` and ``postings``."""
-        return self._admit("index_lines", parsers.parse_index_lines(self._scan(path)))
+        return self._admit("index_lines", path, parsers.parse_index_lines(self._scan(path)))
 
     def index_counts(self, path: str) -> DataFrame:
         """Each index line's ``token`` and ``n_occurrences``. The postings are not kept."""
         parsed = parsers.parse_index_lines(self._scan(path))
-        return self._admit("index_lines", posting_counts(parsed))
+        return self._admit("index_lines", path, posting_counts(parsed))
 
     def record_lines(self, path: str) -> DataFrame:
         """Numbered lines of any text. None can be malformed."""

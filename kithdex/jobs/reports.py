@@ -1,6 +1,7 @@
 """The text reports. Each is a new folder of ``key<TAB>value`` lines in byte order of the key.
 
 A report's folder is marked complete only after its lines and its quarantine have been written.
+Reports that are given the same ``intake`` read and parse their common inputs only once.
 """
 
 from dataclasses import replace
@@ -28,10 +29,16 @@ from kithdex.sources.text import write_results
 class _Report:
     """One run of a report. It refuses a taken output path before any work is done."""
 
-    def __init__(self, spark: SparkSession, output_path: str, options: JobOptions):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_path: str,
+        options: JobOptions,
+        intake: Intake | None = None,
+    ):
         self._output = Folder(spark, output_path).require_absent()
         self._single_file = options.single_file
-        self.intake = Intake(spark, options)
+        self.intake = intake or Intake(spark, options)
 
     def friend_lists(self, path: str) -> DataFrame:
         lines = good_lines(self.intake.friend_lines(path))
@@ -46,14 +53,23 @@ class _Report:
         self.intake.write_quarantine(self._output)
         self._output.mark_complete()
 
+    def publish_costly(self, results: DataFrame) -> None:
+        """Compute the results just once, although sorting samples them before it reads them."""
+        self.publish(materialize(results))
+
 
 def mutual_friends(
-    spark: SparkSession, friends_path: str, output_path: str, options: JobOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    friends_path: str,
+    output_path: str,
+    options: JobOptions = DEFAULT_OPTIONS,
+    *,
+    intake: Intake | None = None,
 ) -> None:
     """List the mutual friends of every linked pair of users."""
-    report = _Report(spark, output_path, options)
+    report = _Report(spark, output_path, options, intake)
     pairs = mutual.mutual_friends(explode_edges(report.friend_lists(friends_path)))
-    report.publish(layouts.format_mutual_friends(pairs))
+    report.publish_costly(layouts.format_mutual_friends(pairs))
 
 
 def shared_friend_birthdates(
@@ -64,13 +80,15 @@ def shared_friend_birthdates(
     options: JobOptions = DEFAULT_OPTIONS,
     after_year: int = birthdates.DEFAULT_CUTOFF_YEAR,
     match_on: birthdates.MatchOn = "value",
+    *,
+    intake: Intake | None = None,
 ) -> None:
     """List the birth dates on both friend lists of every linked pair, and count the recent ones."""
-    report = _Report(spark, output_path, options)
+    report = _Report(spark, output_path, options, intake)
     links = explode_edges(report.friend_lists(friends_path))
     profiles = report.birth_dates(profiles_path)
     pairs = birthdates.shared_friend_birthdates(links, profiles, after_year, match_on)
-    report.publish(layouts.format_birthdate_report(pairs))
+    report.publish_costly(layouts.format_birthdate_report(pairs))
 
 
 def youngest_friend_age(
@@ -80,12 +98,14 @@ def youngest_friend_age(
     output_path: str,
     options: JobOptions = DEFAULT_OPTIONS,
     as_of: date | None = None,
+    *,
+    intake: Intake | None = None,
 ) -> None:
     """Give the age of the youngest person on each friend list.
 
     Friends without a valid birth date are skipped, or fail a strict run.
     """
-    report = _Report(spark, output_path, options)
+    report = _Report(spark, output_path, options, intake)
     ages = birthdates.youngest_friend_age(
         report.friend_lists(friends_path),
         report.birth_dates(profiles_path),

@@ -56,6 +56,7 @@ class FriendGraph:
 
     @cached_property
     def friend_sets(self) -> SetTable:
+        """Each user's friends, packed for intersecting and for passing values along."""
         return SetTable(self.edges, *LINK)
 
     def edges_with(self, friend_facts: DataFrame, how: str = "inner") -> DataFrame:

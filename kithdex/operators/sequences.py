@@ -20,6 +20,7 @@ def to_micros(duration: timedelta) -> int:
 
 
 def timed_adds(events: DataFrame) -> DataFrame:
+    """The usable adds among link events, as timed adds. Redeliveries are kept."""
     return adds(events).select("event_id", *LINK, F.unix_micros("event_time").alias("micros"))
 
 

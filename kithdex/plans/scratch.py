@@ -86,6 +86,7 @@ class Stage:
 
     @classmethod
     def save(cls, rows: DataFrame, **measures: Column) -> Stage:
+        """Write ``rows``, and evaluate the aggregates in ``measures`` in the same pass."""
         folder = scratch_folder(rows.sparkSession, "stage")
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
@@ -108,4 +109,5 @@ class Stage:
         return following
 
     def discard(self) -> None:
+        """Remove the saved table. Its ``rows`` cannot be read afterwards."""
         _remove(self._folder)

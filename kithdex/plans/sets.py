@@ -38,7 +38,7 @@ def explode_common(rows: DataFrame, first: str, second: str, name: str) -> DataF
 
 
 def _for_each_page(rows: DataFrame) -> DataFrame:
-    """Replace ``_n_pages`` by a row per ``_page``. They are counted in runs, to keep arrays short."""
+    """Replace ``_n_pages`` by a row per ``_page``. Counting in runs keeps the arrays short."""
     n_pages, start = F.col("_n_pages"), F.col("_start")
     starts = F.sequence(F.lit(1), n_pages, F.lit(_PAGES_PER_RUN))
     run = F.sequence(start, F.least(start + _PAGES_PER_RUN - 1, n_pages))

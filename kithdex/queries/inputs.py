@@ -20,6 +20,7 @@ FROM_TABLES = JobOptions(line_format="parquet")
 
 
 def friend_graph(spark: SparkSession, data_dir: str) -> FriendGraph:
+    """The friendships in the stored links."""
     return FriendGraph(read_table(spark, data_dir, "friend_links"))
 
 
@@ -46,6 +47,7 @@ def archived_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record ``line`` with its ``line_no``."""
     return number_lines(read_table(spark, data_dir, "record_lines")).select("line_no", "line")
 
 

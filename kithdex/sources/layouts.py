@@ -47,6 +47,7 @@ def format_mutual_friends(report: DataFrame) -> DataFrame:
 
 
 def read_mutual_friends(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``user_a``, ``user_b`` and ``mutual_friends``."""
     report = _read_by_ids(spark, path, "user_a", "user_b")
     return report.withColumnRenamed("value", "mutual_friends")
 
@@ -58,6 +59,7 @@ def format_birthdate_report(report: DataFrame) -> DataFrame:
 
 
 def read_birthdate_report(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``user_a``, ``user_b``, ``birthdates`` and ``n_born_after``."""
     return _read_by_ids(spark, path, "user_a", "user_b").select(
         "user_a",
         "user_b",
@@ -72,6 +74,7 @@ def format_youngest_ages(report: DataFrame) -> DataFrame:
 
 
 def read_youngest_ages(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``user_id`` and ``min_age``."""
     report = _read_by_ids(spark, path, "user_id")
     return report.select("user_id", F.col("value").cast("bigint").alias("min_age"))
 
@@ -82,6 +85,7 @@ def format_index(index: DataFrame) -> DataFrame:
 
 
 def read_index_text(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``token`` and ``postings``."""
     return _read_by_text(spark, path).toDF("token", "postings")
 
 
@@ -91,6 +95,7 @@ def format_top_tokens(report: DataFrame) -> DataFrame:
 
 
 def read_top_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``tokens`` and ``max_count``."""
     return _read_by_text(spark, path).select(
         F.col("key").alias("tokens"), F.col("value").cast("bigint").alias("max_count")
     )

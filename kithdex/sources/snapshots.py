@@ -33,9 +33,11 @@ class SnapshotTable:
         return next(filter(Folder.is_complete, newest_first), None)
 
     def exists(self) -> bool:
+        """Whether any version is complete."""
         return self._current() is not None
 
     def read(self) -> DataFrame:
+        """The rows of the newest complete version."""
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"{self.folder.path} has no complete version")
@@ -49,5 +51,6 @@ class SnapshotTable:
         version.mark_complete()
 
     def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the next version. They may be derived from the current one."""
         with self.new_version() as version:
             rows.write.parquet(version.path)

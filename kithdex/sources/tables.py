@@ -45,6 +45,7 @@ def read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of a data folder with its declared schema."""
     return read_parquet(spark, table_path(data_dir, name), like=name)
 
 

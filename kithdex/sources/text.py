@@ -5,7 +5,7 @@ The *reading order* of lines is by file name, then by offset.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -46,18 +46,25 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return blocked.join(blocks, _BLOCK, "left").select(line_no.alias("line_no"), *lines.columns)
 
 
+def _decoded(uri: Column) -> Column:
+    """A file's path without percent escapes. A plus sign stands for itself."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), unescaped).otherwise(uri)
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The ``file_name`` and ``line`` of text files, with each line's split and size."""
     # Reading up to LF alone keeps the CR characters, whose bytes count toward later offsets.
     raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     ends_in_cr = F.col("value").endswith("\r")
     without_cr = F.when(ends_in_cr, F.left("value", F.length("value") - 1))
+    at_each_cr = F.split(F.coalesce(without_cr, "value"), "\r")
+    lines = F.when(F.col("value").contains("\r"), at_each_cr).otherwise(F.array("value"))
     chunks = raw.select(
-        F.url_decode(encoded_path).alias("file_name"),
+        _decoded(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         ends_in_cr.alias("_crlf"),
-        F.split(F.coalesce(without_cr, "value"), "\r").alias("_lines"),
+        lines.alias("_lines"),
     )
     ends_in_crlf = F.col("_crlf") & (F.col("_piece") == F.size("_lines") - 1)
     n_bytes = F.octet_length("line") + F.when(ends_in_crlf, 2).otherwise(1)
