@@ -102,10 +102,11 @@ def _with_cascades(candidates: DataFrame, ties: SetTable) -> DataFrame:
     )
 
 
-def core_numbers(graph: FriendGraph, cascade_every: int = 24) -> DataFrame:
+def core_numbers(graph: FriendGraph, cascade_every: int = 48) -> DataFrame:
     """The exact ``core_number`` of each user with friends, however many iterations it takes.
 
     Every ``cascade_every`` iterations, chains of users who would fall one by one fall at once.
+    A social graph without long chains has usually settled before the first time.
     """
     # There are at most sqrt(2 * friendships) levels, so these sets are small.
     levels = {

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kithdex.plans.scratch import materialize
+from kithdex import settings
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys, Keys, key_list, shuffle_partitions
 
 Order = Sequence[str | Column]
@@ -80,9 +81,13 @@ def running(
             .select(*rows.columns, fold.combine(F.col("_carried"), F.col("_local")).alias(name))
         )
 
-    if not keys:
-        return over_slices(rows)
     whole = fold.aggregate(value).over(_rows_so_far(keys, order, include_own))
+    if not keys:
+        # All rows form one group, which is counted to see whether it is hot.
+        group = Stage.save(rows)
+        if group.n_rows < settings.HOT_KEY_ROWS.read(rows.sparkSession):
+            return group.rows.withColumn(name, whole)
+        return over_slices(group.rows)
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumn(name, whole)

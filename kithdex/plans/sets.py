@@ -21,6 +21,8 @@ _WHOLE = 0
 # is worth recording, so that a pair can tell which of its sets is the smaller.
 _PAGE_FRACTION = 1 / 64
 _RECORDED_FRACTION = 1 / 8
+# How many members of the largest inline set the sample is expected to hold.
+_SIGHTINGS_OF_INLINE_SET = 128
 _PAGES_PER_RUN = 256
 # Up to about this many comparisons, scanning two arrays is faster than building a hash set.
 _MAX_COMPARISONS = 1024
@@ -55,9 +57,12 @@ class SetTable:
     def __init__(self, entries: DataFrame, owner: str, member: str):
         self._inline = settings.INLINE_SET_SIZE.read(entries.sparkSession)
         entries = entries.select(F.col(owner).alias("_owner"), F.col(member).alias("_member"))
+        # Sizes decide only how a set is laid out, so an estimate will do. Every member is stored.
+        one_in = math.ceil(self._inline / _SIGHTINGS_OF_INLINE_SET)
         sizes = Stage.save(
-            entries.groupBy("_owner")
-            .agg(F.count("*").alias("_size"))
+            entries.sample(1 / one_in, seed=0)
+            .groupBy("_owner")
+            .agg((one_in * F.count("*")).alias("_size"))
             .where(F.col("_size") > _RECORDED_FRACTION * self._inline),
             largest=F.coalesce(F.max("_size"), F.lit(0)),
         )
@@ -137,7 +142,7 @@ class SetTable:
     ) -> DataFrame:
         """One row per pair and member ``name`` of one of its sets, with the ``other`` owner.
 
-        A large set is listed only if the other one is at least as large.
+        A large set is listed only if the other one is about as large, or larger.
         """
         pages = self._smaller_pages(pairs, first, second, self._hot_pages(pairs, first, second))
         return pages.select(

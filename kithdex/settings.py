@@ -25,7 +25,7 @@ HOT_KEY_ROWS = Setting("spark.kithdex.hotKeyRows", 50_000)
 # Input below this size cannot overload a task, so it is not searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.kithdex.smallInputBytes", 8 * 1024 * 1024)
 
-# The largest set that travels as one array. Larger sets are cut into pages.
+# About the largest set that travels as one array. Larger sets are cut into pages.
 INLINE_SET_SIZE = Setting("spark.kithdex.inlineSetSize", 2048)
 
 # Groups above this size are kept out of pair generation wherever the result allows.

@@ -42,8 +42,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Put ``line_no`` first: the line's place in reading order, from 1 and across all files."""
     blocked = lines.withColumn("_block", F.shiftright("byte_offset", _BLOCK_BITS))
     blocks = _with_lines_before(blocked.groupBy(_BLOCK).agg(F.count("*").alias("_n_lines")))
+    # Grouping shows Spark that blocks are unique, so it skips the join if no number is used.
+    starts = blocks.groupBy(_BLOCK).agg(F.max("_lines_before").alias("_lines_before"))
     line_no = F.col("_lines_before") + total_before(F.lit(1), _BLOCK, ["byte_offset"]) + 1
-    return blocked.join(blocks, _BLOCK, "left").select(line_no.alias("line_no"), *lines.columns)
+    return blocked.join(starts, _BLOCK, "left").select(line_no.alias("line_no"), *lines.columns)
 
 
 def _decoded(uri: Column) -> Column:

@@ -46,7 +46,9 @@ def test_offsets_and_numbers_are_exact_across_files_splits_and_line_ends(spark,
 
 def test_lines_alone_are_read_without_a_shuffle(spark, tmp_path, capsys):
     (tmp_path / "a.txt").write_text("x\n")
-    text.read_lines(spark, str(tmp_path)).select("line").explain()
+    lines = text.read_lines(spark, str(tmp_path))
+    lines.select("line").explain()
+    text.number_lines(lines).select("line").explain()
     assert "Exchange" not in capsys.readouterr().out
 
 
