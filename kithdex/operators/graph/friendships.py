@@ -13,6 +13,7 @@ from kithdex.operators.links import (
     canonical_pairs,
     hot_users,
     is_reciprocal,
+    lists_for,
 )
 from kithdex.operators.profiles import as_friends
 from kithdex.plans.scratch import materialize
@@ -72,9 +73,13 @@ class FriendGraph:
         return self.friend_sets.shared_members(pairs, *PAIR, "friend_id")
 
     def mutual_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_mutual``, the number of common friends, to distinct ``pairs``."""
+        """Add ``n_mutual``, the number of common friends, to distinct ``pairs``.
+
+        Only the lists of their users are packed, which suits pairs that involve few of all users.
+        """
         return (
-            self.common_friends(pairs)
+            lists_for(pairs, self.edges)
+            .shared_members(pairs, *PAIR, "friend_id")
             .unionByName(pairs, allowMissingColumns=True)
             .groupBy(pairs.columns)
             .agg(F.count("friend_id").alias("n_mutual"))

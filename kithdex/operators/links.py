@@ -6,7 +6,9 @@ A *link* says that ``user_id`` lists ``friend_id``. A *pair* has ``user_a <= use
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithdex.plans.skew import HotKeys
+from kithdex.plans.scratch import materialize
+from kithdex.plans.sets import SetTable
+from kithdex.plans.skew import HotKeys, lookup
 
 LINK = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
@@ -83,6 +85,12 @@ def links_of(pairs: DataFrame) -> DataFrame:
     )
 
 
+def lists_for(pairs: DataFrame, links: DataFrame) -> SetTable:
+    """The lists in distinct ``links``, packed for just the users who are in some of ``pairs``."""
+    users = materialize(both_directions(pairs).select("user_id").distinct())
+    return SetTable(materialize(lookup(links.select(LINK), users, "user_id", "left_semi")), *LINK)
+
+
 def hot_users(pairs: DataFrame) -> HotKeys:
     """The users who are in very many of the pairs."""
     return HotKeys.find(pairs.select(F.explode(F.array(*PAIR)).alias("user_id")), "user_id")

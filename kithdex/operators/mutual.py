@@ -11,17 +11,16 @@ from kithdex.operators.links import (
     LINK,
     PAIR,
     attach_to_both,
-    both_directions,
     canonical_pairs,
     is_reciprocal,
     links_of,
+    lists_for,
     pair_of,
     select_pairs,
     usable_links,
 )
 from kithdex.plans.scratch import materialize
 from kithdex.plans.sets import SetTable
-from kithdex.plans.skew import lookup
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
@@ -44,8 +43,10 @@ def intersect_lists(pairs: DataFrame, lists: SetTable, name: str = "shared") ->
 def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """The ascending ``mutual_friends`` of every linked pair, or of those that are requested."""
     pairs = linked_pairs(links)
-    lists = SetTable(links_of(pairs), *LINK)
-    wanted = pairs if requests is None else materialize(select_pairs(pairs, requests))
+    if requests is None:
+        return intersect_lists(pairs, SetTable(links_of(pairs), *LINK), "mutual_friends")
+    wanted = materialize(select_pairs(pairs, requests))
+    lists = lists_for(wanted.where(is_reciprocal()), links_of(pairs))
     return intersect_lists(wanted, lists, "mutual_friends")
 
 
@@ -87,9 +88,7 @@ def mutual_friend_changes(stored: DataFrame, links: DataFrame, editors: DataFram
     editors = materialize(editors.select("user_id").distinct())
     links = materialize(usable_links(links))
     pairs = linked_pairs(_involving(links.select(*LINK, *pair_of(*LINK)), editors))
-    compared = both_directions(pairs.where(is_reciprocal())).select("user_id").distinct()
-    lists = SetTable(lookup(links, materialize(compared), "user_id", "left_semi"), *LINK)
-    after = intersect_lists(pairs, lists, "after")
+    after = intersect_lists(pairs, lists_for(pairs.where(is_reciprocal()), links), "after")
     before = _involving(stored, editors).withColumnRenamed("mutual_friends", "before")
     change_type = (
         F.when(F.col("before").isNull(), "insert")

@@ -67,9 +67,8 @@ class SetTable:
             largest=F.coalesce(F.max("_size"), F.lit(0)),
         )
         self._sizes, self._hot_owners = sizes.rows, HotKeys()
-        hot_size = settings.HOT_KEY_ROWS.read(entries.sparkSession)
-        if sizes.measures["largest"] >= hot_size:
-            self._hot_owners = HotKeys.among(sizes.rows, "_owner", "_size", hot_size)
+        if sizes.measures["largest"] >= settings.HOT_KEY_ROWS.read(entries.sparkSession):
+            self._hot_owners = HotKeys.among(sizes.rows, "_owner", "_size")
         self._pages = materialize(
             self._hot_owners.join(entries, self._sizes, "_owner", "left")
             .groupBy("_owner", self._page_of(F.col("_member"), F.col("_size")).alias("_page"))

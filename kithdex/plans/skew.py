@@ -47,10 +47,12 @@ class HotKeys:
     """The most frequent keys of a table, and into how many parts each should be split.
 
     Keys are held as hashes, so one instance serves any columns of the same types. It only steers
-    which task sees a row: results are the same whichever keys it holds.
+    which task sees a row: results are the same whichever keys it holds. ``most_rows`` estimates
+    the rows of the hottest key.
     """
 
     parts_by_hash: Mapping[int, int] = field(default_factory=dict)
+    most_rows: int = 0
 
     @classmethod
     def find(
@@ -62,24 +64,27 @@ class HotKeys:
         """Estimate the frequent ``keys`` of ``derive(rows)`` from a small sample of ``rows``."""
         if is_small(rows):
             return cls()
-        threshold = settings.HOT_KEY_ROWS.read(rows.sparkSession)
-        sightings = min(threshold, _EXPECTED_SIGHTINGS)
-        sample = derive(rows.sample(sightings / threshold, seed=0))
-        return cls.among(sample.groupBy(key_list(keys)).count(), keys, "count", sightings)
+        rate = min(1.0, _EXPECTED_SIGHTINGS / settings.HOT_KEY_ROWS.read(rows.sparkSession))
+        sample = derive(rows.sample(rate, seed=0))
+        sizes = sample.groupBy(key_list(keys)).agg(F.ceil(F.count("*") / rate).alias("_size"))
+        return cls.among(sizes, keys, "_size")
 
     @classmethod
-    def among(cls, counts: DataFrame, keys: Keys, count: str, threshold: int) -> HotKeys:
-        """The keys whose ``count`` reaches ``threshold``, from a table with one row per key."""
-        frequent = (
-            counts.where(F.col(count) >= threshold)
-            .select(F.xxhash64(*key_list(keys)), count)
-            .orderBy(F.desc(count))
+    def among(cls, sizes: DataFrame, keys: Keys, size: str) -> HotKeys:
+        """The hot keys in a table that has one row per key, with its ``size`` in rows."""
+        threshold = settings.HOT_KEY_ROWS.read(sizes.sparkSession)
+        frequent = dict(
+            sizes.where(F.col(size) >= threshold)
+            .select(F.xxhash64(*key_list(keys)), size)
+            .orderBy(F.desc(size))
             .take(_MAX_HOT_KEYS)
         )
-        most = _PARTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
-        return cls(
-            {key: min(most, math.ceil(_PARTS_AT_THRESHOLD * n / threshold)) for key, n in frequent}
-        )
+        most_parts = _PARTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+        parts = {
+            key: min(most_parts, math.ceil(_PARTS_AT_THRESHOLD * n_rows / threshold))
+            for key, n_rows in frequent.items()
+        }
+        return cls(parts, max(frequent.values(), default=0))
 
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)
@@ -103,6 +108,7 @@ class HotKeys:
         A hot key's rows in ``many`` are salted and its rows in ``few`` are repeated once per salt.
         The salt is a hash of the row, so a task that is run again sends each row the same way.
         Floating-point columns are left out of it, because a recomputed sum may differ slightly.
+        Exact copies of a row share their salt, so count or drop them first if they can be many.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the repeated rows")

@@ -53,10 +53,10 @@ def profile_index_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the profile export, then read the index back for its size and most frequent values."""
     index, top = output_path(spark, "profile_index"), output_path(spark, "profile_top_tokens")
     reports.inverted_index(spark, table_path(data_dir, "user_lines"), index, FROM_TABLES)
-    reports.most_frequent_tokens(spark, index, top)
+    reports.most_frequent_tokens(spark, index, top, sum_lines=True)
     n_postings = F.coalesce(F.sum("n_occurrences"), F.lit(0))
     size = posting_counts(read_index(spark, index)).agg(
-        F.struct(F.count("*").alias("n_tokens"), n_postings.alias("n_postings"))
+        F.struct(F.count_distinct("token").alias("n_tokens"), n_postings.alias("n_postings"))
     )
     described = layouts.read_top_tokens(spark, top).withColumn("size", size.scalar())
     return described.select("tokens", "max_count", "size.*")
