@@ -15,7 +15,6 @@ from kithdex.functions.formats import MISSING
 from kithdex.operators.links import LINK, PAIR, explode_edges, links_of
 from kithdex.operators.mutual import intersect_lists, linked_pairs, shared_entries
 from kithdex.operators.profiles import as_friends, compute_ages
-from kithdex.plans.scratch import materialize
 from kithdex.plans.sets import SetTable
 from kithdex.plans.skew import HotKeys, lookup
 
@@ -66,8 +65,7 @@ def youngest_friend_age(
     The other columns identify the list. With a line's position among them, a user who has several
     lines gets a row for each.
     """
-    ages = materialize(compute_ages(profiles, as_of).select("user_id", "age"))
-    aged = attach_ages(explode_edges(adjacency), ages, on_missing)
+    aged = attach_ages(explode_edges(adjacency), compute_ages(profiles, as_of), on_missing)
     return min_age_per_user(aged, _row_key(adjacency))
 
 
@@ -92,9 +90,10 @@ def _then_nulls(known: Column, n_unknown: Column) -> Column:
 
 
 def _dates_on_both_lists(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    dated = attach_birthdates(links_of(pairs).select(LINK), profiles)
+    links = links_of(pairs).select(LINK)
+    dated = attach_birthdates(links, profiles)
     entries = dated.select("user_id", F.coalesce("dob_raw", F.lit(MISSING)).alias("dob_raw"))
-    shared = intersect_lists(pairs, SetTable(materialize(entries), "user_id", "dob_raw"))
+    shared = intersect_lists(pairs, SetTable(entries, "user_id", "dob_raw", sized_like=links))
     dates = _then_nulls(F.array_remove("shared", MISSING), F.array_contains("shared", MISSING))
     return shared.select(*PAIR, dates.alias("birthdates"))
 

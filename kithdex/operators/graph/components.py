@@ -43,6 +43,7 @@ def component_labels(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give each ``user_id`` in ``pairs`` a ``label``: one member that stands for its component.
 
     Rows that differ in the ``scope`` columns belong to separate graphs, which are solved together.
+    Ids may be of any type that can be ordered.
     """
     groups, tied = _shrink(pairs, scope, pass_no=0)
     passes, remaining = [groups], Stage.save(tied)

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import PAIR, attach_to_both, both_directions, pair_of
 from kithdex.plans.ranking import highest_with_ties, top_per_group
-from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.scratch import materialize
 from kithdex.plans.sets import explode_common
-from kithdex.plans.skew import HotKeys
 
 CORNERS = ["low", "middle", "high"]
+SIDES = [("low", "middle"), ("low", "high"), ("middle", "high")]
 
-_SIDES = [("low", "middle"), ("low", "high"), ("middle", "high")]
 # An estimate is accepted once this many standard errors fit inside the allowed error.
 _STANDARD_ERRORS = 5
 _HASH_RANGE = 1 << 40
@@ -46,18 +45,20 @@ def triangles(graph: FriendGraph) -> DataFrame:
     return _closed(graph, _upward_lists(graph), F.lit(True))
 
 
-def _sides(found: DataFrame) -> DataFrame:
-    return found.select(F.inline(F.array(*(F.struct(*pair_of(*side)) for side in _SIDES))))
+def sides_of(found: DataFrame) -> DataFrame:
+    """Each triangle three times, with one of its sides as ``user_a`` and ``user_b``."""
+    return found.select("*", F.inline(F.array(*(F.struct(*pair_of(*side)) for side in SIDES))))
 
 
-def _support(found: DataFrame) -> DataFrame:
-    return _sides(found).groupBy(PAIR).agg(F.count("*").alias("n_mutual"))
+def side_counts(found: DataFrame) -> DataFrame:
+    """Each side of the triangles with ``n_mutual``, the number of them that it belongs to."""
+    return sides_of(found).groupBy(PAIR).agg(F.count("*").alias("n_mutual"))
 
 
 def friendship_mutual_counts(graph: FriendGraph) -> DataFrame:
     """Every friendship with ``n_mutual``, the number of users who are friends of both."""
     return (
-        _sides(triangles(graph))
+        sides_of(triangles(graph))
         .withColumn("closes", F.lit(True))
         .unionByName(graph.friendships, allowMissingColumns=True)
         .groupBy(PAIR)
@@ -67,7 +68,7 @@ def friendship_mutual_counts(graph: FriendGraph) -> DataFrame:
 
 def top_mutual_friend_pairs(graph: FriendGraph, names: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` friendships with the most mutual friends, ties kept, with both users' ``names``."""
-    leaders = highest_with_ties(materialize(_support(triangles(graph))), "n_mutual", k)
+    leaders = highest_with_ties(materialize(side_counts(triangles(graph))), "n_mutual", k)
     return attach_to_both(leaders, names, "left", graph.hubs)
 
 
@@ -97,26 +98,6 @@ def user_clustering(graph: FriendGraph) -> DataFrame:
     return counted.withColumn("clustering", clustering)
 
 
-def mutual_friend_truss(graph: FriendGraph, min_mutual: int = 2) -> DataFrame:
-    """The largest set of friendships in which each has ``min_mutual`` triangles inside the set.
-
-    Triangles are listed once. Those with a weak side are then dropped until none is left.
-    """
-    if min_mutual < 1:
-        raise ValueError("min_mutual must be at least 1")
-    stage = Stage.save(triangles(graph))
-    hot = HotKeys.find(stage.rows, PAIR, _sides)
-    n_before = None
-    while stage.n_rows not in (0, n_before):
-        weak = _support(stage.rows).where(F.col("n_mutual") < min_mutual).select(PAIR)
-        kept = stage.rows
-        for side in _SIDES:
-            kept = hot.join(kept.select(*CORNERS, *pair_of(*side)), weak, PAIR, "left_anti")
-        n_before = stage.n_rows
-        stage = stage.advance(kept.select(CORNERS))
-    return _support(stage.rows)
-
-
 def estimate_triangles(
     graph: FriendGraph, relative_error: float = 0.05, first_sample: int = 100_000
 ) -> DataFrame:

@@ -88,7 +88,8 @@ def links_of(pairs: DataFrame) -> DataFrame:
 def lists_for(pairs: DataFrame, links: DataFrame) -> SetTable:
     """The lists in distinct ``links``, packed for just the users who are in some of ``pairs``."""
     users = materialize(both_directions(pairs).select("user_id").distinct())
-    return SetTable(materialize(lookup(links.select(LINK), users, "user_id", "left_semi")), *LINK)
+    wanted = lookup(links.select(LINK), users, "user_id", "left_semi")
+    return SetTable(wanted, *LINK, sized_like=links)
 
 
 def hot_users(pairs: DataFrame) -> HotKeys:

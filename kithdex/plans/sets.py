@@ -52,15 +52,22 @@ def _for_each_page(rows: DataFrame) -> DataFrame:
 
 
 class SetTable:
-    """One set of non-null members per owner, stored once and then joined with any pairs."""
+    """One set of non-null members per owner, stored once and then joined with any pairs.
 
-    def __init__(self, entries: DataFrame, owner: str, member: str):
+    ``entries`` is scanned twice. If it is costly, pass as ``sized_like`` a cheaper table in which
+    each of its owners has as many rows.
+    """
+
+    def __init__(
+        self, entries: DataFrame, owner: str, member: str, sized_like: DataFrame | None = None
+    ):
         self._inline = settings.INLINE_SET_SIZE.read(entries.sparkSession)
+        owners = (entries if sized_like is None else sized_like).select(owner).toDF("_owner")
         entries = entries.select(F.col(owner).alias("_owner"), F.col(member).alias("_member"))
         # Sizes decide only how a set is laid out, so an estimate will do. Every member is stored.
         one_in = math.ceil(self._inline / _SIGHTINGS_OF_INLINE_SET)
         sizes = Stage.save(
-            entries.sample(1 / one_in, seed=0)
+            owners.sample(1 / one_in, seed=0)
             .groupBy("_owner")
             .agg((one_in * F.count("*")).alias("_size"))
             .where(F.col("_size") > _RECORDED_FRACTION * self._inline),

@@ -115,7 +115,7 @@ class HotKeys:
         keys = key_list(on)
         if not self:
             return many.join(few, keys, how)
-        if any(many.schema[key].dataType != few.schema[key].dataType for key in keys):
+        if many.select(keys).dtypes != few.select(keys).dtypes:
             raise TypeError(f"{keys} must have equal types on both sides to hash alike")
         n_parts = self._n_parts(keys)
         exact = [name for name, kind in many.dtypes if kind not in ("float", "double")]

@@ -12,6 +12,7 @@ from kithdex.operators.graph import (
     suggestions,
     summaries,
     triangles,
+    truss,
     walks,
 )
 from kithdex.queries.inputs import friend_graph, stored_profiles
@@ -58,7 +59,7 @@ def user_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_truss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close-knit backbone, where every friendship has two mutual friends within it."""
-    return triangles.mutual_friend_truss(friend_graph(spark, data_dir))
+    return truss.mutual_friend_truss(friend_graph(spark, data_dir))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:

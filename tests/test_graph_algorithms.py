@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
-from kithdex.operators.graph import centrality, communities, components, cores, distances, triangles
+from kithdex.operators.graph import centrality, communities, components, cores, distances, truss
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.queries import network
 from kithdex.queries.inputs import friend_graph
@@ -107,12 +107,43 @@ def test_long_chains_drop_out_of_a_core_at_once(spark):
     assert rows_of(found) == core_rows(brute_force.friends_of(links_of(friendships)))
 
 
+def truss_rows(friends: brute_force.Friends, min_mutual: int) -> list[tuple]:
+    kept = brute_force.truss(friends, min_mutual)
+    return sorted((a, b, len(kept[a] & kept[b])) for a in kept for b in kept[a] if a < b)
+
+
 @pytest.mark.parametrize("min_mutual", [2, 3])
 def test_truss(spark, odd_dir, min_mutual):
-    kept = brute_force.truss(FRIENDS, min_mutual)
-    expected = [(a, b, len(kept[a] & kept[b])) for a in kept for b in kept[a] if a < b]
-    found = triangles.mutual_friend_truss(friend_graph(spark, odd_dir), min_mutual)
-    assert rows_of(found) == sorted(expected)
+    found = truss.mutual_friend_truss(friend_graph(spark, odd_dir), min_mutual)
+    assert rows_of(found) == truss_rows(FRIENDS, min_mutual)
+
+
+def test_cascades_change_neither_the_truss_nor_the_cores(spark, odd_dir):
+    graph = friend_graph(spark, odd_dir)
+    assert rows_of(truss.mutual_friend_truss(graph, 3, cascade_every=1)) == truss_rows(FRIENDS, 3)
+    assert rows_of(cores.core_numbers(graph, cascade_every=1)) == core_rows(FRIENDS)
+
+
+def tube(n_rings: int, first_id: int, is_closed: bool) -> list[tuple]:
+    """Rings of four joined by triangles. Only the friendships at an open end lie in just one."""
+
+    def user(ring: int, place: int) -> int:
+        return first_id + 4 * (ring % n_rings) + place % 4
+
+    return [
+        (user(ring, place), user(ring + onward, place + around))
+        for ring, place in product(range(n_rings), range(4))
+        for onward, around in [(0, 1), (1, 0), (1, 1)]
+        if is_closed or ring + onward < n_rings
+    ]
+
+
+def test_a_long_open_tube_leaves_the_truss_at_once_and_a_closed_one_stays(spark):
+    friendships = [*tube(200, 0, False), *tube(6, 1000, True), *combinations(range(-4, 2), 2)]
+    found = truss.mutual_friend_truss(graph_of(spark, friendships), cascade_every=2)
+    expected = truss_rows(brute_force.friends_of(links_of(friendships)), 2)
+    assert rows_of(found) == expected
+    assert len(expected) == 6 * 12 + 15
 
 
 def test_label_communities(spark, odd_dir):
