@@ -60,8 +60,9 @@ def _hops_beyond(graph: FriendGraph, levels: list[Stage], max_routes: int) -> Da
     """The ``hops`` of the last of ``levels`` and of everyone further out, by ever longer jumps.
 
     What lies this far out is mostly thin chains. There a jump of twice the length costs no more
-    rows, so a chain is crossed in a logarithmic number of steps. Where it would, the length stays.
-    The jumps include all shortest paths of their length, which keeps every distance exact.
+    rows, so a chain is crossed in a logarithmic number of steps. Once doubling would exceed
+    ``max_routes`` rows, the length stays as it is. The jumps include all shortest paths of their
+    length, which keeps every distance exact.
     """
     outside = graph.degrees.join(Stage.read_together(levels[:-1]), "user_id", "left_anti")
     jumps = both_directions(materialize(graph.friendships_with(outside.select("user_id"))))
