@@ -60,19 +60,26 @@ class HotKeys:
         rows: DataFrame,
         keys: Keys,
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        threshold: int | None = None,
     ) -> HotKeys:
-        """Estimate the frequent ``keys`` of ``derive(rows)`` from a small sample of ``rows``."""
-        if is_small(rows):
+        """Estimate the frequent ``keys`` of ``derive(rows)`` from a small sample of ``rows``.
+
+        A ``threshold`` in rows replaces the session's setting, and applies to small input too.
+        """
+        if threshold is None and is_small(rows):
             return cls()
-        rate = min(1.0, _EXPECTED_SIGHTINGS / settings.HOT_KEY_ROWS.read(rows.sparkSession))
+        threshold = threshold or settings.HOT_KEY_ROWS.read(rows.sparkSession)
+        rate = min(1.0, _EXPECTED_SIGHTINGS / threshold)
         sample = derive(rows.sample(rate, seed=0))
         sizes = sample.groupBy(key_list(keys)).agg(F.ceil(F.count("*") / rate).alias("_size"))
-        return cls.among(sizes, keys, "_size")
+        return cls.among(sizes, keys, "_size", threshold)
 
     @classmethod
-    def among(cls, sizes: DataFrame, keys: Keys, size: str) -> HotKeys:
+    def among(
+        cls, sizes: DataFrame, keys: Keys, size: str, threshold: int | None = None
+    ) -> HotKeys:
         """The hot keys in a table that has one row per key, with its ``size`` in rows."""
-        threshold = settings.HOT_KEY_ROWS.read(sizes.sparkSession)
+        threshold = threshold or settings.HOT_KEY_ROWS.read(sizes.sparkSession)
         frequent = dict(
             sizes.where(F.col(size) >= threshold)
             .select(F.xxhash64(*key_list(keys)), size)
