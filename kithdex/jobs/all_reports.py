@@ -58,7 +58,6 @@ def run_all_reports(
             spark,
             (root / "inverted_index").path,
             options=replace(options, line_format="text"),
-            sum_lines=True,
         ),
     }
     pending = [name for name in REPORTS if name in only and not (root / name).is_complete()]

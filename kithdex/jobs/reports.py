@@ -4,7 +4,6 @@ A report's folder is marked complete only after its lines and its quarantine hav
 Reports that are given the same ``intake`` read and parse their common inputs only once.
 """
 
-import logging
 from dataclasses import replace
 from datetime import date
 
@@ -21,18 +20,11 @@ from kithdex.operators.links import explode_edges
 from kithdex.operators.profiles import latest_profiles
 from kithdex.operators.quality import clean_friend_lists
 from kithdex.plans.scratch import materialize
-from kithdex.plans.skew import HotKeys
 from kithdex.sources import layouts
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.tables import read_parquet
 from kithdex.sources.text import write_results
 
-_log = logging.getLogger(__name__)
-
-# A line with more postings than this nears the 2 GB that Spark can hold in a row or read back.
-MAX_POSTINGS_ON_ONE_LINE = 100_000_000
-POSTINGS_PER_CONTINUED_LINE = 1_000_000
-
 
 class _Report:
     """One run of a report. It refuses a taken output path before any work is done."""
@@ -131,20 +123,6 @@ def youngest_friend_age(
     report.publish(layouts.format_youngest_ages(ages))
 
 
-def _index_lines(
-    postings: DataFrame, order: index.PostingOrder, max_per_line: int | None, hot: HotKeys
-) -> DataFrame:
-    """One line per token, unless a limit is given or some token's line could not be written."""
-    if max_per_line is None and hot.most_rows > MAX_POSTINGS_ON_ONE_LINE:
-        max_per_line = POSTINGS_PER_CONTINUED_LINE
-        _log.warning(
-            "a token has about %d postings, so lists of over %d continue on further lines",
-            hot.most_rows,
-            max_per_line,
-        )
-    return layouts.format_index(index.collect_postings(postings, order, max_per_line, hot))
-
-
 def inverted_index(
     spark: SparkSession,
     records_path: str,
@@ -154,11 +132,15 @@ def inverted_index(
     order: index.PostingOrder = "text",
     max_postings_per_line: int | None = None,
 ) -> None:
-    """List the line number of every occurrence of each token."""
+    """List the line number of every occurrence of each token.
+
+    A token has one line, however frequent it is, unless ``max_postings_per_line`` is given.
+    """
     report = _Report(spark, output_path, options)
     lines = report.intake.record_lines(records_path)
     postings, hot = index.tokenize(lines, sep), index.hot_tokens(lines, sep)
-    report.publish(_index_lines(postings, order, max_postings_per_line, hot))
+    lists = index.collect_postings(postings, order, max_postings_per_line, hot)
+    report.publish(layouts.format_index(lists))
 
 
 def most_frequent_tokens(
@@ -194,8 +176,8 @@ def append_to_index(
     report = _Report(spark, output_path, options)
     archive = good_lines(report.intake.index_lines(index_path))
     postings = materialize(index.append_postings(archive, report.intake.record_lines(records_path)))
-    hot = HotKeys.find(postings, "token")
-    report.publish(_index_lines(postings, "text", max_postings_per_line, hot))
+    lists = index.collect_postings(postings, "text", max_postings_per_line)
+    report.publish(layouts.format_index(lists))
     return index.summarize_appended(postings)
 
 

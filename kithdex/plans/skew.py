@@ -47,12 +47,10 @@ class HotKeys:
     """The most frequent keys of a table, and into how many parts each should be split.
 
     Keys are held as hashes, so one instance serves any columns of the same types. It only steers
-    which task sees a row: results are the same whichever keys it holds. ``most_rows`` estimates
-    the rows of the hottest key.
+    which task sees a row: results are the same whichever keys it holds.
     """
 
     parts_by_hash: Mapping[int, int] = field(default_factory=dict)
-    most_rows: int = 0
 
     @classmethod
     def find(
@@ -91,7 +89,7 @@ class HotKeys:
             key: min(most_parts, math.ceil(_PARTS_AT_THRESHOLD * n_rows / threshold))
             for key, n_rows in frequent.items()
         }
-        return cls(parts, max(frequent.values(), default=0))
+        return cls(parts)
 
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)

@@ -38,9 +38,10 @@ def token_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each token of the records with all its line numbers in numeric order."""
+    """Each token's line numbers as text in numeric order, in pages of 1,000."""
     lines = numbered_records(spark, data_dir)
-    return index.collect_postings(index.tokenize(lines), "numeric", hot=index.hot_tokens(lines))
+    postings, hot = index.tokenize(lines), index.hot_tokens(lines)
+    return index.collect_postings(postings, "numeric", _POSTINGS_PER_PAGE, hot)
 
 
 def paged_postings(spark: SparkSession, data_dir: str) -> DataFrame:

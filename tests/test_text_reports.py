@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from kithdex.cli import main
-from kithdex.jobs import reports
 from kithdex.jobs.all_reports import REPORTS
 from tests.comparing import rows_of
 
@@ -169,13 +168,16 @@ def test_long_posting_lists_can_continue_on_further_lines(text_folder, tmp_path)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_list_too_long_for_any_line_continues_by_itself(text_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "MAX_POSTINGS_ON_ONE_LINE", 50)
-    monkeypatch.setattr(reports, "POSTINGS_PER_CONTINUED_LINE", 20)
+def test_a_hot_token_has_one_index_line(text_folder, tmp_path):
     records, out = text_folder("records", ["a,a,a,b"] * 20), tmp_path / "out"
     assert run("all-reports", "unused", "unused", records, out, "--only", *REPORTS[-2:]) == 0
-    assert [line[0] for line in lines_in(out / "inverted_index")] == ["a", "a", "a", "b"]
+    assert [line[0] for line in lines_in(out / "inverted_index")] == ["a", "b"]
     assert lines_in(out / "most_frequent_tokens") == ["[a]\t60"]
+    assert run("append-to-index", out / "inverted_index", records, tmp_path / "merged") == 0
+    assert [(line[0], line.count(",") + 1) for line in lines_in(tmp_path / "merged")] == [
+        ("a", 120),
+        ("b", 40),
+    ]
 
 
 def test_an_empty_index_has_no_most_frequent_token(text_folder, tmp_path):
