@@ -14,6 +14,7 @@ from kithdex.functions.formats import report_line
 from kithdex.plans.ordered import SUM, running, total_before
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import shuffle_partitions
+from kithdex.sources.line_ends import large_cr_files
 from kithdex.sources.tables import LINES_SCHEMA
 
 LineFormat = Literal["text", "parquet"]
@@ -30,6 +31,9 @@ _BLOCK_BITS = 21
 _MAX_FILES = 100_000
 # A million splits of the default size hold 128 TB. Beyond that, their table is joined by shuffle.
 _MAX_BROADCAST_SPLITS = 1_000_000
+_BYTE_ORDER_MARK = "\ufeff"
+# Spark numbers the rows of a partition from a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def _with_lines_before(blocks: DataFrame) -> DataFrame:
@@ -54,24 +58,51 @@ def _decoded(uri: Column) -> Column:
     return F.when(uri.contains("%"), unescaped).otherwise(uri)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of text files, with each line's split and size."""
-    # Reading up to LF alone keeps the CR characters, whose bytes count toward later offsets.
-    raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    ends_in_cr = F.col("value").endswith("\r")
-    without_cr = F.when(ends_in_cr, F.left("value", F.length("value") - 1))
-    at_each_cr = F.split(F.coalesce(without_cr, "value"), "\r")
-    lines = F.when(F.col("value").contains("\r"), at_each_cr).otherwise(F.array("value"))
+def _chunks(raw: DataFrame, lines: Column, has_crlf: Column) -> DataFrame:
+    """One row for each of the ``lines`` in a row of a scan, with its place ``_piece`` among them."""
     chunks = raw.select(
         _decoded(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        ends_in_cr.alias("_crlf"),
+        has_crlf.alias("_crlf"),
         lines.alias("_lines"),
     )
-    ends_in_crlf = F.col("_crlf") & (F.col("_piece") == F.size("_lines") - 1)
-    n_bytes = F.octet_length("line") + F.when(ends_in_crlf, 2).otherwise(1)
-    pieces = chunks.select("*", F.posexplode_outer("_lines").alias("_piece", "line"))
-    return pieces.select(*_BLOCK, n_bytes.alias("_bytes"), "line")
+    return chunks.select("*", F.posexplode_outer("_lines").alias("_piece", "line"))
+
+
+def _sized(pieces: DataFrame, ends_in_crlf: Column, follows_crlf: Column) -> DataFrame:
+    """``_bytes`` counts a line, its end, and any ``_lead`` byte left from the end before it."""
+    n_bytes = F.octet_length("line") + F.when(ends_in_crlf | follows_crlf, 2).otherwise(1)
+    lead = follows_crlf.cast("int")
+    return pieces.select(*_BLOCK, n_bytes.alias("_bytes"), lead.alias("_lead"), "line")
+
+
+def _lines_up_to_lf(raw: DataFrame) -> DataFrame:
+    # Reading up to LF alone keeps the CR characters, whose bytes count toward later offsets.
+    ends_in_cr = F.col("value").endswith("\r")
+    without_cr = F.when(ends_in_cr, F.left("value", F.length("value") - 1))
+    at_each_cr = F.split(F.coalesce(without_cr, "value"), "\r")
+    lines = F.when(F.col("value").contains("\r"), at_each_cr).otherwise(F.array("value"))
+    is_last = F.col("_piece") == F.size("_lines") - 1
+    return _sized(_chunks(raw, lines, ends_in_cr), F.col("_crlf") & is_last, F.lit(False))
+
+
+def _lines_up_to_cr(raw: DataFrame) -> DataFrame:
+    """For files that neither start nor end with LF."""
+    starts_with_lf = F.col("value").startswith("\n")
+    lines = F.split(F.substr("value", starts_with_lf.cast("int") + 1), "\n")
+    is_first = F.col("_piece") == 0
+    return _sized(_chunks(raw, lines, starts_with_lf), F.lit(False), F.col("_crlf") & is_first)
+
+
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The ``file_name`` and ``line`` of text files, with each line's split and size."""
+    raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    cr_files = [] if raw.isStreaming else large_cr_files(raw, path)
+    if not cr_files:
+        return _lines_up_to_lf(raw)
+    is_cr_file = F.col("_metadata.file_path").isin(cr_files)
+    by_cr = reader.text(path, lineSep="\r", recursiveFileLookup=True).where(is_cr_file)
+    return _lines_up_to_lf(raw.where(~is_cr_file)).union(_lines_up_to_cr(by_cr))
 
 
 def in_scan_order(scanned: DataFrame) -> DataFrame:
@@ -96,8 +127,8 @@ def with_offsets(scanned: DataFrame) -> DataFrame:
         .agg(F.sum("_bytes").alias("_n_bytes"))
         .withColumn("_bytes_before", total_before("_n_bytes", ["file_name"], ["_block"]))
     )
-    byte_offset = F.col("_bytes_before") + total_before("_bytes", _BLOCK, ["_row"])
-    others = scanned.drop(*SCAN_ORDER["text"], "_bytes").columns
+    byte_offset = F.col("_bytes_before") + total_before("_bytes", _BLOCK, ["_row"]) + F.col("_lead")
+    others = scanned.drop(*SCAN_ORDER["text"], "_bytes", "_lead").columns
     return scanned.join(splits, _BLOCK, "left").select(
         "file_name", byte_offset.alias("byte_offset"), *others
     )
@@ -136,21 +167,35 @@ def read_numbered_lines(
     return with_offsets(numbered).select("line_no", *POSITION, "line")
 
 
-def write_results(results: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write the ``key`` and ``value`` columns as ``key<TAB>value`` lines into a new folder.
+def write_in_order(
+    results: DataFrame, order: list[str], path: str, *, single_file: bool = False
+) -> None:
+    """Write ``key<TAB>value`` lines into a new folder whose files, taken by name, are in ``order``.
 
-    Taken by name, the files hold the lines in byte order of the key's text. Any further columns
-    order the lines of one key, which also lets very many of them spread over several files.
+    Readers drop a U+FEFF at the start of a file. So a file whose first key starts with that
+    character gets a byte order mark in front, and the key is read back whole.
     ``single_file`` sends every line through one task, which suits small reports only.
     """
     Folder(results.sparkSession, path).require_absent()
-    texts = results.withColumn("key", F.col("key").cast("string"))
-    order = ["key", *texts.drop("key", "value").columns]
     if single_file:
-        ranged = texts.repartition(1)
+        ranged = results.repartition(1)
     elif shuffle_partitions(results.sparkSession) > _MAX_FILES:
-        ranged = texts.repartitionByRange(_MAX_FILES, *order)
+        ranged = results.repartitionByRange(_MAX_FILES, *order)
     else:
-        ranged = texts.repartitionByRange(*order)
-    ordered = ranged.sortWithinPartitions(*order, "value")
-    ordered.select(report_line(F.col("key"), F.col("value"))).write.text(path)
+        ranged = results.repartitionByRange(*order)
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    mark = F.when(opens_file & F.col("key").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    line = F.concat_ws("", mark, report_line(F.col("key"), F.col("value")))
+    lines = ranged.sortWithinPartitions(*order, "value").select(line)
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def write_results(results: DataFrame, path: str, *, single_file: bool = False) -> None:
+    """Write the ``key`` and ``value`` columns as lines in byte order of the key's text.
+
+    Any further columns order the lines of one key, which also lets very many of them spread over
+    several files.
+    """
+    texts = results.withColumn("key", F.col("key").cast("string"))
+    order = ["key", *texts.drop("key", "value").columns]
+    write_in_order(texts, order, path, single_file=single_file)

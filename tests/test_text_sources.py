@@ -2,12 +2,13 @@
 
 import gzip
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from kithdex.sources import readers, text
+from kithdex.sources import line_ends, readers, text
 from tests.comparing import rows_of
 
 
@@ -44,6 +45,21 @@ def test_offsets_and_numbers_are_exact_across_files_splits_and_line_ends(spark,
     assert rows_of(text.number_lines(text.read_lines(spark, str(tmp_path)))) == expected
 
 
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_large_file_with_cr_line_ends_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_ends, "_SAMPLE_BYTES", 100)
+    plain = "".join(f"é{n}\r\r" for n in range(100))
+    expected = []
+    for name, content in [("a b.txt", f"{plain}x\r\ny\n\nz\r\n\r{plain}last"), ("b.txt", "lf\n" * 99)]:
+        (tmp_path / name).write_bytes(content.encode())
+        lines = content.encode().splitlines(keepends=True)
+        for offset, line in zip(accumulate(map(len, lines), initial=0), lines):
+            expected.append((len(expected) + 1, offset, line.rstrip(b"\r\n").decode()))
+    assert rows_of(text.read_numbered_lines(spark, str(tmp_path)).drop("file_name")) == expected
+    scanned = text.scan_lines(spark, str(tmp_path / "a b.txt"))
+    assert scanned.select(F.spark_partition_id()).distinct().count() >= 5
+
+
 def test_lines_alone_are_read_without_a_shuffle(spark, tmp_path, capsys):
     (tmp_path / "a.txt").write_text("x\n")
     lines = text.read_lines(spark, str(tmp_path))
