@@ -5,7 +5,7 @@ An event counts however old its ``event_time`` is, so there is no watermark on t
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
@@ -18,12 +18,12 @@ from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import lookup
 from kithdex.sources.tables import SCHEMAS
+from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, cells_around, day_of
 from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
 
 _SECONDS_PER_HOUR = 3_600
-_SECONDS_PER_DAY = 86_400
 
 
 class LinkState(StreamJob):
@@ -50,9 +50,28 @@ class LinkState(StreamJob):
         return self.links.read()
 
 
-def _period_no(seconds: int) -> Column:
-    """Number the periods of that length since 1970 in UTC, and give that of ``event_time``."""
-    return F.floor(F.unix_seconds("event_time") / seconds)
+class _OncePerEvent(StreamJob):
+    """A job that must see each event once, however often and however late it is delivered.
+
+    Redeliveries are exact copies, so they share ``received_at``. The ids seen are kept on disk by
+    that day, and a batch looks only at its own days. The stream itself has no state.
+    """
+
+    reads = "link_events"
+
+    def __init__(self, home: Folder, inbox: Inbox):
+        super().__init__(home, inbox)
+        self.seen = History(home / "seen", "event_id BIGINT, cell BIGINT")
+
+    def _first_deliveries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        placed = arrived.select("*", cell_of(day_of(F.unix_micros("received_at")), "event_id"))
+        earlier = self.seen.read_cells(cells_around(placed), through=batch_id - 1)
+        marks = earlier.select("event_id", F.lit(True).alias("is_copy"))
+        # Spark could move an anti join ahead of the step that combines a flood of copies.
+        marked = placed.distinct().join(marks, "event_id", "left")
+        new = materialize(marked.where("is_copy IS NULL").drop("is_copy"))
+        self.seen.commit(new.select("event_id", "cell"), batch_id)
+        return new.drop("cell")
 
 
 def _hourly_totals(hours: DataFrame) -> DataFrame:
@@ -60,11 +79,9 @@ def _hourly_totals(hours: DataFrame) -> DataFrame:
     return hours.groupBy("hour_start").agg(*counts)
 
 
-class LinkActivity(StreamJob):
+class LinkActivity(_OncePerEvent):
     """Count the adds, removes and late arrivals of each UTC hour."""
 
-    reads = "link_events"
-
     def __init__(self, home: Folder, inbox: Inbox):
         super().__init__(home, inbox)
         self.hours = BatchTable(
@@ -73,19 +90,16 @@ class LinkActivity(StreamJob):
             _hourly_totals,
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("event_time") + F.expr("INTERVAL 1 HOUR")
-        hour_start = F.timestamp_seconds(_period_no(_SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
-        return self.inbox.first_deliveries(
-            events.usable_events(stream),
-            hour_start.alias("hour_start"),
+        hour_no = F.floor(F.unix_seconds("event_time") / _SECONDS_PER_HOUR)
+        counted = self._first_deliveries(events.usable_events(batch), batch_id).select(
+            F.timestamp_seconds(hour_no * _SECONDS_PER_HOUR).alias("hour_start"),
             events.is_add().cast("int").alias("n_adds"),
             (~events.is_add()).cast("int").alias("n_removes"),
             F.when(is_late, 1).otherwise(0).alias("n_late"),
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.commit(_hourly_totals(batch), batch_id)
+        self.hours.commit(_hourly_totals(counted), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -117,11 +131,9 @@ class YoungestNewFriend(StreamJob):
         return self.youngest.read()
 
 
-class AddNotices(StreamJob):
+class AddNotices(_OncePerEvent):
     """Append one notice per add, with the two users' mutual friends in the given graph."""
 
-    reads = "link_events"
-
     def __init__(self, home: Folder, inbox: Inbox, graph: FriendGraph):
         super().__init__(home, inbox)
         self._friend_sets = graph.friend_sets
@@ -131,11 +143,9 @@ class AddNotices(StreamJob):
             "first_mutual_id BIGINT",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return self.inbox.first_deliveries(events.adds_of_others(stream), *LINK)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = materialize(batch).select("*", *pair_of(*LINK))
+        new = self._first_deliveries(events.adds_of_others(batch), batch_id)
+        added = new.select("event_id", *LINK, *pair_of(*LINK))
         counts = (
             self._friend_sets.shared_members(added.select(PAIR).distinct(), *PAIR, "mutual_id")
             .groupBy(PAIR)
@@ -149,26 +159,22 @@ class AddNotices(StreamJob):
 
 
 def _daily_totals(days: DataFrame) -> DataFrame:
-    return days.groupBy("day", "friend_id").agg(F.sum("n_adds").alias("n_adds"))
+    return days.groupBy("cell", "day", "friend_id").agg(F.sum("n_adds").alias("n_adds"))
 
 
-class MostAddedUsers(StreamJob):
+class MostAddedUsers(_OncePerEvent):
     """Keep the ``k`` most added users of every ``n_days`` days that start at a UTC midnight.
 
-    Adds are counted per day. A batch sums up the windows of just the users that it adds to.
+    Adds are counted per day. A batch sums up the windows of just the users that it adds to, from
+    the days near its own. Windows that reach further come out too low, and lose to their old counts.
     """
 
-    reads = "link_events"
-
     def __init__(self, home: Folder, inbox: Inbox, k: int = 10, n_days: int = 7):
         super().__init__(home, inbox)
         self.k = k
         self.n_days = n_days
-        self.days = BatchTable(
-            home / "days",
-            "day BIGINT, friend_id BIGINT, n_adds BIGINT",
-            _daily_totals,
-            cluster_by="day",
+        self.days = History(
+            home / "days", "cell BIGINT, day BIGINT, friend_id BIGINT, n_adds BIGINT", _daily_totals
         )
         self.leaders = BatchTable(
             home / "leaders",
@@ -182,23 +188,19 @@ class MostAddedUsers(StreamJob):
         leaders = top_per_group(latest, "window_start", [F.desc("n_adds"), "friend_id"], self.k)
         return leaders.select("window_start", "place", "friend_id", "n_adds")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        day = _period_no(_SECONDS_PER_DAY).alias("day")
-        return self.inbox.first_deliveries(events.adds(stream), day, "friend_id")
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.days.commit(_daily_totals(batch.withColumn("n_adds", F.lit(1))), batch_id)
-        first_day, last_day = added.agg(F.min("day"), F.max("day")).first()
-        if first_day is None:
-            return
         day, reach = F.col("day"), self.n_days - 1
-        window_start = F.timestamp_seconds(F.col("start") * _SECONDS_PER_DAY)
+        new = (
+            self._first_deliveries(events.adds(batch), batch_id)
+            .withColumn("day", day_of(F.unix_micros("event_time")))
+            .select(cell_of(day, "friend_id"), "day", "friend_id", F.lit(1).alias("n_adds"))
+        )
+        added = self.days.commit(_daily_totals(new), batch_id)
+        window_start = F.timestamp_micros(F.col("start") * MICROS_PER_DAY)
         windows = (
-            self.days.read(batch_id)
-            .where(day.between(first_day - reach, last_day + reach))
+            self.days.read_cells(cells_around(added, reach), through=batch_id)
             .join(added.select("friend_id").distinct(), "friend_id", "left_semi")
             .withColumn("start", F.explode(F.sequence(day - reach, day)))
-            .where(F.col("start").between(first_day - reach, last_day))
             .groupBy(window_start.alias("window_start"), "friend_id")
             .agg(F.sum("n_adds").alias("n_adds"))
         )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithdex.errors import UsageError
@@ -18,15 +18,12 @@ _ANY_FILE_AGE = "36500d"
 class Inbox:
     """A folder of arriving Parquet files, or of text files for the jobs that read lines.
 
-    Files must appear whole, for example by being moved in. They may come in any order, unless
-    ``max_delay``, such as ``2 days``, promises how long after its ``received_at`` an event can take
-    to get here.
+    Files must appear whole, for example by being moved in. They may come in any order.
     """
 
     path: str
     files_per_batch: int = DEFAULT_FILES_PER_BATCH
     line_format: LineFormat = "parquet"
-    max_delay: str | None = None
 
     def stream(self, spark: SparkSession, like: str) -> DataFrame:
         """The arriving rows, which have the declared schema of the table named by ``like``."""
@@ -39,26 +36,6 @@ class Inbox:
             raise UsageError(f"{like} cannot arrive as text files")
         return scan_text(reader, self.path)
 
-    def first_deliveries(self, events: DataFrame, *columns: str | Column) -> DataFrame:
-        """The ``event_id`` and ``columns`` of each streamed event, in the batch that first has it.
-
-        Redeliveries are exact copies. Unlike ``dropDuplicates``, an aggregation combines them
-        before the shuffle, so a flood of one event does not land on one task. With ``max_delay``,
-        events received longer ago are forgotten, since any that still come must be copies. An old
-        ``event_time`` never costs an event its place.
-        """
-        if self.max_delay:
-            events = events.withWatermark("received_at", self.max_delay)
-        wanted = events.select("received_at", "event_id", *columns)
-        return (
-            # Spark keeps a batch's timestamp when it has to run the batch again.
-            wanted.withColumn("batch_time", F.current_timestamp())
-            .groupBy(wanted.columns)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("received_at", "is_new")
-        )
-
     def lines(self, batch: DataFrame) -> DataFrame:
         """A batch of lines with their offsets, which for text files must be worked out."""
         return batch if self.line_format == "parquet" else with_offsets(in_scan_order(batch))

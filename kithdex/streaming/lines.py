@@ -8,8 +8,7 @@ from kithdex.operators.index import tokenize
 from kithdex.plans.ranking import highest_with_ties
 from kithdex.plans.scratch import materialize
 from kithdex.sources.parsers import bad_lines, good_lines, parse_profile_lines
-from kithdex.sources.snapshots import SnapshotTable
-from kithdex.sources.tables import LINES_SCHEMA, empty_table
+from kithdex.sources.tables import LINES_SCHEMA
 from kithdex.sources.text import POSITION
 from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.job import StreamJob
@@ -52,23 +51,24 @@ class MostFrequentTokens(StreamJob):
     def __init__(self, home: Folder, inbox: Inbox, k: int = 20):
         super().__init__(home, inbox)
         self.k = k
-        self.leaders = SnapshotTable(home / "leaders")
+        self.leaders = BatchTable(
+            home / "leaders", "token STRING, n_occurrences BIGINT, place BIGINT", self._rank
+        )
+
+    def _rank(self, counts: DataFrame) -> DataFrame:
+        # Counts only grow, so a token that leads now also led the batch that last counted it.
+        latest = counts.groupBy("token").agg(F.max("n_occurrences").alias("n_occurrences"))
+        return highest_with_ties(latest, "n_occurrences", self.k)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return tokenize(stream).groupBy("token").agg(F.count("*").alias("n_occurrences"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a new leader is an old leader or a token that was just counted, and
-        # a batch that is run again changes nothing.
-        candidates = batch.unionByName(self.result().drop("place"))
-        latest = candidates.groupBy("token").agg(F.max("n_occurrences").alias("n_occurrences"))
-        # Ranking reads its input twice, which must not update the running counts twice.
-        self.leaders.replace(highest_with_ties(materialize(latest), "n_occurrences", self.k))
+        # The running counts are saved as the batch is read, so every attempt reads it just once.
+        self.leaders.commit(self._rank(materialize(batch)), batch_id)
 
     def result(self) -> DataFrame:
-        if self.leaders.exists():
-            return self.leaders.read()
-        return empty_table(self.home.spark, "token STRING, n_occurrences BIGINT, place BIGINT")
+        return self.leaders.read()
 
 
 def _last_versions(versions: DataFrame) -> DataFrame:

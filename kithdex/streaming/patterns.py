@@ -1,28 +1,29 @@
 """Streaming jobs that find patterns across adds, where a late add can revise an old answer.
 
 Adds are appended to a history table instead of being held as stream state. Each batch looks again
-at its own users and its own stretch of time, and Parquet statistics skip the rest of the history.
+at its own users on the days around its own adds.
 """
 
-from abc import abstractmethod
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
 from kithdex.operators import sequences
 from kithdex.operators.links import LINK, PAIR, pair_of
-from kithdex.plans.scratch import Stage
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import lookup
+from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, cells_around, day_of
 from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
 
+_ADD_SCHEMA = "event_id BIGINT, user_id BIGINT, friend_id BIGINT, micros BIGINT"
 _MICROS_PER_SECOND = 1_000_000
-# How far around a batch to look for the ends of its sessions at first, and how fast to widen.
-_FIRST_MARGIN_IN_GAPS = 48
-_MARGIN_GROWTH = 8
+# How fast to widen the search for the ends of a session that outlasts the days read.
+_MARGIN_GROWTH = 4
 
 
 class _AddHistoryJob(StreamJob):
@@ -30,24 +31,16 @@ class _AddHistoryJob(StreamJob):
 
     def __init__(self, home: Folder, inbox: Inbox):
         super().__init__(home, inbox)
-        self.history = BatchTable(
-            home / "history",
-            "event_id BIGINT, user_id BIGINT, friend_id BIGINT, micros BIGINT",
-            cluster_by="micros",
-        )
-
-    def _history_between(self, earliest: int, latest: int, batch_id: int) -> DataFrame:
-        return self.history.read(batch_id).where(F.col("micros").between(earliest, latest))
+        self.history = History(home / "history", f"{_ADD_SCHEMA}, cell BIGINT")
 
-    @abstractmethod
-    def _revise(self, added: DataFrame, earliest: int, latest: int, batch_id: int) -> None:
-        """Update the answers that the given adds, already in the history, may have changed."""
+    def _record(self, batch: DataFrame, batch_id: int, *key: str | Column) -> DataFrame:
+        """Append a batch's adds to the history, bucketed by ``key``, and return them."""
+        added = sequences.timed_adds(batch).distinct()
+        placed = added.select("*", cell_of(day_of(F.col("micros")), *key))
+        return self.history.commit(placed, batch_id)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.history.commit(sequences.timed_adds(batch).distinct(), batch_id)
-        earliest, latest = added.agg(F.min("micros"), F.max("micros")).first()
-        if earliest is not None:
-            self._revise(added, earliest, latest, batch_id)
+    def _history_around(self, rows: DataFrame, n_days: int, batch_id: int) -> DataFrame:
+        return self.history.read_cells(cells_around(rows, n_days), batch_id).drop("cell")
 
 
 def _earliest_replies(matches: DataFrame) -> DataFrame:
@@ -62,13 +55,13 @@ class ReturnedAdds(_AddHistoryJob):
         self.max_wait = max_wait
         self.matches = BatchTable(
             home / "matches",
-            f"{self.history.schema}, reply STRUCT<micros: BIGINT, event_id: BIGINT>",
+            f"{_ADD_SCHEMA}, reply STRUCT<micros: BIGINT, event_id: BIGINT>",
             _earliest_replies,
         )
 
-    def _revise(self, added: DataFrame, earliest: int, latest: int, batch_id: int) -> None:
-        margin = sequences.to_micros(self.max_wait)
-        nearby = self._history_between(earliest - margin, latest + margin, batch_id)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        added = self._record(batch, batch_id, *pair_of(*LINK))
+        nearby = self._history_around(added, math.ceil(self.max_wait / timedelta(days=1)), batch_id)
         touched = added.select(*pair_of(*LINK)).distinct()
         related = lookup(nearby.select("*", *pair_of(*LINK)), touched, PAIR, "left_semi")
         replies = sequences.first_replies(
@@ -118,25 +111,32 @@ class AddingBursts(_AddHistoryJob):
             _outermost_sessions,
         )
 
-    def _revise(self, added: DataFrame, earliest: int, latest: int, batch_id: int) -> None:
-        gap = sequences.to_micros(self.gap)
-        users = added.select("user_id").distinct()
-        margin = _FIRST_MARGIN_IN_GAPS * gap
+    def _touched_slots(self, nearby: DataFrame, new_slots: DataFrame, n_days: int) -> Stage:
+        """The slots of the sessions that have a new add and are either long or possibly cut off."""
+        related = lookup(nearby, new_slots.select("user_id").distinct(), "user_id", "left_semi")
+        reach = n_days * MICROS_PER_DAY - sequences.to_micros(self.gap)
+        in_reach = F.greatest(F.col("slot") - F.col("start"), F.col("end") - F.col("slot")) <= reach
+        is_new, session = F.isnotnull("cell"), Window.partitionBy("user_id", "start")
+        touched = (
+            sequences.session_slots(related, self.gap)
+            .join(new_slots, ["user_id", "slot"], "left")
+            .withColumn("is_whole", F.bool_or(F.when(is_new, in_reach)).over(session))
+            .where(F.isnotnull("is_whole"))
+            .where(~F.col("is_whole") | (F.col("n_rows") >= self.min_targets))
+        )
+        return Stage.save(touched, n_cut=F.count_if(~F.col("is_whole")))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        added = sequences.with_slots(self._record(batch, batch_id, "user_id"), self.gap)
+        cell = cell_of(day_of(F.col("slot")), "user_id")
+        new_slots = materialize(added.select("user_id", "slot", cell).distinct())
+        n_days = math.ceil(2 * self.gap / timedelta(days=1))
         while True:
-            first, last = earliest - margin, latest + margin
-            nearby = sequences.with_slots(self._history_between(first, last, batch_id), self.gap)
-            related = lookup(nearby, users, "user_id", "left_semi")
-            sessions = sequences.session_slots(related, self.gap)
-            may_be_cut = (F.col("start") < first + gap) | (F.col("end") > last - gap)
-            relevant = sessions.where(
-                (F.col("start") <= latest)
-                & (F.col("end") >= earliest)
-                & (may_be_cut | (F.col("n_rows") >= self.min_targets))
-            )
-            slots = Stage.save(relevant, n_cut=F.count_if(may_be_cut))
+            nearby = sequences.with_slots(self._history_around(new_slots, n_days, batch_id), self.gap)
+            slots = self._touched_slots(nearby, new_slots, n_days)
             if not slots.measures["n_cut"]:
                 break
-            margin *= _MARGIN_GROWTH
+            n_days *= _MARGIN_GROWTH
         self.sessions.commit(sequences.bursts(nearby, slots.rows, self.min_targets), batch_id)
 
     def result(self) -> DataFrame:

@@ -20,7 +20,6 @@ class BatchTable:
 
     Every ``fan_in`` parts are combined into one, and so are every ``fan_in`` of those. A read
     therefore opens few folders, and a row is rewritten only a logarithmic number of times.
-    Combined parts are laid out in ranges of ``cluster_by``, so that a filter on it skips files.
 
     A part lies at ``<last batch>/<number of batches>-<attempt>``.
     """
@@ -28,7 +27,6 @@ class BatchTable:
     folder: Folder
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    cluster_by: str | None = None
     fan_in: int = 16
 
     def __post_init__(self) -> None:
@@ -44,13 +42,8 @@ class BatchTable:
         complete = (name for name in home.names() if (home / name).is_complete())
         return {int(name.partition("-")[0]): home / name for name in complete}
 
-    def _scan(self, parts: list[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not parts:
-            return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*(part.path for part in parts))
-
-    def _read_batches(self, first: int, last: int) -> DataFrame:
+    def _parts(self, first: int, last: int) -> list[Folder]:
+        """The fewest parts that hold the batches from ``first`` to ``last``."""
         parts = []
         while last >= first:
             by_span = self._parts_ending_at(last)
@@ -58,12 +51,24 @@ class BatchTable:
             if by_span:
                 parts.append(by_span[span])
             last -= span
-        rows = self._scan(parts)
+        return parts
+
+    def _scan(self, folders: list[Folder]) -> DataFrame:
+        spark = self.folder.spark
+        if not folders:
+            return empty_table(spark, self.schema)
+        paths = [folder.path for folder in folders]
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
 
+    def _save(self, rows: DataFrame, part: Folder) -> None:
+        rows.write.parquet(part.path)
+
     def _write(self, rows: DataFrame, batch_id: int, span: int) -> Folder:
         part = self._batch_folder(batch_id) / f"{span}-{uuid4().hex}"
-        rows.write.parquet(part.path)
+        self._save(rows, part)
         part.mark_complete()
         return part
 
@@ -72,23 +77,17 @@ class BatchTable:
         while (batch_id + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         if span not in self._parts_ending_at(batch_id):
-            rows = self._read_batches(batch_id + 1 - span, batch_id)
-            if self.cluster_by:
-                rows = rows.repartitionByRange(self.cluster_by)
-            self._write(rows, batch_id, span)
+            rows = self._scan(self._parts(batch_id + 1 - span, batch_id))
+            self._write(self._merged(rows), batch_id, span)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it stood after batch ``through``, by default the newest."""
         if through is None:
             through = max(map(int, filter(str.isdigit, self.folder.names())), default=-1)
-        return self._read_batches(0, through)
+        return self._merged(self._scan(self._parts(0, through)))
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt already did. Return what is stored."""
-        if part := self._parts_ending_at(batch_id).get(1):
-            # Stateful operators save their state only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            part = self._write(rows, batch_id, span=1)
+        part = self._parts_ending_at(batch_id).get(1) or self._write(rows, batch_id, span=1)
         self._combine(batch_id)
         return self._scan([part])

@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 from datetime import timedelta
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 
 from kithdex.cli import main
 from kithdex.filesystem import Folder
+from kithdex.plans.scratch import materialize
 from kithdex.queries.definitions import sql_definitions
 from kithdex.queries.inputs import REPORT_DAY, friend_graph, stored_profiles
 from kithdex.streaming import events, lines, patterns
+from kithdex.streaming.history import History
 from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.sink import BatchTable
 from tests import odd_tables
@@ -105,7 +109,7 @@ def test_a_table_ignores_repeated_and_unfinished_batches_across_compactions(spar
 
 
 def test_appended_batches_are_combined_in_tiers_even_if_some_are_skipped(spark, tmp_path):
-    table = BatchTable(Folder(spark, str(tmp_path)), "id BIGINT", cluster_by="id", fan_in=2)
+    table = BatchTable(Folder(spark, str(tmp_path)), "id BIGINT", fan_in=2)
     assert rows_of(table.read()) == []
     batch_ids = [0, 2, 3, 4, 5, 6]
     for batch_id in batch_ids:
@@ -117,32 +121,67 @@ def test_appended_batches_are_combined_in_tiers_even_if_some_are_skipped(spark,
     assert sorted(part.partition("-")[0] for part in parts) == ["1", "2", "4"]
 
 
-def test_a_promised_delay_bounds_the_state_and_still_counts_late_events_once(spark, tmp_path):
-    def add(event_id: int, days_late: int) -> tuple:
-        return event_id, 1, 2, "add", odd_tables.START, odd_tables.START + timedelta(days_late)
+def add_on(event_id: int, day: int, user: int = 1, friend: int = 2, days_late: int = 0) -> tuple:
+    happened = odd_tables.START + timedelta(day)
+    return event_id, user, friend, "add", happened, happened + timedelta(days_late)
 
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    home = Folder(spark, str(tmp_path / "home"))
-    job = events.LinkActivity(home, Inbox(str(inbox), max_delay="2 days"))
-    odd_tables.write_rows(inbox / "0.parquet", "link_events", [add(1, 0), add(2, 30)])
-    query = job.start()
-    query.awaitTermination()
-    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 1
-    odd_tables.write_rows(inbox / "1.parquet", "link_events", [add(1, 0), add(2, 30), add(3, 29)])
-    assert rows_of(job.catch_up().select("n_adds", "n_late")) == [(3, 2)]
 
+def catch_up_with(spark, job_type: type, folder, *batches: list[tuple]):
+    (folder / "inbox").mkdir(exist_ok=True)
+    job = job_type(Folder(spark, str(folder / "home")), Inbox(str(folder / "inbox")))
+    for rows in batches:
+        odd_tables.write_rows(folder / "inbox" / f"{uuid4()}.parquet", "link_events", rows)
+        query = job.start()
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    return job.result()
 
-def test_copies_of_an_event_are_combined_before_they_are_shuffled(spark, tmp_path, capsys):
-    (tmp_path / "inbox").mkdir()
-    copies = [(1, 2, 3, "add", odd_tables.START, odd_tables.START)] * 50
-    odd_tables.write_rows(tmp_path / "inbox" / "0.parquet", "link_events", copies)
-    job = events.LinkActivity(Folder(spark, str(tmp_path / "home")), Inbox(str(tmp_path / "inbox")))
-    query = job.start()
-    query.awaitTermination()
-    query.explain()
-    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
-    assert rows_of(job.result().drop("hour_start")) == [(1, 0, 0)]
+
+def test_late_first_deliveries_count_and_late_copies_do_not(spark, tmp_path):
+    first = [add_on(1, 0), add_on(2, 0, days_late=30)]
+    second = [*first * 50, add_on(3, 0, days_late=29), add_on(4, 0)]
+    result = catch_up_with(spark, events.LinkActivity, tmp_path, first, second)
+    assert rows_of(result.select("n_adds", "n_late")) == [(4, 2)]
+
+
+def test_copies_of_an_event_are_combined_before_they_are_shuffled(
+    spark, tmp_path, capsys, monkeypatch
+):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    catch_up_with(spark, events.LinkActivity, tmp_path, [add_on(1, 0)])
+    monkeypatch.setattr(events, "materialize", explained)
+    result = catch_up_with(spark, events.LinkActivity, tmp_path, [add_on(1, 0)] * 50)
+    steps = re.findall("Join|Exchange hash|HashAggregate", capsys.readouterr().out)
+    assert steps[:4] == ["Join", "HashAggregate", "Exchange hash", "HashAggregate"]
+    assert rows_of(result.drop("hour_start")) == [(1, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "reach"),
+    [
+        (events.LinkActivity, 0),
+        (events.MostAddedUsers, 6),
+        (patterns.ReturnedAdds, 1),
+        (patterns.AddingBursts, 1),
+    ],
+)
+def test_a_late_event_does_not_reread_the_month_between(spark, tmp_path, monkeypatch, job, reach):
+    opened, read_cells = [], History.read_cells
+
+    def recording(*arguments, **options):
+        rows = read_cells(*arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    catch_up_with(spark, job, tmp_path, [add_on(day, day) for day in range(31)])
+    monkeypatch.setattr(History, "read_cells", recording)
+    catch_up_with(spark, job, tmp_path, [add_on(100, 0, 2, 1), add_on(101, 30, 2, 1)])
+    first_day = int(LONG_AGO) // 86_400
+    days = {int(re.search(r"on_day=(\d+)", path)[1]) - first_day for path in opened}
+    assert days == {*range(reach + 1), *range(30 - reach, 31)}
 
 
 @pytest.mark.parametrize(
