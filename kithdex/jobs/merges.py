@@ -62,14 +62,20 @@ def apply_link_events(
     ``is_listed`` false, so that logs can be applied in any order.
     """
     table, intake = SnapshotTable(Folder(spark, table_path)), Intake(spark, options)
+    log = intake.link_events(events_path)
     if table.exists():
-        stored = table.read()
+        states = events.update_states(table.read(), log)
     else:
-        stored = events.states_of_links(_seed(spark, seed_path, "friend_links"))
-    _publish(table, events.apply_events(stored, intake.link_events(events_path)), intake)
+        seed = _seed(spark, seed_path, "friend_links")
+        states = events.apply_events(events.states_of_links(seed), log)
+    _publish(table, states, intake)
     return table.read().where("is_listed")
 
 
+def _link_states_path(version: Folder) -> str:
+    return (version / "_state" / "links").path
+
+
 def refresh_mutual_friends(
     spark: SparkSession,
     links_path: str,
@@ -79,15 +85,22 @@ def refresh_mutual_friends(
 ) -> DataFrame:
     """Bring the mutual-friends table of some links up to date with a log of changes to them.
 
-    The table is built from the links first if it has no version. Returns the changed pairs.
+    The table is built from the links if it has no version. Every version keeps the link states
+    behind it, and the next log continues from those, so logs may come in any order and repeatedly.
+    Returns the changed pairs.
     """
     table, intake = SnapshotTable(Folder(spark, table_path)), Intake(spark, options)
-    links = read_parquet(spark, links_path, like="friend_links")
     log = intake.link_events(events_path)
     if not table.exists():
-        table.replace(mutual.mutual_friends(links))
-    stored = table.read()
-    new_links = events.links_after(links, log)
-    changes = materialize(mutual.mutual_friend_changes(stored, new_links, editors=log))
-    _publish(table, mutual.apply_mutual_friend_changes(stored, changes), intake)
+        links = read_parquet(spark, links_path, like="friend_links")
+        with table.new_version() as version:
+            mutual.mutual_friends(links).write.parquet(version.path)
+            events.states_of_links(links).distinct().write.parquet(_link_states_path(version))
+    stored, old_states = table.read(), spark.read.parquet(_link_states_path(table.current()))
+    states = materialize(events.update_states(old_states, log).drop("was_stored"))
+    changes = materialize(mutual.mutual_friend_changes(stored, states.where("is_listed"), log))
+    with table.new_version() as version:
+        mutual.apply_mutual_friend_changes(stored, changes).write.parquet(version.path)
+        states.write.parquet(_link_states_path(version))
+        intake.write_quarantine(version)
     return changes

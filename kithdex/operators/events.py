@@ -91,8 +91,11 @@ def apply_events(stored_states: DataFrame, events: DataFrame) -> DataFrame:
     return latest_states(before.unionByName(changes), was_stored=F.max("was_stored"))
 
 
-def links_after(links: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct links that exist after ``events``."""
-    decided = materialize(latest_states(states_of_events(events)).select(*LINK, "is_listed"))
-    untouched = usable_links(links).distinct().join(decided, LINK, "left_anti")
-    return untouched.union(decided.where("is_listed").select(LINK))
+def update_states(states: DataFrame, events: DataFrame) -> DataFrame:
+    """:func:`apply_events` for ``states`` that hold each link once.
+
+    Links that no event names pass through, without a shuffle if the log is small.
+    """
+    named = materialize(usable_events(events).select(LINK).distinct())
+    untouched = states.join(named, LINK, "left_anti").withColumn("was_stored", F.col("is_listed"))
+    return untouched.unionByName(apply_events(states.join(named, LINK, "left_semi"), events))

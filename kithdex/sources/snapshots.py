@@ -36,12 +36,16 @@ class SnapshotTable:
         """Whether any version is complete."""
         return self._current() is not None
 
-    def read(self) -> DataFrame:
-        """The rows of the newest complete version."""
+    def current(self) -> Folder:
+        """The folder of the newest complete version."""
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"{self.folder.path} has no complete version")
-        return self.folder.spark.read.parquet(current.path)
+        return current
+
+    def read(self) -> DataFrame:
+        """The rows of the newest complete version."""
+        return self.folder.spark.read.parquet(self.current().path)
 
     @contextmanager
     def new_version(self) -> Iterator[Folder]:
@@ -49,8 +53,3 @@ class SnapshotTable:
         version = self._version(max(self._versions(), default=0) + 1)
         yield version
         version.mark_complete()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the next version. They may be derived from the current one."""
-        with self.new_version() as version:
-            rows.write.parquet(version.path)

@@ -84,6 +84,16 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     assert merges.refresh_mutual_friends(spark, *inputs, str(tmp_path)).isEmpty()
 
 
+def test_successive_logs_in_any_order_refresh_to_a_full_rebuild(spark, odd_dir, tmp_path):
+    events, links = odd_tables.TABLES["link_events"], table_path(odd_dir, "friend_links")
+    for number in (2, 0, 2, 1):
+        log = str(tmp_path / f"log-{number}.parquet")
+        odd_tables.write_rows(log, "link_events", events[number::3])
+        merges.refresh_mutual_friends(spark, links, log, str(tmp_path / "table"))
+    rebuilt = mutual.mutual_friends(maintenance.apply_link_events(spark, odd_dir))
+    assert rows_of(SnapshotTable(Folder(spark, str(tmp_path / "table"))).read()) == rows_of(rebuilt)
+
+
 def test_appending_keeps_every_posting_and_leaves_the_archive(spark, tmp_path):
     archive, records, out = tmp_path / "index.txt", tmp_path / "records.txt", str(tmp_path / "out")
     segments = "a\t[8, 8]\nb\t[]\na\t[2]\n"
