@@ -3,8 +3,12 @@
 A search has a ``search_id``, ``terms`` and ``banned_terms``. A term matches a whole, equal token.
 Each kind of search starts from its rarer terms, so a token that is on most lines is looked up for
 the candidates instead of being joined to every search that names it.
+
+Searches only compare ``line_no``, so any column that orders the lines can stand in for it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +17,25 @@ from kithdex.operators.vocabulary import non_empty_tokens
 from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys, lookup
+from kithdex.sources.text import POSITION, number_lines
 
 _MATCH = ["search_id", "line_no"]
 # Scores are compared at this many decimals, so that the order of addition cannot break a tie.
 _SCORE_DECIMALS = 6
 
 
+def search_then_number(lines: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a ``search`` on lines placed by file and offset, and number only those that it finds.
+
+    Numbering the lines first would shuffle all their text.
+    """
+    position = F.struct(*POSITION)
+    found = search(lines.select(position.alias("line_no"), "line"))
+    numbers = number_lines(lines.select(POSITION)).select("line_no", position.alias("position"))
+    placed = found.withColumnRenamed("line_no", "position")
+    return placed.join(numbers, "position").select(found.columns)
+
+
 def _without_nulls(terms: str) -> Column:
     return F.coalesce(F.array_compact(terms), F.array().cast("array<string>"))
 
@@ -97,7 +114,7 @@ def phrase_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
 def _bm25_weights(
     lines: DataFrame, terms: DataFrame, hot: HotKeys, k1: float, b: float
 ) -> DataFrame:
-    """What each searched ``token`` adds to the ``score`` of each line that holds it."""
+    """What each searched ``token`` adds to the ``score`` of each line that holds it, saved."""
     tokens = non_empty_tokens(F.col("line"))
     n_lines, mean_length = lines.agg(F.count("*"), F.avg(F.size(tokens))).first()
     occurrences = lines.select("line_no", F.size(tokens).alias("length"), "line").select(
@@ -110,10 +127,11 @@ def _bm25_weights(
     )
     n_holding, frequency = F.count("*"), F.col("frequency")
     rarity = F.log(1 + (n_lines - n_holding + 0.5) / (n_holding + 0.5))
-    rarities = materialize(hits.groupBy("token").agg(rarity.alias("rarity")))
+    rarities = hits.groupBy("token").agg(rarity.alias("rarity"))
     saturation = frequency + k1 * (1 - b + b * F.col("length") / F.lit(mean_length))
     score = F.col("rarity") * (k1 + 1) * frequency / saturation
-    return hot.join(hits, rarities, "token").select("token", "line_no", score.alias("score"))
+    weights = hot.join(hits, rarities, "token").select("token", "line_no", score.alias("score"))
+    return materialize(weights)
 
 
 def ranked_search(

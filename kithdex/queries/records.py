@@ -1,5 +1,7 @@
 """Indexes, token statistics and searches over the records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ def _token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.count_tokens(read_table(spark, data_dir, "record_lines"))
 
 
+def _searched(
+    spark: SparkSession, data_dir: str, find: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    searches = read_table(spark, data_dir, "saved_searches")
+    lines = read_table(spark, data_dir, "record_lines")
+    return search.search_then_number(lines, lambda placed: find(placed, searches))
+
+
 def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record line with its number, counted across all files."""
     return text.number_lines(read_table(spark, data_dir, "record_lines"))
@@ -102,9 +112,11 @@ def rising_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the lines with every wanted token and no banned one."""
-    searches = read_table(spark, data_dir, "saved_searches")
-    lines = numbered_records(spark, data_dir)
-    return search.boolean_search(index.tokenize(lines), searches, index.hot_tokens(lines))
+
+    def find(lines: DataFrame, searches: DataFrame) -> DataFrame:
+        return search.boolean_search(index.tokenize(lines), searches, index.hot_tokens(lines))
+
+    return _searched(spark, data_dir, find)
 
 
 def search_archived_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +128,12 @@ def search_archived_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the ten most relevant lines by BM25."""
-    searches = read_table(spark, data_dir, "saved_searches")
-    return search.ranked_search(numbered_records(spark, data_dir), searches)
+    return _searched(spark, data_dir, search.ranked_search)
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the lines where its terms stand next to each other in order."""
-    searches = read_table(spark, data_dir, "saved_searches")
-    return search.phrase_search(numbered_records(spark, data_dir), searches)
+    return _searched(spark, data_dir, search.phrase_search)
 
 
 def search_term_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
