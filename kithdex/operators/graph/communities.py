@@ -1,8 +1,11 @@
 """Communities of friends: quickly by label propagation, or carefully by modularity."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithdex.functions.numbers import steady
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import LINK, PAIR, attach_to_both, both_directions, hot_users, pair_of
 from kithdex.plans.scratch import Stage, materialize
@@ -76,27 +79,39 @@ class _WeightedGraph:
         )
         return self._hubs.join(options, nodes, "user_id")
 
-    def _sweep(self, nodes: DataFrame, seed: int) -> Stage:
-        """Measure the modularity of the nodes' communities, and find each node's ``next`` one."""
+    def _sweep(self, nodes: DataFrame) -> Stage:
+        """Measure the nodes' modularity, and find each one's ``next`` community and its ``gain``."""
         stays = F.col("option") == F.col("community")
         share = F.col("strength") / self.volume
         others = F.col("total") - F.when(stays, F.col("strength")).otherwise(0)
-        gain = F.col("weight") - share * others
-        may_move = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(100)) < self._percent_moving
-        # Equal gains go to the node's own community, and otherwise by hash.
+        pull = F.col("weight") - share * others
+        # Equal pulls go to the node's own community, and otherwise by hash.
         preference = F.when(stays, 1.0).otherwise(F.xxhash64("option") / 2.0**64)
-        best = F.max_by("option", gain + _NEGLIGIBLE_GAIN * preference)
+        rank = pull + _NEGLIGIBLE_GAIN * preference
+        gain = 2 * (F.max_by(pull, rank) - F.sum(F.when(stays, pull))) / self.volume
         surplus = F.col("inside") + F.col("weight") - share * F.col("total")
         moves = (
             self._options(nodes)
-            .where(stays | may_move)
             .groupBy(nodes.columns)
-            .agg(best.alias("next"), F.sum(F.when(stays, surplus)).alias("surplus"))
+            .agg(
+                F.max_by("option", rank).alias("next"),
+                steady(gain, 15).alias("gain"),
+                F.sum(F.when(stays, surplus)).alias("surplus"),
+            )
+        )
+        return Stage.save(
+            moves,
+            modularity=F.coalesce(F.sum("surplus") / self.volume, F.lit(0.0)),
+            on_offer=F.coalesce(F.sum("gain"), F.lit(0.0)),
+            keenest=F.max(F.struct("gain", "user_id"))["user_id"],
         )
-        return Stage.save(moves, modularity=F.coalesce(F.sum("surplus") / self.volume, F.lit(0.0)))
 
-    def find_communities(self, max_sweeps: int, min_gain: float) -> Stage:
-        """Move nodes between communities while that raises modularity. Return the best state."""
+    def find_communities(self, tolerance: float) -> Stage:
+        """Move nodes until all moves on offer together would gain no more than ``tolerance``.
+
+        A sweep that gains nothing is undone and tried again with half as many nodes. The node with
+        the most to gain always moves, so that some sweep must succeed.
+        """
         inside = F.when(F.col("user_id") == F.col("friend_id"), F.col("weight")).otherwise(0)
         alone = (
             both_directions(self.ties)
@@ -104,15 +119,18 @@ class _WeightedGraph:
             .agg(F.sum("weight").alias("strength"), F.sum(inside).alias("inside"))
             .withColumn("community", F.col("user_id"))
         )
-        best = self._sweep(materialize(alone), seed=0)
-        for seed in range(1, max_sweeps + 1):
-            moved = best.rows.withColumn("community", F.col("next")).select(alone.columns)
-            trial = self._sweep(moved, seed)
-            gain = trial.measures["modularity"] - best.measures["modularity"]
-            best, worse = (trial, best) if gain > 0 else (best, trial)
-            worse.discard()
-            if gain < min_gain:
-                break
+        best, percent, seeds = self._sweep(materialize(alone)), self._percent_moving, count()
+        while best.measures["on_offer"] > tolerance:
+            is_drawn = F.pmod(F.xxhash64("user_id", F.lit(str(next(seeds)))), F.lit(100)) < percent
+            moves = is_drawn | (F.col("user_id") == best.measures["keenest"])
+            community = F.when(moves, F.col("next")).otherwise(F.col("community"))
+            trial = self._sweep(best.rows.withColumn("community", community).select(alone.columns))
+            if trial.measures["modularity"] > best.measures["modularity"] or not percent:
+                best.discard()
+                best, percent = trial, self._percent_moving
+            else:
+                trial.discard()
+                percent //= 2
         return best
 
     def merged(self, communities: DataFrame) -> "_WeightedGraph":
@@ -123,13 +141,12 @@ class _WeightedGraph:
         return _WeightedGraph(ties, self.volume, _PERCENT_OF_COMMUNITIES_MOVING)
 
 
-def modularity_communities(
-    graph: FriendGraph, max_levels: int = 8, max_sweeps: int = 8, min_gain: float = 0.005
-) -> DataFrame:
+def modularity_communities(graph: FriendGraph, tolerance: float = 1e-3) -> DataFrame:
     """Nested communities of high modularity, by a parallel form of the Louvain method.
 
     There is a row per ``level`` from 1 and user with friends. Each level merges whole communities
     of the one below and has a higher ``modularity``. A community is named by its lowest user id.
+    Levels are added until merging any further would gain no more than ``tolerance``.
     """
     level_graph = _WeightedGraph(
         ties=graph.friendships.withColumn("weight", F.lit(1)),
@@ -139,8 +156,8 @@ def modularity_communities(
     members = graph.degrees.select("user_id", F.col("user_id").alias("node"))
     levels: list[Stage] = []
     reached = -1.0
-    for level in range(1, max_levels + 1):
-        found = level_graph.find_communities(max_sweeps, min_gain)
+    for level in count(1):
+        found = level_graph.find_communities(tolerance)
         gain = found.measures["modularity"] - reached
         if gain < _NEGLIGIBLE_GAIN:
             break
@@ -153,8 +170,6 @@ def modularity_communities(
             F.lit(reached).alias("modularity"),
         )
         levels.append(Stage.save(placed))
-        if gain < min_gain:
-            break
         members = levels[-1].rows.select("user_id", "node")
         level_graph = level_graph.merged(communities)
 

@@ -11,8 +11,8 @@ from kithdex.operators.profiles import parse_birthdates
 from kithdex.plans.scratch import Stage, materialize
 
 _QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-# With fewer training users than this, a fitted correction would mostly follow noise.
-_MIN_TRAINING_USERS = 100
+# The ridge penalty is this much over the number of training users, so that a few cannot sway it.
+_PENALTY = 300.0
 
 
 def _friend_years(graph: FriendGraph, training: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def predict_birth_year(
     """Predict the birth year of every user who has no plausible one or is ``held_out``.
 
     The estimate starts from the mean year of the user's friends, and a ridge regression learns
-    how to correct it.
+    how to correct it, from however few training users there are.
     """
     year = F.year("dob").cast("bigint")
     in_training = F.isnotnull("known_year") & ~F.col("held_out")
@@ -65,12 +65,12 @@ def predict_birth_year(
         .withColumn("features", _features(overall_mean))
     )
     estimate = F.col("friend_mean")
-    if users.measures["n_training"] >= _MIN_TRAINING_USERS:
+    if n_training := users.measures["n_training"]:
         training = examples.where(in_training).select(
             array_to_vector(F.col("features")).alias("features"),
             (F.col("known_year") - estimate).alias("label"),
         )
-        model = LinearRegression(regParam=0.01, solver="normal").fit(training)
+        model = LinearRegression(regParam=_PENALTY / n_training, solver="normal").fit(training)
         estimate += linear_response(model, "features")
     plausible = F.least(F.greatest(estimate, F.lit(first_year)), F.lit(last_year))
     targets = examples.where(~in_training).withColumn("predicted_year", plausible)

@@ -1,26 +1,23 @@
 """Topics of short records.
 
 Each line is taken to draw its tokens partly from one topic and partly from the vocabulary at large.
-Topics start from *anchors*, frequent tokens that keep very different company (Arora et al., ICML
-2013), and are refined by assigning lines to topics and counting again. The model is a table with a
-row per token, so the vocabulary can be of any size. Only tables with a fixed number of rows per
-topic are broadcast.
+Topics start from the company that all tokens keep, and are refined by assigning lines to topics and
+counting again until the fit stops improving. The model is a table with a row per token, so the
+vocabulary can be of any size. Only tables with a fixed number of rows per topic are broadcast.
 """
 
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.functions.numbers import steady
+from kithdex.operators.learning.token_space import topic_leanings
 from kithdex.operators.vocabulary import non_empty_tokens
-from kithdex.plans.ranking import top_overall, top_per_group
+from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys
 
-# Anchors are sought among this many frequent tokens per topic. Refinement uses all tokens.
-_ANCHOR_CANDIDATES_PER_TOPIC = 25
 # The odds that a token comes from its line's topic rather than from the vocabulary at large.
 _ON_TOPIC_ODDS = 2.0
 
@@ -32,51 +29,6 @@ class Topics(NamedTuple):
     lines: DataFrame
 
 
-def _company(entries: DataFrame, candidates: Stage) -> np.ndarray:
-    """How often each two candidates share a line, with long lines weighted down."""
-    # There are at most _ANCHOR_CANDIDATES_PER_TOPIC candidates per topic. That bounds the
-    # broadcast, the pairs formed on one line and the matrix that is collected.
-    cells = (
-        entries.join(F.broadcast(candidates.rows), "token")
-        .groupBy("line_no")
-        .agg(F.sort_array(F.collect_list(F.col("place") - 1)).alias("present"))
-        .groupBy("present")
-        .count()
-        .withColumn("row", F.explode("present"))
-        .withColumn("column", F.explode("present"))
-        .where(F.col("row") < F.col("column"))
-        .groupBy("row", "column")
-        .agg(F.sum(F.col("count") / (F.size("present") - 1)))
-        .toArrow()
-    )
-    rows, columns, weights = (values.to_numpy() for values in cells.columns)
-    matrix = np.zeros((candidates.n_rows, candidates.n_rows))
-    matrix[rows, columns] = weights.round(6)
-    return matrix + matrix.T
-
-
-def _most_distinct_rows(company: np.ndarray, count: int) -> list[int]:
-    """Place tokens by the leading eigenvectors, then keep taking the one furthest from the rest."""
-    scale = (company.sum(axis=1) + 1) ** -0.5
-    points = np.linalg.eigh(company * np.outer(scale, scale)).eigenvectors[:, -count:]
-    chosen = []
-    for _ in range(points.shape[1]):
-        lengths = np.linalg.norm(points, axis=1)
-        chosen.append(int(lengths.round(9).argmax()))
-        direction = points[chosen[-1]] / lengths[chosen[-1]]
-        points = points - np.outer(points @ direction, direction)
-    return sorted(chosen)
-
-
-def _anchors(entries: DataFrame, counts: DataFrame, n_topics: int) -> DataFrame:
-    """One ``token`` for each ``topic_id``. A tiny vocabulary gives fewer topics than asked for."""
-    n_candidates = _ANCHOR_CANDIDATES_PER_TOPIC * n_topics
-    candidates = Stage.save(top_overall(counts, [F.desc("n_lines"), "token"], n_candidates))
-    places = [row + 1 for row in _most_distinct_rows(_company(entries, candidates), n_topics)]
-    topic_id = F.array_position(F.lit(places).cast("array<bigint>"), F.col("place"))
-    return candidates.rows.select("token", topic_id.alias("topic_id")).where(F.col("topic_id") > 0)
-
-
 class _Corpus:
     """Numbered lines as sets of non-empty tokens."""
 
@@ -87,7 +39,7 @@ class _Corpus:
         self.entries = self.lines.select("line_no", F.explode("tokens").alias("token"))
         self.counts = materialize(self.entries.groupBy("token").agg(F.count("*").alias("n_lines")))
         self._n_entries = saved.measures["n_entries"] or 1
-        self._hot = HotKeys.find(self.entries, "token")
+        self.hot = HotKeys.find(self.entries, "token")
 
     def describe(self, assigned: DataFrame) -> DataFrame:
         """Each token's ``share`` of each topic, and its ``lift`` over its share of everything."""
@@ -108,47 +60,56 @@ class _Corpus:
             .select("token", "topic_id", "share", "lift")
         )
 
-    def assign(self, model: DataFrame, n_topics: int) -> DataFrame:
-        """The likeliest ``topic_id`` of each line that the model knows, and its ``confidence``."""
-        weights = (
-            model.groupBy("token")
-            .pivot("topic_id", list(range(1, n_topics + 1)))
-            .agg(F.sum(F.log1p(_ON_TOPIC_ODDS * F.col("lift"))))
-            .fillna(0.0)
-        )
-        sums = (steady(F.sum(topic), 6) for topic in weights.columns[1:])
+    def assign(self, weights: DataFrame, n_topics: int) -> Stage:
+        """The ``topic_id`` for which each line's tokens have the most weight, and its ``confidence``."""
+        sums = (steady(F.sum(F.col("weights")[topic]), 9) for topic in range(n_topics))
         best = F.array_max("scores")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-        return (
-            self._hot.join(self.entries, materialize(weights), "token")
+        assigned = (
+            self.hot.join(self.entries, materialize(weights), "token")
             .groupBy("line_no")
             .agg(F.array(*sums).alias("scores"))
             .withColumns({"topic_id": F.array_position("scores", best), "confidence": 1 / odds})
-            .drop("scores")
+            .withColumn("score", best)
         )
+        return Stage.save(assigned.drop("scores"), fit=F.coalesce(F.sum("score"), F.lit(0.0)))
+
+
+def _log_odds(model: DataFrame, n_topics: int) -> DataFrame:
+    """Each token's ``weights``: how much likelier it is under each topic than by chance alone."""
+    weight = F.log1p(_ON_TOPIC_ODDS * F.col("lift"))
+    by_topic = [
+        F.sum(F.when(F.col("topic_id") == topic + 1, weight).otherwise(0.0))
+        for topic in range(n_topics)
+    ]
+    return model.groupBy("token").agg(F.array(*by_topic).alias("weights"))
 
 
 def learn_topics(
-    lines: DataFrame, n_topics: int = 20, n_leading: int = 10, iterations: int = 3
+    lines: DataFrame, n_topics: int = 20, n_leading: int = 10, tolerance: float = 0.002
 ) -> Topics:
     """Learn topics from numbered lines. A line with no telling token gets a null topic.
 
-    A topic's leading tokens are those that set it apart most, so one that is frequent everywhere
-    leads nowhere.
+    Refinement ends when it improves the fit by less than the share ``tolerance``. A topic's leading
+    tokens are those that set it apart most, so one that is frequent everywhere leads nowhere.
     """
     corpus = _Corpus(lines)
-    anchors = _anchors(corpus.entries, corpus.counts, n_topics)
-    seeds = corpus.entries.join(F.broadcast(anchors), "token").drop("token")
-    model = Stage.save(corpus.describe(seeds))
-    for _ in range(iterations - 1):
-        model = model.advance(corpus.describe(corpus.assign(model.rows, n_topics)))
+    assigned = corpus.assign(topic_leanings(corpus.lines, corpus.hot, n_topics), n_topics)
+    fit = 0.0
+    while True:
+        model = Stage.save(corpus.describe(assigned.rows))
+        assigned.discard()
+        assigned = corpus.assign(_log_odds(model.rows, n_topics), n_topics)
+        previous, fit = fit, assigned.measures["fit"]
+        if fit - previous <= tolerance * fit:
+            break
+        model.discard()
     telling_first = [F.desc(F.col("share") * F.log("lift")), "token"]
     in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
     leading = top_per_group(model.rows, "topic_id", telling_first, n_leading)
-    assigned = corpus.assign(model.rows, n_topics)
     return Topics(
         topics=leading.groupBy("topic_id").agg(in_order.alias("topic_tokens")),
-        lines=corpus.lines.drop("tokens").join(assigned, "line_no", "left"),
+        lines=corpus.lines.drop("tokens").join(assigned.rows.drop("score"), "line_no", "left"),
     )
 
 

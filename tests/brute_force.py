@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -124,3 +125,60 @@ def personalised_pagerank(friends: Friends, restart: float) -> tuple[list[int],
     for _ in range(100):
         ranks = restart * np.eye(len(users)) + (1 - restart) * ranks @ step
     return users, ranks
+
+
+def betweenness_by_levels(friends: Friends) -> dict[int, float]:
+    """The same as :func:`betweenness`, fast enough for thousands of users."""
+    users, matrix = adjacency_matrix(friends)
+    matrix, n_paths = matrix.astype(np.float32), np.eye(len(users), dtype=np.float32)
+    levels = [n_paths > 0]
+    while levels[-1].any():
+        reached = np.where(n_paths == 0, (n_paths * levels[-1]) @ matrix, 0)
+        n_paths += reached
+        levels.append(reached > 0)
+    onward = np.zeros_like(n_paths)
+    for far, near in pairwise(levels[-2:0:-1]):
+        onward += near * n_paths * ((far * (1 + onward) / np.maximum(n_paths, 1)) @ matrix)
+    return dict(zip(users, onward.sum(axis=0) / 2))
+
+
+def louvain(friends: Friends) -> dict[int, int]:
+    """Communities from moving one node at a time, then merging, until nothing moves."""
+    node_of = {user: user for user in friends}
+    volume = sum(map(len, friends.values()))
+    while True:
+        ties = defaultdict(Counter)
+        for user, own in friends.items():
+            ties[node_of[user]].update(map(node_of.get, own))
+        community = {node: node for node in ties}
+        totals, before = {node: own.total() for node, own in ties.items()}, None
+        while community != before:
+            before = dict(community)
+            for node, own in sorted(ties.items()):
+                strength, pulls = own.total(), Counter({community[node]: 0})
+                totals[community[node]] -= strength
+                for other, weight in own.items():
+                    pulls[community[other]] += weight * (other != node)
+                community[node] = max(pulls, key=lambda c: pulls[c] * volume - strength * totals[c])
+                totals[community[node]] += strength
+        if len(set(community.values())) == len(ties):
+            return node_of
+        node_of = {user: community[node] for user, node in node_of.items()}
+
+
+def suggestions(friends: Friends) -> list[tuple]:
+    rows = []
+    for user, own in friends.items():
+        counts = Counter(other for friend in own for other in friends[friend] - own - {user})
+        best = sorted((-n, other) for other, n in counts.items() if n >= 2)[:10]
+        rows += [(user, other, -n, place) for place, (n, other) in enumerate(best, 1)]
+    return sorted(rows)
+
+
+def similar_lists(friends: Friends) -> list[tuple]:
+    eligible = sorted(user for user in friends if len(friends[user]) >= 5)
+    sizes = (
+        (a, b, len(friends[a] & friends[b]), len(friends[a] | friends[b]))
+        for a, b in combinations(eligible, 2)
+    )
+    return [(a, b, both, both / either) for a, b, both, either in sizes if 10 * both >= 7 * either]

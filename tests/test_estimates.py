@@ -117,25 +117,54 @@ def test_broker_scores_follow_exact_betweenness(spark, small_dir):
     assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
 
 
-@pytest.mark.parametrize(
-    ("data_dir", "min_captured"), [("odd_dir", 0.85), ("small_dir", 0.95)], indirect=["data_dir"]
-)
-def test_walks_suggest_strangers_of_high_personalised_pagerank(spark, data_dir, min_captured):
+def test_the_leading_brokers_are_found_apart_from_the_hub(spark, medium_dir):
+    exact = brute_force.betweenness_by_levels(friends_in(medium_dir))
+    found = estimates.approx_broker_scores(spark, medium_dir).select("user_id", "est_betweenness")
+    scores = dict(rows_of(found))
+    leaders, named = (sorted(values, key=values.get)[-101:-1] for values in (exact, scores))
+    assert len(set(leaders) & set(named)) >= 85
+    assert np.sqrt(np.mean([(scores[user] / exact[user] - 1) ** 2 for user in leaders])) <= 0.12
+
+
+def test_modularity_is_close_to_that_of_moving_one_user_at_a_time(spark, medium_dir):
+    friends = friends_in(medium_dir)
+    found = network.modularity_communities(spark, medium_dir).orderBy("level").collect()
+    reached = brute_force.modularity(friends, {row.user_id: row.community_id for row in found})
+    assert reached == pytest.approx(found[-1].modularity)
+    assert reached >= brute_force.modularity(friends, brute_force.louvain(friends)) - 0.01
+
+
+@pytest.mark.parametrize("data_dir", ["odd_dir", "small_dir"], indirect=True)
+def test_walks_suggest_strangers_of_high_personalised_pagerank(spark, data_dir):
     friends = friends_in(data_dir)
     users, exact = brute_force.personalised_pagerank(friends, walks.DEFAULT_RESTART)
-    suggested = defaultdict(list)
+    suggested = defaultdict(dict)
     for row in network.random_walk_suggestions(spark, data_dir).orderBy("place").collect():
-        suggested[row.user_id].append(row.candidate_id)
-        assert row.place == len(suggested[row.user_id]) <= 10
+        suggested[row.user_id][row.candidate_id] = row.score
+        assert row.place == len(suggested[row.user_id])
 
-    captured, furthest = [], 0
+    captured, in_top_ten, ratios, furthest = [], [], [], 0
     for user, ranks in zip(users, exact):
         hops = brute_force.distances(friends, user)
         strangers = {other: rank for other, rank in zip(users, ranks) if hops.get(other, 0) > 1}
         assert set(suggested[user]) <= set(strangers)
+        assert len(suggested[user]) == min(10, len(strangers))
         if strangers:
-            best = sum(sorted(strangers.values())[-10:])
-            captured.append(sum(map(strangers.get, suggested[user])) / best)
+            best = sorted(strangers.values())[-10:]
+            captured.append(sum(map(strangers.get, suggested[user])) / sum(best))
+            in_top_ten += [strangers[other] >= best[0] - 1e-12 for other in suggested[user]]
+            ratios += [score / strangers[other] for other, score in suggested[user].items()]
             furthest = max([furthest, *map(hops.get, suggested[user])])
-    assert np.mean(captured) > min_captured
+    assert np.mean(captured) > 0.97
+    assert np.mean(in_top_ten) > 0.8
+    assert np.median(np.abs(np.array(ratios) - 1)) < 0.06
     assert furthest > 2
+
+
+def test_users_whose_walks_meet_nobody_get_the_nearest_strangers(spark, odd_dir):
+    friends = friends_in(odd_dir)
+    found = walks.random_walk_suggestions(friend_graph(spark, odd_dir), tolerance=0.9).collect()
+    for user, own in friends.items():
+        strangers = set(brute_force.distances(friends, user)) - own - {user}
+        suggested = {row.candidate_id for row in found if row.user_id == user}
+        assert suggested <= strangers and len(suggested) == min(10, len(strangers))

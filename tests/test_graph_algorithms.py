@@ -175,6 +175,6 @@ def test_modularity_levels_nest_improve_and_recover_planted_groups(spark):
 
 
 def test_betweenness_is_exact_when_everyone_is_a_pivot(spark, odd_dir):
-    found = centrality.estimate_betweenness(friend_graph(spark, odd_dir), n_pivots=len(FRIENDS))
+    found = centrality.estimate_betweenness(friend_graph(spark, odd_dir), first_pivots=len(FRIENDS))
     scores = dict(rows_of(found.select("user_id", "est_betweenness")))
     assert scores == pytest.approx(brute_force.betweenness(FRIENDS))

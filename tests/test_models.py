@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.learning import birth_years, new_links, topics
 from kithdex.queries import models
 from kithdex.queries.inputs import friend_graph, stored_profiles
-from kithdex.sources.tables import read_table
+from kithdex.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.odd_tables import TABLES
@@ -92,6 +93,17 @@ def test_odd_birth_dates_get_plausible_predictions(spark, odd_dir):
     assert all(1900 <= row.predicted_year <= 2020 for row in rows)
 
 
+def test_a_few_training_users_still_teach_a_correction(spark):
+    """Each couple's years lie on opposite sides of 1980, so a friend's own year misleads."""
+    years = {user: 1980 + (user // 2 + 1) * (-1) ** user for user in range(60)}
+    links = spark.createDataFrame([(user, user ^ 1) for user in years], SCHEMAS["friend_links"])
+    people = [(user, f"1/1/{year}") for user, year in years.items()]
+    profiles = spark.createDataFrame(people, "user_id BIGINT, dob_raw STRING")
+    predictions = birth_years.predict_birth_year(FriendGraph(links), profiles, 1900, 2020)
+    quality = predictions.quality.first()
+    assert quality.rmse < quality.friend_mean_rmse / 5
+
+
 def test_embeddings_put_friends_nearer_than_strangers(spark, medium_dir):
     friends = brute_force.friends_of(brute_force.table_rows(medium_dir, "friend_links"))
     vectors = {user: np.array(v) for user, v in models.user_embeddings(spark, medium_dir).collect()}
@@ -113,10 +125,15 @@ def test_every_user_with_friends_gets_a_unit_vector(spark, odd_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_planted_topics_are_recovered(spark):
+@pytest.mark.parametrize(
+    ("weights", "n_lines", "n_tokens"),
+    [([6, 3, 2, 1], 600, 12), ([10, 10, 10, 1], 6000, 60)],
+    ids=["small vocabulary", "one topic has only the rarest tokens"],
+)
+def test_planted_topics_are_recovered(spark, weights, n_lines, n_tokens):
     rng = random.Random(0)
-    themes = rng.choices("abcd", weights=[6, 3, 2, 1], k=600)
-    vocabulary = {theme: [f"{theme}{n}" for n in range(12)] for theme in "abcd"}
+    themes = rng.choices("abcd", weights, k=n_lines)
+    vocabulary = {theme: [f"{theme}{n}" for n in range(n_tokens)] for theme in "abcd"}
     noise = [token for tokens in vocabulary.values() for token in tokens]
     texts = [",".join(["hot", rng.choice(noise), *rng.sample(vocabulary[t], 4)]) for t in themes]
     lines = list(enumerate([*texts, "", ",,", "unheard of"]))
@@ -128,8 +145,8 @@ def test_planted_topics_are_recovered(spark):
     for theme, row in zip(themes, rows):
         votes[theme][tuple(row.topic_tokens)] += 1
     for theme, counts in votes.items():
-        ((leading, n_lines),) = counts.most_common(1)
-        assert n_lines >= 0.95 * counts.total()
+        ((leading, n_agreeing),) = counts.most_common(1)
+        assert n_agreeing >= 0.95 * counts.total()
         assert set(leading) <= set(vocabulary[theme])
 
 
