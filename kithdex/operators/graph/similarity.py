@@ -1,20 +1,30 @@
 """Accounts with nearly the same friends, found among all pairs of users.
 
 With every friend list ordered from the least to the most popular friend, two similar lists must
-share one of their first few entries (Xiao et al., WWW 2008). Only those entries are joined. Hubs
-come last on every list and so propose no pairs, and no similar pair is missed.
+share one of their first few entries (Xiao et al., WWW 2008). Only those entries are joined, which
+misses no pair. Where even those are popular accounts, two users must also share a MinHash band,
+which misses a pair at the threshold once in a thousand times. A bit sketch of each list then rules
+out most pairs that differ too much (Sandes et al., 2020), and the rest are counted exactly.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithdex import settings
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import PAIR, pair_of
 from kithdex.plans.ordered import number_rows
 from kithdex.plans.pairing import tiled_join
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.skew import lookup
+
+_MISS_PROBABILITY = 1e-3
+# Bands are as long as they can be while a pair at the threshold shares each with this chance.
+_LEAST_BAND_CHANCE = 0.1
+_SKETCH_WORDS = 4
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -22,13 +32,25 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
+def _sketches(graph: FriendGraph) -> DataFrame:
+    """Each friend flips one bit, so two lists differ in at least as many friends as bits."""
+    bit = F.pmod(F.hash("friend_id"), F.lit(64 * _SKETCH_WORDS))
+    flip = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    words = [
+        F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0))
+        for word in range(_SKETCH_WORDS)
+    ]
+    by_user = graph.edges.groupBy("user_id")
+    return by_user.agg(F.count("*").alias("n_friends"), F.array(*words).alias("sketch"))
+
+
 def _leading_entries(graph: FriendGraph, jaccard: Fraction, min_friends: int) -> DataFrame:
     """The entries that can be the first one shared with a similar list.
 
     ``n_left`` counts the entry and those after it: the most that the lists can then share.
     """
     popularity = graph.degrees.withColumnRenamed("n_friends", "popularity")
-    eligible = graph.degrees.where(F.col("n_friends") >= min_friends)
+    eligible = _sketches(graph).where(F.col("n_friends") >= min_friends)
     entries = graph.hubs.join(graph.edges_with(popularity), eligible, "user_id")
     placed = number_rows(
         entries, "place", within="user_id", order=["popularity", "friend_id"], hot=graph.hubs
@@ -40,31 +62,74 @@ def _leading_entries(graph: FriendGraph, jaccard: Fraction, min_friends: int) ->
     )
 
 
-def similar_friend_lists(
-    graph: FriendGraph, min_jaccard: float = 0.7, min_friends: int = 5
-) -> DataFrame:
-    """All pairs of users with ``min_friends`` whose friends overlap by ``min_jaccard`` or more."""
-    if not 0 < min_jaccard <= 1:
-        raise ValueError("min_jaccard must be above 0 and at most 1")
-    jaccard = Fraction(min_jaccard).limit_denominator(10_000)
+def _bands(graph: FriendGraph, users: DataFrame, jaccard: Fraction) -> DataFrame:
+    """The MinHash ``band`` keys of the friend lists of some ``users``."""
+    similarity = min(float(jaccard), 0.9)
+    n_rows = max(1, math.floor(math.log(_LEAST_BAND_CHANCE, similarity)))
+    n_bands = math.ceil(math.log(_MISS_PROBABILITY, 1 - similarity**n_rows))
+    minima = [F.min(F.xxhash64("band_no", F.lit(row), "friend_id")) for row in range(n_rows)]
+    return (
+        graph.hubs.join(graph.edges, users, "user_id", "left_semi")
+        .withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("user_id", "band_no")
+        .agg(F.xxhash64(*minima).alias("band"))
+        .drop("band_no")
+    )
+
+
+def _split_by_band(graph: FriendGraph, entries: DataFrame, jaccard: Fraction) -> DataFrame:
+    """Replace each entry's friend by a stand-in for every band, with that one's ``popularity``."""
+    bands = _bands(graph, entries.select("user_id").distinct(), jaccard)
+    split = materialize(
+        graph.hubs.join(entries, bands, "user_id")
+        .withColumn("friend_id", F.xxhash64("friend_id", "band"))
+        .drop("band", "popularity")
+    )
+    sizes = split.groupBy("friend_id").agg(F.count("*").alias("popularity"))
+    return lookup(split, sizes.where("popularity > 1"), "friend_id")
+
+
+def candidate_pairs(graph: FriendGraph, jaccard: Fraction, min_friends: int) -> DataFrame:
+    """The distinct pairs that may be similar enough, with ``n_both``, the sum of their lengths."""
     share_of_both = jaccard / (1 + jaccard)
-    leading = materialize(_leading_entries(graph, jaccard, min_friends))
     # The shorter list of a pair must share a larger part of itself, so fewer entries can lead.
-    shorter = leading.where(_at_least(F.col("n_left"), 2 * share_of_both, F.col("n_friends")))
+    leads_shorter = _at_least(F.col("n_left"), 2 * share_of_both, F.col("n_friends"))
+    is_popular = F.col("popularity") > settings.LARGE_GROUP_SIZE.read(graph.links.sparkSession)
+    entries = Stage.save(
+        _leading_entries(graph, jaccard, min_friends),
+        n_popular=F.count_if(is_popular & leads_shorter),
+    )
+    leading = entries.rows.where(~is_popular)
+    if entries.measures["n_popular"]:
+        leading = leading.unionByName(_split_by_band(graph, entries.rows.where(is_popular), jaccard))
     longer = leading.withColumnsRenamed(
-        {"user_id": "other_id", "n_friends": "other_friends", "n_left": "other_left"}
+        {name: f"other_{name}" for name in ("user_id", "n_friends", "n_left", "sketch")}
+    )
+    n_both = F.col("n_friends") + F.col("other_n_friends")
+    n_apart = sum(
+        F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
+        for word in range(_SKETCH_WORDS)
     )
-    n_both = F.col("n_friends") + F.col("other_friends")
-    candidates = (
-        tiled_join(shorter, longer, "friend_id", "popularity")
-        .where(F.array("n_friends", "user_id") < F.array("other_friends", "other_id"))
-        .where(_at_least(F.least("n_left", "other_left"), share_of_both, n_both))
-        .select(*pair_of("user_id", "other_id"), n_both.alias("n_both"))
+    return (
+        tiled_join(leading.where(leads_shorter), longer, "friend_id", "popularity")
+        .where(F.array("n_friends", "user_id") < F.array("other_n_friends", "other_user_id"))
+        .where(_at_least(F.least("n_left", "other_n_left"), share_of_both, n_both))
+        .where(_at_least(n_both - n_apart, 2 * share_of_both, n_both))
+        .select(*pair_of("user_id", "other_user_id"), n_both.alias("n_both"))
         .distinct()
     )
+
+
+def similar_friend_lists(
+    graph: FriendGraph, min_jaccard: float = 0.7, min_friends: int = 5
+) -> DataFrame:
+    """The pairs of users with ``min_friends`` whose friends overlap by ``min_jaccard`` or more."""
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
+    jaccard = Fraction(min_jaccard).limit_denominator(10_000)
     n_either = F.col("n_both") - F.col("n_mutual")
     return (
-        graph.mutual_counts(materialize(candidates))
+        graph.mutual_counts(materialize(candidate_pairs(graph, jaccard, min_friends)))
         .where(_at_least(F.col("n_mutual"), jaccard, n_either))
         .select(*PAIR, "n_mutual", (F.col("n_mutual") / n_either).alias("jaccard"))
     )

@@ -5,46 +5,116 @@ So each user defers their most popular friends (see :mod:`kithdex.plans.pairing`
 candidate except those who share nothing but deferred friends with the user. Everyone who defers
 the same set of friends scores at least its size, and ties go to lower ids, so of these candidates
 only the few lowest ids per set can reach anyone's top list. Those are added directly.
-Crowds of cloned accounts are answered once, for all of them.
+
+Where a crowd shares more hubs than their subsets could cover, users defer many more, and a hub
+pairs up classes of its friends instead of the friends themselves. Crowds of cloned accounts are
+answered once, for all of them.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithdex import settings
+from kithdex.operators.events import adds_of_others
 from kithdex.operators.graph.friendships import FriendGraph
-from kithdex.operators.links import PAIR, both_directions, pair_of
-from kithdex.plans.pairing import Memberships, shared_groups
+from kithdex.operators.links import LINK, PAIR, both_directions, pair_of
+from kithdex.plans.ordered import number_rows
+from kithdex.plans.pairing import Memberships, shared_groups, tiled_join
 from kithdex.plans.ranking import RankedLists, top_per_group
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import lookup
 
-# A user who defers this many friends belongs to about 2 ** 6 sets of them.
-_MAX_DEFERRED = 6
+# Every subset of this many of a user's most popular friends is listed, which makes 2 ** 6.
+_MAX_IN_SUBSETS = 6
+# The longest array of deferred friends that travels with each entry of a friend list.
+_MAX_DEFERRED = 256
+
+
+def _as_meetings(candidates: DataFrame, n_deferred: Column) -> DataFrame:
+    return candidates.where(F.col("user_id") != F.col("other_id")).select(
+        *pair_of("user_id", "other_id"), F.lit(0).alias("weight"), n_deferred.alias("n_deferred")
+    )
 
 
-def _lowest_ids_per_set(
-    graph: FriendGraph, deferred: DataFrame, k: int, min_mutual: int
-) -> DataFrame:
-    """Pair each user with the lowest ids that defer each subset of the user's deferred friends."""
+def _lowest_ids_per_set(users: DataFrame, min_mutual: int) -> DataFrame:
+    """Pair each user with the lowest ids that defer each subset of the user's top friends."""
     subset = F.filter("deferred", lambda _, place: F.bit_get("mask", place) == 1)
     members = materialize(
-        deferred.withColumnRenamed("member", "user_id")
-        .join(graph.degrees, "user_id")
+        users.withColumn("deferred", F.slice("deferred", 1, _MAX_IN_SUBSETS))
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(deferred)) - 1)")))
         .where(F.bit_count("mask") >= min_mutual)
-        # Among the lowest ids may be the user and all their friends, who cannot be suggested.
-        .select("user_id", subset.alias("subset"), (F.col("n_friends") + 1 + k).alias("n_needed"))
+        .select("user_id", subset.alias("subset"), "n_needed")
     )
     lowest_ids = RankedLists(members.withColumnRenamed("user_id", "other_id"), "subset", "other_id")
-    return (
-        lowest_ids.first(members, "n_needed")
-        .where(F.col("user_id") != F.col("other_id"))
-        .select(
-            *pair_of("user_id", "other_id"),
-            F.lit(0).alias("weight"),
-            F.size("subset").alias("n_deferred"),
-        )
+    return _as_meetings(lowest_ids.first(members, "n_needed"), F.size("subset"))
+
+
+def _lowest_ids_per_class(users: DataFrame, min_mutual: int) -> DataFrame:
+    """The best candidates through deferred friends that lie beyond the listed subsets.
+
+    At a hub, a user's *class* is their deferred friends down to that hub. At the least popular hub
+    that two users share, their classes hold all that they share. So each two classes are scored
+    once, and only the lowest ids of a class's best classes can reach its members' lists.
+    """
+    prefix = F.slice("deferred", 1, F.col("pos") + 1)
+    members = materialize(
+        users.select("*", F.posexplode("deferred").alias("pos", "hub"))
+        .where(F.col("pos") + 1 >= min_mutual)
+        .select("user_id", "n_needed", "hub", prefix.alias("class"))
+    )
+    classes = materialize(members.groupBy("hub", "class").agg(F.max("n_needed").alias("n_needed")))
+    sized = lookup(classes, classes.groupBy("hub").count(), "hub")
+    is_long = F.size("class") > _MAX_IN_SUBSETS
+
+    def meet(own: DataFrame, others: DataFrame) -> DataFrame:
+        return tiled_join(own, others.selectExpr("hub", "count", "class AS other"), "hub", "count")
+
+    met = meet(sized.where(is_long), sized).union(meet(sized.where(~is_long), sized.where(is_long)))
+    n_shared = F.size(F.array_intersect("class", "other")).alias("n_shared")
+    scored = materialize(
+        met.select("class", "n_needed", "other", n_shared).where(F.col("n_shared") >= min_mutual)
+    )
+    ids = members.selectExpr("class AS other", "user_id AS other_id")
+    lowest = ids.groupBy("other").agg(F.min("other_id").alias("lowest"))
+    best_first = [F.desc("n_shared"), "lowest"]
+    ranked = number_rows(lookup(scored, lowest, "other"), "place", within="class", order=best_first)
+    # Each better class puts at least one id ahead of all of this one's.
+    room = materialize(ranked.withColumn("room", F.expr("n_needed - place + 1")).where("room > 0"))
+    offer = F.struct((-F.col("n_shared")).alias("rank"), "other_id").alias("offer")
+    offers = RankedLists(ids, "other", "other_id").first(room, "room").select("class", offer)
+    taken = RankedLists(offers, "class", "offer").first(members, "n_needed")
+    return _as_meetings(taken.select("user_id", "offer.*"), -F.col("rank"))
+
+
+def _has_crowd(deferred: DataFrame) -> bool:
+    """Whether many users have the same friends in all the places that subsets cover."""
+    alike = deferred.where(F.size("deferred") == _MAX_IN_SUBSETS).groupBy("deferred").count()
+    large = settings.LARGE_GROUP_SIZE.read(deferred.sparkSession)
+    return not alike.where(F.col("count") > large).isEmpty()
+
+
+def candidate_meetings(graph: FriendGraph, edges: DataFrame, k: int, min_mutual: int) -> DataFrame:
+    """The evidence from which mutual friends are counted, complete for every pair that can win.
+
+    ``edges`` carry each friend's ``n_friends``.
+    """
+    entries = materialize(
+        edges.selectExpr("user_id AS member", "friend_id AS group", "n_friends AS size", "1 AS weight")
+    )
+    memberships, finders = Memberships(entries, _MAX_IN_SUBSETS, graph.hubs), [_lowest_ids_per_set]
+    if _has_crowd(memberships.deferred):
+        memberships = Memberships(entries, _MAX_DEFERRED, graph.hubs)
+        finders.append(_lowest_ids_per_class)
+    # Among the best ids may be the user and all their friends, who cannot be suggested.
+    users = (
+        memberships.deferred.withColumnRenamed("member", "user_id")
+        .join(graph.degrees, "user_id")
+        .withColumn("n_needed", F.col("n_friends") + 1 + k)
     )
+    meetings = memberships.meetings().withColumnsRenamed({"member_a": "user_a", "member_b": "user_b"})
+    return reduce(DataFrame.unionByName, (find(users, min_mutual) for find in finders), meetings)
 
 
 def _surplus_clones(graph: FriendGraph, k: int) -> DataFrame:
@@ -66,17 +136,8 @@ def _surplus_clones(graph: FriendGraph, k: int) -> DataFrame:
 
 def _best_strangers(graph: FriendGraph, edges: DataFrame, k: int, min_mutual: int) -> DataFrame:
     """Suggestions among the users of ``edges``, which carry each friend's ``n_friends``."""
-    entries = edges.select(
-        F.col("user_id").alias("member"),
-        F.col("friend_id").alias("group"),
-        F.col("n_friends").alias("size"),
-        F.lit(1).alias("weight"),
-    )
-    memberships = Memberships(materialize(entries), _MAX_DEFERRED, graph.hubs)
     strangers = (
-        memberships.meetings()
-        .withColumnsRenamed({"member_a": "user_a", "member_b": "user_b"})
-        .unionByName(_lowest_ids_per_set(graph, memberships.deferred, k, min_mutual))
+        candidate_meetings(graph, edges, k, min_mutual)
         .groupBy(PAIR)
         .agg(shared_groups().alias("n_mutual"))
         .where(F.col("n_mutual") >= min_mutual)
@@ -96,3 +157,30 @@ def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) ->
     best = materialize(_best_strangers(graph, without_clones, k, min_mutual))
     copied = lookup(clones.rows, best.withColumnRenamed("user_id", "stand_in"), "stand_in")
     return best.unionByName(copied.drop("stand_in"))
+
+
+def backtest(graph: FriendGraph, events: DataFrame, k: int = 10) -> DataFrame:
+    """For each ``list_length`` up to ``k``, how well that many suggestions foretold later adds.
+
+    A target is a distinct add of somebody who was not a friend. ``hit_share`` is the share of
+    suggestions that were targets, and ``recall`` the share of targets that were suggested.
+    """
+    added = adds_of_others(events).select(LINK).distinct()
+    targets = Stage.save(added.join(graph.edges, LINK, "left_anti").withColumn("hit", F.lit(1)))
+    by_place = (
+        friend_suggestions(graph, k)
+        .withColumnsRenamed({"candidate_id": "friend_id", "place": "list_length"})
+        .join(targets.rows, LINK, "left")
+        .groupBy("list_length")
+        .agg(F.count("*").alias("n_suggested"), F.count("hit").alias("n_hits"))
+    )
+    lengths = events.sparkSession.range(1, k + 1, numPartitions=1).toDF("list_length")
+    so_far = Window.orderBy("list_length")
+    return (
+        lengths.join(by_place, "list_length", "left")
+        .fillna(0)
+        .withColumns({name: F.sum(name).over(so_far) for name in ("n_suggested", "n_hits")})
+        .withColumn("n_targets", F.lit(targets.n_rows).cast("bigint"))
+        .withColumn("hit_share", F.try_divide("n_hits", "n_suggested"))
+        .withColumn("recall", F.try_divide("n_hits", "n_targets"))
+    )

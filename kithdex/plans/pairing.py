@@ -15,6 +15,7 @@ from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys, shuffle_partitions
 
 _LARGE_GROUPS_PER_TILE = 8
+_MOST_SPELLED_OUT = 8
 
 
 def tiled_join(left: DataFrame, right: DataFrame, group: str, size: str) -> DataFrame:
@@ -40,7 +41,7 @@ class Memberships:
     """Distinct rows of ``member`` and ``group``, with the group's ``size`` and ``weight``.
 
     A group of weight ``w`` stands for ``w`` identical groups, and is never deferred if ``w > 1``.
-    ``deferred`` holds the sorted array ``deferred`` of each ``member`` that defers any group.
+    ``deferred`` has each ``member`` that defers any groups, with those ``deferred``, largest first.
     """
 
     def __init__(self, entries: DataFrame, max_deferred: int, hot_members: HotKeys):
@@ -49,11 +50,22 @@ class Memberships:
         self.deferred = materialize(
             top_per_group(deferrable, "member", [F.desc("size"), "group"], max_deferred)
             .groupBy("member")
-            .agg(F.sort_array(F.collect_list("group")).alias("deferred"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("deferred"))
         )
         self._max_deferred = max_deferred
         self._entries = hot_members.join(entries, self.deferred, "member", "left")
 
+    def _n_deferred_by_both(self) -> Column:
+        if self._max_deferred > _MOST_SPELLED_OUT:
+            both = F.array_intersect("deferred", "other_deferred")
+            return F.coalesce(F.array_size(both), F.lit(0))
+        # Spelled out, because array_intersect would build two hash sets for every meeting.
+        also_deferred = (
+            F.when(F.array_contains("other_deferred", F.get("deferred", place)), 1).otherwise(0)
+            for place in range(self._max_deferred)
+        )
+        return sum(also_deferred, F.lit(0))
+
     def meetings(self) -> DataFrame:
         """A row per group and pair ``member_a < member_b`` in it that do not both defer it.
 
@@ -68,11 +80,6 @@ class Memberships:
             F.col("deferred").alias("other_deferred"),
             defers.alias("other_defers"),
         )
-        # Spelled out, because array_intersect would build two hash sets for every meeting.
-        also_deferred = (
-            F.when(F.array_contains("other_deferred", F.get("deferred", place)), 1).otherwise(0)
-            for place in range(self._max_deferred)
-        )
         return (
             tiled_join(active, others, "group", "size")
             .where(F.col("other_defers") | (F.col("member") < F.col("other")))
@@ -80,7 +87,7 @@ class Memberships:
                 F.least("member", "other").alias("member_a"),
                 F.greatest("member", "other").alias("member_b"),
                 "weight",
-                sum(also_deferred, F.lit(0)).alias("n_deferred"),
+                self._n_deferred_by_both().alias("n_deferred"),
             )
         )
 

@@ -1,7 +1,7 @@
 """Comparing Spark results with DuckDB's, in any row order."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -35,11 +35,15 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def _sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
     def plain(value):
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    rows = [tuple(map(plain, row)) for row in zip(*(c.to_pylist() for c in table.columns))]
+    rows = [tuple(map(plain, row)) for row in rows]
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 
@@ -49,17 +53,24 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Check a result's column names, types and rows against a statement over the same tables."""
-    relation = duckdb_over(data_dir).sql(sql)
-    columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-    assert columns == list(zip(relation.columns, map(str, relation.types))), columns
-    actual, expected = _sorted_rows(result.toArrow()), _sorted_rows(relation.to_arrow_table())
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted), f"got {got}, expected {wanted}"
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> list[tuple]:
+    """Check a result's column names, types and rows against a statement, and return the rows."""
+    relation = duckdb_over(data_dir).sql(sql)
+    columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    assert columns == list(zip(relation.columns, map(str, relation.types))), columns
+    rows = _rows(result.toArrow())
+    assert_same_rows(rows, _rows(relation.to_arrow_table()))
+    return rows
+
+
 def selected_names(request: pytest.FixtureRequest) -> list[str]:
     """The ``name`` parameters of the tests that are going to run in the requesting class."""
     tests = [item for item in request.session.items if item.cls is request.cls]
@@ -72,16 +83,13 @@ def checking_concurrently(
 ) -> Iterator[dict[str, Future]]:
     """Run each query and compare it with its SQL, if any. On small data one query idles most cores.
 
-    Asking a check for its result raises whatever the check raised.
+    Asking a check for its result gives the rows, or raises whatever the check raised.
     """
 
-    def check(query: Query, sql: str | None) -> None:
+    def check(query: Query, sql: str | None) -> list[tuple]:
         with scratch_scope(spark):
             result = query(spark, data_dir)
-            if sql is None:
-                result.collect()
-            else:
-                assert_matches_sql(result, sql, data_dir)
+            return result.collect() if sql is None else assert_matches_sql(result, sql, data_dir)
 
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
     try:
