@@ -15,6 +15,7 @@ from kithdex.functions.formats import MISSING
 from kithdex.operators.links import LINK, PAIR, explode_edges, links_of
 from kithdex.operators.mutual import intersect_lists, linked_pairs, shared_entries
 from kithdex.operators.profiles import as_friends, compute_ages
+from kithdex.plans.ordered import collected_in_order
 from kithdex.plans.sets import SetTable
 from kithdex.plans.skew import HotKeys, lookup
 
@@ -100,14 +101,15 @@ def _dates_on_both_lists(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _dates_of_mutual_friends(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     links = links_of(pairs)
-    mutual = shared_entries(pairs, SetTable(links, *LINK), "friend_id")
+    lists = SetTable(links, *LINK)
+    mutual = shared_entries(pairs, lists, "friend_id")
     dated = attach_birthdates(mutual, profiles, HotKeys.find(links, "friend_id"))
-    n_unknown = F.count("friend_id") - F.count("dob_raw")
-    return (
-        dated.unionByName(pairs.select(PAIR), allowMissingColumns=True)
-        .groupBy(PAIR)
-        .agg(_then_nulls(F.sort_array(F.collect_list("dob_raw")), n_unknown).alias("birthdates"))
+    rows = dated.unionByName(pairs.select(PAIR), allowMissingColumns=True).withColumn(
+        "n_unknown", (F.isnotnull("friend_id") & F.isnull("dob_raw")).cast("int")
     )
+    hot = lists.hot_pairs(pairs, *PAIR)
+    dates = collected_in_order(rows, PAIR, "dob_raw", sums=["n_unknown"], hot=hot)
+    return dates.select(*PAIR, _then_nulls(F.col("items"), F.col("n_unknown")).alias("birthdates"))
 
 
 def shared_friend_birthdates(

@@ -16,11 +16,13 @@ from kithdex.operators.links import (
     links_of,
     lists_for,
     pair_of,
+    requested_pairs,
     select_pairs,
     usable_links,
 )
 from kithdex.plans.scratch import materialize
 from kithdex.plans.sets import SetTable
+from kithdex.plans.skew import lookup
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
@@ -35,9 +37,13 @@ def shared_entries(pairs: DataFrame, lists: SetTable, name: str) -> DataFrame:
 
 def intersect_lists(pairs: DataFrame, lists: SetTable, name: str = "shared") -> DataFrame:
     """Every pair, with the sorted array ``name`` of the distinct values on both its lists."""
-    values = F.sort_array(F.collect_list(name)).alias(name)
-    shared = shared_entries(pairs, lists, name).groupBy(PAIR).agg(values)
-    return pairs.join(shared, PAIR, "left").select(*PAIR, F.coalesce(name, F.array()).alias(name))
+    shared = lists.intersections(pairs.where(is_reciprocal()), *PAIR, name)
+    return shared.union(pairs.where(~is_reciprocal()).select(*PAIR, F.array()))
+
+
+def _mutual_friends_of(wanted: DataFrame, pairs: DataFrame) -> DataFrame:
+    lists = lists_for(wanted.where(is_reciprocal()), links_of(pairs))
+    return intersect_lists(wanted, lists, "mutual_friends")
 
 
 def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataFrame:
@@ -45,9 +51,32 @@ def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataF
     pairs = linked_pairs(links)
     if requests is None:
         return intersect_lists(pairs, SetTable(links_of(pairs), *LINK), "mutual_friends")
-    wanted = materialize(select_pairs(pairs, requests))
-    lists = lists_for(wanted.where(is_reciprocal()), links_of(pairs))
-    return intersect_lists(wanted, lists, "mutual_friends")
+    return _mutual_friends_of(materialize(select_pairs(pairs, requests)), pairs)
+
+
+def answer_requests(links: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each ``request_id`` with its ``status``, and if ``reported`` its pair and ``mutual_friends``.
+
+    The other statuses are ``no_id``, ``not_linked`` and ``repeat``, for all but a pair's first
+    request.
+    """
+    pairs, asked = linked_pairs(links), requested_pairs(requests)
+    firsts = asked.groupBy(PAIR).agg(F.min("request_id").alias("first_id"))
+    wanted = materialize(pairs.join(firsts, PAIR))
+    reported = (
+        _mutual_friends_of(wanted, pairs)
+        .join(wanted.select(*PAIR, F.col("first_id").alias("request_id")), PAIR)
+        .withColumn("status", F.lit("reported"))
+    )
+    reason = F.when(F.isnull("first_id"), "not_linked").otherwise("repeat")
+    declined = (
+        lookup(asked, wanted.select(*PAIR, "first_id"), PAIR, "left")
+        .where(~F.col("request_id").eqNullSafe(F.col("first_id")))
+        .select("request_id", reason.alias("status"))
+    )
+    incomplete = requests.where("user_id IS NULL OR other_id IS NULL")
+    unanswered = declined.union(incomplete.select("request_id", F.lit("no_id")))
+    return unanswered.unionByName(reported, allowMissingColumns=True)
 
 
 def mutual_friend_rows(links: DataFrame) -> DataFrame:

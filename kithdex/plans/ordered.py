@@ -102,27 +102,18 @@ def number_rows(
     return running(rows, name, SUM, F.lit(1), order=order, within=within, hot=hot)
 
 
-def joined_in_order(
+def _gathered_in_order(
     rows: DataFrame,
-    keys: Keys,
+    keys: list[str],
     value: str,
-    sep: str,
-    *,
-    sums: Sequence[str] = (),
-    hot: HotKeys | None = None,
+    finish: Callable[[Column], Column],
+    concatenate: Callable[[Column], Column],
+    sums: Sequence[str],
+    hot: HotKeys | None,
 ) -> DataFrame:
-    """One row per key with ``items``, its values sorted and joined by ``sep``, and ``n_items``.
-
-    The columns in ``sums`` are added up alongside. A hot key's values are sorted and formatted in
-    parallel, so the task that builds its row only concatenates finished text.
-    """
-    keys = key_list(keys)
     totals = [F.sum(column).alias(column) for column in sums]
-    listed = [
-        F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), sep).alias("items"),
-        F.count(value).alias("n_items"),
-        *totals,
-    ]
+    items = finish(F.sort_array(F.collect_list(value)))
+    listed = [items.alias("items"), F.count(value).alias("n_items"), *totals]
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.groupBy(*keys).agg(*listed)
@@ -130,6 +121,34 @@ def joined_in_order(
     pieces = _sliced(rows.where(is_hot), [*keys, value]).groupBy(*keys, "_slice").agg(*listed)
     in_order = F.sort_array(F.collect_list(F.struct("_slice", "items")))["items"]
     assembled = pieces.groupBy(*keys).agg(
-        F.array_join(in_order, sep).alias("items"), F.sum("n_items").alias("n_items"), *totals
+        concatenate(in_order).alias("items"), F.sum("n_items").alias("n_items"), *totals
     )
     return rows.where(~is_hot).groupBy(*keys).agg(*listed).unionByName(assembled)
+
+
+def collected_in_order(
+    rows: DataFrame, keys: Keys, value: str, *, sums: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """One row per key with ``items``, the sorted array of its non-null values, and ``n_items``.
+
+    The columns in ``sums`` are added up alongside. A hot key's values are sorted in parallel, so the
+    task that builds its row only concatenates finished slices.
+    """
+    return _gathered_in_order(rows, key_list(keys), value, lambda a: a, F.flatten, sums, hot)
+
+
+def joined_in_order(
+    rows: DataFrame,
+    keys: Keys,
+    value: str,
+    sep: str,
+    *,
+    sums: Sequence[str] = (),
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Like :func:`collected_in_order`, with ``items`` as text that is joined by ``sep``."""
+
+    def joined(values: Column) -> Column:
+        return F.array_join(values.cast("array<string>"), sep)
+
+    return _gathered_in_order(rows, key_list(keys), value, joined, joined, sums, hot)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex import settings
+from kithdex.plans.ordered import collected_in_order
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys
 
@@ -74,6 +75,7 @@ class SetTable:
             largest=F.coalesce(F.max("_size"), F.lit(0)),
         )
         self._sizes, self._hot_owners = sizes.rows, HotKeys()
+        self._has_pages = sizes.measures["largest"] > self._inline
         if sizes.measures["largest"] >= settings.HOT_KEY_ROWS.read(entries.sparkSession):
             self._hot_owners = HotKeys.among(sizes.rows, "_owner", "_size")
         self._pages = materialize(
@@ -95,10 +97,13 @@ class SetTable:
         sizes = self._sizes.select(F.col("_owner").alias(owner), whole, F.col("_size").alias(name))
         return hot.join(pairs.select("*", whole), sizes, [owner, "_page"], "left").drop("_page")
 
+    def _with_sizes(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
+        sized = self._with_size(pairs, first, "_first_size", hot)
+        return self._with_size(sized, second, "_second_size", hot)
+
     def _smaller_pages(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
         """The pages of each pair's smaller set, with the ``_larger`` owner and its ``_size``."""
-        sized = self._with_size(pairs, first, "_first_size", hot)
-        sized = self._with_size(sized, second, "_second_size", hot)
+        sized = self._with_sizes(pairs, first, second, hot)
         ends = [
             F.struct(F.col(size).alias("size"), F.col(owner).alias("owner"))
             for size, owner in [("_first_size", first), ("_second_size", second)]
@@ -134,14 +139,55 @@ class SetTable:
 
         return HotKeys.find(pairs, _PAGE_KEY, pages_visited)
 
+    def _shared_members(
+        self, pairs: DataFrame, first: str, second: str, name: str, hot: HotKeys
+    ) -> DataFrame:
+        found = hot.join(self._probes(pairs, first, second, hot), self._pages, _PAGE_KEY)
+        return explode_common(found, "_sought", "_members", name).select(*pairs.columns, name)
+
     def shared_members(self, pairs: DataFrame, first: str, second: str, name: str) -> DataFrame:
         """One row per row of ``pairs`` and member of both owners' sets, which is called ``name``.
 
         ``pairs`` is scanned more than once, so materialize it if it is costly.
         """
         hot = self._hot_pages(pairs, first, second)
-        found = hot.join(self._probes(pairs, first, second, hot), self._pages, _PAGE_KEY)
-        return explode_common(found, "_sought", "_members", name).select(*pairs.columns, name)
+        return self._shared_members(pairs, first, second, name, hot)
+
+    def hot_pairs(self, pairs: DataFrame, first: str, second: str) -> HotKeys:
+        """Those of distinct ``pairs`` that may share too many members for one task."""
+        if not self._hot_owners:
+            return HotKeys()
+        of_hubs = pairs.where(self._hot_owners.contains(first) & self._hot_owners.contains(second))
+        sized = self._with_sizes(of_hubs, first, second, HotKeys())
+        smaller = F.least("_first_size", "_second_size").alias("_size")
+        return HotKeys.among(sized.select(first, second, smaller), [first, second], "_size")
+
+    def intersections(self, pairs: DataFrame, first: str, second: str, name: str) -> DataFrame:
+        """Each of distinct ``pairs`` of owners of sets, with their shared members sorted as ``name``.
+
+        Two ordinary sets are intersected in the row where they meet. Only the pairs of a paged set
+        are grouped again.
+        """
+        key = [first, second]
+        pairs = pairs.select(key)
+        hot = self._hot_pages(pairs, first, second)
+        is_paged = F.coalesce("_size", F.lit(0)) > self._inline
+        probes = (
+            self._smaller_pages(pairs, first, second, hot)
+            .where(~is_paged)
+            .select(*key, "_larger", "_page", "_members")
+            .toDF(*key, *_PAGE_KEY, "_sought")
+        )
+        shared = F.sort_array(F.array_intersect("_members", "_sought")).alias(name)
+        ordinary = hot.join(probes, self._pages, _PAGE_KEY).select(*key, shared)
+        if not self._has_pages:
+            return ordinary
+        sized = self._with_sizes(pairs, first, second, hot)
+        paged = sized.where(F.greatest("_first_size", "_second_size") > self._inline).select(key)
+        members = self._shared_members(paged, first, second, name, hot)
+        rows = members.unionByName(paged, allowMissingColumns=True)
+        regrouped = collected_in_order(rows, key, name, hot=self.hot_pairs(pairs, first, second))
+        return ordinary.union(regrouped.select(*key, "items"))
 
     def members_of_smaller(
         self, pairs: DataFrame, first: str, second: str, name: str, other: str

@@ -1,7 +1,7 @@
 """The building blocks spread hot keys, and give the same answers when they do."""
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,6 +15,7 @@ from kithdex.plans.pairing import Memberships
 from kithdex.plans.scratch import Stage, materialize, scratch_folder, scratch_scope
 from kithdex.plans.sets import SetTable
 from kithdex.plans.skew import HotKeys
+from kithdex.queries import records
 from tests.comparing import rows_of
 
 
@@ -99,6 +100,22 @@ def test_sets_of_every_size_intersect_exactly(spark):
     assert rows_of(found) == sorted((a, b, n) for a, b in pairs for n in sets[a] & sets[b])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_what_two_hubs_share_is_sorted_in_slices(spark):
+    sets = {step: set(range(step, 900, step)) for step in (2, 3, 200, 300, 899)}
+    entries = [(owner, member) for owner, members in sets.items() for member in members]
+    table = SetTable(spark.createDataFrame(entries, "owner LONG, member LONG"), "owner", "member")
+    pairs = spark.createDataFrame(combinations(sets, 2), "a LONG, b LONG")
+    assert rows_of(pairs.where(table.hot_pairs(pairs, "a", "b").contains(["a", "b"]))) == [(2, 3)]
+    expected = [(a, b, sorted(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
+    assert rows_of(table.intersections(pairs, "a", "b", "shared")) == expected
+
+
+def test_found_lines_are_numbered_without_reading_their_text_again(spark, odd_dir, capsys):
+    records.boolean_search(spark, odd_dir).explain("formatted")
+    assert "line:string" not in capsys.readouterr().out
+
+
 def test_a_group_of_everyone_counts_without_pairing_anyone(spark):
     member = F.col("id").alias("member")
     couples = spark.range(2000).select(member, F.expr("id DIV 2 AS group"), F.lit(2).alias("size"))
