@@ -29,6 +29,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str, output_path: str)
 
 _COMMANDS: dict[str, Callable] = {
     "mutual-friends": reports.mutual_friends,
+    "chosen-pairs": reports.chosen_pairs,
     "shared-friend-birthdates": reports.shared_friend_birthdates,
     "youngest-friend-age": reports.youngest_friend_age,
     "inverted-index": reports.inverted_index,
@@ -39,6 +40,7 @@ _COMMANDS: dict[str, Callable] = {
     "load-friend-lines": loads.load_friend_lines,
     "load-profile-lines": loads.load_profile_lines,
     "load-index-lines": loads.load_index_lines,
+    "records-from-index": loads.records_from_index,
     "upsert-profiles": merges.upsert_profiles,
     "apply-link-events": merges.apply_link_events,
     "refresh-mutual-friends": merges.refresh_mutual_friends,
@@ -54,6 +56,7 @@ _ARGUMENTS: dict[str, dict] = {
     "records_path": {"help": "delimited records: a file or a folder"},
     "index_path": {"help": "index lines: a file or a folder"},
     "links_path": {"help": "Parquet table of links"},
+    "requests_path": {"help": "Parquet table of requested pairs"},
     "events_path": {"help": "Parquet table of link events"},
     "table_path": {"help": "folder of the table to update"},
     "output_path": {"help": "folder to write"},
@@ -63,7 +66,6 @@ _ARGUMENTS: dict[str, dict] = {
     "inbox_path": {"help": "folder in which files arrive"},
     "home_path": {"help": "folder for the job's checkpoint and tables; reuse it to resume"},
     "files_per_batch": {"type": int, "help": "most files in one batch (default: %(default)s)"},
-    "max_delay": {"help": "longest time from an event's receipt to the inbox, such as '2 days'"},
     "every": {"help": "keep running, with batches at this interval, such as '1 minute'"},
     "seed_path": {"help": "Parquet data to start from while the table has no version"},
     "as_of": {"type": date.fromisoformat, "help": "day on which ages are taken (default: today)"},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
 from kithdex.jobs.intake import DEFAULT_OPTIONS, Intake, JobOptions
+from kithdex.operators.index import recover_records
 from kithdex.operators.profiles import latest_profiles
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.tables import PROFILE_FIELDS
@@ -55,3 +56,16 @@ def load_index_lines(
     parsed = intake.located(intake.index_lines(index_path))
     _publish(good_lines(parsed), intake, output)
     return parsed
+
+
+def records_from_index(
+    spark: SparkSession, index_path: str, output_path: str, options: JobOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Recover the tokens of every record from its index, as a table.
+
+    Unlike the loads, this returns the table itself.
+    """
+    output, intake = Folder(spark, output_path).require_absent(), Intake(spark, options)
+    records = recover_records(good_lines(intake.index_lines(index_path)))
+    _publish(records, intake, output)
+    return spark.read.schema(records.schema).parquet(output.path)

@@ -1,5 +1,6 @@
-"""The text reports. Each is a new folder of ``key<TAB>value`` lines in byte order of the key.
+"""The text reports. Each is a new folder of ``key<TAB>value`` lines.
 
+Lines are in byte order of the key unless a report says otherwise.
 A report's folder is marked complete only after its lines and its quarantine have been written.
 Reports that are given the same ``intake`` read and parse their common inputs only once.
 """
@@ -13,17 +14,19 @@ from pyspark.sql import functions as F
 
 from kithdex.errors import BadInputError
 from kithdex.filesystem import Folder
+from kithdex.functions.formats import report_line
 from kithdex.jobs.intake import DEFAULT_OPTIONS, Intake, JobOptions
 from kithdex.operators import birthdates, index, mutual
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import explode_edges
 from kithdex.operators.profiles import latest_profiles
 from kithdex.operators.quality import clean_friend_lists
+from kithdex.plans.ordered import number_rows
 from kithdex.plans.scratch import materialize
 from kithdex.sources import layouts
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.tables import read_parquet
-from kithdex.sources.text import write_results
+from kithdex.sources.text import write_in_order, write_results
 
 
 class _Report:
@@ -48,11 +51,18 @@ class _Report:
         lines = good_lines(self.intake.profile_lines(path, ["dob_raw"]))
         return latest_profiles(lines, ["dob_raw"], self.intake.reading_order)
 
-    def publish(self, results: DataFrame) -> None:
-        write_results(results, self._output.path, single_file=self._single_file)
+    def _finish(self) -> None:
         self.intake.write_quarantine(self._output)
         self._output.mark_complete()
 
+    def publish(self, results: DataFrame) -> None:
+        write_results(results, self._output.path, single_file=self._single_file)
+        self._finish()
+
+    def publish_in_order(self, results: DataFrame, order: str) -> None:
+        write_in_order(results, [order], self._output.path, single_file=self._single_file)
+        self._finish()
+
     def publish_costly(self, results: DataFrame) -> None:
         """Compute the results just once, although sorting samples them before it reads them."""
         self.publish(materialize(results))
@@ -72,6 +82,33 @@ def mutual_friends(
     report.publish_costly(layouts.format_mutual_friends(pairs))
 
 
+def chosen_pairs(
+    spark: SparkSession,
+    friends_path: str,
+    requests_path: str,
+    output_path: str,
+    options: JobOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """List the mutual friends of the requested pairs, once each and in the order asked.
+
+    Returns every request with its ``status`` and, if it was reported, its ``line_no`` and ``line``.
+    """
+    report = _Report(spark, output_path, options)
+    links = explode_edges(report.friend_lists(friends_path))
+    requests = read_parquet(spark, requests_path, like="pair_requests")
+    answers = materialize(mutual.answer_requests(links, requests))
+    is_reported = F.col("status") == "reported"
+    lines = layouts.format_mutual_friends(answers.where(is_reported), "request_id", "status")
+    report.publish_in_order(lines, "request_id")
+    line = report_line(F.col("key"), F.col("value")).alias("line")
+    unreported = answers.where(~is_reported).select("request_id", "status")
+    return (
+        number_rows(lines, "line_no", order=["request_id"])
+        .select("request_id", "status", "line_no", line)
+        .unionByName(unreported, allowMissingColumns=True)
+    )
+
+
 def shared_friend_birthdates(
     spark: SparkSession,
     friends_path: str,

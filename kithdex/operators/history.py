@@ -118,3 +118,28 @@ def mutual_friends_at_add_time(links: DataFrame, events: DataFrame) -> DataFrame
         .groupBy("event_id")
         .agg(F.sum("level").alias("n_mutual"), F.bool_or("is_back").alias("was_listed_back"))
     )
+
+
+def friendship_periods(links: DataFrame, events: DataFrame) -> DataFrame:
+    """Each unbroken period in which two users list each other, by ``period_no`` from 1.
+
+    ``started_at`` is null if the friendship was stored, and ``ended_at`` if it lasts. Events of one
+    instant take effect together.
+    """
+    time, step, starts = F.col("time"), F.col("step"), F.col("level") == 2
+    steps = materialize(
+        _flips(links, events)
+        .where(F.col("user_id") != F.col("friend_id"))
+        .groupBy(*pair_of(*LINK), F.col("moment.time").alias("time"))
+        .agg(F.sum(step).alias("step"))
+    )
+    in_time = partial(running, within=PAIR, order=["time"], hot=HotKeys.find(steps, PAIR))
+    turns = in_time(steps, "level", SUM, step).where(starts != (F.col("level") - step == 2))
+    return (
+        in_time(turns, "period_no", SUM, starts.cast("int"))
+        .groupBy(*PAIR, "period_no")
+        .agg(
+            F.max(F.when(starts, time)).alias("started_at"),
+            F.max(F.when(~starts, time)).alias("ended_at"),
+        )
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithdex.functions.fields import fields
 from kithdex.functions.formats import LIST_SEPARATOR, bracketed, list_text
-from kithdex.plans.ordered import joined_in_order, number_rows
+from kithdex.plans.ordered import collected_in_order, joined_in_order, number_rows
 from kithdex.plans.skew import HotKeys, use_all_cores
 
 # As text, postings sort 1, 10, 2. As numbers, they sort 1, 2, 10.
@@ -80,6 +80,12 @@ def flatten_index(index: DataFrame) -> DataFrame:
     return index.select("token", F.explode("postings").alias("line_no"))
 
 
+def recover_records(index: DataFrame) -> DataFrame:
+    """Turn an index back into each line's ``tokens``, sorted and with repeats, and ``n_tokens``."""
+    records = collected_in_order(flatten_index(index), "line_no", "token")
+    return records.toDF("line_no", "tokens", "n_tokens")
+
+
 def sort_postings(index: DataFrame, order: PostingOrder = "text") -> DataFrame:
     """Sort each ``postings`` array, keeping repeats."""
     sortable = F.col("postings").cast(f"array<{_SORT_TYPES[order]}>")

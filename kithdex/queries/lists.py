@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kithdex.functions.formats import list_text
 from kithdex.operators import history, links, mutual
-from kithdex.queries.inputs import exported_lists
+from kithdex.queries.inputs import exported_lists, output_path
 from kithdex.sources.parsers import parse_friend_lines
-from kithdex.sources.tables import read_table
+from kithdex.sources.tables import read_table, write_table
 
 
 def parse_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,10 @@ def mutual_friends_at_add_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.mutual_friends_at_add_time(
         read_table(spark, data_dir, "friend_links"), read_table(spark, data_dir, "link_events")
     )
+
+
+def friendship_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the network: from when to when each two users were friends."""
+    links = read_table(spark, data_dir, "friend_links")
+    periods = history.friendship_periods(links, read_table(spark, data_dir, "link_events"))
+    return write_table(periods, output_path(spark, "friendship_periods"))

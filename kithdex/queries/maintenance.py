@@ -31,6 +31,12 @@ def load_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_index_lines(spark, source, output_path(spark, "index"), FROM_TABLES)
 
 
+def records_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every older record, recovered from the archived index."""
+    source = table_path(data_dir, "index_lines")
+    return loads.records_from_index(spark, source, output_path(spark, "records"), FROM_TABLES)
+
+
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles with the new export merged in, and what happened to each."""
     export, stored = table_path(data_dir, "user_lines"), table_path(data_dir, "user_profiles")

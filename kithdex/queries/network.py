@@ -24,6 +24,12 @@ def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.friend_suggestions(friend_graph(spark, data_dir))
 
 
+def suggestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many later adds the first one to ten suggestions by mutual friends foretold."""
+    events = read_table(spark, data_dir, "link_events")
+    return suggestions.backtest(friend_graph(spark, data_dir), events)
+
+
 def random_walk_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, ten non-friends by personalised PageRank, also beyond friends of friends."""
     return walks.random_walk_suggestions(friend_graph(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The text reports, run from end to end. The rows returned are read back from the written files."""
+"""The text reports, run from end to end. The rows returned describe the written files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.read_mutual_friends(spark, output)
 
 
+def chosen_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mutual friends of requested pairs in the order asked, and what became of each request."""
+    friends, requests = table_path(data_dir, "friend_lines"), table_path(data_dir, "pair_requests")
+    output = output_path(spark, "chosen_pairs")
+    return reports.chosen_pairs(spark, friends, requests, output, FROM_TABLES)
+
+
 def shared_friend_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The birth dates on both friend lists of each linked pair, and how many are after 1995."""
     output = output_path(spark, "shared_friend_birthdates")

@@ -17,8 +17,8 @@ from kithdex.functions.formats import (
 )
 
 
-def _keyed(rows: DataFrame, key: Column, value: Column) -> DataFrame:
-    return rows.select(key.alias("key"), value.alias("value"))
+def _keyed(rows: DataFrame, key: Column, value: Column, *kept: str) -> DataFrame:
+    return rows.select(key.alias("key"), value.alias("value"), *kept)
 
 
 def _pair_key() -> Column:
@@ -41,9 +41,9 @@ def _read_by_text(spark: SparkSession, path: str) -> DataFrame:
     return _keyed(lines, before_last(line, KEY_SEPARATOR), after_last(line, KEY_SEPARATOR))
 
 
-def format_mutual_friends(report: DataFrame) -> DataFrame:
-    """``a,b<TAB>[x, y]``"""
-    return _keyed(report, _pair_key(), list_text(F.col("mutual_friends")))
+def format_mutual_friends(report: DataFrame, *kept: str) -> DataFrame:
+    """``a,b<TAB>[x, y]``, beside the ``kept`` columns."""
+    return _keyed(report, _pair_key(), list_text(F.col("mutual_friends")), *kept)
 
 
 def read_mutual_friends(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.comparing import rows_of
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 few_tables = settings(
-    max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+    max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
 )
 users = st.integers(-2, 12)
 link_tables = st.lists(st.tuples(users, users), min_size=100, max_size=160, unique=True)

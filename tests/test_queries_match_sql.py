@@ -4,7 +4,8 @@ import pytest
 
 from kithdex.queries import catalog
 from kithdex.queries.definitions import sql_definitions
-from tests.comparing import checking_concurrently, selected_names
+from tests.comparing import assert_same_rows, checking_concurrently, selected_names
+from tests.plain_answers import ANSWERS
 
 QUERIES = catalog()
 DEFINITIONS = sql_definitions()
@@ -32,5 +33,8 @@ class TestOnOddRowsWithHotKeys:
         with checking_concurrently(spark, odd_dir, cases) as checks:
             yield checks
 
-    def test_matches_sql(self, checks, name):
-        checks[name].result()
+    def test_matches_sql_and_any_plain_answer(self, checks, name):
+        rows = checks[name].result()
+        if name in ANSWERS:
+            assert rows
+            assert_same_rows(rows, ANSWERS[name]())

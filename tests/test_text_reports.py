@@ -1,11 +1,16 @@
 """The command line, from text files to text files. All people and lines are made up."""
 
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from kithdex.cli import main
 from kithdex.jobs.all_reports import REPORTS
+from kithdex.sources.readers import read_index
+from kithdex.sources.tables import table_path
+from tests import odd_tables, plain_answers
+from tests.brute_force import table_rows
 from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -180,6 +185,50 @@ def test_a_hot_token_has_one_index_line(text_folder, tmp_path):
     ]
 
 
+def test_a_token_that_starts_like_a_byte_order_mark_survives(spark, tmp_path):
+    records, index = tmp_path / "records.txt", tmp_path / "index"
+    records.write_text("😀,\ufeffa,\ufeffa,\ufeffb\n")
+    assert run("inverted-index", records, index) == 0
+    tokens = rows_of(read_index(spark, str(index)).select("token"))
+    assert tokens == [("\ufeffa",), ("\ufeffb",), ("😀",)]
+    assert run("most-frequent-tokens", index, tmp_path / "top") == 0
+    assert lines_in(tmp_path / "top") == ["[\ufeffa]\t2"]
+
+
+def test_chosen_pairs_are_written_once_each_in_the_order_asked(text_folder, tmp_path):
+    requests = [(10, 2, 1), (2, 5, 2), (3, 1, 5), (4, None, 1), (11, 1, 2), (9, 1, 3)]
+    odd_tables.write_rows(tmp_path / "asked.parquet", "pair_requests", requests)
+    command = ["chosen-pairs", text_folder("friends", [*FRIENDS, "1\tx"]), tmp_path / "asked.parquet"]
+    assert run(*command, tmp_path / "out", "--strict") == 1
+    assert run(*command, tmp_path / "out") == 0
+    assert lines_in(tmp_path / "out") == ["2,5\t[]", "1,3\t[2]", "1,2\t[3, 4]"]
+    assert run(*command, tmp_path / "out") == 1
+
+
+def test_exported_friend_lists_can_be_one_file_and_never_overwrite(odd_dir, tmp_path):
+    inputs = table_path(odd_dir, "friend_links"), table_path(odd_dir, "user_profiles")
+    out = tmp_path / "out"
+    assert run("export-friend-lists", *inputs, out, "--single-file") == 0
+    assert len(list(out.glob("part-*"))) == 1
+    assert lines_in(out) == [line for *_, line in plain_answers.export_clean_friend_lists()]
+    before = files_in(out)
+    assert run("export-friend-lists", *inputs, out) == 1
+    assert files_in(out) == before
+
+
+def test_all_reports_from_text_files_equal_those_from_tables(medium_dir, tmp_path):
+    names = ("friend_lines", "user_lines", "record_lines")
+    for name in names:
+        (tmp_path / name).mkdir()
+        for file_name, rows in groupby(sorted(table_rows(medium_dir, name)), lambda row: row[0]):
+            (tmp_path / name / file_name).write_text("".join(f"{row[2]}\r\n" for row in rows))
+    assert run("all-reports", *(tmp_path / name for name in names), tmp_path / "texts") == 0
+    tables = [table_path(medium_dir, name) for name in names]
+    assert run("all-reports", *tables, tmp_path / "tables", "--line-format", "parquet") == 0
+    for report in REPORTS:
+        assert lines_in(tmp_path / "texts" / report) == lines_in(tmp_path / "tables" / report) != []
+
+
 def test_an_empty_index_has_no_most_frequent_token(text_folder, tmp_path):
     assert run("most-frequent-tokens", text_folder("index", []), tmp_path / "out") == 0
     assert lines_in(tmp_path / "out") == ["[]\t0"]
