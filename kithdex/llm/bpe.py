@@ -65,7 +65,7 @@ def _tokenizer_of_ranks(path: Path) -> Tokenizer:
 def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the split pattern always starts anew, whatever stands further away.
 
-    Those are the start of a text, a space beside a visible ASCII character, and a line end after one.
+    Those are a text's start, a space beside a visible ASCII character, and a line end after one.
     """
     visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
     starts = np.zeros(len(data) + 1, bool)

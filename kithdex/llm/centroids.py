@@ -34,7 +34,7 @@ def _balanced_means(points: np.ndarray, n_clusters: int) -> Iterator[np.ndarray]
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Unit ``centroids``, and for each the ``edges`` to others. Distance is one minus the cosine."""
+    """Unit ``centroids``, each with ``edges`` to others. Distance is one minus the cosine."""
 
     centroids: np.ndarray
     edges: np.ndarray

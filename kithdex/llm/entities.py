@@ -27,6 +27,7 @@ _FAMILY = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Herr|Frau"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_SECRET = r"[\w+/.!$%&*#@-]{7,}[\w+/]={0,2}"
 _SECRET_NAME = r"(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)"
 
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk-|sk_(?:live|test)_|xox[abp]-"
@@ -49,7 +50,7 @@ _SHAPES = {
 _IN_CONTEXT = (
     rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{_GIVEN})(?= {_FAMILY}(?![{_SYMBOL}]))",
     rf"(?=\p{{Lu}})(?:(?<=\G )(?<=(?:{_GIVEN}) )|(?<=(?<![{_SYMBOL}])(?:{_TITLE}) )){_FAMILY}",
-    rf"""(?<=["'=:]|[=:] )(?<={_SECRET_NAME}["']? ?[=:] ?["']?)[\w+/.!$%&*#@-]{{7,}}[\w+/]={{0,2}}""",
+    rf"""(?<=["'=:]|[=:] )(?<={_SECRET_NAME}["']? ?[=:] ?["']?){_SECRET}""",
 )
 _NAME_KINDS = {"given_name": _GIVEN, "family_name": _FAMILY}
 _OPENING = f"(?<![{_SYMBOL}])(?:{'|'.join([*_SHAPES.values(), *_IN_CONTEXT])}"
@@ -87,7 +88,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``doc_key``, ``kind``, ``value``, and where it begins, from 0: ``start`` in
     code points and ``start_byte`` in UTF-8. Card numbers are found whatever their check digit.
     """
-    so_far = Window.partitionBy("doc_key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("doc_key").orderBy("place")
 
     def start(gap: str, length: Column) -> Column:
         return (F.sum(F.col(gap) + length).over(so_far) - length).cast("int")

@@ -104,7 +104,7 @@ def exact_duplicates(
     per group is ``kept``, even if rows are repeated.
 
     Returns ``doc_id``, ``doc_key``, ``keep_id``, ``group_size``, ``kept``, ``identity`` (the
-    group's name within this corpus) and ``text_sha256`` (of the compared text, to match other runs).
+    group's name within this corpus) and ``text_sha256`` (of the compared text).
     """
     text = text_or_empty()
     compared = (without_blanks(text) if ignore_blanks else text).cast("binary")

@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
 
 class Template(NamedTuple):
     """A wording of ``license``. Licenses of one ``family`` are variants with similar wording."""
@@ -23,8 +25,7 @@ def _gnu(license: str, name: str, version: str) -> list[Template]:
 
 
 def _creative_commons(terms: str) -> list[Template]:
-    spelled = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
-    name = "-".join(spelled[term] for term in terms.split("-"))
+    name = "-".join(_CC_TERMS[term] for term in terms.split("-"))
     return [
         Template(f"CC-{terms}-{version}", "CC", text)
         for version in ("3.0", "4.0")

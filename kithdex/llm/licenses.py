@@ -30,9 +30,9 @@ def bands_needed(miss_probability: float) -> int:
     """How many bands of one row retrieve a matching template with all but that probability.
 
     Some window of the document holds the template's only shingle, or two adjacent ones of a longer
-    template. It then has a Jaccard similarity of at least one over the window's length with a window
-    of the template, and that is its chance to collide in each band. Longer matches have many such
-    windows. Bands of two rows would need nine times the hashes for the same promise.
+    template. It then has a Jaccard similarity of at least one over the window's length with a
+    window of the template, and that is its chance to collide in each band. Longer matches have many
+    such windows. Bands of two rows would need nine times the hashes for the same promise.
     """
     return math.ceil(math.log(miss_probability) / math.log(1 - 1 / _WINDOW_SHINGLES))
 
@@ -82,7 +82,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         for name in Template._fields
     ]
     numbered = F.posexplode(F.arrays_zip(*Template._fields)).alias("template_no", "template")
-    return spark.sql("SELECT 1").select(*fields).select(numbered).select("template_no", "template.*")
+    listed = spark.sql("SELECT 1").select(*fields)
+    return listed.select(numbered).select("template_no", "template.*")
 
 
 def scan_licenses(

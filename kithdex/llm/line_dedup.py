@@ -36,7 +36,7 @@ def _line_hash(line: Column, min_chars: int) -> Column:
 
 
 def _occurrences(hashed: DataFrame) -> DataFrame:
-    lines = hashed.select("doc_id", "doc_key", "n_lines", F.posexplode("hashes").alias("pos", "hash"))
+    lines = hashed.select("*", F.posexplode("hashes").alias("pos", "hash")).drop("hashes")
     return lines.where("hash IS NOT NULL")
 
 
@@ -88,9 +88,9 @@ def keep_bitmaps(
 
     Texts are split at line feeds; a null or empty one has one empty line. Lines are equal if they
     are after stripping ASCII white space and lower-casing A-Z. One of at least ``min_chars`` code
-    points that ``min_docs`` ids hold stays only with its ``owner``, the smallest or largest of those
-    ids: at each of its places there, or at the first alone. Rows that share an id count as one
-    document, and so do all rows without one, which own a line only if nobody else does.
+    points that ``min_docs`` ids hold stays only with its ``owner``, the smallest or largest of
+    those ids: at each of its places there, or at the first alone. Rows that share an id count as
+    one document, and so do all rows without one, which own a line only if nobody else does.
 
     Returns ``doc_id``, ``doc_key``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the runs of ones
     in the bitmap of lines to keep, each as ``start`` (from 0) and ``length``.
@@ -124,7 +124,7 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` that stays."""
+    """Every row of ``docs`` as ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` left."""
 
     def kept_lines(lines: Column) -> Column:
         runs = F.transform("keep_runs", lambda run: F.slice(lines, run["start"] + 1, run["length"]))

@@ -1,7 +1,7 @@
 """Groups of near duplicates: MinHash bands propose, a Bayesian test prunes, full sets confirm.
 
-No pairs are shuffled. Documents with equal sets become one node, and nodes are compared within tiles
-of bounded size, which return only enough links to connect them.
+No pairs are shuffled. Documents with equal sets become one node, and nodes are compared within
+tiles of bounded size, which return only enough links to connect them.
 
 1. Each node goes to one tile of its home, the largest band bucket that it is in. The bucket's most
    central node visits all those tiles, which connects a family of any size in linear time.
@@ -106,7 +106,9 @@ def _bucket_members(nodes: Stage, hasher: MinHasher) -> tuple[DataFrame, HotKeys
     return materialize(homed.select("bucket", "node", "load", "centrality", home, tile)), hot
 
 
-def _evidence(docs: DataFrame, nodes: DataFrame, members: DataFrame, hasher: MinHasher) -> DataFrame:
+def _evidence(
+    docs: DataFrame, nodes: DataFrame, members: DataFrame, hasher: MinHasher
+) -> DataFrame:
     """Signatures and full sets, made again for just the nodes that have a candidate."""
     residents = members.where("bucket = home").select("node")
     wanted = Stage.save(nodes.select("node", "doc_key").join(residents, "node"))
@@ -191,7 +193,7 @@ def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher)
 
 
 def _open_placements(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher) -> DataFrame:
-    """A tile for every two blocks that meet in an open bucket with nodes of different components."""
+    """A tile for every two blocks that meet in an open bucket with different components."""
     contenders = _contenders(open_members, evidence, hasher)
     present = open_members.select("bucket", "node").join(contenders, "node")
 
@@ -249,7 +251,8 @@ def near_duplicates(
     hasher = MinHasher.tuned(threshold, shingle_words, miss_probability)
     rows = Stage.save(batches.map_texts(docs, [doc_id(), doc_key()], hasher.sketch, _SKETCH))
     alike = [F.first(name).alias(name) for name in ("doc_key", "n_shingles", "bands")]
-    sets = rows.rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"), *alike)
+    by_set = rows.rows.where("n_shingles > 0").groupBy("set_id")
+    sets = by_set.agg(F.min("doc_id").alias("id"), *alike)
     nodes = Stage.save(sets.withColumn("node", F.monotonically_increasing_id()))
     labels = _node_labels(docs, nodes, hasher)
     labelled = Stage.save(_with_labels(nodes.rows.select("node", "set_id", "id"), labels))

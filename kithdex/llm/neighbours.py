@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, in balanced posting lists (Chen et al., 2021).
 
-Each vector is posted to its nearest centroid and, if it lies near a boundary, to a few more. A query
-finds centroids in their graph and reads the lists of those within a ratio of the nearest one's
-distance. That ratio is calibrated against brute force to reach a chosen recall on the data at hand.
-Long lists are read in pages and popular ones by blocks of queries, so every task is bounded.
+Each vector is posted to its nearest centroid and, if it lies near a boundary, to a few more. A
+query finds centroids in their graph and reads the lists of those within a ratio of the nearest
+one's distance. That ratio is calibrated against brute force to reach a chosen recall on the data at
+hand. Long lists are read in pages and popular ones by blocks of queries, so every task is bounded.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from kithdex.llm import batches
 from kithdex.llm.centroids import CentroidGraph, unit_rows
 from kithdex.llm.training import bounded_sample
-from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.scratch import materialize
 from kithdex.sources.tables import empty_table
 
 _TILE_ROWS = 4096
@@ -35,7 +35,7 @@ Router = Callable[[CentroidGraph, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` holds ``vec_id``, ``embedding``, ``list_no`` and ``is_nearest`` (of its lists)."""
+    """``postings`` has ``vec_id``, ``embedding``, ``list_no`` and whether that ``is_nearest``."""
 
     graph: CentroidGraph
     postings: DataFrame
@@ -69,7 +69,7 @@ def _ratios(distances: np.ndarray) -> np.ndarray:
 def _routed(vectors: DataFrame, graph: CentroidGraph, router: Router) -> DataFrame:
     """Each vector once for every list that ``router`` chooses among those that it finds."""
     shared = batches.share(vectors.sparkSession, graph)
-    schema = StructType(vectors.schema.fields[:]).add("list_no", "long").add("is_nearest", "boolean")
+    schema = StructType([*vectors.schema]).add("list_no", "long").add("is_nearest", "boolean")
     row_bytes = graph.centroids[0].nbytes
 
     def route(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,7 @@ def build_index(
 
 
 def _best_in_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """Each query's best ``k`` rows. Rows near the cut are scored one by one, so that ties are exact."""
+    """Each query's best ``k`` rows. Those near the cut are scored singly, so ties are exact."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(rows):
         ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
@@ -133,7 +133,8 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) ->
             close = rough >= np.partition(rough, cut, axis=1)[:, [cut]] - _ROUNDING
             for query_id, query, is_close in zip(query_ids[block], asked[block], close):
                 near = np.flatnonzero(is_close & (ids != query_id))
-                scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query**2).sum()))
+                lengths = norms[near] * np.sqrt((query**2).sum())
+                scores = (vectors[near] * query).sum(axis=1) / lengths
                 best = np.lexsort((ids[near], -scores))[:k]
                 found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
@@ -141,8 +142,8 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) ->
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = matches.select("query_id", F.dense_rank().over(by_score).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k).distinct()
+    rank = F.dense_rank().over(by_score).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -167,8 +168,9 @@ def _calibrated(index: VectorIndex, k: int, recall: float, n_trials: int) -> tup
     while len(wanted):
         lists, distances = index.graph.search(_directions(trials), width)
         holds_it = lists[trial] == posted["list_no"].to_numpy()[:, None]
+        by_posting = np.where(holds_it, _ratios(distances)[trial], np.inf).min(axis=1)
         needed = np.full(len(wanted), np.inf)
-        np.minimum.at(needed, neighbour, np.where(holds_it, _ratios(distances)[trial], np.inf).min(1))
+        np.minimum.at(needed, neighbour, by_posting)
         if np.isfinite(ratio := np.quantile(needed, recall, method="higher")):
             return width, ratio
         width *= 2
@@ -243,4 +245,5 @@ def measure_recall(
     sample = bounded_sample(usable, max_queries, by=["vec_id"]).toArrow()
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     checked = _brute_force(index.vectors, sample, k).join(hits, ["query_id", "vec_id"], "left")
-    return checked.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
+    n_found, n_true = checked.agg(F.count("hit"), F.count("*")).first()
+    return n_found / n_true if n_true else 1.0

@@ -124,8 +124,8 @@ def _fit_strengths(features: np.ndarray, winners: np.ndarray, losers: np.ndarray
         return strengths[winners] - strengths[losers]
 
     def backward(errors: np.ndarray) -> np.ndarray:
-        n_docs = len(features)
-        return (np.bincount(winners, errors, n_docs) - np.bincount(losers, errors, n_docs)) @ features
+        won, lost = (np.bincount(side, errors, len(features)) for side in (winners, losers))
+        return (won - lost) @ features
 
     penalties = np.full(features.shape[1], _PENALTY)
     return training.fit_logistic(margins, backward, np.ones(len(winners)), penalties)
@@ -139,7 +139,8 @@ def _calibrate(strengths: np.ndarray, winners: np.ndarray, losers: np.ndarray) -
     design = np.c_[strengths[np.r_[winners, losers]], np.ones(2 * len(winners))]
     doubt = 1 / (len(strengths) + 2)
     targets = np.repeat([1 - doubt, doubt], len(winners))
-    return training.fit_logistic(design.dot, design.T.dot, targets, np.full(2, _CALIBRATION_PENALTY))
+    penalties = np.full(2, _CALIBRATION_PENALTY)
+    return training.fit_logistic(design.dot, design.T.dot, targets, penalties)
 
 
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000) -> Ranker:

@@ -48,9 +48,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ranker = quality.fit_ranker(docs, quality.preferences_from_labels(known))
     n_bad, n_labelled = known.agg(F.count_if(F.col("quality") == 0), F.count("quality")).first()
     scored = quality.score_quality(docs, ranker)
-    return quality.keep_above_quantile(scored, n_bad / (n_labelled + 1)).select(
-        "doc_id", _held_out(), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "kept"
-    )
+    judged = quality.keep_above_quantile(scored, n_bad / (n_labelled + 1))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return judged.select("doc_id", _held_out(), "score", predicted, "kept")
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +102,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document when widely repeated lines are left to their latest holder."""
     docs = read(spark, data_dir, "documents")
     cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, owner="largest"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with surrogates for its personal data. Without a configured key, each run draws one."""
+    """Each text with surrogates for its personal data. If no key is set, each run draws one."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex()
     return replace_entities(read(spark, data_dir, "documents"), key)
 

@@ -155,7 +155,7 @@ def _telling_features(examples: Stage, max_features: int) -> pa.Table:
         batches.map_texts(examples.rows, ["is_toxic"], _all_features, "features ARRAY<BIGINT>")
         .select("is_toxic", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.count_if("is_toxic").alias("n_toxic"), F.count_if(~F.col("is_toxic")).alias("n_clean"))
+        .agg(F.expr("count_if(is_toxic) AS n_toxic"), F.expr("count_if(NOT is_toxic) AS n_clean"))
         .select(
             "feature",
             (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"),

@@ -32,7 +32,8 @@ def test_logistic_fit_recovers_known_weights():
 
 def test_sample_is_bounded_and_the_same_for_any_partitioning(spark):
     first, second = (
-        picked(training.bounded_sample(spark.range(0, 5000, 1, n), 50, ["id"]), "id") for n in (1, 7)
+        picked(training.bounded_sample(spark.range(0, 5000, 1, n), 50, ["id"]), "id")
+        for n in (1, 7)
     )
     assert len(first) == 50 and first == second
 
@@ -48,7 +49,8 @@ class TestQuality:
         pairs = [(a, b) for a in range(100) for b in range(100) if 0 < b % 50 - a % 50 < 9]
         pairs += [(None, 1), (1, 555)]
         docs = corpus(spark, rows)
-        ranker = quality.fit_ranker(docs, table(spark, pairs, winner_id=pa.int64(), loser_id=pa.int64()))
+        preferences = table(spark, pairs, winner_id=pa.int64(), loser_id=pa.int64())
+        ranker = quality.fit_ranker(docs, preferences)
         judged = quality.keep_above_quantile(quality.score_quality(docs, ranker), 0.2)
         ranked = judged.orderBy("strength").collect()
         assert [row.kept for row in ranked] == [False] * 30 + [True] * 120
@@ -81,8 +83,8 @@ class TestToxicity:
         draw = random.Random(1)
         truth = [(n, int(n % 5 == 0), int(n % 7 == 0)) for n in range(500)]
         rows = [
-            (n, prose(n, 60, 200) + f" Grumb{draw.randrange(10**6)}!" * 2 * rude + " zap" * 2 * threat)
-            for n, rude, threat in truth
+            (n, prose(n, 60, 200) + f" Grumb{ending}!" * 2 * rude + " zap" * 2 * threat)
+            for (n, rude, threat), ending in zip(truth, draw.sample(range(10**6), 500))
         ]
         known = [(n, rude, threat, rude | threat) for n, rude, threat in truth[:400]]
         known += [(None, 1, 1, 1), (1, 1, 1, 1), (9000, None, 0, 0), (9001, 0, 0, 0), known[2]]

@@ -30,10 +30,13 @@ def brute_force(rows, owner, owner_keeps_repeats):
     return in_order(result)
 
 
-@pytest.mark.parametrize("owner, choose, repeats", [("largest", max, True), ("smallest", min, False)])
+@pytest.mark.parametrize(
+    ("owner", "choose", "repeats"), [("largest", max, True), ("smallest", min, False)]
+)
 def test_matches_brute_force_with_a_line_in_most_documents(spark, owner, choose, repeats):
     draw = random.Random(1)
-    edge_cases = ["é" * 39, "é" * 40, "É" * 40, "😀" * 39, "", f"\t{BANNER.lower()} \r", f"\xa0{BANNER}"]
+    edge_cases = ["é" * 39, "é" * 40, "É" * 40, "😀" * 39, ""]
+    edge_cases += [f"\t{BANNER.lower()} \r", f"\xa0{BANNER}"]
     pool = [*edge_cases, *[BANNER] * 40, *(prose(n, 12) for n in range(300))]
     ids = [*range(300), 7, None, None, -(2**63), 2**63 - 1]
     rows = [(n, "\n".join(draw.choices(pool, k=draw.randrange(12)))) for n in ids]

@@ -33,7 +33,8 @@ def assert_follows(plan, rows, weights, budget=1):
     for source, target in reshared_targets(sizes, weights, budget).items():
         own = [row for row in planned if row.source == source]
         rate = target / max(1, sizes[source])
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(float(target))) for r in own)
+        (totals,) = {(row.source_size, row.target) for row in own}
+        assert totals == (sizes[source], pytest.approx(float(target), rel=1e-12))
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.copies * row.size for row in own) - target) <= max(r.size for r in own)
 
@@ -61,7 +62,8 @@ def test_mix_meets_capped_targets_and_reruns_agree(spark, rows):
 @pytest.mark.parametrize("budget", [0.25, 4])
 def test_weights_by_name(spark, rows, budget):
     weights = {"web": 1, None: 3, "absent": 2}
-    assert_follows(mixing.plan_mix(corpus(spark, rows), weights, budget=budget), rows, weights, budget)
+    plan = mixing.plan_mix(corpus(spark, rows), weights, budget=budget)
+    assert_follows(plan, rows, weights, budget)
 
 
 def test_query(spark, medium_dir):

@@ -25,7 +25,10 @@ def brute_force(rows, percent):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     smallest = [min({rows[no][0] for no in group} - {None}, default=None) for group in groups]
-    return in_order((r[0], len(s), least, r[0] == least) for r, s, least in zip(rows, sets, smallest))
+    return in_order(
+        (doc_id, len(own), least, doc_id == least)
+        for (doc_id, _), own, least in zip(rows, sets, smallest)
+    )
 
 
 def edited(text, n_edits, draw):
@@ -57,17 +60,20 @@ def test_loses_no_link_when_crowds_are_spread_over_tiny_tiles(spark, monkeypatch
     texts = family + quoting + chain + [prose(4, 50)] * 150
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    assert picked(near_dedup.near_duplicates(corpus(spark, rows)), *COLUMNS) == brute_force(rows, 80)
+    result = near_dedup.near_duplicates(corpus(spark, rows))
+    assert picked(result, *COLUMNS) == brute_force(rows, 80)
 
 
 def test_query_matches_brute_force(spark, medium_dir):
     rows = picked(queries.read(spark, medium_dir, "documents"), "doc_id", "text")
-    assert picked(queries.near_duplicate_groups(spark, medium_dir), *COLUMNS) == brute_force(rows, 85)
+    result = queries.near_duplicate_groups(spark, medium_dir)
+    assert picked(result, *COLUMNS) == brute_force(rows, 85)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_words(spark, rows):
-    assert picked(near_dedup.near_duplicates(corpus(spark, rows)), *COLUMNS) == brute_force(rows, 80)
+    result = near_dedup.near_duplicates(corpus(spark, rows))
+    assert picked(result, *COLUMNS) == brute_force(rows, 80)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 0.95])

@@ -10,7 +10,8 @@ from tests.llm.corpora import picked, table
 
 def embeddings_of(spark, rows):
     vectors = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()))
-    return vectors.withColumns(dict.fromkeys(["list_no", "score", "rank", "query_id"], F.lit("extra")))
+    clashing = ["list_no", "score", "rank", "query_id"]
+    return vectors.withColumns(dict.fromkeys(clashing, F.lit("extra")))
 
 
 def recall_of(found, vectors, every):
@@ -37,21 +38,24 @@ def test_query_reaches_its_recall(spark, large_dir):
 def test_clusters_and_a_crowd_of_copies_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_ROWS", 64)
     draw = np.random.default_rng(0)
-    vectors = draw.normal(size=(40, 16))[draw.integers(40, size=3000)] + draw.normal(0, 0.4, (3000, 16))
+    centres = draw.normal(size=(40, 16))
+    vectors = centres[draw.integers(40, size=3000)] + draw.normal(0, 0.4, (3000, 16))
     vectors[::3] = vectors[0]
     embeddings = embeddings_of(spark, list(enumerate(vectors.tolist())))
     asking = embeddings.where("vec_id % 10 = 0")
     index = neighbours.build_index(embeddings, list_size=32, max_sample=1500)
     found = neighbours.nearest_neighbours(index, asking)
     recall = recall_of(found, vectors, 10)
-    assert recall >= 0.95 and neighbours.measure_recall(index, asking, found) == pytest.approx(recall)
+    assert recall >= 0.95
+    assert neighbours.measure_recall(index, asking, found) == pytest.approx(recall)
     assert index.vectors.count() == 3000 < index.postings.count() <= 9000
 
 
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (1, [0.0, 2.0]), (2, [0.0, -1e300]), (3, [-1e-300, 0.0])]
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (1, [0.0, 2.0])]
+    rows += [(2, [0.0, -1e300]), (3, [-1e-300, 0.0])]
     embeddings = embeddings_of(spark, [*rows, *enumerate(unusable, 4), (None, [1.0, 0.0])])
     asking = embeddings.where("vec_id NOT IN (1, 2, 3)")
     found = neighbours.nearest_neighbours(neighbours.build_index(embeddings), asking)

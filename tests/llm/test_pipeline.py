@@ -12,7 +12,8 @@ from tests.llm.corpora import corpus, odd_rows, picked, prose, table
 
 def write_folder(spark, folder, rows, labels):
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    table(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
+    marks = table(spark, labels, doc_id=pa.int64(), toxic=pa.int32())
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -26,6 +26,7 @@ MENTIONS = [
     ("", "sk-MadeUp0000MadeUp0000", "secret", r"sk-([A-Z][a-z]{3}[A-Z][a-z]\d{4}){2}"),
     ("Dr. ", "Quillfeather", "family_name", r"[A-Z][a-z]{11}"),
 ]
+LOOKALIKES = "General Public License 2.0.1, 1.2.3.4.5 on 2020-12-31 at 10:30:15 @x"
 
 
 def rewritten(spark, texts, key="test key"):
@@ -43,12 +44,14 @@ def test_surrogates_keep_kind_and_format_and_nothing_else_changes(spark):
         by_kind[kind] = re.sub("[ -]", "", entity.surrogate)
     digits = [int(digit) * (1 + place % 2) for place, digit in enumerate(by_kind["card"][::-1])]
     assert sum(sum(divmod(digit, 10)) for digit in digits) % 10 == 0
-    assert int("".join(str(int(c, 36)) for c in by_kind["iban"][4:] + by_kind["iban"][:4])) % 97 == 1
+    rotated = by_kind["iban"][4:] + by_kind["iban"][:4]
+    assert int("".join(str(int(symbol, 36)) for symbol in rotated)) % 97 == 1
     assert ipaddress.ip_address(by_kind["ipv4"]) and ipaddress.ip_address(by_kind["ipv6"])
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Anna Vexley met Peter Vexley and Vexley left", "Ольга Лунова и Иван Лунов", "Ms. Vexley"]
+    texts = ["Anna Vexley met Peter Vexley and Vexley left", "Ольга Лунова и Иван Лунов"]
+    texts.append("Ms. Vexley")
     latin, cyrillic, titled = (row.text.split() for row in rewritten(spark, texts))
     assert latin[1] == latin[4] == latin[6] == titled[1] != "Vexley"
     given = [(latin[0], "Anna"), (latin[3], "Peter"), (cyrillic[0], "Ольга"), (cyrillic[3], "Иван")]
@@ -74,10 +77,7 @@ def test_a_crowded_format_keeps_entities_distinct_and_a_hot_one_consistent(spark
     assert {row.text for row in repeats} == {surrogates[0]}
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], [*odd_rows(), (1, "General Public License 2.0.1, 1.2.3.4.5 on 2020-12-31 at 10:30:15 @x")]],
-)
+@pytest.mark.parametrize("rows", [[], [*odd_rows(), (1, LOOKALIKES)]])
 def test_clean_texts_stay_as_they_are(spark, rows):
     result = replace_entities(corpus(spark, rows), "test key")
     assert picked(result, *result.columns) == in_order((*row, 0, []) for row in rows)
