@@ -103,7 +103,9 @@ def _credits(graph: FriendGraph, pivots: DataFrame) -> Stage:
     return totals
 
 
-def _pivots_needed(credits: DataFrame, n_pivots: int, n_users: int, n_top: int, error: float) -> int:
+def _pivots_needed(
+    credits: DataFrame, n_pivots: int, n_users: int, n_top: int, error: float
+) -> int:
     """The sample size at which the leaders' root mean squared relative error is ``error``."""
     leaders = credits.where("total > 0").orderBy(F.desc("total"), "user_id").limit(n_top)
     variance = leaders.agg(F.avg(n_pivots * F.col("squares") / F.col("total") ** 2 - 1)).first()[0]

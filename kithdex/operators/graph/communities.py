@@ -80,7 +80,7 @@ class _WeightedGraph:
         return self._hubs.join(options, nodes, "user_id")
 
     def _sweep(self, nodes: DataFrame) -> Stage:
-        """Measure the nodes' modularity, and find each one's ``next`` community and its ``gain``."""
+        """Measure the nodes' modularity, and find each one's ``next`` community and ``gain``."""
         stays = F.col("option") == F.col("community")
         share = F.col("strength") / self.volume
         others = F.col("total") - F.when(stays, F.col("strength")).otherwise(0)

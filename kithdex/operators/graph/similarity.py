@@ -101,7 +101,8 @@ def candidate_pairs(graph: FriendGraph, jaccard: Fraction, min_friends: int) ->
     )
     leading = entries.rows.where(~is_popular)
     if entries.measures["n_popular"]:
-        leading = leading.unionByName(_split_by_band(graph, entries.rows.where(is_popular), jaccard))
+        banded = _split_by_band(graph, entries.rows.where(is_popular), jaccard)
+        leading = leading.unionByName(banded)
     longer = leading.withColumnsRenamed(
         {name: f"other_{name}" for name in ("user_id", "n_friends", "n_left", "sketch")}
     )

@@ -100,9 +100,8 @@ def candidate_meetings(graph: FriendGraph, edges: DataFrame, k: int, min_mutual:
 
     ``edges`` carry each friend's ``n_friends``.
     """
-    entries = materialize(
-        edges.selectExpr("user_id AS member", "friend_id AS group", "n_friends AS size", "1 AS weight")
-    )
+    groups = edges.select(*LINK, "n_friends").toDF("member", "group", "size")
+    entries = materialize(groups.withColumn("weight", F.lit(1)))
     memberships, finders = Memberships(entries, _MAX_IN_SUBSETS, graph.hubs), [_lowest_ids_per_set]
     if _has_crowd(memberships.deferred):
         memberships = Memberships(entries, _MAX_DEFERRED, graph.hubs)
@@ -113,7 +112,7 @@ def candidate_meetings(graph: FriendGraph, edges: DataFrame, k: int, min_mutual:
         .join(graph.degrees, "user_id")
         .withColumn("n_needed", F.col("n_friends") + 1 + k)
     )
-    meetings = memberships.meetings().withColumnsRenamed({"member_a": "user_a", "member_b": "user_b"})
+    meetings = memberships.meetings().toDF(*PAIR, "weight", "n_deferred")
     return reduce(DataFrame.unionByName, (find(users, min_mutual) for find in finders), meetings)
 
 

@@ -23,7 +23,8 @@ _NEGLIGIBLE = 1e-10
 
 
 def _dot(first: Column, second: Column) -> Column:
-    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    products = F.zip_with(first, second, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _times(matrix: np.ndarray) -> Column:
@@ -67,9 +68,10 @@ def topic_leanings(lines: DataFrame, hot: HotKeys, n_topics: int) -> DataFrame:
 
     ``lines`` holds arrays of distinct ``tokens``. A tiny vocabulary leaves some topics at zero.
     """
-    distinct = lines.where(F.size("tokens") > 1).groupBy("tokens").agg(F.min("line_no").alias("no"))
     entries = materialize(
-        distinct.selectExpr("no AS line_no", "size(tokens) - 1 AS n_others", "explode(tokens) AS token")
+        lines.where(F.size("tokens") > 1)
+        .dropDuplicates(["tokens"])
+        .selectExpr("line_no", "size(tokens) - 1 AS n_others", "explode(tokens) AS token")
     )
     noise = [F.xxhash64("token", F.lit(axis)) / 2.0**63 for axis in range(n_topics)]
     scale = (F.count("*") + _PRIOR_LINES) ** -0.5

@@ -131,8 +131,8 @@ def collected_in_order(
 ) -> DataFrame:
     """One row per key with ``items``, the sorted array of its non-null values, and ``n_items``.
 
-    The columns in ``sums`` are added up alongside. A hot key's values are sorted in parallel, so the
-    task that builds its row only concatenates finished slices.
+    The columns in ``sums`` are added up alongside. A hot key's values are sorted in parallel, so
+    the task that builds its row only concatenates finished slices.
     """
     return _gathered_in_order(rows, key_list(keys), value, lambda a: a, F.flatten, sums, hot)
 

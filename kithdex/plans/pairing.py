@@ -47,10 +47,11 @@ class Memberships:
     def __init__(self, entries: DataFrame, max_deferred: int, hot_members: HotKeys):
         large = settings.LARGE_GROUP_SIZE.read(entries.sparkSession)
         deferrable = entries.where((F.col("size") > large) & (F.col("weight") == 1))
+        largest_first = F.sort_array(F.collect_list(F.struct("place", "group")))["group"]
         self.deferred = materialize(
             top_per_group(deferrable, "member", [F.desc("size"), "group"], max_deferred)
             .groupBy("member")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "group")))["group"].alias("deferred"))
+            .agg(largest_first.alias("deferred"))
         )
         self._max_deferred = max_deferred
         self._entries = hot_members.join(entries, self.deferred, "member", "left")

@@ -163,10 +163,10 @@ class SetTable:
         return HotKeys.among(sized.select(first, second, smaller), [first, second], "_size")
 
     def intersections(self, pairs: DataFrame, first: str, second: str, name: str) -> DataFrame:
-        """Each of distinct ``pairs`` of owners of sets, with their shared members sorted as ``name``.
+        """Each of distinct ``pairs`` of owners, with their shared members sorted as ``name``.
 
         Two ordinary sets are intersected in the row where they meet. Only the pairs of a paged set
-        are grouped again.
+        are grouped again. Both owners must have a set.
         """
         key = [first, second]
         pairs = pairs.select(key)

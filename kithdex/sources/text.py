@@ -59,7 +59,7 @@ def _decoded(uri: Column) -> Column:
 
 
 def _chunks(raw: DataFrame, lines: Column, has_crlf: Column) -> DataFrame:
-    """One row for each of the ``lines`` in a row of a scan, with its place ``_piece`` among them."""
+    """One row for each of the ``lines`` in a row of a scan, numbered by ``_piece``."""
     chunks = raw.select(
         _decoded(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),

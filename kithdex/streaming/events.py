@@ -166,7 +166,7 @@ class MostAddedUsers(_OncePerEvent):
     """Keep the ``k`` most added users of every ``n_days`` days that start at a UTC midnight.
 
     Adds are counted per day. A batch sums up the windows of just the users that it adds to, from
-    the days near its own. Windows that reach further come out too low, and lose to their old counts.
+    the days near its own. Windows that reach further come out too low, so old counts win.
     """
 
     def __init__(self, home: Folder, inbox: Inbox, k: int = 10, n_days: int = 7):

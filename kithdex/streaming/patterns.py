@@ -132,7 +132,8 @@ class AddingBursts(_AddHistoryJob):
         new_slots = materialize(added.select("user_id", "slot", cell).distinct())
         n_days = math.ceil(2 * self.gap / timedelta(days=1))
         while True:
-            nearby = sequences.with_slots(self._history_around(new_slots, n_days, batch_id), self.gap)
+            history = self._history_around(new_slots, n_days, batch_id)
+            nearby = sequences.with_slots(history, self.gap)
             slots = self._touched_slots(nearby, new_slots, n_days)
             if not slots.measures["n_cut"]:
                 break

@@ -24,9 +24,8 @@ def fields(text: str) -> list[str]:
 
 
 def integers(texts: list[str]) -> list[int] | None:
-    if all(re.fullmatch(" *[+-]?[0-9]+ *", text) and -(2**63) <= int(text) < 2**63 for text in texts):
-        return list(map(int, texts))
-    return None
+    numbers = [int(text) for text in texts if re.fullmatch(" *[+-]?[0-9]+ *", text)]
+    return numbers if sum(-(2**63) <= n < 2**63 for n in numbers) == len(texts) else None
 
 
 def valid_date(text: str | None) -> date | None:
@@ -56,7 +55,7 @@ PEOPLE = {
     for _, user, first, last, _, city, province, _, _, name, dob in TABLES["user_profiles"]
 }
 BORN = {user: born for user, person in PEOPLE.items() if (born := valid_date(person["dob"]))}
-AGES = {user: int((20201231 - int(f"{born.year}{born:%m%d}")) / 10000) for user, born in BORN.items()}
+AGES = {user: int((20201231 - int(f"{day.year}{day:%m%d}")) / 10000) for user, day in BORN.items()}
 PLAUSIBLE_AGES = {user: age for user, age in AGES.items() if 0 <= age <= 120}
 EVENTS = sorted(
     {
@@ -109,7 +108,8 @@ def ranked_search():
     holding = Counter(token for tokens in WORDS.values() for token in set(tokens))
 
     def weight(term, tokens):
-        n, uses, length = holding[term], tokens.count(term), len(tokens) * len(WORDS) / COUNTS.total()
+        n, uses = holding[term], tokens.count(term)
+        length = len(tokens) * len(WORDS) / COUNTS.total()
         rarity = math.log(1 + (len(WORDS) - n + 0.5) / (n + 0.5))
         return rarity * 2.2 * uses / (uses + 1.2 * (0.25 + 0.75 * length))
 
@@ -188,7 +188,7 @@ def export_clean_friend_lists():
 
 @answer
 def profile_field_summary():
-    columns = grouped(field for *_, line in TABLES["user_lines"] for field in enumerate(fields(line)))
+    columns = grouped(field for row in TABLES["user_lines"] for field in enumerate(fields(row[2])))
     for no, values in columns.items():
         counts = Counter(filter(None, values))
         top = next(iter(by_count(counts)), None)
@@ -229,9 +229,10 @@ def approx_similar_friend_lists():
 def requested_pair_scores():
     for request_id, a, b in REQUESTS:
         both, either = friends(a) & friends(b), friends(a) | friends(b)
-        adamic_adar = math.fsum(1 / math.log(len(friends(user))) for user in both if a != b)
         if a != b:
-            yield request_id, b in friends(a), len(both), len(both) / max(len(either), 1), adamic_adar
+            jaccard = len(both) / max(len(either), 1)
+            adamic_adar = math.fsum(1 / math.log(len(friends(user))) for user in both)
+            yield request_id, b in friends(a), len(both), jaccard, adamic_adar
 
 
 @answer
@@ -271,7 +272,8 @@ def friend_age_stats():
     for user, own in FRIENDS.items():
         aged, summary = sorted(own & set(AGES)), [None] * 5
         if ages := [AGES[friend] for friend in aged]:
-            summary = min(ages), max(ages), fmean(ages), float(median(ages)), max(aged, key=BORN.get)
+            youngest = max(aged, key=BORN.get)
+            summary = min(ages), max(ages), fmean(ages), float(median(ages)), youngest
         yield user, len(own), len(ages), *summary
 
 
@@ -320,7 +322,8 @@ def friends_top_city():
         counts = Counter(cities[friend] for friend in own if friend in cities)
         for city, n in counts.items():
             if n == max(counts.values()):
-                yield user, city, n, counts.total(), city == cities[user] if user in cities else None
+                is_own = city == cities[user] if user in cities else None
+                yield user, city, n, counts.total(), is_own
 
 
 @answer

@@ -198,7 +198,8 @@ def test_a_token_that_starts_like_a_byte_order_mark_survives(spark, tmp_path):
 def test_chosen_pairs_are_written_once_each_in_the_order_asked(text_folder, tmp_path):
     requests = [(10, 2, 1), (2, 5, 2), (3, 1, 5), (4, None, 1), (11, 1, 2), (9, 1, 3)]
     odd_tables.write_rows(tmp_path / "asked.parquet", "pair_requests", requests)
-    command = ["chosen-pairs", text_folder("friends", [*FRIENDS, "1\tx"]), tmp_path / "asked.parquet"]
+    friends = text_folder("friends", [*FRIENDS, "1\tx"])
+    command = ["chosen-pairs", friends, tmp_path / "asked.parquet"]
     assert run(*command, tmp_path / "out", "--strict") == 1
     assert run(*command, tmp_path / "out") == 0
     assert lines_in(tmp_path / "out") == ["2,5\t[]", "1,3\t[2]", "1,2\t[3, 4]"]

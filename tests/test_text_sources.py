@@ -49,8 +49,8 @@ def test_offsets_and_numbers_are_exact_across_files_splits_and_line_ends(spark,
 def test_a_large_file_with_cr_line_ends_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(line_ends, "_SAMPLE_BYTES", 100)
     plain = "".join(f"é{n}\r\r" for n in range(100))
-    expected = []
-    for name, content in [("a b.txt", f"{plain}x\r\ny\n\nz\r\n\r{plain}last"), ("b.txt", "lf\n" * 99)]:
+    mixed, expected = f"{plain}x\r\ny\n\nz\r\n\r{plain}last", []
+    for name, content in [("a b.txt", mixed), ("b.txt", "lf\n" * 99)]:
         (tmp_path / name).write_bytes(content.encode())
         lines = content.encode().splitlines(keepends=True)
         for offset, line in zip(accumulate(map(len, lines), initial=0), lines):
