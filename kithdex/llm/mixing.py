@@ -48,8 +48,8 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
     sharing = sources.rows.where(weight > 0)
     sharing = running(sharing, "capped", SUM, cap, order=order, include_own=False)
     sharing = running(sharing, "open_weight", SUM, weight, order=[key.desc() for key in order])
-    bound = (budget * sources.measures["total"] - F.col("capped")) / F.col("open_weight")
-    level = sharing.agg(F.max(bound)).first()[0] or 0.0
+    left = budget * sources.measures["total"] - F.coalesce("capped", F.lit(0))
+    level = sharing.agg(F.max(left / F.col("open_weight"))).first()[0] or 0.0
     target = F.least(cap.cast("double"), weight * level)
     return sources.rows.select("source_key", "source_size", target.alias("target"))
 

@@ -59,7 +59,7 @@ def test_mix_meets_capped_targets_and_reruns_agree(spark, rows):
     assert picked(mixed, "doc_id") == in_order((n,) for n, times in copies for _ in range(times))
 
 
-@pytest.mark.parametrize("budget", [0.25, 4])
+@pytest.mark.parametrize("budget", [0.01, 0.5, 4])
 def test_weights_by_name(spark, rows, budget):
     weights = {"web": 1, None: 3, "absent": 2}
     plan = mixing.plan_mix(corpus(spark, rows), weights, budget=budget)
