@@ -1,21 +1,12 @@
-"""Who matters in the network: by influence, and by bridging distant groups."""
-
-import math
+"""Who matters in the network by influence."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithdex.operators.graph.distances import breadth_first
-from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import LINK, usable_links
-from kithdex.plans.ordered import number_rows
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.sets import SetTable
 
-_VISIT = ["user_id", "pivot_id"]
-# A sample of pivots that proves too small grows by at least this factor.
-_LEAST_GROWTH = 1.5
-
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every id in ``links``, following who lists whom.
@@ -55,89 +46,3 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             stranded=F.coalesce(F.sum(F.when(is_dead_end, F.col("score"))), F.lit(0.0)),
         )
     return state.rows.select("user_id", (F.col("score") / n_users).alias("score"))
-
-
-def _path_counts(graph: FriendGraph, pivots: DataFrame) -> list[Stage]:
-    """Level by level, the users at that distance from each pivot and their ``n_paths`` from it."""
-    start = pivots.select("user_id", "user_id", F.lit(1.0)).toDF(*_VISIT, "n_paths")
-    return list(breadth_first(graph, start, _VISIT, n_paths=F.sum("n_paths")))
-
-
-def _credits(graph: FriendGraph, pivots: DataFrame) -> Stage:
-    """Per user, the ``total`` of the pivots' credits and the sum of their ``squares``.
-
-    Working back from the furthest level, each row gathers ``onward``: its share of the shortest
-    paths of one ``length`` from the pivot. A path credits the users on its far half, and one in its
-    middle by half, so a path is followed no further than that.
-    """
-    levels, beyond = _path_counts(graph, pivots), []
-    for distance in range(len(levels) - 2, 0, -1):
-        ending = levels[distance + 1].rows.withColumns(
-            {"length": F.lit(distance + 1), "onward": F.lit(1.0)}
-        )
-        senders = ending.unionByName(beyond[-1].rows.drop("weight")) if beyond else ending
-        shares = senders.where(F.col("length") <= 2 * distance).select(
-            *_VISIT, "length", (F.col("onward") / F.col("n_paths")).alias("per_path")
-        )
-        gathered = (
-            graph.tell_friends(shares)
-            .groupBy(*_VISIT, "length")
-            .agg(F.sum("per_path").alias("onward"))
-            .join(levels[distance].rows, _VISIT)
-            .withColumn("onward", F.col("onward") * F.col("n_paths"))
-            .withColumn("weight", F.when(F.col("length") == 2 * distance, 0.5).otherwise(1.0))
-        )
-        beyond.append(Stage.save(gathered))
-    earned = levels[0].rows.select(*_VISIT, F.lit(0.0).alias("credit"))
-    if beyond:
-        credit = F.col("weight") * F.col("onward")
-        earned = earned.union(Stage.read_together(beyond).select(*_VISIT, credit))
-    totals = Stage.save(
-        earned.groupBy(_VISIT)
-        .agg(F.sum("credit").alias("credit"))
-        .groupBy("user_id")
-        .agg(F.sum("credit").alias("total"), F.sum(F.col("credit") ** 2).alias("squares"))
-    )
-    for stage in [*levels, *beyond]:
-        stage.discard()
-    return totals
-
-
-def _pivots_needed(
-    credits: DataFrame, n_pivots: int, n_users: int, n_top: int, error: float
-) -> int:
-    """The sample size at which the leaders' root mean squared relative error is ``error``."""
-    leaders = credits.where("total > 0").orderBy(F.desc("total"), "user_id").limit(n_top)
-    variance = leaders.agg(F.avg(n_pivots * F.col("squares") / F.col("total") ** 2 - 1)).first()[0]
-    with_replacement = max(variance or 0.0, 0.0) / error**2
-    return math.ceil(with_replacement * n_users / (with_replacement + n_users))
-
-
-def estimate_betweenness(
-    graph: FriendGraph, relative_error: float = 0.1, n_top: int = 100, first_pivots: int = 64
-) -> DataFrame:
-    """Estimate how many shortest paths between other users pass through each user.
-
-    Shortest paths are counted from pivots chosen by hash (Brandes and Pich, 2007). A path credits
-    only its far half, so that the pivots' own surroundings are not overrated (Geisberger et al.,
-    2008). Pivots are added until the standard error of the ``n_top`` highest estimates is at most
-    ``relative_error`` of their size. With every user a pivot the result is exact.
-    ``broker_score`` is ``est_betweenness`` as a share of all pairs of other users.
-    """
-    users = Stage.save(number_rows(graph.degrees, "turn", order=[F.xxhash64("user_id"), "user_id"]))
-    credits = Stage.save(graph.degrees.selectExpr("user_id", "0D AS total", "0D AS squares"))
-    n_users, n_pivots, n_needed = users.n_rows, 0, first_pivots
-    while n_pivots < min(n_needed, n_users):
-        n_next = min(max(n_needed, math.ceil(_LEAST_GROWTH * n_pivots)), n_users)
-        more = _credits(graph, users.rows.where(F.col("turn").between(n_pivots + 1, n_next)))
-        summed = credits.rows.union(more.rows).groupBy("user_id").sum("total", "squares")
-        credits, n_pivots = credits.advance(summed.toDF(*credits.rows.columns)), n_next
-        n_needed = _pivots_needed(credits.rows, n_pivots, n_users, n_top, relative_error)
-    estimate = F.col("total") * n_users / max(n_pivots, 1)
-    n_other_pairs = max((n_users - 1) * (n_users - 2) / 2, 1.0)
-    return graph.degrees.join(credits.rows, "user_id").select(
-        "user_id",
-        "n_friends",
-        estimate.alias("est_betweenness"),
-        (estimate / n_other_pairs).alias("broker_score"),
-    )

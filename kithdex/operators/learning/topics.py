@@ -61,7 +61,7 @@ class _Corpus:
         )
 
     def assign(self, weights: DataFrame, n_topics: int) -> Stage:
-        """The ``topic_id`` with the most weight among each line's tokens, and its ``confidence``."""
+        """The ``topic_id`` that each line's tokens weigh most, and its ``confidence``."""
         sums = (steady(F.sum(F.col("weights")[topic]), 9) for topic in range(n_topics))
         best = F.array_max("scores")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))

@@ -6,7 +6,8 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from kithdex.operators.graph import centrality, communities, components, cores, distances, truss
+from kithdex.operators.graph import communities, components, cores, distances, truss
+from kithdex.operators.graph.betweenness import estimate_betweenness
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.queries import network
 from kithdex.queries.inputs import friend_graph
@@ -175,6 +176,14 @@ def test_modularity_levels_nest_improve_and_recover_planted_groups(spark):
 
 
 def test_betweenness_is_exact_when_everyone_is_a_pivot(spark, odd_dir):
-    found = centrality.estimate_betweenness(friend_graph(spark, odd_dir), first_pivots=len(FRIENDS))
+    graph = friend_graph(spark, odd_dir)
+    found = estimate_betweenness(graph, first_pivots=len(FRIENDS))
     scores = dict(rows_of(found.select("user_id", "est_betweenness")))
     assert scores == pytest.approx(brute_force.betweenness(FRIENDS))
+
+
+def test_betweenness_in_a_forest_needs_no_pivots(spark):
+    friendships = [*((user, user // 3) for user in range(1, 40)), *pairwise(range(50, 56))]
+    found = estimate_betweenness(graph_of(spark, friendships), first_pivots=0)
+    scores = dict(rows_of(found.select("user_id", "est_betweenness")))
+    assert scores == brute_force.betweenness(brute_force.friends_of(links_of(friendships)))
