@@ -4,15 +4,20 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows with th
 ``docs``. ``sf_dir`` is a data folder as described in :mod:`kithdex.llm.queries`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithdex.filesystem import Folder
 from kithdex.llm import bpe, mixing, toxicity
 from kithdex.llm.corpus import select_documents
 from kithdex.llm.exact_dedup import exact_duplicates
 from kithdex.llm.near_dedup import near_duplicates
 from kithdex.llm.queries import SOURCE_WEIGHTS, default_tokenizer, read
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import materialize, scratch_scope
+from kithdex.session import build_session
+from kithdex.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write the tokens as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    Folder(spark, arguments.output_path).require_absent()
+    with scratch_scope(spark):
+        write_table(run(spark, arguments.data_dir), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,6 @@
 """Tuning settings, read from the Spark session.
 
-They decide how work is laid out across tasks. None of them changes a result.
+They decide how work is laid out across tasks. None of them changes an exact result.
 """
 
 from dataclasses import dataclass
