@@ -45,5 +45,5 @@ def large_cr_files(scan: DataFrame, path: str) -> list[str]:
     large = listing.where(F.col("length") > split_bytes)
     files = large.select("path", "length", "_metadata.file_path").collect()
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        verdicts = pool.map(lambda file: _has_only_cr(Folder(spark, file.path), file.length), files)
-        return [file.file_path for file in compress(files, verdicts)]
+        only_cr = pool.map(lambda file: _has_only_cr(Folder(spark, file.path), file.length), files)
+        return [file.file_path for file in compress(files, only_cr)]
