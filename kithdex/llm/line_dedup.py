@@ -1,7 +1,7 @@
 """Lines that many documents repeat, removed from all of them but one.
 
 Only hashes of lines are shuffled. They are range-partitioned and sorted by hash, document and
-position, so that each line's occurrences stream past with its owner's first. The verdict is a
+position, so that each line's occurrences stream past with its owner's first. The result is a
 run-length-encoded bitmap per document, which can be stored, audited, and applied to the text later.
 """
 
@@ -130,11 +130,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         runs = F.transform("keep_runs", lambda run: F.slice(lines, run["start"] + 1, run["length"]))
         return F.array_join(F.flatten(runs), "\n")
 
-    verdicts = materialize(bitmaps.select("doc_key", "n_dropped", "keep_runs"))
+    saved = materialize(bitmaps.select("doc_key", "n_dropped", "keep_runs"))
     untouched = F.col("keep_runs").isNull()
     return (
         docs.select(doc_id(), doc_key(), "text")
-        .join(verdicts, "doc_key", "left")
+        .join(saved, "doc_key", "left")
         .select(
             "doc_id",
             F.size(_lines()).cast("long").alias("n_lines"),
