@@ -35,6 +35,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _LENGTH_PRIOR = 20
 # The G statistic that a feature needs. Chance reaches it about once in a thousand times.
 _LEAST_EVIDENCE = 10.0
+# A feature must be about twice as common in toxic texts. Weaker ones are many, and add nothing.
+_LEAST_SCALE = 0.7
 _PENALTY = 0.1
 _BIAS_PENALTY = 0.01
 
@@ -108,17 +110,20 @@ class ToxicityChain:
 def _stem_hashes(texts: pa.Array) -> tuple[batches.Words, np.ndarray, np.ndarray]:
     """The words, the hashes of each distinct word and its stems, and which of those it has."""
     words = batches.Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, r"[\pP\pS]+", " ")))
-    stems = [pc.utf8_slice_codeunits(words.vocabulary, 0, length) for length in _STEM_LENGTHS]
-    hashes = np.column_stack([~batches.hash_each(words.vocabulary), *map(batches.hash_each, stems)])
+    hashes = [~batches.hash_each(words.vocabulary)]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
+        hashes.append(batches.hash_each(stems.dictionary)[stems.indices])
     long_enough = pc.utf8_length(words.vocabulary).to_numpy()[:, None] >= (1, *_STEM_LENGTHS)
-    return words, hashes.view(np.int64), long_enough
+    return words, np.column_stack(hashes).view(np.int64), long_enough
 
 
 def _feature_rates(texts: pa.Array, features: np.ndarray) -> _Sparse:
     """The root of each feature's uses per hundred words, for each text."""
     words, hashes, exists = _stem_hashes(texts)
-    known = exists & np.isin(hashes, features)
-    return _rates(words, np.searchsorted(features, hashes), known, len(features))
+    columns = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
+    columns = columns.reshape(hashes.shape)
+    return _rates(words, columns, exists & (columns >= 0), len(features))
 
 
 def _rates(words: batches.Words, columns: np.ndarray, known: np.ndarray, width: int) -> _Sparse:
@@ -161,7 +166,7 @@ def _telling_features(examples: Stage, max_features: int) -> pa.Table:
             (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"),
             F.log((toxic / share + 1) / (clean / (1 - share) + 1)).alias("scale"),
         )
-        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("scale") > 0))
+        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("scale") >= _LEAST_SCALE))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
         .toArrow()
@@ -203,7 +208,7 @@ def _collect(examples: DataFrame, features: np.ndarray) -> tuple[_Sparse, np.nda
     columns, offsets = batches.flat_values(table["columns"])
     values, _ = batches.flat_values(table["values"])
     rows = np.repeat(np.arange(len(table)), np.diff(offsets))
-    words = _Sparse(rows, columns, values, (len(table), len(features)))
+    words = _Sparse(rows, columns.astype(np.intp), values, (len(table), len(features)))
     return words, batches.matrix_of(table["labels"])
 
 

@@ -13,7 +13,7 @@ LinearMap = Callable[[np.ndarray], np.ndarray]
 
 _HASH_RANGE = 1 << 40
 _REMEMBERED_STEPS = 10
-_LEAST_GAIN = 1e-7
+_LEAST_GAIN = 1e-5
 _SHORTEST_STEP = 1e-12
 
 
