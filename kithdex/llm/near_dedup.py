@@ -22,7 +22,7 @@ from kithdex.llm.corpus import doc_id, doc_key
 from kithdex.llm.minhash import MinHasher
 from kithdex.operators.graph.components import component_labels
 from kithdex.plans.scratch import Stage, materialize
-from kithdex.plans.skew import HotKeys, lookup
+from kithdex.plans.skew import HotKeys
 
 # Tiles are filled by load: a node's number of shingles, but no less than the first of these.
 _LEAST_LOAD = 1 << 11
@@ -122,7 +122,7 @@ def _home_placements(members: DataFrame, evidence: DataFrame) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("pivot"))
     visits = residents.select("bucket", "tile").distinct().join(pivots, "bucket")
     seats = residents.select("tile", "centrality", "node").union(visits.select("tile", "pivot.*"))
-    return lookup(materialize(seats.distinct()), evidence, "node").withColumns(
+    return spread.fetch(Stage.save(seats.distinct()), evidence, "node").withColumns(
         {"label": F.col("node"), "probes": F.lit(True), "target": F.lit(True)}
     )
 
@@ -142,7 +142,7 @@ def _open_members(members: DataFrame, labels: DataFrame, hot: HotKeys) -> Stage:
     return Stage.save(still_open.select("bucket", "node", "label", "load", "centrality", "home"))
 
 
-def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher) -> DataFrame:
+def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher) -> Stage:
     """The nodes that could still gain a link, dealt into blocks.
 
     At threshold ``t``, each of two similar sets has a share ``t`` of its shingles in the other, and
@@ -157,9 +157,9 @@ def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher)
     def shingles_of(rows: DataFrame) -> DataFrame:
         return rows.select("node", "label", F.explode_outer(unpack("shingles")).alias("shingle"))
 
-    nodes = open_members.drop("bucket").distinct()
+    nodes = Stage.save(open_members.drop("bucket").distinct())
     sets = Stage.save(
-        nodes.join(evidence, "node").select("node", "label", "shingles", "n_shingles"),
+        spread.fetch(nodes, evidence, "node").select("node", "label", "shingles", "n_shingles"),
         n_shingles=F.sum("n_shingles"),
     )
     hot = spread.hot_keys(sets.rows, "shingle", sets.measures["n_shingles"], shingles_of)
@@ -172,7 +172,7 @@ def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher)
         (crossing * below >= size * above).alias("contends"),
         (crossing * (above + below) >= size * 2 * above).alias("probes"),
     )
-    contenders = Stage.save(nodes.join(roles.where("contends"), "node"))
+    contenders = Stage.save(nodes.rows.join(roles.where("contends"), "node"))
     loads = spread.with_totals(
         contenders.rows,
         "home",
@@ -181,7 +181,7 @@ def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher)
         of_probes=F.sum(F.when(F.col("probes"), F.col("load"))),
     )
     block = partial(_share_of, "home", capacity=_BLOCK_LOAD)
-    return materialize(
+    return Stage.save(
         loads.select(
             "node",
             "label",
@@ -195,7 +195,7 @@ def _contenders(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher)
 def _open_placements(open_members: DataFrame, evidence: DataFrame, hasher: MinHasher) -> DataFrame:
     """A tile for every two blocks that meet in an open bucket with different components."""
     contenders = _contenders(open_members, evidence, hasher)
-    present = open_members.select("bucket", "node").join(contenders, "node")
+    present = open_members.select("bucket", "node").join(contenders.rows, "node")
 
     def blocks(side: str) -> DataFrame:
         only_label = F.when(F.min("label") == F.max("label"), F.min("label"))
@@ -209,7 +209,7 @@ def _open_placements(open_members: DataFrame, evidence: DataFrame, hasher: MinHa
         .distinct()
         .withColumn("tile", F.xxhash64("probe_block", "target_block"))
     )
-    equipped = contenders.join(evidence, "node")
+    equipped = spread.fetch(contenders, evidence, "node")
 
     def seats(side: str) -> DataFrame:
         seated = equipped.join(tiles.select("tile", f"{side}_block"), f"{side}_block")

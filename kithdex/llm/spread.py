@@ -49,3 +49,10 @@ def with_totals(rows: DataFrame, key: str, hot: HotKeys, **totals: Column) -> Da
 def broadcast_if_few(table: Stage) -> DataFrame:
     """A table of narrow rows, marked for broadcast if it was counted and found small."""
     return F.broadcast(table.rows) if table.n_rows <= _MOST_BROADCAST_ROWS else table.rows
+
+
+def fetch(wanted: Stage, wide: DataFrame, key: str) -> DataFrame:
+    """Join narrow rows with the one ``wide`` row of each key, which stays put if they are few."""
+    if wanted.n_rows <= _MOST_BROADCAST_ROWS:
+        return F.broadcast(wanted.rows).join(wide, key)
+    return hot_keys_of(wanted, key).join(wanted.rows, wide, key)

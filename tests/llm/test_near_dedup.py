@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kithdex.llm import batches, near_dedup, queries
+from kithdex.llm import batches, near_dedup, queries, spread
 from kithdex.llm.minhash import MinHasher
 from tests.llm.corpora import corpus, in_order, odd_rows, picked, prose
 
@@ -51,6 +51,7 @@ def test_odd_rows_and_pairs_right_at_the_threshold(spark):
 def test_loses_no_link_when_crowds_are_spread_over_tiny_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_HOME_TILE_LOAD", 2 * near_dedup._LEAST_LOAD)
     monkeypatch.setattr(near_dedup, "_BLOCK_LOAD", 16 * near_dedup._LEAST_LOAD)
+    monkeypatch.setattr(spread, "_MOST_BROADCAST_ROWS", 0)
     draw = random.Random(1)
     family = [edited(prose(1, 200), draw.randrange(8), draw) for _ in range(250)]
     quoting = [f"{prose(2, 80)} {prose(100 + n // 2, draw.randrange(12, 30))}" for n in range(200)]
