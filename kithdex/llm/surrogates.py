@@ -35,6 +35,9 @@ _CASELESS = ("email", "ipv6")
 # A format can run out of free values. After this many attempts, each further one lengthens it.
 _ATTEMPTS_IN_FORMAT = 8
 _MOST_ATTEMPTS = 64
+# Edits up to this size are sent to the texts. Beyond it, the texts are shuffled to meet them.
+_MOST_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_EDIT = 100
 
 
 def _draw(place: Column, n_choices: Column | int) -> Column:
@@ -209,7 +212,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("surrogates need a secret key")
     kind, value = F.col("kind"), F.col("value")
-    mentions = Stage.save(find_entities(docs).withColumn("entity", _entity(kind, value)))
+    mentions = Stage.save(
+        find_entities(docs).withColumn("entity", _entity(kind, value)),
+        edit_bytes=F.coalesce(F.sum(F.octet_length(value) + _BYTES_PER_EDIT), F.lit(0)),
+    )
     surrogates = _assign(mentions.rows.select("entity").distinct(), key)
     span = F.struct(
         "kind",
@@ -225,6 +231,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
+    if mentions.measures["edit_bytes"] <= _MOST_BROADCAST_BYTES:
+        edits = F.broadcast(edits)
     rewritten = bind(F.make_valid_utf8("text").cast("binary"), lambda b: _edited(b, F.col("edits")))
     spans = F.coalesce("edits.span", F.array())
     return (

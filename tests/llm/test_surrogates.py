@@ -83,7 +83,9 @@ def test_clean_texts_stay_as_they_are(spark, rows):
     assert picked(result, *result.columns) == in_order((*row, 0, []) for row in rows)
 
 
-def test_repeated_rows_and_null_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_repeated_rows_and_null_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("kithdex.llm.surrogates._MOST_BROADCAST_BYTES", broadcast_bytes)
     rows = [(1, "at 192.0.2.1"), (1, "at 192.0.2.1"), (1, "192.0.2.1"), (None, "192.0.2.1 " * 5000)]
     result = picked(replace_entities(corpus(spark, rows), "test key"), "doc_id", "text")
     (surrogate,) = {word for _, text in result for word in text.split()} - {"at", "192.0.2.1"}
