@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithdex import settings
 from kithdex.plans.ordered import collected_in_order
-from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys
 
 _PAGE_KEY = ["_owner", "_page"]
@@ -24,6 +24,8 @@ _PAGE_FRACTION = 1 / 64
 _RECORDED_FRACTION = 1 / 8
 # How many members of the largest inline set the sample is expected to hold.
 _SIGHTINGS_OF_INLINE_SET = 128
+# Up to this many recorded sizes are written into the plan, which saves joining them.
+_MOST_LITERAL_SIZES = 16
 _PAGES_PER_RUN = 256
 # Up to about this many comparisons, scanning two arrays is faster than building a hash set.
 _MAX_COMPARISONS = 1024
@@ -67,21 +69,27 @@ class SetTable:
         entries = entries.select(F.col(owner).alias("_owner"), F.col(member).alias("_member"))
         # Sizes decide only how a set is laid out, so an estimate will do. Every member is stored.
         one_in = math.ceil(self._inline / _SIGHTINGS_OF_INLINE_SET)
-        sizes = Stage.save(
+        sizes = (
             owners.sample(1 / one_in, seed=0)
             .groupBy("_owner")
             .agg((one_in * F.count("*")).alias("_size"))
-            .where(F.col("_size") > _RECORDED_FRACTION * self._inline),
-            largest=F.coalesce(F.max("_size"), F.lit(0)),
+            .where(F.isnotnull("_owner") & (F.col("_size") > _RECORDED_FRACTION * self._inline))
         )
-        self._sizes, self._hot_owners = sizes.rows, HotKeys()
-        self._has_pages = sizes.measures["largest"] > self._inline
-        if sizes.measures["largest"] >= settings.HOT_KEY_ROWS.read(entries.sparkSession):
-            self._hot_owners = HotKeys.among(sizes.rows, "_owner", "_size")
+        leading = sizes.orderBy(F.desc("_size")).take(_MOST_LITERAL_SIZES + 1)
+        largest = leading[0]["_size"] if leading else 0
+        is_hot = largest >= settings.HOT_KEY_ROWS.read(entries.sparkSession)
+        self._literal_sizes, self._sizes = dict(leading), None
+        if is_hot or len(leading) > _MOST_LITERAL_SIZES:
+            self._sizes = materialize(sizes)
+        self._may_have_pages = self._sizes is not None or largest > self._inline
+        self._hot_owners = HotKeys.among(self._sizes, "_owner", "_size") if is_hot else HotKeys()
+        if self._sizes is None:
+            sized = self._with_literal_size(entries, "_owner", "_size")
+        else:
+            sized = self._hot_owners.join(entries, self._sizes, "_owner", "left")
+        page = self._page_of(F.col("_member"), F.col("_size")).alias("_page")
         self._pages = materialize(
-            self._hot_owners.join(entries, self._sizes, "_owner", "left")
-            .groupBy("_owner", self._page_of(F.col("_member"), F.col("_size")).alias("_page"))
-            .agg(F.collect_set("_member").alias("_members"))
+            sized.groupBy("_owner", page).agg(F.collect_set("_member").alias("_members"))
         )
 
     def _n_pages(self, size: Column) -> Column:
@@ -92,7 +100,13 @@ class SetTable:
     def _page_of(self, member: Column, size: Column) -> Column:
         return F.coalesce(1 + F.pmod(F.xxhash64(member), self._n_pages(size)), F.lit(_WHOLE))
 
+    def _with_literal_size(self, rows: DataFrame, owner: str, name: str) -> DataFrame:
+        sizes = [F.when(F.col(owner) == known, n) for known, n in self._literal_sizes.items()]
+        return rows.withColumn(name, F.coalesce(*sizes, F.lit(None).cast("bigint")))
+
     def _with_size(self, pairs: DataFrame, owner: str, name: str, hot: HotKeys) -> DataFrame:
+        if self._sizes is None:
+            return self._with_literal_size(pairs, owner, name)
         whole = F.lit(_WHOLE).cast("bigint").alias("_page")
         sizes = self._sizes.select(F.col("_owner").alias(owner), whole, F.col("_size").alias(name))
         return hot.join(pairs.select("*", whole), sizes, [owner, "_page"], "left").drop("_page")
@@ -180,7 +194,7 @@ class SetTable:
         )
         shared = F.sort_array(F.array_intersect("_members", "_sought")).alias(name)
         ordinary = hot.join(probes, self._pages, _PAGE_KEY).select(*key, shared)
-        if not self._has_pages:
+        if not self._may_have_pages:
             return ordinary
         sized = self._with_sizes(pairs, first, second, hot)
         paged = sized.where(F.greatest("_first_size", "_second_size") > self._inline).select(key)
