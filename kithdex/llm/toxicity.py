@@ -1,8 +1,9 @@
 """Toxicity categories, predicted by a classifier chain (Read et al., 2011).
 
 Each category has a logistic model that sees the words of a text and the probabilities of all
-earlier categories. In training, those probabilities come from models that did not see the text, so
-that a later model trusts them only as far as they hold on new texts.
+earlier categories. In training, those probabilities come from models that did not see the text, not
+even to choose their features, so that a later model trusts them only as far as they hold on new
+texts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kithdex.llm import batches, training
 from kithdex.llm.corpus import doc_id
+from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import Stage
 
 # Words that tell which kind of abuse a text is, once a label has said that it is toxic.
@@ -148,34 +150,59 @@ def _all_features(texts: pa.Array) -> dict[str, pa.Array]:
     return {"features": _lists_by_text(matrix, features[matrix.columns])}
 
 
-def _telling_features(examples: Stage, max_features: int) -> pa.Table:
-    """The features most clearly over-represented in toxic texts, with their log count ratios."""
-    share = (examples.measures["n_toxic"] + 0.5) / (examples.n_rows + 1)
-    toxic, clean = F.col("n_toxic"), F.col("n_clean")
+def _class_sizes(n_folds: int) -> Column:
+    """The numbers of toxic and clean rows outside each ``fold``, and lastly among all rows."""
+
+    def outside(fold: int) -> Column:
+        seen, is_toxic = F.col("fold") != fold, F.col("is_toxic")
+        return F.struct(
+            F.lit(fold).alias("fold"),
+            F.count_if(seen & is_toxic).alias("n_toxic"),
+            F.count_if(seen & ~is_toxic).alias("n_clean"),
+        )
+
+    return F.array(*map(outside, range(n_folds + 1))).alias("sizes")
+
+
+def _telling_features(
+    examples: DataFrame, n_folds: int, max_features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features most clearly over-represented in toxic texts, and their log count ratios.
+
+    They are chosen once without each fold, and lastly from all examples. Each choice gives a row of
+    ratios, in which a feature that it passed over has 0.
+    """
+    sizes = _class_sizes(n_folds)
+    totals = examples.agg(sizes).first()["sizes"]
+    shares = [(total.n_toxic + 0.5) / (total.n_toxic + total.n_clean + 1) for total in totals]
+    toxic, clean, share = F.col("n_toxic"), F.col("n_clean"), F.lit(shares)[F.col("fold")]
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected_share))
 
-    return (
-        batches.map_texts(examples.rows, ["is_toxic"], _all_features, "features ARRAY<BIGINT>")
-        .select("is_toxic", F.explode("features").alias("feature"))
+    telling = (
+        batches.map_texts(examples, ["is_toxic", "fold"], _all_features, "features ARRAY<BIGINT>")
+        .select("is_toxic", "fold", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.expr("count_if(is_toxic) AS n_toxic"), F.expr("count_if(NOT is_toxic) AS n_clean"))
+        .agg(sizes)
+        .select("feature", F.inline("sizes"))
         .select(
             "feature",
+            "fold",
             (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence"),
             F.log((toxic / share + 1) / (clean / (1 - share) + 1)).alias("scale"),
         )
-        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("scale") >= _LEAST_SCALE))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
-        .toArrow()
-        .sort_by("feature")
+        .where((F.col("scale") >= _LEAST_SCALE) & (F.col("evidence") >= _LEAST_EVIDENCE))
     )
+    chosen = top_per_group(telling, "fold", [F.desc("evidence"), "feature"], max_features).toArrow()
+    features, columns = np.unique(chosen["feature"].to_numpy(), return_inverse=True)
+    scales = np.zeros((n_folds + 1, len(features)))
+    scales[chosen["fold"].to_numpy(), columns] = chosen["scale"].to_numpy()
+    return features, scales
 
 
 def _examples(
-    labelled: DataFrame, categories: Sequence[str], seeds: Mapping[str, Sequence[str]]
+    labelled: DataFrame, categories: Sequence[str], seeds: Mapping[str, Sequence[str]], n_folds: int
 ) -> Stage:
     """Each distinct text once, so that no copy lies in another fold, with all of its labels."""
     is_toxic = F.array_max(F.array(*categories)) == 1
@@ -189,12 +216,15 @@ def _examples(
         "text",
         is_toxic.alias("is_toxic"),
         F.array(*(label.cast("double") for label in seeded), *categories).alias("labels"),
+        F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"),
         copy_no.alias("copy_no"),
     )
-    return Stage.save(examples.where("copy_no = 1"), n_toxic=F.count_if("is_toxic"))
+    return Stage.save(examples.where("copy_no = 1"))
+
 
+def _collect(examples: DataFrame, features: np.ndarray) -> tuple[_Sparse, np.ndarray, np.ndarray]:
+    """The feature rates, labels and folds of the bounded sample."""
 
-def _collect(examples: DataFrame, features: np.ndarray) -> tuple[_Sparse, np.ndarray]:
     def sparse_rows(texts: pa.Array) -> dict[str, pa.Array]:
         matrix = _feature_rates(texts, features)
         return {
@@ -203,23 +233,25 @@ def _collect(examples: DataFrame, features: np.ndarray) -> tuple[_Sparse, np.nda
         }
 
     schema = "columns ARRAY<INT>, values ARRAY<FLOAT>"
-    table = batches.map_texts(examples, ["doc_id", "labels"], sparse_rows, schema).toArrow()
+    table = batches.map_texts(examples, ["doc_id", "labels", "fold"], sparse_rows, schema).toArrow()
     table = table.sort_by("doc_id")
     columns, offsets = batches.flat_values(table["columns"])
     values, _ = batches.flat_values(table["values"])
     rows = np.repeat(np.arange(len(table)), np.diff(offsets))
     words = _Sparse(rows, columns.astype(np.intp), values, (len(table), len(features)))
-    return words, batches.matrix_of(table["labels"])
+    return words, batches.matrix_of(table["labels"]), table["fold"].to_numpy()
 
 
-def _fit_links(words: _Sparse, labels: np.ndarray, scales: np.ndarray, n_folds: int) -> list[_Link]:
-    folds = [np.arange(len(labels)) % n_folds == fold for fold in range(n_folds)]
+def _fit_links(
+    words: _Sparse, labels: np.ndarray, folds: np.ndarray, scales: np.ndarray
+) -> list[_Link]:
     links, earlier = [], np.empty((len(labels), 0))
     for targets in labels.T:
-        links.append(_Link.fit(words, earlier, targets, scales))
+        links.append(_Link.fit(words, earlier, targets, scales[-1]))
         out_of_fold = np.empty(len(labels))
-        for unseen in folds:
-            link = _Link.fit(words.only(~unseen), earlier[~unseen], targets[~unseen], scales)
+        for fold, fold_scales in enumerate(scales[:-1]):
+            unseen = folds == fold
+            link = _Link.fit(words.only(~unseen), earlier[~unseen], targets[~unseen], fold_scales)
             out_of_fold[unseen] = link.margins(words.only(unseen), earlier[unseen])
         earlier = np.c_[earlier, training.sigmoid(out_of_fold)]
     return links
@@ -246,12 +278,11 @@ def fit_chain(
     """
     agreed = training.agreed_labels(labels, categories)
     sample = training.bounded_sample(agreed, max_labelled, by=["doc_id"])
-    examples = _examples(training.texts_of(docs, sample), categories, seeds)
+    examples = _examples(training.texts_of(docs, sample), categories, seeds, n_folds)
     names = (*seeds, *categories)
-    chosen = _telling_features(examples, max_features)
-    features, scales = chosen["feature"].to_numpy(), chosen["scale"].to_numpy()
+    features, scales = _telling_features(examples.rows, n_folds, max_features)
     if examples.n_rows:
-        links = _fit_links(*_collect(examples.rows, features), scales, n_folds)
+        links = _fit_links(*_collect(examples.rows, features), scales)
     else:
         links = [_Link(np.zeros(0), np.zeros(place), 0.0) for place in range(len(names))]
     examples.discard()

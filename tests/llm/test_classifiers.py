@@ -99,6 +99,15 @@ class TestToxicity:
         harmless = [row for row, (_, *marks) in zip(rows, truth) if not any(marks)]
         assert picked(clean, "doc_id", "text") == in_order(harmless + odd_rows())
 
+    def test_a_category_that_can_only_be_memorised_is_not_trusted(self, spark):
+        draw = random.Random(2)
+        by_chance = [int(draw.random() < 0.1) for _ in range(600)]
+        docs = corpus(spark, [(n, prose(n, 300, 60_000)) for n in range(600)])
+        known = [(n, label, label) for n, label in enumerate(by_chance)]
+        categories = ("rude", "toxic")
+        chain = toxicity.fit_chain(docs, labels_of(spark, known, *categories), categories, seeds={})
+        assert chain.links[-1].earlier_weights[0] < 0.3
+
     @pytest.mark.parametrize("rows, known", [([], []), (odd_rows(), []), (odd_rows(), [(9000, 0)])])
     def test_nothing_is_toxic_without_toxic_examples(self, spark, rows, known):
         docs = corpus(spark, rows)
