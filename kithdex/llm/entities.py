@@ -30,6 +30,17 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET = r"[\w+/.!$%&*#@-]{7,}[\w+/]={0,2}"
 _SECRET_NAME = r"(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)"
 
+# Words for a street, by where they stand: in English, French, Spanish and German addresses.
+_STREET_AFTER_NAME = "Street|Avenue|Boulevard|Drive|Lane|Road|Ave|Blvd|Rd|St"
+_STREET_AFTER_NUMBER = "(?:rue|avenue|boulevard|chemin)(?: de la| des| de| du)?"
+_STREET_FIRST = "(?:Calle|Avenida|Paseo|Plaza)(?: de la| del| de)?"
+_STREET_ENDING = "straße|strasse|allee|gasse|platz|weg"
+_PLACE = r"\p{Lu}\p{Ll}{1,30}+(?: \p{Lu}\p{Ll}{1,30}+){0,2}"
+
+STREET_WORD = (
+    rf"(?<= )(?:{_STREET_AFTER_NAME})$|(?<= ){_STREET_AFTER_NUMBER}(?= )"
+    rf"|^{_STREET_FIRST}(?= )|(?:{_STREET_ENDING})(?= \d)"
+)
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk-|sk_(?:live|test)_|xox[abp]-"
 
 # What a value of each kind looks like, in order of precedence. Groups repeat a bounded number of
@@ -39,11 +50,16 @@ _SHAPES = {
     rf"[{_LETTER}]{{2,24}}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})",
+    "mac": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
     "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .()-]{0,2}\d){7,13}",
+    "street": rf"(?<!\d\.)\d{{1,5}}"
+    rf"(?: {_PLACE} (?:{_STREET_AFTER_NAME})|,? {_STREET_AFTER_NUMBER} {_PLACE})"
+    rf"|(?:{_STREET_FIRST} {_PLACE},?|\p{{Lu}}\p{{Ll}}{{4,40}}+(?= \d)(?<={_STREET_ENDING}))"
+    r" \d{1,4}(?![.-]\d)",
     "secret": rf"(?:{KEY_PREFIX})(?=[\w-]{{0,64}}[A-Z0-9])[\w-]{{16,}}+",
 }
 # Values that are known by what stands beside them. The cheapest condition comes first in each.

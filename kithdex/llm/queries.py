@@ -5,7 +5,6 @@ toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
 """
 
 import os
-import secrets
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,8 +105,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with surrogates for its personal data. If no key is set, each run draws one."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex()
+    """Each text with surrogates for its personal data. If no key is set, the data gives one."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     return replace_entities(read(spark, data_dir, "documents"), key)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kithdex.llm import spread
 from kithdex.llm.corpus import bind, doc_id, doc_key
-from kithdex.llm.entities import GIVEN_NAMES, KEY_PREFIX, find_entities
+from kithdex.llm.entities import GIVEN_NAMES, KEY_PREFIX, STREET_WORD, find_entities
 from kithdex.plans.scratch import Stage, materialize
 
 # Kinds of lower-case characters, in order of precedence, and the characters that replace each.
@@ -31,7 +31,7 @@ _HEX_ALPHABETS = {"[0-9a-f]": "0123456789abcdef"}
 _GENDERED_ENDING = "(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ης|ας|ου|ová|ova|sk[ia])$"
 # These kinds are the same entity whatever separates their symbols, or whatever their case.
 _PUNCTUATED = ("phone", "card", "ssn", "iban")
-_CASELESS = ("email", "ipv6")
+_CASELESS = ("email", "ipv6", "mac")
 # A format can run out of free values. After this many attempts, each further one lengthens it.
 _ATTEMPTS_IN_FORMAT = 8
 _MOST_ATTEMPTS = 64
@@ -105,6 +105,13 @@ def _ipv4(value: Column, any_width: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), redraw), ".")
 
 
+def _street(address: Column) -> Column:
+    """Another name and house number around the same word for a street."""
+    word = F.regexp_extract(address, STREET_WORD, 0)
+    redrawn = F.overlay(_scrambled(address), word, F.regexp_instr(address, F.lit(STREET_WORD)))
+    return F.regexp_replace(redrawn, r"(?<!\d)0", "1")
+
+
 def _given_name(value: Column, key: str) -> Column:
     """The next name in a keyed cycle through those of the same script and gender."""
     successors = []
@@ -125,10 +132,12 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         "email": _scrambled(word, tail=r"\.[^.]+$"),
         "ipv4": _ipv4(value, any_width=extra > 0),
         "ipv6": hexadecimal,
+        "mac": hexadecimal,
         "iban": bind(_scrambled(number, head="^.."), _with_iban_digits),
         "card": bind(_scrambled(number, head="^."), _with_luhn_digit),
         "ssn": _scrambled(number),
         "phone": _scrambled(number, head=r"^\+(?:[17]|..)"),
+        "street": bind(F.regexp_replace(value, r"\d+", "1" * extra + "$0"), _street),
         "secret": F.when(value.rlike(r"^\p{XDigit}+$"), hexadecimal).otherwise(
             _scrambled(number, head=f"^(?:{KEY_PREFIX})")
         ),
@@ -179,8 +188,10 @@ def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     separators = F.split(mention, "[+0-9A-Z]")
     punctuated = F.zip_with(separators, symbols, lambda sep, symbol: F.concat_ws("", sep, symbol))
     cased = F.zip_with(_characters(mention), symbols, _cased_like)
+    in_capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (
         F.when(kind.isin(*_PUNCTUATED), F.array_join(punctuated, ""))
+        .when(in_capitals, F.upper(surrogate))
         .when(kind.isin(*_CASELESS), F.array_join(cased, ""))
         .otherwise(surrogate)
     )
@@ -200,22 +211,33 @@ def _edited(original: Column, edits: Column) -> Column:
     return F.concat_ws("", opening, F.transform(edits, with_following_gap))
 
 
-def replace_entities(docs: DataFrame, key: str) -> DataFrame:
+def _key_of_corpus() -> Column:
+    """A key that depends on every mention and the text around it, but not on their order."""
+    digest = F.sha2(F.concat_ws("\0", "doc_key.content_hash", "value"), 256)
+    halves = [F.conv(F.substring(digest, start, 16), 16, 10) for start in (1, 17)]
+    return F.concat_ws(":", *(F.sum(half.cast("decimal(28)")) for half in halves))
+
+
+def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Replace the personal data in every row's text. Texts without any, and null, stay as they are.
 
     The same corpus and ``key`` give the same result. Whoever has the key can test guesses of the
-    real values, and it appears in query plans, so guard those as you do the key.
+    real values, and it appears in query plans, so guard those as you do the key. Without a ``key``,
+    one is derived from all the personal data found. Reruns then agree, but any change to that data
+    changes every surrogate, and a corpus with very few values could be guessed as a whole.
 
     Returns ``doc_id``, the new ``text``, ``n_entities`` and ``entities``: the ``kind``, ``start``,
     ``end`` (code points of the old text, from 0, end excluded) and ``surrogate`` of each mention.
     """
-    if not key:
-        raise ValueError("surrogates need a secret key")
+    if key == "":
+        raise ValueError("the key must not be empty")
     kind, value = F.col("kind"), F.col("value")
     mentions = Stage.save(
         find_entities(docs).withColumn("entity", _entity(kind, value)),
         edit_bytes=F.coalesce(F.sum(F.octet_length(value) + _BYTES_PER_EDIT), F.lit(0)),
+        derived_key=_key_of_corpus(),
     )
+    key = key or mentions.measures["derived_key"]
     surrogates = _assign(mentions.rows.select("entity").distinct(), key)
     span = F.struct(
         "kind",

@@ -24,9 +24,15 @@ MENTIONS = [
     ("", "DE00 1234 0000 5678 0000 90", "iban", r"DE\d\d( \d{4}){4} \d\d"),
     ('token = "', "0123456789abcdef" * 2, "secret", r"[0-9a-f]{32}"),
     ("", "sk-MadeUp0000MadeUp0000", "secret", r"sk-([A-Z][a-z]{3}[A-Z][a-z]\d{4}){2}"),
+    ('TOKEN = "', "0123456789ABCDEF" * 2, "secret", r"[0-9A-F]{32}"),
+    ("", "00:00:5E:00:53:AF", "mac", r"[0-9A-F]{2}(:[0-9A-F]{2}){5}"),
+    ("", "27 Old Quill Road", "street", r"[1-9]\d [A-Z][a-z]{2} [A-Z][a-z]{4} Road"),
+    ("", "8, rue de la Plumette", "street", r"[1-9], rue de la [A-Z][a-z]{7}"),
+    ("", "Calle del Plumero, 14", "street", r"Calle del [A-Z][a-z]{6}, [1-9]\d"),
+    ("", "Federkielstraße 120", "street", r"[A-Z][a-z]{8}straße [1-9]\d\d"),
     ("Dr. ", "Quillfeather", "family_name", r"[A-Z][a-z]{11}"),
 ]
-LOOKALIKES = "General Public License 2.0.1, 1.2.3.4.5 on 2020-12-31 at 10:30:15 @x"
+LOOKALIKES = "General Public License 2.0.1, 1.2.3.4.5 on 2020-12-31 at 10:30:15 @x, 3 Road Maps"
 
 
 def rewritten(spark, texts, key="test key"):
@@ -68,6 +74,14 @@ def test_one_entity_in_several_spellings_and_under_several_keys(spark):
     assert rewritten(spark, texts[:1], "other key")[0].text != first
 
 
+def test_without_a_key_reruns_agree_and_other_data_gives_another_key(spark):
+    rows = [(n, f"write to someone{n}@example.org") for n in range(5)]
+    first = picked(replace_entities(corpus(spark, rows)), "doc_id", "text")
+    again = picked(replace_entities(corpus(spark, rows[::-1]).coalesce(1)), "doc_id", "text")
+    fewer = picked(replace_entities(corpus(spark, rows[:-1])), "doc_id", "text")
+    assert first == again and not set(first) & {*rows, *fewer}
+
+
 def test_a_crowded_format_keeps_entities_distinct_and_a_hot_one_consistent(spark):
     real = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
     real += [f"{a}@{b}.io" for a in "aeiou" for b in "aeiou"]
@@ -78,8 +92,9 @@ def test_a_crowded_format_keeps_entities_distinct_and_a_hot_one_consistent(spark
 
 
 @pytest.mark.parametrize("rows", [[], [*odd_rows(), (1, LOOKALIKES)]])
-def test_clean_texts_stay_as_they_are(spark, rows):
-    result = replace_entities(corpus(spark, rows), "test key")
+@pytest.mark.parametrize("key", ["test key", None])
+def test_clean_texts_stay_as_they_are(spark, rows, key):
+    result = replace_entities(corpus(spark, rows), key)
     assert picked(result, *result.columns) == in_order((*row, 0, []) for row in rows)
 
 
