@@ -22,6 +22,7 @@ from kithdex.operators.links import explode_edges
 from kithdex.operators.profiles import latest_profiles
 from kithdex.operators.quality import clean_friend_lists
 from kithdex.plans.ordered import number_rows
+from kithdex.plans.overlap import side_by_side
 from kithdex.plans.scratch import materialize
 from kithdex.sources import layouts
 from kithdex.sources.parsers import good_lines
@@ -51,6 +52,13 @@ class _Report:
         lines = good_lines(self.intake.profile_lines(path, ["dob_raw"]))
         return latest_profiles(lines, ["dob_raw"], self.intake.reading_order)
 
+    def lists_and_dates(self, friends_path: str, profiles_path: str) -> list[DataFrame]:
+        return side_by_side(
+            self._output.spark,
+            lambda: self.friend_lists(friends_path),
+            lambda: self.birth_dates(profiles_path),
+        )
+
     def _finish(self) -> None:
         self.intake.write_quarantine(self._output)
         self._output.mark_complete()
@@ -122,8 +130,8 @@ def shared_friend_birthdates(
 ) -> None:
     """List the birth dates on both friend lists of every linked pair, and count the recent ones."""
     report = _Report(spark, output_path, options, intake)
-    links = explode_edges(report.friend_lists(friends_path))
-    profiles = report.birth_dates(profiles_path)
+    lists, profiles = report.lists_and_dates(friends_path, profiles_path)
+    links = explode_edges(lists)
     pairs = birthdates.shared_friend_birthdates(links, profiles, after_year, match_on)
     report.publish_costly(layouts.format_birthdate_report(pairs))
 
@@ -143,12 +151,9 @@ def youngest_friend_age(
     Friends without a valid birth date are skipped, or fail a strict run.
     """
     report = _Report(spark, output_path, options, intake)
-    ages = birthdates.youngest_friend_age(
-        report.friend_lists(friends_path),
-        report.birth_dates(profiles_path),
-        as_of,
-        on_missing="error" if options.strict else "skip",
-    )
+    lists, profiles = report.lists_and_dates(friends_path, profiles_path)
+    on_missing = "error" if options.strict else "skip"
+    ages = birthdates.youngest_friend_age(lists, profiles, as_of, on_missing)
     if options.strict:
         # Computing the ages first makes a failure come before the output folder exists.
         try:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from kithdex.functions.dates import birth_year
 from kithdex.functions.formats import MISSING
-from kithdex.operators.links import LINK, PAIR, explode_edges, links_of
-from kithdex.operators.mutual import intersect_lists, linked_pairs, shared_entries
+from kithdex.operators.links import PAIR, explode_edges
+from kithdex.operators.mutual import intersect_lists, pairs_and_lists, shared_entries
 from kithdex.operators.profiles import as_friends, compute_ages
 from kithdex.plans.ordered import collected_in_order
-from kithdex.plans.sets import SetTable
+from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys, lookup
 
 # Births after this year are counted unless the caller names another.
@@ -39,7 +39,9 @@ def attach_ages(edges: DataFrame, ages: DataFrame, on_missing: OnMissing = "erro
     """Add the ``age`` of each ``friend_id``. An unknown age fails the query, or is skipped."""
     if on_missing not in ("error", "skip"):
         raise ValueError(f"on_missing must be 'error' or 'skip', not {on_missing!r}")
-    aged = lookup(edges, as_friends(ages.select("user_id", "age")), "friend_id", "left")
+    # Unless the ages are saved, Spark may defer working them out and then do so for every link.
+    known = materialize(as_friends(ages.select("user_id", "age")))
+    aged = lookup(edges, known, "friend_id", "left")
     if on_missing == "skip":
         return aged.where(F.col("age").isNotNull()).select(*edges.columns, "age")
     complaint = F.format_string("friend %d has no valid birth date", "friend_id")
@@ -90,18 +92,18 @@ def _then_nulls(known: Column, n_unknown: Column) -> Column:
     return F.concat(known, F.array_repeat(F.lit(None).cast("string"), n_unknown.cast("int")))
 
 
-def _dates_on_both_lists(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    links = links_of(pairs).select(LINK)
-    dated = attach_birthdates(links, profiles)
-    entries = dated.select("user_id", F.coalesce("dob_raw", F.lit(MISSING)).alias("dob_raw"))
-    shared = intersect_lists(pairs, SetTable(entries, "user_id", "dob_raw", sized_like=links))
+def _dates_on_both_lists(links: DataFrame, profiles: DataFrame) -> DataFrame:
+    def dates_of(listed: DataFrame) -> DataFrame:
+        dated = attach_birthdates(listed, profiles)
+        return dated.select("user_id", F.coalesce("dob_raw", F.lit(MISSING)).alias("dob_raw"))
+
+    shared = intersect_lists(*pairs_and_lists(links, dates_of))
     dates = _then_nulls(F.array_remove("shared", MISSING), F.array_contains("shared", MISSING))
     return shared.select(*PAIR, dates.alias("birthdates"))
 
 
-def _dates_of_mutual_friends(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    links = links_of(pairs)
-    lists = SetTable(links, *LINK)
+def _dates_of_mutual_friends(links: DataFrame, profiles: DataFrame) -> DataFrame:
+    pairs, lists = pairs_and_lists(links)
     mutual = shared_entries(pairs, lists, "friend_id")
     dated = attach_birthdates(mutual, profiles, HotKeys.find(links, "friend_id"))
     rows = dated.unionByName(pairs.select(PAIR), allowMissingColumns=True).withColumn(
@@ -127,4 +129,4 @@ def shared_friend_birthdates(
     matchers = {"value": _dates_on_both_lists, "id": _dates_of_mutual_friends}
     if match_on not in matchers:
         raise ValueError(f"match_on must be 'value' or 'id', not {match_on!r}")
-    return count_born_after(matchers[match_on](linked_pairs(links), profiles), after_year)
+    return count_born_after(matchers[match_on](links, profiles), after_year)

@@ -4,6 +4,8 @@ Lists are taken as written: a mutual friend need not list anyone back. Only user
 other are compared; one-sided pairs and self pairs are reported with nothing in common.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ from kithdex.operators.links import (
     select_pairs,
     usable_links,
 )
+from kithdex.plans.overlap import side_by_side
 from kithdex.plans.scratch import materialize
 from kithdex.plans.sets import SetTable
-from kithdex.plans.skew import lookup
+from kithdex.plans.skew import HotKeys, lookup
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
@@ -30,6 +33,25 @@ def linked_pairs(links: DataFrame) -> DataFrame:
     return materialize(canonical_pairs(links).drop("n_entries"))
 
 
+def pairs_and_lists(
+    links: DataFrame, entries_of: Callable[[DataFrame], DataFrame] = lambda links: links
+) -> tuple[DataFrame, SetTable]:
+    """The linked pairs and every user's list. Each is made from its own scan of ``links``.
+
+    ``entries_of`` may replace the friend of each link by another value to stand on the list.
+    """
+    links = usable_links(links)
+
+    def pack() -> SetTable:
+        # Copies of one link cannot be salted apart, so very many of them are dropped first.
+        listed = materialize(links.distinct()) if HotKeys.find(links, LINK) else links
+        entries = entries_of(listed)
+        return SetTable(entries, *entries.columns, sized_like=listed)
+
+    pairs, lists = side_by_side(links.sparkSession, lambda: linked_pairs(links), pack)
+    return pairs, lists
+
+
 def shared_entries(pairs: DataFrame, lists: SetTable, name: str) -> DataFrame:
     """One row per reciprocal pair and value on both its lists. No row of this form is large."""
     return lists.shared_members(pairs.where(is_reciprocal()).select(PAIR), *PAIR, name)
@@ -48,9 +70,9 @@ def _mutual_friends_of(wanted: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """The ascending ``mutual_friends`` of every linked pair, or of those that are requested."""
-    pairs = linked_pairs(links)
     if requests is None:
-        return intersect_lists(pairs, SetTable(links_of(pairs), *LINK), "mutual_friends")
+        return intersect_lists(*pairs_and_lists(links), "mutual_friends")
+    pairs = linked_pairs(links)
     return _mutual_friends_of(materialize(select_pairs(pairs, requests)), pairs)
 
 
@@ -81,8 +103,7 @@ def answer_requests(links: DataFrame, requests: DataFrame) -> DataFrame:
 
 def mutual_friend_rows(links: DataFrame) -> DataFrame:
     """One row per linked pair and mutual ``friend_id``, the form that suits even two hubs."""
-    pairs = linked_pairs(links)
-    return shared_entries(pairs, SetTable(links_of(pairs), *LINK), "friend_id")
+    return shared_entries(*pairs_and_lists(links), "friend_id")
 
 
 def pair_neighborhoods(links: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kithdex.operators.index import hot_tokens, tokenize
 from kithdex.operators.vocabulary import non_empty_tokens
+from kithdex.plans.overlap import side_by_side
 from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys, lookup
@@ -30,8 +31,12 @@ def search_then_number(lines: DataFrame, search: Callable[[DataFrame], DataFrame
     Numbering the lines first would shuffle all their text.
     """
     position = F.struct(*POSITION)
-    found = search(lines.select(position.alias("line_no"), "line"))
-    numbers = number_lines(lines.select(POSITION)).select("line_no", position.alias("position"))
+    found, numbered = side_by_side(
+        lines.sparkSession,
+        lambda: search(lines.select(position.alias("line_no"), "line")),
+        lambda: number_lines(lines.select(POSITION)),
+    )
+    numbers = numbered.select("line_no", position.alias("position"))
     placed = found.withColumnRenamed("line_no", "position")
     return placed.join(numbers, "position").select(found.columns)
 
@@ -116,15 +121,16 @@ def _bm25_weights(
 ) -> DataFrame:
     """What each searched ``token`` adds to the ``score`` of each line that holds it, saved."""
     tokens = non_empty_tokens(F.col("line"))
-    n_lines, mean_length = lines.agg(F.count("*"), F.avg(F.size(tokens))).first()
+    totals = lines.agg(F.count("*"), F.avg(F.size(tokens)))
     occurrences = lines.select("line_no", F.size(tokens).alias("length"), "line").select(
         "line_no", "length", F.explode(tokens).alias("token")
     )
-    hits = materialize(
-        _occurrences_of(terms, occurrences, hot)
-        .groupBy("line_no", "length", "token")
-        .agg(F.count("*").alias("frequency"))
-    )
+
+    def count_hits() -> DataFrame:
+        by_line = _occurrences_of(terms, occurrences, hot).groupBy("line_no", "length", "token")
+        return materialize(by_line.agg(F.count("*").alias("frequency")))
+
+    hits, (n_lines, mean_length) = side_by_side(lines.sparkSession, count_hits, totals.first)
     n_holding, frequency = F.count("*"), F.col("frequency")
     rarity = F.log(1 + (n_lines - n_holding + 0.5) / (n_holding + 0.5))
     rarities = hits.groupBy("token").agg(rarity.alias("rarity"))

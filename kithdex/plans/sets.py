@@ -42,6 +42,10 @@ def explode_common(rows: DataFrame, first: str, second: str, name: str) -> DataF
     )
 
 
+def _whole_page() -> Column:
+    return F.lit(_WHOLE).cast("bigint").alias("_page")
+
+
 def _for_each_page(rows: DataFrame) -> DataFrame:
     """Replace ``_n_pages`` by a row per ``_page``. Counting in runs keeps the arrays short."""
     n_pages, start = F.col("_n_pages"), F.col("_start")
@@ -102,41 +106,42 @@ class SetTable:
 
     def _with_literal_size(self, rows: DataFrame, owner: str, name: str) -> DataFrame:
         sizes = [F.when(F.col(owner) == known, n) for known, n in self._literal_sizes.items()]
-        return rows.withColumn(name, F.coalesce(*sizes, F.lit(None).cast("bigint")))
+        return rows.withColumn(name, F.coalesce(*sizes, F.lit(0).cast("bigint")))
 
     def _with_size(self, pairs: DataFrame, owner: str, name: str, hot: HotKeys) -> DataFrame:
+        """Add the recorded size of the owner's set, or 0 if it was too small to record."""
         if self._sizes is None:
             return self._with_literal_size(pairs, owner, name)
-        whole = F.lit(_WHOLE).cast("bigint").alias("_page")
+        whole = _whole_page()
         sizes = self._sizes.select(F.col("_owner").alias(owner), whole, F.col("_size").alias(name))
-        return hot.join(pairs.select("*", whole), sizes, [owner, "_page"], "left").drop("_page")
+        sized = hot.join(pairs.select("*", whole), sizes, [owner, "_page"], "left")
+        return sized.drop("_page").fillna(0, [name])
 
     def _with_sizes(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
         sized = self._with_size(pairs, first, "_first_size", hot)
         return self._with_size(sized, second, "_second_size", hot)
 
-    def _smaller_pages(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
-        """The pages of each pair's smaller set, with the ``_larger`` owner and its ``_size``."""
+    def _by_size(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
+        """Add the smaller set's ``_owner`` and ``_n_pages``, and the ``_larger`` one's size."""
         sized = self._with_sizes(pairs, first, second, hot)
-        ends = [
-            F.struct(F.col(size).alias("size"), F.col(owner).alias("owner"))
-            for size, owner in [("_first_size", first), ("_second_size", second)]
-        ]
-        smaller, larger = F.least(*ends), F.greatest(*ends)
-        owners = sized.select(
+        ascending = F.col("_first_size") <= F.col("_second_size")
+        return sized.select(
             *pairs.columns,
-            smaller["owner"].alias("_owner"),
-            self._n_pages(smaller["size"]).alias("_n_pages"),
-            larger["owner"].alias("_larger"),
-            larger["size"].alias("_size"),
+            F.when(ascending, F.col(first)).otherwise(F.col(second)).alias("_owner"),
+            self._n_pages(F.least("_first_size", "_second_size")).alias("_n_pages"),
+            F.when(ascending, F.col(second)).otherwise(F.col(first)).alias("_larger"),
+            F.greatest("_first_size", "_second_size").alias("_size"),
         )
-        return hot.join(_for_each_page(owners), self._pages, _PAGE_KEY)
+
+    def _smaller_pages(self, by_size: DataFrame, hot: HotKeys) -> DataFrame:
+        """One row for each page of a pair's smaller set, with its ``_members``."""
+        return hot.join(_for_each_page(by_size), self._pages, _PAGE_KEY)
 
     def _probes(self, pairs: DataFrame, first: str, second: str, hot: HotKeys) -> DataFrame:
         """Each pair's smaller set, split up and addressed to pages of its larger set."""
         is_paged = F.col("_size") > self._inline
         return (
-            self._smaller_pages(pairs, first, second, hot)
+            self._smaller_pages(self._by_size(pairs, first, second, hot), hot)
             .withColumn("_member", F.explode_outer(F.when(is_paged, F.col("_members"))))
             .select(
                 *pairs.columns,
@@ -153,19 +158,14 @@ class SetTable:
 
         return HotKeys.find(pairs, _PAGE_KEY, pages_visited)
 
-    def _shared_members(
-        self, pairs: DataFrame, first: str, second: str, name: str, hot: HotKeys
-    ) -> DataFrame:
-        found = hot.join(self._probes(pairs, first, second, hot), self._pages, _PAGE_KEY)
-        return explode_common(found, "_sought", "_members", name).select(*pairs.columns, name)
-
     def shared_members(self, pairs: DataFrame, first: str, second: str, name: str) -> DataFrame:
         """One row per row of ``pairs`` and member of both owners' sets, which is called ``name``.
 
         ``pairs`` is scanned more than once, so materialize it if it is costly.
         """
         hot = self._hot_pages(pairs, first, second)
-        return self._shared_members(pairs, first, second, name, hot)
+        found = hot.join(self._probes(pairs, first, second, hot), self._pages, _PAGE_KEY)
+        return explode_common(found, "_sought", "_members", name).select(*pairs.columns, name)
 
     def hot_pairs(self, pairs: DataFrame, first: str, second: str) -> HotKeys:
         """Those of distinct ``pairs`` that may share too many members for one task."""
@@ -185,21 +185,28 @@ class SetTable:
         key = [first, second]
         pairs = pairs.select(key)
         hot = self._hot_pages(pairs, first, second)
-        is_paged = F.coalesce("_size", F.lit(0)) > self._inline
-        probes = (
-            self._smaller_pages(pairs, first, second, hot)
-            .where(~is_paged)
-            .select(*key, "_larger", "_page", "_members")
-            .toDF(*key, *_PAGE_KEY, "_sought")
+        by_size = self._by_size(pairs, first, second, hot)
+        is_paged, larger = F.col("_size") > self._inline, F.col("_larger").alias("_owner")
+        whole = by_size.where(~is_paged).select(*key, "_larger", "_owner", _whole_page())
+        probes = hot.join(whole, self._pages, _PAGE_KEY).select(
+            *key, larger, "_page", F.col("_members").alias("_sought")
         )
         shared = F.sort_array(F.array_intersect("_members", "_sought")).alias(name)
         ordinary = hot.join(probes, self._pages, _PAGE_KEY).select(*key, shared)
         if not self._may_have_pages:
             return ordinary
-        sized = self._with_sizes(pairs, first, second, hot)
-        paged = sized.where(F.greatest("_first_size", "_second_size") > self._inline).select(key)
-        members = self._shared_members(paged, first, second, name, hot)
-        rows = members.unionByName(paged, allowMissingColumns=True)
+        paged = by_size.where(is_paged)
+        sought = (
+            self._smaller_pages(paged, hot)
+            .select(*key, larger, "_size", F.explode("_members").alias(name))
+            .select(*key, name, "_owner", self._page_of(F.col(name), F.col("_size")).alias("_page"))
+        )
+        members = (
+            hot.join(sought, self._pages, _PAGE_KEY)
+            .where(F.array_contains("_members", F.col(name)))
+            .select(*key, name)
+        )
+        rows = members.union(paged.select(*key, F.lit(None)))
         regrouped = collected_in_order(rows, key, name, hot=self.hot_pairs(pairs, first, second))
         return ordinary.union(regrouped.select(*key, "items"))
 
@@ -210,7 +217,8 @@ class SetTable:
 
         A large set is listed only if the other one is about as large, or larger.
         """
-        pages = self._smaller_pages(pairs, first, second, self._hot_pages(pairs, first, second))
+        hot = self._hot_pages(pairs, first, second)
+        pages = self._smaller_pages(self._by_size(pairs, first, second, hot), hot)
         return pages.select(
             *pairs.columns, F.explode("_members").alias(name), F.col("_larger").alias(other)
         )

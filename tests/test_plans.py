@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import accumulate, combinations
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -10,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithdex.errors import ScratchFolderError
+from kithdex.operators.mutual import mutual_friends
 from kithdex.plans import ordered, ranking
+from kithdex.plans.overlap import side_by_side
 from kithdex.plans.pairing import Memberships
 from kithdex.plans.scratch import Stage, materialize, scratch_folder, scratch_scope
 from kithdex.plans.sets import SetTable
@@ -111,6 +114,13 @@ def test_what_two_hubs_share_is_sorted_in_slices(spark):
     assert rows_of(table.intersections(pairs, "a", "b", "shared")) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_link_that_fills_most_of_the_table_counts_once(spark):
+    rows = [(1, 3)] * 500 + [(1, 2), (2, 1), (2, 3), (2, None)]
+    links = spark.createDataFrame(rows, "user_id LONG, friend_id LONG")
+    assert rows_of(mutual_friends(links)) == [(1, 2, [3]), (1, 3, []), (2, 3, [])]
+
+
 def test_found_lines_are_numbered_without_reading_their_text_again(spark, odd_dir, capsys):
     records.boolean_search(spark, odd_dir).explain("formatted")
     assert "line:string" not in capsys.readouterr().out
@@ -137,6 +147,40 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_steps_side_by_side_stay_in_the_callers_scope_and_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with scratch_scope(spark):
+            folder, group = side_by_side(
+                spark,
+                lambda: folder_of(materialize(spark.range(3))),
+                lambda: context.getLocalProperty("spark.jobGroup.id"),
+            )
+            assert folder.exists()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert group == "nightly" and not folder.exists()
+
+
+def test_steps_side_by_side_do_not_share_their_properties(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2, timeout=60)
+
+    def step(name: str) -> str:
+        context.setLocalProperty("step", name)
+        both_have_set.wait()
+        return context.getLocalProperty("step")
+
+    assert side_by_side(spark, lambda: step("a"), lambda: step("b")) == ["a", "b"]
+
+
+def test_a_failing_step_raises_after_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/work"})
