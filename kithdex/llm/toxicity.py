@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from kithdex.llm import batches, training
 from kithdex.llm.corpus import doc_id
-from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import Stage
 
 # Words that tell which kind of abuse a text is, once a label has said that it is toxic.
@@ -180,7 +179,7 @@ def _telling_features(
     def surprise(seen: Column, expected_share: float) -> Column:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected_share))
 
-    telling = (
+    telling = Stage.save(
         batches.map_texts(examples, ["is_toxic", "fold"], _all_features, "features ARRAY<BIGINT>")
         .select("is_toxic", "fold", F.explode("features").alias("feature"))
         .groupBy("feature")
@@ -194,7 +193,10 @@ def _telling_features(
         )
         .where((F.col("scale") >= _LEAST_SCALE) & (F.col("evidence") >= _LEAST_EVIDENCE))
     )
-    chosen = top_per_group(telling, "fold", [F.desc("evidence"), "feature"], max_features).toArrow()
+    by_fold = (telling.rows.where(F.col("fold") == fold) for fold in range(n_folds + 1))
+    best = (rows.orderBy(F.desc("evidence"), "feature").limit(max_features) for rows in by_fold)
+    chosen = pa.concat_tables([rows.toArrow() for rows in best])
+    telling.discard()
     features, columns = np.unique(chosen["feature"].to_numpy(), return_inverse=True)
     scales = np.zeros((n_folds + 1, len(features)))
     scales[chosen["fold"].to_numpy(), columns] = chosen["scale"].to_numpy()
@@ -286,7 +288,9 @@ def fit_chain(
     else:
         links = [_Link(np.zeros(0), np.zeros(place), 0.0) for place in range(len(names))]
     examples.discard()
-    return ToxicityChain(names, features, tuple(links))
+    used = scales[-1] > 0
+    narrowed = (replace(link, word_weights=link.word_weights[used]) for link in links)
+    return ToxicityChain(names, features[used], tuple(narrowed))
 
 
 def _with_chain(docs: DataFrame, carried: list[Column], chain: ToxicityChain) -> DataFrame:
