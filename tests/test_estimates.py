@@ -161,6 +161,26 @@ def test_walks_suggest_strangers_of_high_personalised_pagerank(spark, data_dir):
     assert furthest > 2
 
 
+def test_walks_find_the_top_ten_of_users_with_many_friends(spark, medium_dir):
+    friends = friends_in(medium_dir)
+    users, matrix = brute_force.adjacency_matrix(friends)
+    degrees = matrix.sum(axis=1)
+    popular = np.flatnonzero(degrees > 40)
+    step, restart = matrix / degrees[:, None], walks.DEFAULT_RESTART
+    exact = starts = np.eye(len(users))[popular]
+    for _ in range(100):
+        exact = restart * starts + (1 - restart) * exact @ step
+    exact[(starts + matrix[popular]) > 0] = 0
+
+    found = network.random_walk_suggestions(spark, medium_dir).collect()
+    in_top_ten = []
+    for place, ranks in zip(popular, exact):
+        best = {users[other] for other in np.flatnonzero(ranks >= np.sort(ranks)[-10] - 1e-12)}
+        in_top_ten += [row.candidate_id in best for row in found if row.user_id == users[place]]
+    assert len(in_top_ten) == 10 * len(popular)
+    assert np.mean(in_top_ten) > 0.8
+
+
 def test_users_whose_walks_meet_nobody_get_the_nearest_strangers(spark, odd_dir):
     friends = friends_in(odd_dir)
     found = walks.random_walk_suggestions(friend_graph(spark, odd_dir), tolerance=0.9).collect()
