@@ -25,6 +25,8 @@ _SYMBOL = f"{_LETTER}0-9"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _FAMILY = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Herr|Frau"
+_PARTICLE = "al|bin|da|de|del|della|den|der|di|dos|du|la|las|le|los|ten|ter|van|von|zu"
+_CAPITALISED = r"\p{Lu}(?:[\p{Lu}\p{Ll}\p{M}]|['’-]\p{Lu})++"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET = r"[\w+/.!$%&*#@-]{7,}[\w+/]={0,2}"
@@ -65,37 +67,55 @@ _SHAPES = {
 # Values that are known by what stands beside them. The cheapest condition comes first in each.
 _IN_CONTEXT = (
     rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{_GIVEN})(?= {_FAMILY}(?![{_SYMBOL}]))",
-    rf"(?=\p{{Lu}})(?:(?<=\G )(?<=(?:{_GIVEN}) )|(?<=(?<![{_SYMBOL}])(?:{_TITLE}) )){_FAMILY}",
+    rf"(?=\p{{Lu}})(?<=\G )(?<=(?:{_GIVEN}) )(?={_FAMILY}(?![{_SYMBOL}])){_CAPITALISED}",
     rf"""(?<=["'=:]|[=:] )(?<={_SECRET_NAME}["']? ?[=:] ?["']?){_SECRET}""",
 )
 _NAME_KINDS = {"given_name": _GIVEN, "family_name": _FAMILY}
 _OPENING = f"(?<![{_SYMBOL}])(?:{'|'.join([*_SHAPES.values(), *_IN_CONTEXT])}"
 _CLOSING = f")(?![{_SYMBOL}])"
+# A title and the whole run of capitalised words after it, with any initials and particles among
+# them. The run ends before another title, or a value of another kind.
+_TITLED = (
+    rf"(?:{_TITLE})(?: (?:\p{{Lu}}(?:\.[ -]?| )|(?:{_PARTICLE})[ -]|d['’])*+"
+    rf"(?!(?:{_TITLE}) \p{{Lu}}|(?:{'|'.join(_SHAPES.values())})(?![{_SYMBOL}]))"
+    rf"{_CAPITALISED}(?![{_SYMBOL}]))++"
+)
 
 
-def _kind(value: Column) -> Column:
+def _kind(value: Column, is_name: Column) -> Column:
     shapes = (_SHAPES | _NAME_KINDS).items()
     by_shape = [F.when(value.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes]
-    return F.coalesce(*by_shape, F.lit("secret"))
+    return F.coalesce(*by_shape, F.when(is_name, "family_name"), F.lit("secret"))
+
+
+def _names(text: Column) -> Column:
+    """The distinct words of the names in a text, each before any that is a beginning of it."""
+    found = F.regexp_extract_all(text, F.lit(_OPENING + _CLOSING), 0)
+    runs = F.regexp_extract_all(text, F.lit(f"(?<![{_SYMBOL}]){_TITLED}"), 0)
+    # Each run gets a line, so that its title is the only word at the start of one.
+    word = rf"(?<=[ .'’-]){_CAPITALISED}"
+    titled = F.regexp_extract_all(F.array_join(runs, "\n"), F.lit(word), 0)
+    listed = F.filter(found, lambda value: value.rlike(f"^{_FAMILY}(?:['’-]{_CAPITALISED})?$"))
+    return F.sort_array(F.array_union(listed, titled), asc=False)
 
 
 def _matches(text: Column) -> Column:
     """Each ``value`` found, after its ``gap``. A name found once is found wherever it recurs."""
-    found = F.regexp_extract_all(text, F.lit(_OPENING + _CLOSING), 0)
-    names = F.filter(F.array_distinct(found), lambda value: value.rlike(f"^{_FAMILY}$"))
-    with_names = F.concat(F.concat_ws("|", F.lit(_OPENING), names), F.lit(_CLOSING))
-    return bind(
-        with_names,
-        lambda pattern: F.zip_with(
+
+    def with_names(names: Column) -> Column:
+        pattern = F.concat(F.concat_ws("|", F.lit(_OPENING), names), F.lit(_CLOSING))
+        return F.zip_with(
             F.split(text, pattern),
             F.regexp_extract_all(text, pattern, 0),
             lambda gap, value: F.struct(
                 F.length(gap).alias("gap"),
                 F.octet_length(gap).alias("gap_bytes"),
                 value.alias("value"),
+                F.array_contains(names, value).alias("is_name"),
             ),
-        ),
-    )
+        )
+
+    return bind(_names(text), with_names)
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -111,7 +131,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
     text = F.make_valid_utf8("text")
     return (
-        docs.where(text.rlike(_OPENING + _CLOSING))
+        docs.where(text.rlike(f"{_OPENING}|{_TITLED}{_CLOSING}"))
         .select(doc_id(), doc_key(), F.posexplode(_matches(text)).alias("place", "match"))
         .select("doc_id", "doc_key", "place", "match.*")
         .where("value IS NOT NULL")
@@ -119,7 +139,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
         .select(
             "doc_id",
             "doc_key",
-            _kind(F.col("value")).alias("kind"),
+            _kind(F.col("value"), F.col("is_name")).alias("kind"),
             "value",
             start("gap", F.length("value")).alias("start"),
             start("gap_bytes", F.octet_length("value")).alias("start_byte"),

@@ -66,6 +66,26 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[А-Я][а-я]{2}ова [А-Я][а-я]{2}ов", f"{cyrillic[1]} {cyrillic[4]}")
 
 
+def test_the_whole_name_after_a_title_is_replaced(spark):
+    # Made-up people, and the values that must be replaced in each text.
+    cases = {
+        "Dr. Kevin Vexley came. Then Vexley left": ["Kevin", "Vexley", "Vexley"],
+        "Mr. Kevin DeVex and DeVex": ["Kevin", "DeVex", "DeVex"],
+        "Prof. Dr. Anna Zoë Quill Quill-Vex-Orm's cat": ["Anna", "Zoë", "Quill", "Quill-Vex-Orm"],
+        "Dr. J. R. Vexley": ["Vexley"],
+        "Mrs. Thảo Vễxley met Anna Quễll": ["Thảo", "Vễxley", "Anna", "Quễll"],
+        "Mme Odile de la PLUMETTE": ["Odile", "PLUMETTE"],
+        "Herr Kevin Vexley Federkielstraße 120": ["Kevin", "Vexley", "Federkielstraße 120"],
+        "Ms." + " Quill" * 5000 + " Orm": ["Quill"] * 5000 + ["Orm"],
+    }
+    rows = rewritten(spark, cases)
+    for (text, values), row in zip(cases.items(), rows):
+        assert [text[entity.start : entity.end] for entity in row.entities] == values
+        assert not any(value in row.text for value in values)
+    for _, surname, again in (row.entities for row in rows[:2]):
+        assert surname.surrogate == again.surrogate and again.kind == "family_name"
+
+
 def test_one_entity_in_several_spellings_and_under_several_keys(spark):
     texts = ["4111 1111 1111 1111 al@example.org", "4111111111111111 AL@EXAMPLE.ORG"]
     first, second = (row.text for row in rewritten(spark, texts))
