@@ -22,9 +22,10 @@ from kithdex.llm import batches, training
 from kithdex.llm.corpus import doc_id
 from kithdex.plans.scratch import Stage
 
-# Words that tell which kind of abuse a text is, once a label has said that it is toxic.
+# Words that tell which kind of abuse a text is, once a label has said that it is toxic. They are
+# English, and none may be an everyday word of another language, as "die" is in German.
 SEED_WORDS = {
-    "threat": ("die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("hurt", "kill", "murder", "shoot", "stab"),
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
     "dehumanising": ("filth", "garbage", "parasite", "scum", "subhuman", "trash", "vermin"),
     "contempt": ("despicable", "disgusting", "pathetic", "useless", "vile", "worthless"),
@@ -206,18 +207,23 @@ def _telling_features(
 def _examples(
     labelled: DataFrame, categories: Sequence[str], seeds: Mapping[str, Sequence[str]], n_folds: int
 ) -> Stage:
-    """Each distinct text once, so that no copy lies in another fold, with all of its labels."""
+    """Each distinct text once, so that no copy lies in another fold, with all of its labels.
+
+    The seeded labels of a toxic text without any seed word are unknown, and given as NaN.
+    """
     is_toxic = F.array_max(F.array(*categories)) == 1
     seeded = [
         (is_toxic & F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b"))
         for words in seeds.values()
     ]
+    unknown = is_toxic & ~F.array_contains(F.array(F.lit(False), *seeded), True)
+    kinds = [F.when(unknown, np.nan).otherwise(label.cast("double")) for label in seeded]
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("text")).orderBy("doc_id"))
     examples = labelled.select(
         "doc_id",
         "text",
         is_toxic.alias("is_toxic"),
-        F.array(*(label.cast("double") for label in seeded), *categories).alias("labels"),
+        F.array(*kinds, *categories).alias("labels"),
         F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"),
         copy_no.alias("copy_no"),
     )
@@ -249,11 +255,13 @@ def _fit_links(
 ) -> list[_Link]:
     links, earlier = [], np.empty((len(labels), 0))
     for targets in labels.T:
-        links.append(_Link.fit(words, earlier, targets, scales[-1]))
+        known = ~np.isnan(targets)
+        links.append(_Link.fit(words.only(known), earlier[known], targets[known], scales[-1]))
         out_of_fold = np.empty(len(labels))
         for fold, fold_scales in enumerate(scales[:-1]):
             unseen = folds == fold
-            link = _Link.fit(words.only(~unseen), earlier[~unseen], targets[~unseen], fold_scales)
+            seen = known & ~unseen
+            link = _Link.fit(words.only(seen), earlier[seen], targets[seen], fold_scales)
             out_of_fold[unseen] = link.margins(words.only(unseen), earlier[unseen])
         earlier = np.c_[earlier, training.sigmoid(out_of_fold)]
     return links
@@ -274,6 +282,8 @@ def fit_chain(
     ``labels`` has ``doc_id`` and a 0/1 column for each of ``categories``, in chain order. Each of
     ``seeds`` adds a category before those: a toxic text belongs to it if it has one of its words.
     That makes a chain of a single yes-or-no label; pass ``{}`` if all categories are labelled.
+    A toxic text without any seed word is of unknown kind, so those categories do not learn from it.
+    They hold only for the languages of the seeds: by default, English.
 
     Ids that are null, or whose labels are null or in conflict, are not learned from. Without any
     example, all probabilities are one half.

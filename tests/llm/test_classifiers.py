@@ -99,6 +99,16 @@ class TestToxicity:
         harmless = [row for row, (_, *marks) in zip(rows, truth) if not any(marks)]
         assert picked(clean, "doc_id", "text") == in_order(harmless + odd_rows())
 
+    def test_texts_in_another_language_do_not_mislead_the_seeded_categories(self, spark):
+        # Made-up abuse: "grumbel" is an insult that only some texts use beside an English one.
+        endings = [" idiot grumbel"] + [" die grumbel"] * 3 + [" die"] * 2 + [""] * 4
+        docs = corpus(spark, [(n, prose(n, 40, 200) + endings[n % 10]) for n in range(500)])
+        labels = labels_of(spark, [(n, int(n % 10 < 4)) for n in range(500)], "toxic")
+        chain = toxicity.fit_chain(docs, labels)
+        (scores,) = chain.probabilities(pa.array([prose(500, 40, 200) + " die grumbel" * 3]))
+        found = {name for name, score in zip(chain.categories, scores) if score > 0.5}
+        assert found == {"insult", "toxic"}
+
     def test_a_category_that_can_only_be_memorised_is_not_trusted(self, spark):
         draw = random.Random(2)
         by_chance = [int(draw.random() < 0.1) for _ in range(600)]
