@@ -1,7 +1,7 @@
 """History on disk, of which a batch reads only what concerns it.
 
-Rows lie in *cells*: one per UTC day and bucket of a key. Each day is a folder, sorted by cell. A
-batch opens the days that it touches, and Parquet statistics skip the other buckets of those days.
+Rows lie in *cells*: one per UTC day and bucket of a key. Each day is a partition, sorted by cell.
+Spark prunes the days that a batch does not touch, and Parquet statistics skip the other buckets.
 """
 
 from collections.abc import Collection
@@ -36,6 +36,10 @@ def cells_around(rows: DataFrame, n_days: int = 0) -> set[int]:
     return {cell + shift * _BUCKETS for cell in touched for shift in range(-n_days, n_days + 1)}
 
 
+def _among(column: str, values: Collection[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, values))})")
+
+
 class History(BatchTable):
     """A table whose rows have a ``cell``."""
 
@@ -46,7 +50,11 @@ class History(BatchTable):
 
     def read_cells(self, cells: Collection[int], through: int) -> DataFrame:
         """The rows of some cells, as they stood after batch ``through``."""
-        days = {f"on_day={cell // _BUCKETS}" for cell in cells}
-        parts = self._parts(0, through)
-        rows = self._scan([part / name for part in parts for name in part.names() if name in days])
-        return self._merged(rows.where(f"cell IN ({', '.join(map(str, cells)) or 'NULL'})"))
+        paths = [part.path for part in self._parts(0, through)]
+        if not (paths and cells):
+            return self._merged(self._scan([]))
+        reader = self.folder.spark.read.schema(f"{self.schema}, on_day BIGINT")
+        # Each part is the root of its own partitions, which one scan accepts only with this option.
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+        wanted = _among("on_day", {cell // _BUCKETS for cell in cells}) & _among("cell", cells)
+        return self._merged(rows.where(wanted).drop("on_day"))

@@ -159,6 +159,31 @@ def test_copies_of_an_event_are_combined_before_they_are_shuffled(
     assert rows_of(result.drop("hour_start")) == [(1, 0, 0)]
 
 
+def scanned_files(rows) -> list[str]:
+    """The files that tasks would open. ``inputFiles`` also lists those of pruned partitions."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    return [
+        file.urlEncodedPath()
+        for scan in scans
+        if scan.getClass().getSimpleName() == "FileSourceScanExec"
+        for task in scan.inputRDD().partitions()
+        for file in task.files()
+    ]
+
+
+def test_history_is_pruned_by_a_partition_filter(spark, tmp_path):
+    history = History(Folder(spark, str(tmp_path)), "cell BIGINT", fan_in=3)
+    for batch_id, cells in enumerate([[], [-1, 0, 300], [1, 600], [], [0, 900]]):
+        batch = spark.range(-1, 1000).toDF("cell").where(F.col("cell").isin(cells))
+        history.commit(batch, batch_id)
+    rows = history.read_cells({-1, 0}, through=4)
+    assert sorted(map(tuple, rows.collect())) == [(-1,), (0,), (0,)]
+    assert re.search(r"PartitionFilters: \[on_day", rows._jdf.queryExecution().toString())
+    assert {re.search(r"on_day=(-?\d+)", path)[1] for path in scanned_files(rows)} == {"-1", "0"}
+    assert history.read_cells({0}, through=0).isEmpty() and history.read_cells((), 4).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "reach"),
     [
@@ -173,7 +198,7 @@ def test_a_late_event_does_not_reread_the_month_between(spark, tmp_path, monkeyp
 
     def recording(*arguments, **options):
         rows = read_cells(*arguments, **options)
-        opened.extend(rows.inputFiles())
+        opened.extend(scanned_files(rows))
         return rows
 
     catch_up_with(spark, job, tmp_path, [add_on(day, day) for day in range(31)])
