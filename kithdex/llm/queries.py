@@ -1,9 +1,10 @@
 """Each corpus operator with its production settings, over the whole tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
+toxic) and ``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
+import hashlib
 import os
 from importlib.resources import files
 
@@ -11,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithdex.llm import bpe, line_dedup, mixing, neighbours, quality, toxicity
+from kithdex.llm.clustering import cluster_vectors
+from kithdex.llm.corpus import text_or_empty
 from kithdex.llm.exact_dedup import exact_duplicates
 from kithdex.llm.licenses import scan_licenses
 from kithdex.llm.near_dedup import near_duplicates
+from kithdex.llm.sharding import write_shards
 from kithdex.llm.surrogates import replace_entities
+from kithdex.plans.scratch import scratch_folder
 from kithdex.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -113,3 +118,37 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space."""
     return exact_duplicates(read(spark, data_dir, "documents")).drop("doc_key", "identity")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster after ten rounds of 8-means, with a digest of its centroid."""
+    found = cluster_vectors(read(spark, data_dir, "embeddings"), k=8, dimensions=64, seed=3)
+    texts = (",".join(map(str, centroid)) for centroid in found.centroids.tolist())
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.lit(list(found.inertias)).cast("array<bigint>")[F.col("cluster")],
+            "inertia": F.lit(sum(found.inertias)).cast("long"),
+            "centroid_sha256": F.lit(digests).cast("array<string>")[F.col("cluster")],
+        }
+    )
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in 24 shuffled shards of equal row counts, read from their files.
+
+    ``size`` counts a text's bytes and eight for its id. ``law`` names what is balanced, and
+    ``grown_shard`` is null because one more shard would move rows between all of them.
+    """
+    docs = read(spark, data_dir, "documents")
+    shards = write_shards(docs, scratch_folder(spark, "shards").path, n_shards=24)
+    content = text_or_empty().cast("binary")
+    return shards.select(
+        "doc_id",
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
