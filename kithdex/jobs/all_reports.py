@@ -57,7 +57,7 @@ def run_all_reports(
             reports.most_frequent_tokens,
             spark,
             (root / "inverted_index").path,
-            options=replace(options, line_format="text"),
+            options=replace(options, line_format="text-lf"),
         ),
     }
     pending = [name for name in REPORTS if name in only and not (root / name).is_complete()]

@@ -27,8 +27,8 @@ class JobOptions:
     """How a job treats its input and output.
 
     ``strict`` fails on malformed input instead of quarantining it. ``line_format`` says whether
-    input paths hold text files or Parquet tables of lines. ``single_file`` writes a text report as
-    one file.
+    input paths hold Parquet tables of lines or text files, and may state how their lines end.
+    ``single_file`` writes a text report as one file.
     """
 
     strict: bool = False
@@ -56,7 +56,7 @@ class Intake:
         self._options = options
         self._rejected: dict[str, DataFrame] = {}
         self._admitted: dict[tuple[str, ...], DataFrame] = {}
-        self.reading_order = text.SCAN_ORDER[options.line_format]
+        self.reading_order = text.scan_order(options.line_format)
 
     def _reject(self, kind: str, rows: DataFrame) -> None:
         if not self._options.strict:
@@ -84,7 +84,7 @@ class Intake:
 
     def located(self, parsed: DataFrame) -> DataFrame:
         """All the parsed lines of an input, placed by ``file_name`` and ``byte_offset``."""
-        return text.with_offsets(parsed) if self._options.line_format == "text" else parsed
+        return parsed if self._options.line_format == "parquet" else text.with_offsets(parsed)
 
     def friend_lines(self, path: str) -> DataFrame:
         """Each friend-list line's ``user_id`` and ``friends``."""

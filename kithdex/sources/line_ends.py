@@ -1,49 +1,98 @@
-"""Finding the large text files whose lines end in CR alone, which must be split at CR."""
+"""Finding the large text files whose lines end in CR, which cannot be split at LF.
 
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from itertools import compress
+Executors do all the reading. Each split of a large file is opened just long enough to see one line
+that ends in LF. Only files with splits that have none are then read through, to learn how they use
+CR. The answer decides where files are split. Lines and offsets are the same either way.
+"""
+
+from collections.abc import Sequence
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithdex.filesystem import Folder
+# With this option the reader skips longer records, and looks for an end only within its split.
+_LONGEST_RECORD = "mapreduce.input.linerecordreader.line.maxlength"
+_LONGEST_PROBED_LINE = 1 << 20
+_LONGEST_CR_LINE = 1 << 27
+_BYTE_ORDER_MARK_BYTES = 3
+
 
-_SAMPLE_BYTES = 64 * 1024
-_FILES_AT_ONCE = 32
+class CrFiles(NamedTuple):
+    """``plain`` files have no CRLF. ``mixed`` ones have some, but neither start nor end with LF."""
 
+    plain: Sequence[str] = ()
+    mixed: Sequence[str] = ()
 
-def _split_bytes(spark: SparkSession, total_bytes: int) -> int:
+
+def _split_bytes(scan: DataFrame) -> int:
     """About the size above which Spark gives a file to several tasks."""
+    spark = scan.sparkSession
     conf = spark._jsparkSession.sessionState().conf()
+    total_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
     per_core = total_bytes // spark.sparkContext.defaultParallelism
     return min(conf.filesMaxPartitionBytes(), max(conf.filesOpenCostInBytes(), per_core))
 
 
-def _has_only_cr(file: Folder, length: int) -> bool:
-    system, path = file.hadoop_handles()
-    with closing(system.open(path)) as stream:
-        head = stream.readNBytes(_SAMPLE_BYTES)
-        if b"\n" in head or b"\r" not in head:
-            return False
-        stream.seek(max(0, length - _SAMPLE_BYTES))
-        return b"\n" not in stream.readNBytes(_SAMPLE_BYTES)
-
+def _records(spark: SparkSession, path: str, end: str, longest: int) -> DataFrame:
+    """The records that take fewer than ``longest`` bytes, and the split that each is in."""
+    reader = spark.read.option(_LONGEST_RECORD, longest)
+    records = reader.text(path, lineSep=end, recursiveFileLookup=True)
+    # A long record that leaves its split is not skipped, but cut short.
+    return records.where(F.octet_length("value") + 1 < longest).select("value", "_metadata.*")
 
-def large_cr_files(scan: DataFrame, path: str) -> list[str]:
-    """The files of a text ``scan`` that fill several splits and have CR but no LF near their ends.
 
-    The answer decides only where files are split. Lines and offsets are the same either way.
-    """
-    spark = scan.sparkSession
-    total_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    split_bytes = _split_bytes(spark, total_bytes)
-    if total_bytes <= split_bytes:
+def _lacking_lf(spark: SparkSession, path: str, split_bytes: int) -> list[str]:
+    """The files in which more than one split's worth of bytes has no line that ends in LF."""
+    lines = _records(spark, path, "\n", min(split_bytes, _LONGEST_PROBED_LINE))
+    splits = lines.where(F.col("file_size") > split_bytes).select("file_path", "file_block_length")
+    if not splits.rdd.getNumPartitions():
         return []
+    # No DataFrame operation stops each task after its first row.
+    first_lines = splits.rdd.mapPartitions(lambda rows: islice(rows, 1)).toDF(splits.schema)
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    # These are fewer than the scan's splits, which Spark already holds in memory.
-    large = listing.where(F.col("length") > split_bytes)
-    files = large.select("path", "length", "_metadata.file_path").collect()
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        only_cr = pool.map(lambda file: _has_only_cr(Folder(spark, file.path), file.length), files)
-        return [file.file_path for file in compress(files, only_cr)]
+    uncovered = (
+        listing.select("_metadata.file_path", "length")
+        .union(first_lines.select("file_path", -F.col("file_block_length")))
+        .groupBy("file_path")
+        .agg(F.sum("length").alias("n_bytes"))
+    )
+    # The scan's filter must name these files, whose names Spark's own listing holds already.
+    return [file.file_path for file in uncovered.where(F.col("n_bytes") > split_bytes).collect()]
+
+
+def _use_of_cr(spark: SparkSession, path: str, files: list[str], split_bytes: int) -> DataFrame:
+    """Those of ``files`` that CR cuts into short records, and how they can be read."""
+    record, size = F.col("value"), F.max("file_size")
+    n_bytes, follows_crlf = F.sum(F.octet_length(record) + 1), record.startswith("\n")
+    lf_at_an_end = F.min_by(follows_crlf, "place") | F.max_by(record.endswith("\n"), "place")
+    return (
+        _records(spark, path, "\r", min(split_bytes, _LONGEST_CR_LINE))
+        .where(F.col("file_path").isin(files))
+        .withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+        .groupBy("file_path")
+        .agg(
+            (n_bytes >= size - _BYTE_ORDER_MARK_BYTES).alias("is_covered"),
+            (~F.bool_or(follows_crlf)).alias("is_plain"),
+            # Only a file that is not compressed is sure to have had no record skipped.
+            (~lf_at_an_end & (n_bytes <= size + 1)).alias("splits_at_cr"),
+        )
+        .where("is_covered AND (is_plain OR splits_at_cr)")
+    )
+
+
+def large_cr_files(scan: DataFrame, path: str) -> CrFiles:
+    """The files of a text ``scan`` that fill several splits and end most of their lines in CR.
+
+    If no file fills several splits, no job is run.
+    """
+    spark, split_bytes = scan.sparkSession, _split_bytes(scan)
+    suspects = _lacking_lf(spark, path, split_bytes)
+    if not suspects:
+        return CrFiles()
+    files = _use_of_cr(spark, path, suspects, split_bytes).collect()
+    return CrFiles(
+        plain=[file.file_path for file in files if file.is_plain],
+        mixed=[file.file_path for file in files if not file.is_plain],
+    )

@@ -1,8 +1,14 @@
 """Text files as tables of lines: ``file_name``, ``byte_offset`` and ``line``.
 
-The *reading order* of lines is by file name, then by offset.
+The *reading order* of lines is by file name, then by offset. Lines end in LF, CRLF or CR.
+
+The line format ``text`` gives exact offsets for any mix of these. ``text-lf``, ``text-crlf`` and
+``text-cr`` state how all lines end. Files are then read without being examined first, and line by
+line even if they are compressed or arrive in a stream. A line with another end is still read
+correctly, but shifts the offsets after it. ``parquet`` means a table of lines, not text files.
 """
 
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,16 +20,16 @@ from kithdex.functions.formats import report_line
 from kithdex.plans.ordered import SUM, running, total_before
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import shuffle_partitions
-from kithdex.sources.line_ends import large_cr_files
+from kithdex.sources.line_ends import CrFiles, large_cr_files
 from kithdex.sources.tables import LINES_SCHEMA
 
-LineFormat = Literal["text", "parquet"]
+LineFormat = Literal["text", "text-lf", "text-crlf", "text-cr", "parquet"]
 
 POSITION = ["file_name", "byte_offset"]
-# The columns of :func:`scan_lines` that identify a line and sort in reading order. For text they
-# are the start of the line's input split and a number that rises by one per line within it.
-SCAN_ORDER = {"parquet": POSITION, "text": ["file_name", "_block", "_row"]}
 
+# The start of a line's input split, and a number that rises by one per line within it.
+_PLACE_IN_SCAN = ["file_name", "_block", "_row"]
+_LINE_END_BYTES = {"text-lf": 1, "text-crlf": 2, "text-cr": 1}
 _BLOCK = ["file_name", "_block"]
 # Lines are numbered in blocks of 2 MiB of a file, which bounds the work of any one window.
 _BLOCK_BITS = 21
@@ -58,14 +64,14 @@ def _decoded(uri: Column) -> Column:
     return F.when(uri.contains("%"), unescaped).otherwise(uri)
 
 
+def _split_of_row() -> list[Column]:
+    file_name = _decoded(F.col("_metadata.file_path")).alias("file_name")
+    return [file_name, F.col("_metadata.file_block_start").alias("_block")]
+
+
 def _chunks(raw: DataFrame, lines: Column, has_crlf: Column) -> DataFrame:
     """One row for each of the ``lines`` in a row of a scan, numbered by ``_piece``."""
-    chunks = raw.select(
-        _decoded(F.col("_metadata.file_path")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        has_crlf.alias("_crlf"),
-        lines.alias("_lines"),
-    )
+    chunks = raw.select(*_split_of_row(), has_crlf.alias("_crlf"), lines.alias("_lines"))
     return chunks.select("*", F.posexplode_outer("_lines").alias("_piece", "line"))
 
 
@@ -94,15 +100,27 @@ def _lines_up_to_cr(raw: DataFrame) -> DataFrame:
     return _sized(_chunks(raw, lines, starts_with_lf), F.lit(False), F.col("_crlf") & is_first)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _lines_up_to_any_end(raw: DataFrame, end_bytes: int) -> DataFrame:
+    lines = raw.select(*_split_of_row(), F.col("value").alias("line"))
+    return _sized(lines, F.lit(end_bytes == 2), F.lit(False))
+
+
+def scan_text(
+    reader: DataFrameReader | DataStreamReader, path: str, line_format: LineFormat = "text"
+) -> DataFrame:
     """The ``file_name`` and ``line`` of text files, with each line's split and size."""
-    raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    cr_files = [] if raw.isStreaming else large_cr_files(raw, path)
-    if not cr_files:
-        return _lines_up_to_lf(raw)
-    is_cr_file = F.col("_metadata.file_path").isin(cr_files)
-    by_cr = reader.text(path, lineSep="\r", recursiveFileLookup=True).where(is_cr_file)
-    return _lines_up_to_lf(raw.where(~is_cr_file)).union(_lines_up_to_cr(by_cr))
+    # A reader keeps its options, so the scan without a separator has to come first.
+    by_any_end = reader.text(path, recursiveFileLookup=True)
+    if line_format != "text":
+        return _lines_up_to_any_end(by_any_end, _LINE_END_BYTES[line_format])
+    plain, mixed = CrFiles() if by_any_end.isStreaming else large_cr_files(by_any_end, path)
+    file = F.col("_metadata.file_path")
+    scans = [_lines_up_to_lf(reader.text(path, lineSep="\n").where(~file.isin([*plain, *mixed])))]
+    if plain:
+        scans.append(_lines_up_to_any_end(by_any_end.where(file.isin(plain)), end_bytes=1))
+    if mixed:
+        scans.append(_lines_up_to_cr(reader.text(path, lineSep="\r").where(file.isin(mixed))))
+    return reduce(DataFrame.union, scans)
 
 
 def in_scan_order(scanned: DataFrame) -> DataFrame:
@@ -110,11 +128,16 @@ def in_scan_order(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("_row", F.monotonically_increasing_id())
 
 
+def scan_order(line_format: LineFormat) -> list[str]:
+    """The columns of :func:`scan_lines` that identify a line and sort in reading order."""
+    return POSITION if line_format == "parquet" else _PLACE_IN_SCAN
+
+
 def scan_lines(spark: SparkSession, path: str, line_format: LineFormat = "text") -> DataFrame:
-    """Each ``line`` with the columns of ``SCAN_ORDER``, in one pass and without a shuffle."""
+    """Each ``line`` with the columns of :func:`scan_order`, in one pass and without a shuffle."""
     if line_format == "parquet":
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return in_scan_order(scan_text(spark.read, path))
+    return in_scan_order(scan_text(spark.read, path, line_format))
 
 
 def with_offsets(scanned: DataFrame) -> DataFrame:
@@ -128,7 +151,7 @@ def with_offsets(scanned: DataFrame) -> DataFrame:
         .withColumn("_bytes_before", total_before("_n_bytes", ["file_name"], ["_block"]))
     )
     byte_offset = F.col("_bytes_before") + total_before("_bytes", _BLOCK, ["_row"]) + F.col("_lead")
-    others = scanned.drop(*SCAN_ORDER["text"], "_bytes", "_lead").columns
+    others = scanned.drop(*_PLACE_IN_SCAN, "_bytes", "_lead").columns
     return scanned.join(splits, _BLOCK, "left").select(
         "file_name", byte_offset.alias("byte_offset"), *others
     )
@@ -147,12 +170,9 @@ def _with_line_numbers(scanned: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, line_format: LineFormat = "text") -> DataFrame:
-    """Read a file or a folder of files, one row per line, blank lines included.
-
-    Lines end in LF, CRLF or CR. With ``line_format="parquet"`` the path holds a table of lines.
-    """
+    """Read a file or a folder of files, one row per line, blank lines included."""
     scanned = scan_lines(spark, path, line_format)
-    return with_offsets(scanned) if line_format == "text" else scanned
+    return scanned if line_format == "parquet" else with_offsets(scanned)
 
 
 def read_numbered_lines(

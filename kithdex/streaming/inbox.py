@@ -34,7 +34,7 @@ class Inbox:
             return reader.schema(SCHEMAS[like]).parquet(self.path)
         if SCHEMAS[like] != LINES_SCHEMA:
             raise UsageError(f"{like} cannot arrive as text files")
-        return scan_text(reader, self.path)
+        return scan_text(reader, self.path, self.line_format)
 
     def lines(self, batch: DataFrame) -> DataFrame:
         """A batch of lines with their offsets, which for text files must be worked out."""

@@ -3,12 +3,14 @@
 import gzip
 import random
 from itertools import accumulate
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kithdex.sources import line_ends, readers, text
+from kithdex.streaming.inbox import Inbox
 from tests.comparing import rows_of
 
 
@@ -46,8 +48,7 @@ def test_offsets_and_numbers_are_exact_across_files_splits_and_line_ends(spark,
 
 
 @pytest.mark.usefixtures("tiny_splits")
-def test_a_large_file_with_cr_line_ends_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(line_ends, "_SAMPLE_BYTES", 100)
+def test_a_large_file_with_cr_line_ends_is_read_by_several_tasks(spark, tmp_path):
     plain = "".join(f"é{n}\r\r" for n in range(100))
     mixed, expected = f"{plain}x\r\ny\n\nz\r\n\r{plain}last", []
     for name, content in [("a b.txt", mixed), ("b.txt", "lf\n" * 99)]:
@@ -60,6 +61,95 @@ def test_a_large_file_with_cr_line_ends_is_read_by_several_tasks(spark, tmp_path
     assert scanned.select(F.spark_partition_id()).distinct().count() >= 5
 
 
+def write_files(folder, contents: dict[str, str]) -> list[tuple]:
+    """Write the files, and return the number, file, offset and text of each of their lines."""
+    expected = []
+    for name, content in sorted(contents.items()):
+        data = content.encode()
+        (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+        lines = data.splitlines(keepends=True)
+        for offset, line in zip(accumulate(map(len, lines), initial=0), lines):
+            place = (len(expected) + 1, f"file:{folder / name}", offset)
+            expected.append((*place, line.rstrip(b"\r\n").decode()))
+    return expected
+
+
+def numbers_ending_in(end: str, count: int = 200) -> str:
+    return "".join(f"{n * n}{end}" for n in range(count))
+
+
+def jobs_run_by(spark, action) -> int:
+    context, group = spark.sparkContext, f"counted-{random.random()}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_each_large_file_is_split_where_its_line_ends_allow(spark, tmp_path):
+    cr, lf = numbers_ending_in("\r"), numbers_ending_in("\n")
+    plain = {"cr": cr, "cr.gz": cr, "unended": f"{cr}é", "final lf": f"{cr}x\n"}
+    mixed = {"one crlf": f"{cr}\n{cr}"}
+    others = {"lf": lf, "lf.gz": lf, "crlf": numbers_ending_in("\r\n"), "small": "a\rb\r"}
+    others |= {"long line": f"a\n{'y' * 900}\nb", "final crlf": f"{cr}\n", "first lf": f"\n{cr}"}
+    expected = write_files(tmp_path, plain | mixed | others | {"half and half": lf + cr})
+
+    found = line_ends.large_cr_files(spark.read.text(str(tmp_path)), str(tmp_path))
+    names = [{unquote(uri).rpartition("/")[2] for uri in files} for files in found]
+    assert names == [set(plain), set(mixed)]
+    assert rows_of(text.read_numbered_lines(spark, str(tmp_path))) == expected
+    scanned = text.scan_lines(spark, str(tmp_path / "cr"))
+    assert max(n for _, n in scanned.groupBy(F.spark_partition_id()).count().collect()) < 70
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_files_are_opened_by_tasks_alone(spark, tmp_path):
+    # A wrong checksum, made up for the test, fails whoever reads the first bytes of the file.
+    write_files(tmp_path, {"cr": numbers_ending_in("\r")})
+    (tmp_path / ".cr.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(12))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        text.scan_lines(spark, str(tmp_path))
+
+
+def test_no_job_examines_small_files(spark, tmp_path):
+    write_files(tmp_path, {"cr": numbers_ending_in("\r"), "lf": numbers_ending_in("\n")})
+    assert jobs_run_by(spark, lambda: text.read_lines(spark, str(tmp_path))) == 0
+
+
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize(
+    ("line_format", "end"), [("text-lf", "\n"), ("text-crlf", "\r\n"), ("text-cr", "\r")]
+)
+def test_stated_line_ends_need_no_examination(spark, tmp_path, line_format, end):
+    content = f"{end}é{end}{end}{numbers_ending_in(end)}{'y' * 500}{end}"
+    expected = write_files(tmp_path, {"a": content, "b.gz": content, "c": f"{content}last"})
+    assert jobs_run_by(spark, lambda: text.read_lines(spark, str(tmp_path), line_format)) == 0
+    assert jobs_run_by(spark, lambda: text.read_lines(spark, str(tmp_path))) > 0
+    assert rows_of(text.read_numbered_lines(spark, str(tmp_path), line_format)) == expected
+
+
+def test_wrongly_stated_line_ends_lose_no_line(spark, tmp_path):
+    write_files(tmp_path, {"a": "one\ntwo\r\n\rfour"})
+    lines = text.read_numbered_lines(spark, str(tmp_path), "text-cr").select("line_no", "line")
+    assert rows_of(lines) == [(1, "one"), (2, "two"), (3, ""), (4, "four")]
+
+
+@pytest.mark.parametrize("line_format", ["text", "text-cr"])
+def test_a_stream_reads_cr_line_ends(spark, tmp_path, line_format):
+    (tmp_path / "in").mkdir()
+    contents = dict.fromkeys(["a", "b.gz"], numbers_ending_in("\r"))
+    expected, arrived = write_files(tmp_path / "in", contents), []
+    inbox = Inbox(str(tmp_path / "in"), line_format=line_format)
+    writer = inbox.stream(spark, "record_lines").writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: arrived.extend(rows_of(inbox.lines(batch))))
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert [row[1:] for row in arrived] == [row[2:] for row in expected]
+
+
 def test_lines_alone_are_read_without_a_shuffle(spark, tmp_path, capsys):
     (tmp_path / "a.txt").write_text("x\n")
     lines = text.read_lines(spark, str(tmp_path))
