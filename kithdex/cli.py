@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ from kithdex.plans.scratch import scratch_scope
 from kithdex.queries import catalog
 from kithdex.session import build_session
 from kithdex.sources.tables import write_table
+from kithdex.sources.text import LineFormat
 
 _log = logging.getLogger("kithdex")
 
@@ -44,6 +46,7 @@ _COMMANDS: dict[str, Callable] = {
     "upsert-profiles": merges.upsert_profiles,
     "apply-link-events": merges.apply_link_events,
     "refresh-mutual-friends": merges.refresh_mutual_friends,
+    "merge-duplicate-accounts": merges.merge_duplicate_accounts,
     "stream": streams.run_stream,
     "query": run_query,
 }
@@ -71,13 +74,17 @@ _ARGUMENTS: dict[str, dict] = {
     "as_of": {"type": date.fromisoformat, "help": "day on which ages are taken (default: today)"},
     "after_year": {"type": int, "help": "count births after this year (default: %(default)s)"},
     "match_on": {"choices": ["value", "id"], "help": "share date texts, or mutual friends"},
+    "min_mutual": {"type": int, "help": "mutual friends needed to merge (default: %(default)s)"},
     "sep": {"help": "the character between fields (default: comma)"},
     "order": {"choices": ["text", "numeric"], "help": "how postings are sorted"},
     "max_postings_per_line": {"type": int, "help": "continue longer lists on further lines"},
     "sum_lines": {"action": "store_true", "help": "add up the lines of each token"},
     "only": {"nargs": "+", "choices": all_reports.REPORTS, "help": "write just these reports"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
-    "line_format": {"choices": ["text", "parquet"], "help": "text files, or tables of lines"},
+    "line_format": {
+        "choices": get_args(LineFormat),
+        "help": "text files with any or with stated line ends, or tables of lines",
+    },
     "single_file": {"action": "store_true", "help": "write a text report as one file"},
 }
 

@@ -1,7 +1,7 @@
 """Keeping stored tables up to date.
 
-Each merge writes a new version of a :class:`kithdex.sources.snapshots.SnapshotTable`, so a merge
-that stops leaves the old table readable, and merging the same input twice changes nothing more.
+A merge of new input writes a new version of a :class:`kithdex.sources.snapshots.SnapshotTable`, so
+one that stops leaves the old table readable, and merging the same input twice changes nothing more.
 ``seed_path`` names plain Parquet data that stands in for the table until it has a version.
 """
 
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kithdex.filesystem import Folder
 from kithdex.jobs.intake import DEFAULT_OPTIONS, Intake, JobOptions
 from kithdex.operators import events, mutual
+from kithdex.operators.graph import accounts
+from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.profiles import latest_profiles, merge_profiles
 from kithdex.plans.scratch import materialize
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.snapshots import SnapshotTable
-from kithdex.sources.tables import PROFILE_FIELDS, SCHEMAS, empty_table, read_parquet
+from kithdex.sources.tables import PROFILE_FIELDS, SCHEMAS, empty_table, read_parquet, write_table
 
 
 def _seed(spark: SparkSession, path: str | None, like: str) -> DataFrame:
@@ -104,3 +106,30 @@ def refresh_mutual_friends(
         states.write.parquet(_link_states_path(version))
         intake.write_quarantine(version)
     return changes
+
+
+def merge_duplicate_accounts(
+    spark: SparkSession,
+    links_path: str,
+    profiles_path: str,
+    output_path: str,
+    min_mutual: int = accounts.DEFAULT_MIN_MUTUAL,
+) -> DataFrame:
+    """Fold second accounts into their main accounts, in a copy of the stored links and profiles.
+
+    The output is a new data folder with the tables ``account_map``, ``friend_links`` and
+    ``user_profiles``, and is marked complete once all three are. Returns the merged links.
+    """
+    output = Folder(spark, output_path).require_absent()
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        return write_table(rows, (output / f"{name}.parquet").path)
+
+    links = read_parquet(spark, links_path, like="friend_links")
+    history = read_parquet(spark, profiles_path, like="user_profiles")
+    profiles = materialize(latest_profiles(history, ["line_no", *PROFILE_FIELDS]))
+    seconds = write(accounts.account_map(FriendGraph(links), profiles, min_mutual), "account_map")
+    merged = write(accounts.merge_links(links, seconds), "friend_links")
+    write(accounts.remaining_profiles(profiles.select(history.columns), seconds), "user_profiles")
+    output.mark_complete()
+    return merged

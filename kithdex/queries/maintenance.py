@@ -66,6 +66,12 @@ def refresh_mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(*PAIR, "change_type", *sizes)
 
 
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored links once second accounts are folded into their main accounts."""
+    links, profiles = table_path(data_dir, "friend_links"), table_path(data_dir, "user_profiles")
+    return merges.merge_duplicate_accounts(spark, links, profiles, output_path(spark, "merged"))
+
+
 def friend_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the friend-list export has gained or lost against the stored graph."""
     stored = read_table(spark, data_dir, "friend_links")

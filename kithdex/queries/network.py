@@ -9,6 +9,7 @@ from kithdex.operators.graph import (
     components,
     cores,
     distances,
+    reach,
     suggestions,
     summaries,
     triangles,
@@ -104,6 +105,11 @@ def user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.pagerank(read_table(spark, data_dir, "friend_links"))
 
 
+def widest_reach_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred users to spread an announcement, each reaching the most who are not reached yet."""
+    return reach.widest_reach(friend_graph(spark, data_dir))
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deeply each user is embedded in the network."""
     return cores.core_numbers(friend_graph(spark, data_dir))

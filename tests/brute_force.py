@@ -182,3 +182,13 @@ def similar_lists(friends: Friends) -> list[tuple]:
         for a, b in combinations(eligible, 2)
     )
     return [(a, b, both, both / either) for a, b, both, either in sizes if 10 * both >= 7 * either]
+
+
+def widest_reach(friends: Friends, n_places: int) -> list[tuple]:
+    rows, reached = [], set()
+    while len(rows) < n_places and len(reached) < len(friends):
+        new = {user: (friends[user] | {user}) - reached for user in sorted(friends)}
+        best = max(new, key=lambda user: len(new[user]))
+        reached |= new[best]
+        rows.append((len(rows) + 1, best, len(new[best]), len(reached)))
+    return rows

@@ -74,6 +74,36 @@ SEARCHES = [
 REQUESTS = [request for request in TABLES["pair_requests"] if None not in request]
 
 
+def listed_by(user: int) -> set[int]:
+    return {friend for owner, friend in LINKS if owner == user}
+
+
+def list_text(values) -> str:
+    return f"[{', '.join('null' if value is None else str(value) for value in values)}]"
+
+
+def exported_lists():
+    """The place, user and friends of each good friend line."""
+    for *place, line in TABLES["friend_lines"]:
+        user, listed, *_ = [*line.split("\t"), ""]
+        if (ids := integers([user, *fields(listed)])) and ids[1:]:
+            yield *place, ids[0], ids[1:]
+
+
+def exported_dates() -> dict[int, str]:
+    rows = (fields(line) for *_, line in sorted(TABLES["user_lines"]))
+    return {int(row[0]): row[9] for row in rows if len(row) >= 10 and integers(row[:1])}
+
+
+def archived_lists():
+    """The place, token and postings of each good index line."""
+    for *place, line in TABLES["index_lines"]:
+        if match := re.fullmatch(r"(.*)\t\[([^\t]*)\]", line):
+            postings = integers(match[2].split(",") if match[2] else [])
+            if postings is not None:
+                yield *place, match[1], postings
+
+
 def friends(user: int) -> set[int]:
     return FRIENDS.get(user, set())
 
@@ -355,3 +385,115 @@ def token_spelling_variants():
     for folded, tokens in grouped((t.strip(" ").lower(), t) for t in by_count(COUNTS)).items():
         for token in tokens if folded and len(tokens) > 1 else []:
             yield token, tokens[0], COUNTS[token], sum(map(COUNTS.get, tokens))
+
+
+@answer
+def drop_friendless():
+    return exported_lists()
+
+
+@answer
+def distinct_lists():
+    return [(*owner, list(dict.fromkeys(listed))) for *owner, listed in exported_lists()]
+
+
+@answer
+def collect_friend_birthdates():
+    dates = exported_dates()
+    return [(*owner, list(map(dates.get, listed))) for *owner, listed in exported_lists()]
+
+
+@answer
+def friend_birthdate_lists():
+    for *owner, dates in collect_friend_birthdates():
+        yield *owner, list_text(dates), len(dates), dates.count(None)
+
+
+@answer
+def pair_neighborhoods():
+    for a, b in {tuple(sorted(link)) for link in LINKS}:
+        first, second = listed_by(a), listed_by(b)
+        yield a, b, b in friends(a), len(first), len(second), len(first & second)
+
+
+@answer
+def select_pairs():
+    asked = {tuple(sorted(request[1:])) for request in REQUESTS}
+    entries = (link for link in TABLES["friend_links"] if link in LINKS)
+    for (a, b), listers in grouped((tuple(sorted(link)), link[0]) for link in entries).items():
+        sides = {frozenset([a]): "a", frozenset([b]): "b"}.get(frozenset(listers), "both")
+        if (a, b) in asked:
+            yield a, b, len(listers), "self" if a == b else sides
+
+
+@answer
+def requested_mutual_friends():
+    for a, b, _, sides in select_pairs():
+        yield a, b, list_text(sorted(listed_by(a) & listed_by(b)) if sides == "both" else [])
+
+
+@answer
+def top_mutual_friend_pairs():
+    counts = {(a, b): len(friends(a) & friends(b)) for a, b in EDGES if a < b}
+    for pair, n in counts.items():
+        place = 1 + sum(other > n for other in counts.values())
+        if n and place <= 100:
+            yield *pair, n, place, *(PEOPLE.get(user, {}).get("name") for user in pair)
+
+
+@answer
+def closest_friends():
+    def closeness(a, b):
+        n_mutual, others = len(friends(a) & friends(b)), (friends(a) | friends(b)) - {a, b}
+        return b, n_mutual, n_mutual / max(len(others), 1)
+
+    for user, own in FRIENDS.items():
+        best = sorted((closeness(user, friend) for friend in sorted(own)), key=lambda row: -row[2])
+        yield from ((user, *row, place) for place, row in enumerate(best[:3], 1))
+
+
+@answer
+def user_clustering():
+    for user, own in FRIENDS.items():
+        closed = [b in friends(a) for a, b in combinations(own, 2)]
+        yield user, len(own), sum(closed), fmean(closed or [0])
+
+
+@answer
+def widest_reach_users():
+    return brute_force.widest_reach(FRIENDS, 100)
+
+
+@answer
+def merge_duplicate_accounts():
+    mains = {user: main for user, main, _, n_mutual in duplicate_accounts() if n_mutual >= 2}
+    assert mains
+    moved = {link: tuple(mains.get(user, user) for user in link) for link in LINKS}
+    merged = Counter(new for old, new in moved.items() if len(set(old)) == len(set(new)))
+    return [(*link, n, link in LINKS) for link, n in merged.items()]
+
+
+@answer
+def sort_postings():
+    return [(*owner, sorted(postings)) for *owner, postings in archived_lists()]
+
+
+@answer
+def records_from_index():
+    records = grouped((no, token) for *_, token, postings in archived_lists() for no in postings)
+    return [(no, sorted(tokens), len(tokens)) for no, tokens in records.items()]
+
+
+@answer
+def rising_tokens():
+    old = Counter(token for *_, token, postings in archived_lists() for _ in postings)
+    growth = {token: (n + 1) / (old[token] + 1) for token, n in COUNTS.items() if n >= 5}
+    for place, token in enumerate(by_count(growth)[:100], 1):
+        yield place, token, COUNTS[token], old[token], growth[token]
+
+
+@answer
+def document_word_index():
+    texts = ((no, re.findall("[^ \t\r\n,]+", text or "")) for no, text in TABLES["documents"])
+    for word, ids in grouped((word, no) for no, words in texts for word in words).items():
+        yield word, len(ids), len(set(ids)), list_text(sorted(set(ids)))

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from kithdex.operators.graph import communities, components, cores, distances, truss
+from kithdex.operators.graph import communities, components, cores, distances, reach, truss
 from kithdex.operators.graph.betweenness import estimate_betweenness
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.queries import network
@@ -187,3 +187,18 @@ def test_betweenness_in_a_forest_needs_no_pivots(spark):
     found = estimate_betweenness(graph_of(spark, friendships), first_pivots=0)
     scores = dict(rows_of(found.select("user_id", "est_betweenness")))
     assert scores == brute_force.betweenness(brute_force.friends_of(links_of(friendships)))
+
+
+def test_widest_reach_on_the_sample_graph(spark, medium_dir):
+    friends = brute_force.friends_of(brute_force.table_rows(medium_dir, "friend_links"))
+    chosen = rows_of(network.widest_reach_users(spark, medium_dir))
+    assert chosen == brute_force.widest_reach(friends, 100) and len(chosen) == 100
+
+
+def test_widest_reach_is_exact_when_few_contenders_and_groups_fit(spark, monkeypatch):
+    monkeypatch.setattr(reach, "_CONTENDERS", 8)
+    monkeypatch.setattr(reach, "_MOST_GROUPS", 12)
+    rng = random.Random(3)
+    friendships = [*pairwise(range(30)), *(rng.sample(range(-20, 20), 2) for _ in range(50))]
+    expected = brute_force.widest_reach(brute_force.friends_of(links_of(friendships)), 9)
+    assert rows_of(reach.widest_reach(graph_of(spark, friendships), 9)) == expected

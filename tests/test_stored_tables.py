@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kithdex.cli import main
 from kithdex.errors import OutputExistsError
 from kithdex.filesystem import Folder
 from kithdex.jobs import loads, merges, reports
@@ -103,3 +104,30 @@ def test_appending_keeps_every_posting_and_leaves_the_archive(spark, tmp_path):
     merged = read_index(spark, out).drop(*POSITION)
     assert rows_of(merged) == [("a", [10, 2, 8, 8, 9]), ("c\td", [10])]
     assert archive.read_text() == segments
+
+
+def test_merging_accounts_writes_the_map_the_links_and_the_profiles(spark, tmp_path):
+    # Made-up people: 2 and 3 are namesakes of 1, but only 2 has two mutual friends with them.
+    def profile(line_no, user, name):
+        return (line_no, user, name, "Quill", None, "", "North", "1", "XQ", f"u{user}", "1/2/1990")
+
+    profiles = [profile(1, 1, "Ana"), profile(2, 2, "Bo"), profile(3, 2, " ANA")]
+    profiles += [profile(4, 3, "Cy"), profile(5, 3, "ana")]
+    friendships = [(1, 8), (1, 9), (2, 8), (2, 9), (3, 8), (1, 2)]
+    links = [*friendships, *((b, a) for a, b in friendships), (2, 8), (2, 2), (7, 2), (2, None)]
+    source = odd_tables.write(tmp_path, {"friend_links": links, "user_profiles": profiles})
+    output = str(tmp_path / "merged")
+    stored = [table_path(source, name) for name in ("friend_links", "user_profiles")]
+    assert main(["merge-duplicate-accounts", *stored, output]) == 0
+
+    def written(name):
+        return rows_of(spark.read.parquet(table_path(output, name)))
+
+    assert written("account_map") == [(2, 1, False, 2)]
+    assert written("user_profiles") == [profiles[0], profiles[4]]
+    assert written("friend_links") == [
+        *[(1, 1, 1, False), (1, 8, 2, True), (1, 9, 2, True), (3, 8, 1, True)],
+        *[(7, 1, 1, False), (8, 1, 2, True), (8, 3, 1, True), (9, 1, 2, True)],
+    ]
+    assert Folder(spark, output).is_complete()
+    assert main(["merge-duplicate-accounts", *stored, output]) == 1
