@@ -1,8 +1,12 @@
 import os
+from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from kithdex import settings
+from kithdex.plans import scratch
 from kithdex.plans.scratch import scratch_scope
 from kithdex.session import build_session
 from tests import odd_tables
@@ -12,7 +16,8 @@ from tests import odd_tables
 def spark():
     session = build_session(
         "kithdex-tests",
-        "local[*]",
+        # A task may fail once, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -60,3 +65,39 @@ def as_if_large(spark):
     yield
     for key in conf:
         spark.conf.unset(key)
+
+
+class Failures:
+    """Makes tasks fail in their first attempt, and counts how often that happened."""
+
+    def __init__(self, folder, monkeypatch):
+        self._folder, self._monkeypatch = folder, monkeypatch
+
+    def __len__(self) -> int:
+        return len(list(self._folder.iterdir()))
+
+    def _failing_once(self, rows):
+        folder = self._folder
+
+        @F.udf("boolean")
+        def survives(_):
+            if TaskContext.get().attemptNumber() == 0:
+                (folder / uuid4().hex).touch()
+                raise OSError("a failure that is made up for the test")
+            return True
+
+        return rows.where(survives.asNondeterministic()(F.lit(0)))
+
+    def inject(self, module=scratch, name="_write_and_read"):
+        """Fail the tasks that compute a function's first argument: by default, any saved table."""
+        original = getattr(module, name)
+
+        def patched(rows, *arguments, **options):
+            return original(self._failing_once(rows), *arguments, **options)
+
+        self._monkeypatch.setattr(module, name, patched)
+
+
+@pytest.fixture
+def failures(tmp_path_factory, monkeypatch) -> Failures:
+    return Failures(tmp_path_factory.mktemp("failures"), monkeypatch)
