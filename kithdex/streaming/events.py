@@ -18,7 +18,7 @@ from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import lookup
 from kithdex.sources.tables import SCHEMAS
-from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, cells_around, day_of
+from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, day_of
 from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
@@ -65,7 +65,7 @@ class _OncePerEvent(StreamJob):
 
     def _first_deliveries(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         placed = arrived.select("*", cell_of(day_of(F.unix_micros("received_at")), "event_id"))
-        earlier = self.seen.read_cells(cells_around(placed), through=batch_id - 1)
+        earlier = self.seen.read_around(placed, through=batch_id - 1)
         marks = earlier.select("event_id", F.lit(True).alias("is_copy"))
         # Spark could move an anti join ahead of the step that combines a flood of copies.
         marked = placed.distinct().join(marks, "event_id", "left")
@@ -198,7 +198,7 @@ class MostAddedUsers(_OncePerEvent):
         added = self.days.commit(_daily_totals(new), batch_id)
         window_start = F.timestamp_micros(F.col("start") * MICROS_PER_DAY)
         windows = (
-            self.days.read_cells(cells_around(added, reach), through=batch_id)
+            self.days.read_around(added, through=batch_id, n_days=reach)
             .join(added.select("friend_id").distinct(), "friend_id", "left_semi")
             .withColumn("start", F.explode(F.sequence(day - reach, day)))
             .groupBy(window_start.alias("window_start"), "friend_id")

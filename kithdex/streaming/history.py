@@ -18,6 +18,8 @@ from kithdex.streaming.sink import BatchTable
 MICROS_PER_DAY = to_micros(timedelta(days=1))
 
 _BUCKETS = 256
+# Up to this many cells are named in a filter. Device clocks can make a batch touch any number.
+_MOST_NAMED_CELLS = 1 << 16
 
 
 def day_of(micros: Column) -> Column:
@@ -29,13 +31,6 @@ def cell_of(day: Column, *key: str | Column) -> Column:
     return (day * _BUCKETS + F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))).alias("cell")
 
 
-def cells_around(rows: DataFrame, n_days: int = 0) -> set[int]:
-    """The cells of ``rows``, and those of the same buckets up to ``n_days`` before and after."""
-    # There are at most as many as the batch has days, times the number of buckets.
-    touched = [row.cell for row in rows.select("cell").distinct().collect()]
-    return {cell + shift * _BUCKETS for cell in touched for shift in range(-n_days, n_days + 1)}
-
-
 def _among(column: str, values: Collection[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(str, values))})")
 
@@ -48,13 +43,31 @@ class History(BatchTable):
         laid_out = dated.hint("rebalance", "on_day").sortWithinPartitions("on_day", "cell")
         laid_out.write.partitionBy("on_day").parquet(part.path)
 
-    def read_cells(self, cells: Collection[int], through: int) -> DataFrame:
-        """The rows of some cells, as they stood after batch ``through``."""
+    def _rows_where(self, wanted: Column, through: int) -> DataFrame:
         paths = [part.path for part in self._parts(0, through)]
-        if not (paths and cells):
-            return self._merged(self._scan([]))
+        if not paths:
+            return self._scan([])
         reader = self.folder.spark.read.schema(f"{self.schema}, on_day BIGINT")
         # Each part is the root of its own partitions, which one scan accepts only with this option.
         rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+        return rows.where(wanted).drop("on_day")
+
+    def read_cells(self, cells: Collection[int], through: int) -> DataFrame:
+        """The rows of some cells, as they stood after batch ``through``."""
+        if not cells:
+            return self._merged(self._scan([]))
         wanted = _among("on_day", {cell // _BUCKETS for cell in cells}) & _among("cell", cells)
-        return self._merged(rows.where(wanted).drop("on_day"))
+        return self._merged(self._rows_where(wanted, through))
+
+    def read_around(self, rows: DataFrame, through: int, n_days: int = 0) -> DataFrame:
+        """Read the cells of ``rows``, and those of their buckets ``n_days`` before and after."""
+        reach, most_touched = n_days * _BUCKETS, _MOST_NAMED_CELLS // (2 * n_days + 1)
+        touched = rows.select("cell").distinct()
+        named = [row.cell for row in touched.orderBy("cell").take(most_touched + 1)]
+        if len(named) <= most_touched:
+            shifts = range(-reach, reach + 1, _BUCKETS)
+            return self.read_cells({cell + shift for cell in named for shift in shifts}, through)
+        stored = self._rows_where(F.col("on_day") >= (named[0] - reach) // _BUCKETS, through)
+        nearby = F.sequence(F.col("cell") - reach, F.col("cell") + reach, F.lit(_BUCKETS))
+        wanted = stored.join(touched.select(F.explode(nearby).alias("cell")), "cell", "left_semi")
+        return self._merged(wanted.select(stored.columns))

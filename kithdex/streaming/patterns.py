@@ -15,7 +15,7 @@ from kithdex.operators import sequences
 from kithdex.operators.links import LINK, PAIR, pair_of
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import lookup
-from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, cells_around, day_of
+from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, day_of
 from kithdex.streaming.inbox import Inbox
 from kithdex.streaming.job import StreamJob
 from kithdex.streaming.sink import BatchTable
@@ -40,7 +40,7 @@ class _AddHistoryJob(StreamJob):
         return self.history.commit(placed, batch_id)
 
     def _history_around(self, rows: DataFrame, n_days: int, batch_id: int) -> DataFrame:
-        return self.history.read_cells(cells_around(rows, n_days), batch_id).drop("cell")
+        return self.history.read_around(rows, batch_id, n_days).drop("cell")
 
 
 def _earliest_replies(matches: DataFrame) -> DataFrame:

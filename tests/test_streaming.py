@@ -184,6 +184,16 @@ def test_history_is_pruned_by_a_partition_filter(spark, tmp_path):
     assert history.read_cells({0}, through=0).isEmpty() and history.read_cells((), 4).isEmpty()
 
 
+@pytest.mark.parametrize("most_named", [4, 1000])
+def test_a_batch_may_touch_any_number_of_cells(spark, tmp_path, monkeypatch, most_named):
+    monkeypatch.setattr("kithdex.streaming.history._MOST_NAMED_CELLS", most_named)
+    history = History(Folder(spark, str(tmp_path)), "cell BIGINT")
+    cells = spark.range(-600, 1200).toDF("cell")
+    history.commit(cells, 0)
+    rows = history.read_around(cells.where("cell IN (-1, 5, 261)"), through=0, n_days=1)
+    assert [cell for (cell,) in rows_of(rows)] == [-257, -251, -1, 5, 255, 261, 517]
+
+
 @pytest.mark.parametrize(
     ("job", "reach"),
     [
