@@ -1,14 +1,17 @@
 """Estimates stay within their stated error of answers computed by brute force."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from kithdex.operators.graph import triangles, walks
+from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.profiles import parse_birthdates
 from kithdex.queries import estimates, network
 from kithdex.queries.inputs import friend_graph, stored_profiles
+from kithdex.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.comparing import rows_of
 
@@ -122,7 +125,7 @@ def test_the_leading_brokers_are_found_apart_from_the_hub(spark, medium_dir):
     found = estimates.approx_broker_scores(spark, medium_dir).select("user_id", "est_betweenness")
     scores = dict(rows_of(found))
     leaders, named = (sorted(values, key=values.get)[-101:-1] for values in (exact, scores))
-    assert len(set(leaders) & set(named)) >= 85
+    assert len(set(leaders) & set(named)) >= 90
     assert np.sqrt(np.mean([(scores[user] / exact[user] - 1) ** 2 for user in leaders])) <= 0.12
 
 
@@ -156,29 +159,40 @@ def test_walks_suggest_strangers_of_high_personalised_pagerank(spark, data_dir):
             ratios += [score / strangers[other] for other, score in suggested[user].items()]
             furthest = max([furthest, *map(hops.get, suggested[user])])
     assert np.mean(captured) > 0.97
-    assert np.mean(in_top_ten) > 0.8
+    assert np.mean(in_top_ten) >= 0.9
     assert np.median(np.abs(np.array(ratios) - 1)) < 0.06
     assert furthest > 2
 
 
-def test_walks_find_the_top_ten_of_users_with_many_friends(spark, medium_dir):
-    friends = friends_in(medium_dir)
-    users, matrix = brute_force.adjacency_matrix(friends)
-    degrees = matrix.sum(axis=1)
-    popular = np.flatnonzero(degrees > 40)
-    step, restart = matrix / degrees[:, None], walks.DEFAULT_RESTART
-    exact = starts = np.eye(len(users))[popular]
-    for _ in range(100):
-        exact = restart * starts + (1 - restart) * exact @ step
-    exact[(starts + matrix[popular]) > 0] = 0
-
-    found = network.random_walk_suggestions(spark, medium_dir).collect()
-    in_top_ten = []
-    for place, ranks in zip(popular, exact):
-        best = {users[other] for other in np.flatnonzero(ranks >= np.sort(ranks)[-10] - 1e-12)}
-        in_top_ten += [row.candidate_id in best for row in found if row.user_id == users[place]]
-    assert len(in_top_ten) == 10 * len(popular)
-    assert np.mean(in_top_ten) > 0.8
+def test_walks_find_the_top_ten_of_users_with_any_number_of_friends(spark, medium_dir):
+    users, matrix = brute_force.adjacency_matrix(friends_in(medium_dir))
+    degrees, own, restart = matrix.sum(axis=1), np.eye(len(users)), walks.DEFAULT_RESTART
+    exact = restart * np.linalg.inv(own - (1 - restart) * matrix / degrees[:, None])
+    exact[(own + matrix) > 0] = 0
+    tenth = np.partition(exact, -10, axis=1)[:, -10]
+
+    found = network.random_walk_suggestions(spark, medium_dir).toArrow()
+    asking, named = (np.searchsorted(users, found[end]) for end in ("user_id", "candidate_id"))
+    n_wanted = np.minimum(10, (exact > 1e-15).sum(axis=1))
+    assert np.array_equal(np.bincount(asking, minlength=len(users)), n_wanted)
+    in_top_ten = exact[asking, named] >= tenth[asking] - 1e-12
+    band = np.digitize(degrees[asking], [2, 3, 6, 16, 41])
+    recalls = np.bincount(band, in_top_ten) / np.bincount(band)
+    assert len(recalls) == 6 and recalls.min() >= 0.9, recalls
+
+
+def test_users_who_walk_again_are_scored_by_pagerank(spark):
+    # A single walker does not meet six strangers along a ring with a tail.
+    friendships = [*pairwise([*range(14), 0]), *pairwise([0, 20, 21, 22])]
+    links = [link for a, b in friendships for link in ((a, b), (b, a))]
+    graph = FriendGraph(spark.createDataFrame(links, SCHEMAS["friend_links"]))
+    found = walks.random_walk_suggestions(graph, k=6, tolerance=0.9, n_walkers=1).toArrow()
+    friends = brute_force.friends_of(links)
+    users, exact = brute_force.personalised_pagerank(friends, walks.DEFAULT_RESTART)
+    asking, named = (np.searchsorted(users, found[end]) for end in ("user_id", "candidate_id"))
+    assert np.bincount(asking).tolist() == [6] * len(users)
+    errors = np.abs(found["score"].to_numpy() - exact[asking, named])
+    assert errors.max() < 0.004 and np.median(errors / exact[asking, named]) < 0.05
 
 
 def test_users_whose_walks_meet_nobody_get_the_nearest_strangers(spark, odd_dir):
