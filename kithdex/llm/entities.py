@@ -1,32 +1,21 @@
-"""Personal data in text: addresses, numbers, credentials, and names in three scripts."""
+"""Personal data in text: addresses, numbers, credentials, and names in three scripts.
+
+One constant pattern reads each text once, for values of a known shape and runs of capitalised
+words. All later steps work on those tokens and are joins, so time is linear in a text's length.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithdex.llm.corpus import bind, doc_id, doc_key
-
-# Common given names by script and gender. Names that are also ordinary words are left out.
-GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Barbara Camille Carmen Claudia Elizabeth Emily Emma Fatima "
-    "Isabel Jane Jennifer Jessica Julia Laura Linda Lucía Maria Marie Mary Monika Olivia Patricia "
-    "Sabine Sarah Sofia Sophie Susan Ursula",
-    ("latin", "male"): "Ahmed Andreas Antonio Carlos Daniel David François Hans James Javier John "
-    "José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Nicolas Paul Peter Pierre "
-    "Richard Robert Stefan Thomas William",
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
-}
+from kithdex.llm import names, spread
+from kithdex.llm.check_digits import with_luhn_digit
+from kithdex.llm.corpus import bind, doc_key
+from kithdex.llm.names import CAPITALISED, LISTED_NAMES, PARTICLES, SHORT_TITLES
+from kithdex.plans.scratch import Stage, materialize
 
 # Ranges of the Latin, Greek and Cyrillic letters, and of digits, for use inside brackets.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏΆ-ԯ"
 _SYMBOL = f"{_LETTER}0-9"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_FAMILY = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
-_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Herr|Frau"
-_PARTICLE = "al|bin|da|de|del|della|den|der|di|dos|du|la|las|le|los|ten|ter|van|von|zu"
-_CAPITALISED = r"\p{Lu}(?:[\p{Lu}\p{Ll}\p{M}]|['’-]\p{Lu})++"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET = r"[\w+/.!$%&*#@-]{7,}[\w+/]={0,2}"
@@ -43,6 +32,8 @@ STREET_WORD = (
     rf"(?<= )(?:{_STREET_AFTER_NAME})$|(?<= ){_STREET_AFTER_NUMBER}(?= )"
     rf"|^{_STREET_FIRST}(?= )|(?:{_STREET_ENDING})(?= \d)"
 )
+# How the numbers of payment cards, and the keys of well-known services, begin.
+CARD_NETWORK = "2[2-7]|[3-6]"
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|sk-|sk_(?:live|test)_|xox[abp]-"
 
 # What a value of each kind looks like, in order of precedence. Groups repeat a bounded number of
@@ -51,10 +42,12 @@ _SHAPES = {
     "email": rf"[{_SYMBOL}][{_SYMBOL}._%+-]{{0,127}}+@(?:[{_SYMBOL}-]{{1,63}}\.){{1,8}}"
     rf"[{_LETTER}]{{2,24}}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})",
+    "ipv6": rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"
+    rf"|(?=\p{{XDigit}}{{0,3}}\d)\p{{XDigit}}{{4}}:(?::{_HEXTET}){{1,6}}",
     "mac": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
-    "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    "card": rf"(?={CARD_NETWORK})(?<!\d\.)"
+    r"(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .()-]{0,2}\d){7,13}",
@@ -64,84 +57,144 @@ _SHAPES = {
     r" \d{1,4}(?![.-]\d)",
     "secret": rf"(?:{KEY_PREFIX})(?=[\w-]{{0,64}}[A-Z0-9])[\w-]{{16,}}+",
 }
-# Values that are known by what stands beside them. The cheapest condition comes first in each.
-_IN_CONTEXT = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{_GIVEN})(?= {_FAMILY}(?![{_SYMBOL}]))",
-    rf"(?=\p{{Lu}})(?<=\G )(?<=(?:{_GIVEN}) )(?={_FAMILY}(?![{_SYMBOL}])){_CAPITALISED}",
-    rf"""(?<=["'=:]|[=:] )(?<={_SECRET_NAME}["']? ?[=:] ?["']?){_SECRET}""",
-)
-_NAME_KINDS = {"given_name": _GIVEN, "family_name": _FAMILY}
-_OPENING = f"(?<![{_SYMBOL}])(?:{'|'.join([*_SHAPES.values(), *_IN_CONTEXT])}"
-_CLOSING = f")(?![{_SYMBOL}])"
-# A title and the whole run of capitalised words after it, with any initials and particles among
-# them. The run ends before another title, or a value of another kind.
-_TITLED = (
-    rf"(?:{_TITLE})(?: (?:\p{{Lu}}(?:\.[ -]?| )|(?:{_PARTICLE})[ -]|d['’])*+"
-    rf"(?!(?:{_TITLE}) \p{{Lu}}|(?:{'|'.join(_SHAPES.values())})(?![{_SYMBOL}]))"
-    rf"{_CAPITALISED}(?![{_SYMBOL}]))++"
+_SHAPE = f"(?:{'|'.join(_SHAPES.values())})"
+_NAMED_SECRET = rf"""(?<=["'=:]|[=:] )(?<={_SECRET_NAME}["']? ?[=:] ?["']?){_SECRET}"""
+# Capitalised words and titles, with any initials and particles among them. A run ends before a
+# value of a known shape. Letters that are also words count as initials only before a full stop.
+_RUN_WORD = rf"(?:(?:{SHORT_TITLES})\.|{CAPITALISED})(?![{_SYMBOL}])"
+_BETWEEN_WORDS = rf" (?:\p{{Lu}}\.[ -]?|[\p{{Lu}}&&[^AIOY]] |(?:{PARTICLES})[ -]|d['’])*+"
+_RUN = (
+    rf"(?=\p{{Lu}})(?:(?<!\.)\p{{Lu}}\.[ -]){{0,3}}{_RUN_WORD}"
+    rf"(?:{_BETWEEN_WORDS}(?=\p{{Lu}})(?!{_SHAPE}(?![{_SYMBOL}])){_RUN_WORD})*+"
 )
+_TOKEN = f"(?<![{_SYMBOL}])(?:({_SHAPE}|{_NAMED_SECRET})(?![{_SYMBOL}])|({_RUN}))"
+# Put around matches, so that a plain split gives them and the text between them in turn.
+_MARK = "\0"
+_CONTEXT_CHARS = 16
+_WORD_BEFORE = r"([\p{L}\d]++)(?: |(?<!\d)[,:]\s{1,2})\z"
+
+# These kinds are the same entity whatever separates their symbols, or whatever their case.
+PUNCTUATED = ("phone", "card", "ssn", "iban")
+CASELESS = ("email", "ipv6", "mac")
+# North American numbers are the only ones that are also found without their country code.
+HOME_CODE = r"^\+1"
+
+
+def _tokens(text: Column) -> Column:
+    """Each ``shaped`` value or ``run``, after its ``gap``. A run that may hold a name has the word
+    before it as its ``context``.
+    """
+    listed = F.split(F.lit(" ".join([*LISTED_NAMES, *map(str.upper, LISTED_NAMES)])), " ")
 
+    def of(pieces: Column) -> Column:
+        def token(_: Column, no: Column) -> Column:
+            gap, shaped, run = (pieces[3 * no + offset] for offset in range(3))
+            context = F.regexp_extract(F.right(gap, F.lit(_CONTEXT_CHARS)), _WORD_BEFORE, 1)
+            return F.struct(
+                F.length(gap).alias("gap"),
+                F.octet_length(gap).alias("gap_bytes"),
+                shaped.alias("shaped"),
+                run.alias("run"),
+                F.when(run.contains(" ") | F.array_contains(listed, run), context).alias("context"),
+            )
+
+        return F.transform(F.array_repeat(F.lit(0), (F.size(pieces) / 3).cast("int")), token)
+
+    unmarked = F.replace(text, F.lit(_MARK), F.lit("\1"))
+    marked = F.regexp_replace(unmarked, _TOKEN, f"{_MARK}$1{_MARK}$2{_MARK}")
+    return bind(F.split(marked, _MARK), of)
+
+
+def _names_by_document(docs: DataFrame, tokenised: DataFrame) -> DataFrame:
+    """The ``stem`` of each word that is part of a name somewhere in the text of a ``doc_key``."""
+    phrase = F.concat_ws(" ", F.coalesce(F.nullif("context", F.lit("")), F.lit("-")), "run")
+    phrases = Stage.save(
+        tokenised.where("has_phrase")
+        .select("doc_key", F.inline("tokens"))
+        .dropna(subset="context")
+        .select("doc_key", phrase.alias("phrase"), F.unhex(F.md5(phrase)).alias("phrase_id"))
+        .distinct()
+    )
+    words = materialize(names.name_words(docs, phrases.rows.drop("doc_key").distinct()).distinct())
+    hot = spread.hot_keys_of(phrases, "phrase_id")
+    return materialize(
+        hot.join(phrases.rows.drop("phrase"), words, "phrase_id")
+        .groupBy("doc_key", "stem")
+        .agg(F.bool_and("is_given").alias("is_given"), F.sum("femininity").alias("femininity"))
+    )
 
-def _kind(value: Column, is_name: Column) -> Column:
-    shapes = (_SHAPES | _NAME_KINDS).items()
-    by_shape = [F.when(value.rlike(f"^(?:{shape})$"), kind) for kind, shape in shapes]
-    return F.coalesce(*by_shape, F.when(is_name, "family_name"), F.lit("secret"))
 
+def _placed(tokenised: DataFrame) -> DataFrame:
+    """Each shaped value and each word of a run as a ``value``, with where it begins."""
+    so_far = Window.partitionBy("doc_key").orderBy("token_no", "piece_no")
 
-def _names(text: Column) -> Column:
-    """The distinct words of the names in a text, each before any that is a beginning of it."""
-    found = F.regexp_extract_all(text, F.lit(_OPENING + _CLOSING), 0)
-    runs = F.regexp_extract_all(text, F.lit(f"(?<![{_SYMBOL}]){_TITLED}"), 0)
-    # Each run gets a line, so that its title is the only word at the start of one.
-    word = rf"(?<=[ .'’-]){_CAPITALISED}"
-    titled = F.regexp_extract_all(F.array_join(runs, "\n"), F.lit(word), 0)
-    listed = F.filter(found, lambda value: value.rlike(f"^{_FAMILY}(?:['’-]{_CAPITALISED})?$"))
-    return F.sort_array(F.array_union(listed, titled), asc=False)
+    def start(gap: str, length: Column) -> Column:
+        skipped = F.when(F.col("piece_no") == 0, F.col(gap)).otherwise(0)
+        return (F.sum(skipped + length).over(so_far) - length).cast("int")
 
+    is_shaped = F.col("token.shaped") != ""
+    words = F.regexp_replace("token.run", rf"{CAPITALISED}|\p{{Lu}}", f"{_MARK}$0{_MARK}")
+    pieces = F.when(is_shaped, F.array(F.lit(""), "token.shaped")).otherwise(F.split(words, _MARK))
+    return (
+        tokenised.select("doc_key", F.posexplode("tokens").alias("token_no", "token"))
+        .select("*", "token.gap", "token.gap_bytes", is_shaped.alias("is_shaped"))
+        .select("*", F.posexplode(pieces).alias("piece_no", "value"))
+        .withColumn("start", start("gap", F.length("value")))
+        .withColumn("start_byte", start("gap_bytes", F.octet_length("value")))
+        .where("piece_no % 2 = 1")
+        .select("doc_key", "is_shaped", "value", "start", "start_byte")
+    )
 
-def _matches(text: Column) -> Column:
-    """Each ``value`` found, after its ``gap``. A name found once is found wherever it recurs."""
 
-    def with_names(names: Column) -> Column:
-        pattern = F.concat(F.concat_ws("|", F.lit(_OPENING), names), F.lit(_CLOSING))
-        return F.zip_with(
-            F.split(text, pattern),
-            F.regexp_extract_all(text, pattern, 0),
-            lambda gap, value: F.struct(
-                F.length(gap).alias("gap"),
-                F.octet_length(gap).alias("gap_bytes"),
-                value.alias("value"),
-                F.array_contains(names, value).alias("is_name"),
-            ),
-        )
+def _kind(value: Column) -> Column:
+    by_shape = [F.when(value.rlike(f"^(?:{shape})$"), kind) for kind, shape in _SHAPES.items()]
+    return (
+        F.when(F.col("is_shaped"), F.coalesce(*by_shape, F.lit("secret")))
+        .when(F.length(value) == 1, "initial")
+        .when(F.col("is_given") | names.is_listed(F.col("stem")), "given_name")
+        .otherwise("family_name")
+    )
 
-    return bind(_names(text), with_names)
+
+def _identity(kind: Column, value: Column) -> Column:
+    return (
+        F.when(kind.isin(*PUNCTUATED), F.regexp_replace(value, f"{HOME_CODE}|[^+0-9A-Z]", ""))
+        .when(kind.isin(*CASELESS), F.lower(value))
+        .otherwise(F.coalesce("stem", value))
+    )
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
     """One row per mention of personal data. Null texts have none; repeated rows count once.
 
-    Returns ``doc_id``, ``doc_key``, ``kind``, ``value``, and where it begins, from 0: ``start`` in
-    code points and ``start_byte`` in UTF-8. Card numbers are found whatever their check digit.
-    """
-    so_far = Window.partitionBy("doc_key").orderBy("place")
+    Each word and initial of a name is a mention, and so is that word wherever else its text has it
+    capitalised. A long number is a card only if it begins like one and its check digit is right.
 
-    def start(gap: str, length: Column) -> Column:
-        return (F.sum(F.col(gap) + length).over(so_far) - length).cast("int")
-
-    text = F.make_valid_utf8("text")
-    return (
-        docs.where(text.rlike(f"{_OPENING}|{_TITLED}{_CLOSING}"))
-        .select(doc_id(), doc_key(), F.posexplode(_matches(text)).alias("place", "match"))
-        .select("doc_id", "doc_key", "place", "match.*")
-        .where("value IS NOT NULL")
-        .distinct()
-        .select(
-            "doc_id",
-            "doc_key",
-            _kind(F.col("value"), F.col("is_name")).alias("kind"),
-            "value",
-            start("gap", F.length("value")).alias("start"),
-            start("gap_bytes", F.octet_length("value")).alias("start_byte"),
+    Returns ``doc_id``, ``doc_key``, ``kind``, ``value``, the ``identity`` that all spellings of the
+    value share, for a name its ``femininity``, and where the mention begins, from 0: ``start`` in
+    code points and ``start_byte`` in UTF-8.
+    """
+    tokenised = materialize(
+        docs.select(doc_key(), _tokens(F.make_valid_utf8("text")).alias("tokens")).withColumns(
+            {
+                "has_shape": F.array_max("tokens.shaped") != "",
+                "has_phrase": F.isnotnull(F.array_max("tokens.context")),
+            }
         )
     )
+    known = _names_by_document(docs, tokenised)
+    named = Stage.save(known.select("doc_key").distinct())
+    _, with_names = spread.sift(tokenised.where("has_phrase AND NOT has_shape"), named, "doc_key")
+    affected = tokenised.where("has_shape").union(with_names).dropDuplicates(["doc_key"])
+    kind, value, identity = F.col("kind"), F.col("value"), F.col("identity")
+    mentions = materialize(
+        _placed(affected)
+        .withColumn("stem", F.when(~F.col("is_shaped"), names.stem(value)))
+        .join(known, ["doc_key", "stem"], "left")
+        .where("is_shaped OR is_given IS NOT NULL")
+        .withColumn("kind", _kind(value))
+        .withColumn("identity", _identity(kind, value))
+    )
+    real = mentions.where((kind != "card") | (identity == with_luhn_digit(identity)))
+    place = ["start", "start_byte"]
+    return real.select("doc_key.doc_id", "doc_key", kind, value, identity, "femininity", *place)

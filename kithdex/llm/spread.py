@@ -1,16 +1,21 @@
 """Group totals and joins over saved tables, for groups of any size."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithdex import settings
-from kithdex.plans.scratch import Stage
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys, shuffle_partitions
 
 _FEWEST_HOT_ROWS = 128
 _MOST_BROADCAST_ROWS = 200_000
+# A Bloom filter has a 64-bit word for every few keys, and each key sets some bits of one word.
+_KEYS_PER_FILTER_WORD = 4
+_BITS_PER_KEY = 4
+_MOST_FILTER_WORDS = 1 << 21
 
 
 def hot_keys(
@@ -56,3 +61,23 @@ def fetch(wanted: Stage, wide: DataFrame, key: str) -> DataFrame:
     if wanted.n_rows <= _MOST_BROADCAST_ROWS:
         return F.broadcast(wanted.rows).join(wide, key)
     return hot_keys_of(wanted, key).join(wanted.rows, wide, key)
+
+
+def sift(rows: DataFrame, keys: Stage, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, by whether their ``key`` may be among ``keys``.
+
+    Returns those whose key certainly is not, and the rest, which need an exact join. The Bloom
+    filter that decides is of bounded size. Beyond some ten million keys, it spares fewer rows.
+    """
+    if not keys.n_rows:
+        return rows, rows.limit(0)
+    n_words = min(math.ceil(keys.n_rows / _KEYS_PER_FILTER_WORD), _MOST_FILTER_WORDS)
+    hashed, mask = F.xxhash64(key), F.lit(0)
+    for no in range(_BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * no).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_words)).alias("_word")
+    words = materialize(keys.rows.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
+    probed = rows.select("*", word, mask.alias("_mask")).join(F.broadcast(words), "_word", "left")
+    may_be_there = F.col("_bits").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
+    return tuple(probed.where(side).select(rows.columns) for side in (~may_be_there, may_be_there))

@@ -1,199 +1,99 @@
 """Personal data replaced by surrogates that look like it.
 
 A surrogate is drawn from a keyed hash of the entity, and keeps its kind, format, script and, for a
-name, gender. All mentions of an entity in the corpus get the same one, however they are punctuated.
-A surrogate that equals a real value or another entity's surrogate is drawn again.
+name, gender. All mentions of an entity in the corpus get the same one, whatever their punctuation,
+case or ending. No surrogate equals a real value or that of another entity.
 """
 
-import hmac
-import string
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithdex.llm import spread
+from kithdex.llm import formats, names, spread
+from kithdex.llm.allotment import allot
 from kithdex.llm.corpus import bind, doc_id, doc_key
-from kithdex.llm.entities import GIVEN_NAMES, KEY_PREFIX, STREET_WORD, find_entities
+from kithdex.llm.entities import (
+    CARD_NETWORK,
+    CASELESS,
+    HOME_CODE,
+    KEY_PREFIX,
+    PUNCTUATED,
+    STREET_WORD,
+    find_entities,
+)
 from kithdex.plans.scratch import Stage, materialize
 
-# Kinds of lower-case characters, in order of precedence, and the characters that replace each.
-_ALPHABETS = {
-    "[0-9]": string.digits,
-    "[aeiouà-æè-ïò-öù-ü]": "aeiou",
-    "[аеёиоуыэюя]": "аеиоуя",
-    r"\p{IsCyrillic}": "бвгдзклмнпрстфхчш",
-    "[αεηιουωάέήίόύώ]": "αεηιουω",
-    r"\p{IsGreek}": "βγδζθκλμνπρστφχ",
-    r"\p{L}": "bcdfghjklmnprstvwz",
+# What a surrogate of each kind keeps at its start and at its end. Check digits are put right later.
+_KEPT_STARTS = {
+    "iban": "....",
+    "card": CARD_NETWORK,
+    "phone": r"\+(?:7|..)",
+    "secret": KEY_PREFIX,
 }
-_HEX_ALPHABETS = {"[0-9a-f]": "0123456789abcdef"}
-# Endings of family names that show gender.
-_GENDERED_ENDING = "(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ης|ας|ου|ová|ova|sk[ia])$"
-# These kinds are the same entity whatever separates their symbols, or whatever their case.
-_PUNCTUATED = ("phone", "card", "ssn", "iban")
-_CASELESS = ("email", "ipv6", "mac")
-# A format can run out of free values. After this many attempts, each further one lengthens it.
-_ATTEMPTS_IN_FORMAT = 8
-_MOST_ATTEMPTS = 64
-# Edits up to this size are sent to the texts. Beyond it, the texts are shuffled to meet them.
-_MOST_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_EDIT = 100
-
-
-def _draw(place: Column, n_choices: Column | int) -> Column:
-    return F.pmod(F.xxhash64("seed", place), F.lit(n_choices)).cast("int")
+_KEPT_ENDS = {"email": r"\.[^.]++", "card": "."}
+# Given and family names are one kind of entity, because a word may be both.
+_NAME_KINDS = ("given_name", "family_name")
+
+
+def _kept(patterns: dict[str, str], anchored: str) -> Column:
+    parts = [
+        F.when(F.col("kind") == kind, F.regexp_extract("identity", anchored.format(pattern), 0))
+        for kind, pattern in patterns.items()
+    ]
+    return F.coalesce(*parts, F.lit(""))
+
+
+def _with_formats(entities: DataFrame) -> DataFrame:
+    kind, value, plain = F.col("kind"), F.col("identity"), F.col("plain")
+    start, end = _kept(_KEPT_STARTS, "^(?:{})"), _kept(_KEPT_ENDS, "(?:{})$")
+    n_drawn = F.length(value) - F.length(start) - F.length(end)
+    street_word = F.regexp_extract(value, STREET_WORD, 0)
+    street = F.overlay(plain, street_word, F.regexp_instr(value, F.lit(STREET_WORD)))
+    digit, leading_digit = formats.SLOTS["digit"], formats.SLOTS["leading digit"]
+    is_hexadecimal = kind.isin("ipv6", "mac") | (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
+    by_gender = {
+        "female": names.is_listed(value, "female") | (F.col("femininity") > 0),
+        "male": names.is_listed(value, "male") | (F.col("femininity") < 0),
+    }
+    format_ = (
+        F.when(is_hexadecimal, formats.like_hexadecimal(value))
+        .when(kind == "ipv4", formats.like_ipv4(value))
+        .when(kind == "street", F.regexp_replace(street, f"(?<!{digit}){digit}", leading_digit))
+        .when(kind == "initial", formats.in_script_of(value, "letter"))
+    )
+    for gender, has_it in by_gender.items():
+        format_ = format_.when((kind == "name") & has_it, formats.in_script_of(value, gender))
+    format_ = format_.otherwise(F.concat(start, F.substr(plain, F.length(start) + 1, n_drawn), end))
+    described = entities.withColumn("plain", formats.like_text(value))
+    return described.select("kind", "identity", format_.alias("format"))
 
 
-def _characters(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit("."), 0)
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each distinct entity with its format. A word is a given name if most of its mentions are."""
+    is_uninflected = F.bool_and(F.lower("value") == F.col("entity.identity"))
+    is_given = (2 * F.count_if(F.col("kind") == "given_name") > F.count("*")) & is_uninflected
+    femininity = F.when(is_given & ~names.is_listed(F.col("entity.identity")), F.sum("femininity"))
+    votes = mentions.groupBy("entity").agg(femininity.alias("femininity"))
+    return materialize(_with_formats(votes.select("entity.*", "femininity")))
 
 
 def _cased_like(model: Column, character: Column) -> Column:
     return F.when(model != F.lower(model), F.upper(character)).otherwise(character)
 
 
-def _scrambled(
-    value: Column, head: str = "^", tail: str = "$", alphabets: dict[str, str] = _ALPHABETS
-) -> Column:
-    """Redraw each character within its own kind, except in what ``head`` and ``tail`` match."""
-
-    def redraw(character: Column, place: Column) -> Column:
-        choices = [
-            F.when(
-                F.lower(character).rlike(kind),
-                F.substring(F.lit(alphabet), _draw(place, len(alphabet)) + 1, 1),
-            )
-            for kind, alphabet in alphabets.items()
-        ]
-        return bind(F.coalesce(*choices, character), lambda new: _cased_like(character, new))
-
-    middle = _characters(F.regexp_replace(value, f"{head}|{tail}", ""))
-    return F.concat(
-        F.regexp_extract(value, head, 0),
-        F.array_join(F.transform(middle, redraw), ""),
-        F.regexp_extract(value, tail, 0),
-    )
-
-
-def _with_luhn_digit(number: Column) -> Column:
-    body = F.left(number, F.length(number) - 1)
-    terms = F.transform(
-        F.reverse(_characters(body)),
-        lambda digit, place: F.when(place % 2 == 1, digit)
-        .otherwise(F.translate(digit, string.digits, "0246813579"))
-        .cast("int"),
-    )
-    return F.concat(body, F.pmod(F.aggregate(terms, F.lit(0), lambda a, b: a - b), F.lit(10)))
-
-
-def _with_iban_digits(iban: Column) -> Column:
-    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
-    remainder = F.aggregate(
-        _characters(F.concat(account, country, F.lit("00"))),
-        F.lit(0),
-        lambda rest, symbol: F.concat(rest.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97,
-    )
-    return F.format_string("%s%02d%s", country, 98 - remainder, account)
-
-
-def _ipv4(value: Column, any_width: bool) -> Column:
-    def redraw(octet: Column, place: Column) -> Column:
-        width = F.lit(0) if any_width else F.length(octet)
-        lowest, n_choices = F.lit([0, 1, 10, 100])[width], F.lit([256, 9, 90, 155])[width]
-        return (lowest + _draw(place, n_choices)).cast("string")
-
-    return F.array_join(F.transform(F.split(value, r"\."), redraw), ".")
-
-
-def _street(address: Column) -> Column:
-    """Another name and house number around the same word for a street."""
-    word = F.regexp_extract(address, STREET_WORD, 0)
-    redrawn = F.overlay(_scrambled(address), word, F.regexp_instr(address, F.lit(STREET_WORD)))
-    return F.regexp_replace(redrawn, r"(?<!\d)0", "1")
-
-
-def _given_name(value: Column, key: str) -> Column:
-    """The next name in a keyed cycle through those of the same script and gender."""
-    successors = []
-    for names in GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda n: hmac.digest(key.encode(), n.encode(), "sha256"))
-        successors += [f"{name}:{cycle[place - 1]}" for place, name in enumerate(cycle)]
-    return F.str_to_map(F.lit(",".join(successors)))[value]
-
-
-def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    kind, value = F.col("entity.kind"), F.col("entity.value")
-    inner = F.sha2(F.concat_ws("\0", F.lit(key), F.lit(str(attempt)), kind, value), 256)
-    extra = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
-    number = F.concat(value, F.lit("0" * extra))
-    word = F.overlay(value, F.repeat(F.lower(F.left(value, F.lit(1))), extra), 2, 0)
-    hexadecimal = _scrambled(number, alphabets=_HEX_ALPHABETS)
-    by_kind = {
-        "email": _scrambled(word, tail=r"\.[^.]+$"),
-        "ipv4": _ipv4(value, any_width=extra > 0),
-        "ipv6": hexadecimal,
-        "mac": hexadecimal,
-        "iban": bind(_scrambled(number, head="^.."), _with_iban_digits),
-        "card": bind(_scrambled(number, head="^."), _with_luhn_digit),
-        "ssn": _scrambled(number),
-        "phone": _scrambled(number, head=r"^\+(?:[17]|..)"),
-        "street": bind(F.regexp_replace(value, r"\d+", "1" * extra + "$0"), _street),
-        "secret": F.when(value.rlike(r"^\p{XDigit}+$"), hexadecimal).otherwise(
-            _scrambled(number, head=f"^(?:{KEY_PREFIX})")
-        ),
-        "given_name": _given_name(value, key),
-        "family_name": _scrambled(word, tail=_GENDERED_ENDING),
-    }
-    drawn = F.coalesce(*(F.when(kind == name, surrogate) for name, surrogate in by_kind.items()))
-    seeded = entities.withColumn("seed", F.sha2(F.concat(F.lit(key), inner), 256))
-    return seeded.select("entity", F.struct(kind, drawn.alias("value")).alias("surrogate"))
-
-
-def _assign(entities: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each distinct ``entity`` that no other has, and that is not real."""
-    waiting = materialize(entities)
-    taken = waiting.select(F.col("entity").alias("surrogate"))
-    # Given names identify nobody and are few, so they are swapped among themselves.
-    taken = taken.where("surrogate.kind != 'given_name'")
-    first_claim = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity")) == 1
-    attempts = []
-    for attempt in range(_MOST_ATTEMPTS):
-        claims = _proposals(waiting, key, attempt).join(
-            taken.withColumn("is_taken", F.lit(True)), "surrogate", "left"
-        )
-        granted = (first_claim & F.isnull("is_taken")).alias("granted")
-        judged = Stage.save(
-            claims.select("entity", "surrogate", granted), n_refused=F.count_if(~F.col("granted"))
-        )
-        attempts.append(judged)
-        if not judged.measures["n_refused"]:
-            return Stage.read_together(attempts).where("granted").drop("granted")
-        waiting = judged.rows.where("NOT granted").select("entity")
-        taken = taken.union(judged.rows.where("granted").select("surrogate"))
-    raise RuntimeError("the corpus uses up nearly all values of a kind, leaving no free surrogates")
-
-
-def _entity(kind: Column, value: Column) -> Column:
-    plain = (
-        F.when(kind.isin(*_PUNCTUATED), F.regexp_replace(value, "[^+0-9A-Z]", ""))
-        .when(kind.isin(*_CASELESS), F.lower(value))
-        .otherwise(value)
-    )
-    return F.struct(kind.alias("kind"), plain.alias("value"))
-
-
 def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
-    """``surrogate`` with the punctuation or the case of ``mention``."""
-    symbols = _characters(surrogate)
+    """``surrogate`` with the punctuation, the case or the ending of ``mention``."""
+    symbols = formats.characters(F.concat(F.regexp_extract(mention, HOME_CODE, 0), surrogate))
     separators = F.split(mention, "[+0-9A-Z]")
     punctuated = F.zip_with(separators, symbols, lambda sep, symbol: F.concat_ws("", sep, symbol))
-    cased = F.zip_with(_characters(mention), symbols, _cased_like)
+    cased = F.array_join(F.zip_with(formats.characters(mention), symbols, _cased_like), "")
+    ending = F.substr(mention, F.length("entity.identity") + 1)
     in_capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (
-        F.when(kind.isin(*_PUNCTUATED), F.array_join(punctuated, ""))
-        .when(in_capitals, F.upper(surrogate))
-        .when(kind.isin(*_CASELESS), F.array_join(cased, ""))
-        .otherwise(surrogate)
+        F.when(kind.isin(*PUNCTUATED), F.array_join(punctuated, ""))
+        .when(~kind.isin(*CASELESS, *_NAME_KINDS, "initial"), surrogate)
+        .when(in_capitals, F.concat(F.upper(surrogate), ending))
+        .when(names.is_listed(surrogate), F.concat(F.initcap(surrogate), ending))
+        .otherwise(F.concat(cased, ending))
     )
 
 
@@ -218,52 +118,61 @@ def _key_of_corpus() -> Column:
     return F.concat_ws(":", *(F.sum(half.cast("decimal(28)")) for half in halves))
 
 
+def _unlogged(spark: SparkSession, key: str) -> Column:
+    """The key as the one row of a table. A literal would be shown in plans and event logs."""
+    return spark.sql("VALUES (:key)", {"key": key}).scalar()
+
+
 def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Replace the personal data in every row's text. Texts without any, and null, stay as they are.
 
     The same corpus and ``key`` give the same result. Whoever has the key can test guesses of the
-    real values, and it appears in query plans, so guard those as you do the key. Without a ``key``,
-    one is derived from all the personal data found. Reruns then agree, but any change to that data
-    changes every surrogate, and a corpus with very few values could be guessed as a whole.
-
-    Returns ``doc_id``, the new ``text``, ``n_entities`` and ``entities``: the ``kind``, ``start``,
-    ``end`` (code points of the old text, from 0, end excluded) and ``surrogate`` of each mention.
+    real values. Without a ``key``, one is derived from all the personal data found. Reruns then
+    agree, but any change to that data changes every surrogate, and a corpus with very few values
+    could be guessed as a whole.
+
+    A given name of known gender becomes a listed one while any is free, and then a coined one with
+    that gender's ending. Initials identify nobody, so they are only exchanged among all letters.
+
+    Every row is returned, repeated ones too, and an empty table gives no rows. A text of any length
+    is read whole, in linear time. The columns are ``doc_id``, the new ``text``, ``n_entities`` and
+    ``entities``: each mention's ``kind``, ``start``, ``end`` (code points of the old text, from 0,
+    end excluded), ``surrogate`` and ``in_format``. That is false if the corpus has used up every
+    value of the format, so that the surrogate had to be longer.
     """
     if key == "":
         raise ValueError("the key must not be empty")
     kind, value = F.col("kind"), F.col("value")
-    mentions = Stage.save(
-        find_entities(docs).withColumn("entity", _entity(kind, value)),
-        edit_bytes=F.coalesce(F.sum(F.octet_length(value) + _BYTES_PER_EDIT), F.lit(0)),
-        derived_key=_key_of_corpus(),
+    entity_kind = F.when(kind.isin(*_NAME_KINDS), "name").otherwise(kind).alias("kind")
+    found = find_entities(docs).withColumn("entity", F.struct(entity_kind, "identity"))
+    mentions = Stage.save(found.drop("identity"), derived_key=_key_of_corpus())
+    entities = _entities(mentions.rows)
+    secret = _unlogged(docs.sparkSession, key or mentions.measures["derived_key"])
+    surrogates = allot(entities, entities.where(kind != "initial"), secret).select(
+        F.struct("kind", "identity").alias("entity"), "surrogate", "in_format"
     )
-    key = key or mentions.measures["derived_key"]
-    surrogates = _assign(mentions.rows.select("entity").distinct(), key)
     span = F.struct(
         "kind",
         "start",
         (F.col("start") + F.length(value)).alias("end"),
-        _written_like(kind, value, F.col("surrogate.value")).alias("surrogate"),
+        _written_like(kind, value, F.col("surrogate")).alias("surrogate"),
+        "in_format",
     )
     end_byte = F.col("start_byte") + F.octet_length(value)
     edit = F.struct("start_byte", end_byte.alias("end_byte"), span.alias("span"))
-    edits = materialize(
+    edits = Stage.save(
         spread.hot_keys_of(mentions, "entity")
         .join(mentions.rows, surrogates, "entity")
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )
-    if mentions.measures["edit_bytes"] <= _MOST_BROADCAST_BYTES:
-        edits = F.broadcast(edits)
+    clean, unsure = spread.sift(docs.select(doc_id(), doc_key(), "text"), edits, "doc_key")
+    joined = unsure.join(edits.rows, "doc_key", "left")
     rewritten = bind(F.make_valid_utf8("text").cast("binary"), lambda b: _edited(b, F.col("edits")))
     spans = F.coalesce("edits.span", F.array())
-    return (
-        docs.select(doc_id(), doc_key(), "text")
-        .join(edits, "doc_key", "left")
-        .select(
-            "doc_id",
-            F.when(F.isnull("edits"), F.col("text")).otherwise(rewritten).alias("text"),
-            F.size(spans).alias("n_entities"),
-            spans.alias("entities"),
-        )
+    return clean.unionByName(joined, allowMissingColumns=True).select(
+        "doc_id",
+        F.when(F.isnull("edits"), F.col("text")).otherwise(rewritten).alias("text"),
+        F.size(spans).alias("n_entities"),
+        spans.alias("entities"),
     )

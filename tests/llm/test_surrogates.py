@@ -1,14 +1,19 @@
 """All names, addresses, numbers and credentials in these tests are made up."""
 
 import ipaddress
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 import regex
 
 from kithdex.llm import queries
-from kithdex.llm.entities import GIVEN_NAMES, find_entities
+from kithdex.llm.entities import find_entities
+from kithdex.llm.names import GIVEN_NAMES
 from kithdex.llm.surrogates import replace_entities
+from kithdex.plans import scratch
 from tests.llm.corpora import corpus, in_order, odd_rows, picked
 
 # What stands before a value, the value, its kind, and the shape that its surrogate must have.
@@ -17,6 +22,7 @@ MENTIONS = [
     ("", "иван@пример.рф", "email", r"\p{Cyrillic}{4}@\p{Cyrillic}{6}\.рф"),
     ("", "192.0.2.55", "ipv4", r"[12]\d\d\.\d\.\d\.\d\d"),
     ("", "2001:db8::8a2e:370", "ipv6", r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}"),
+    ("", "fe80::1", "ipv6", r"[0-9a-f]{4}::[0-9a-f]"),
     ("", "+1 (202) 555-0147", "phone", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     ("", "+49 30 5550 1234", "phone", r"\+49 \d\d \d{4} \d{4}"),
     ("", "4111-1111-1111-1111", "card", r"4\d{3}(-\d{4}){3}"),
@@ -33,12 +39,19 @@ MENTIONS = [
     ("Dr. ", "Quillfeather", "family_name", r"[A-Z][a-z]{11}"),
 ]
 LOOKALIKES = "General Public License 2.0.1, 1.2.3.4.5 on 2020-12-31 at 10:30:15 @x, 3 Road Maps"
+NOT_PERSONAL = "Peter The Great ruled. The end came. timestamp 20201231103015, no 4111111111111112"
+WOMEN, MEN = (GIVEN_NAMES["latin", gender].split() for gender in ("female", "male"))
 
 
 def rewritten(spark, texts, key="test key"):
     return replace_entities(corpus(spark, list(enumerate(texts))), key).orderBy("doc_id").collect()
 
 
+def is_card(number):
+    digits = [int(digit) * (1 + place % 2) for place, digit in enumerate(number[::-1])]
+    return re.match("2[2-7]|[3-6]", number) and sum(sum(divmod(n, 10)) for n in digits) % 10 == 0
+
+
 def test_surrogates_keep_kind_and_format_and_nothing_else_changes(spark):
     texts = [f"😀 é {before}{value}, and so on." for before, value, _, _ in MENTIONS]
     by_kind = {}
@@ -48,8 +61,7 @@ def test_surrogates_keep_kind_and_format_and_nothing_else_changes(spark):
         assert regex.fullmatch(shape, entity.surrogate) and entity.surrogate != value
         assert row.text == text.replace(value, entity.surrogate)
         by_kind[kind] = re.sub("[ -]", "", entity.surrogate)
-    digits = [int(digit) * (1 + place % 2) for place, digit in enumerate(by_kind["card"][::-1])]
-    assert sum(sum(divmod(digit, 10)) for digit in digits) % 10 == 0
+    assert is_card(by_kind["card"])
     rotated = by_kind["iban"][4:] + by_kind["iban"][:4]
     assert int("".join(str(int(symbol, 36)) for symbol in rotated)) % 97 == 1
     assert ipaddress.ip_address(by_kind["ipv4"]) and ipaddress.ip_address(by_kind["ipv6"])
@@ -72,7 +84,7 @@ def test_the_whole_name_after_a_title_is_replaced(spark):
         "Dr. Kevin Vexley came. Then Vexley left": ["Kevin", "Vexley", "Vexley"],
         "Mr. Kevin DeVex and DeVex": ["Kevin", "DeVex", "DeVex"],
         "Prof. Dr. Anna Zoë Quill Quill-Vex-Orm's cat": ["Anna", "Zoë", "Quill", "Quill-Vex-Orm"],
-        "Dr. J. R. Vexley": ["Vexley"],
+        "Dr. J. R. Vexley": ["J", "R", "Vexley"],
         "Mrs. Thảo Vễxley met Anna Quễll": ["Thảo", "Vễxley", "Anna", "Quễll"],
         "Mme Odile de la PLUMETTE": ["Odile", "PLUMETTE"],
         "Herr Kevin Vexley Federkielstraße 120": ["Kevin", "Vexley", "Federkielstraße 120"],
@@ -81,11 +93,115 @@ def test_the_whole_name_after_a_title_is_replaced(spark):
     rows = rewritten(spark, cases)
     for (text, values), row in zip(cases.items(), rows):
         assert [text[entity.start : entity.end] for entity in row.entities] == values
-        assert not any(value in row.text for value in values)
+        assert not any(value in row.text for value in values if len(value) > 1)
+        assert all(entity.surrogate != value for entity, value in zip(row.entities, values))
     for _, surname, again in (row.entities for row in rows[:2]):
         assert surname.surrogate == again.surrogate and again.kind == "family_name"
 
 
+class TestWholeNames:
+    TEXTS = {
+        "two women": "Anna Smith met Isabel.",
+        "phones": "+1 (202) 555-0147, (202) 555-0147, +12025550147",
+        "inflected": "Ольга Лунова и Иван Лунов дали Лунову",
+        "titled": "Mrs. Karen Jones and Mr. Kevin Jones",
+        "untitled": "we saw Karen Jones",
+        "by ending": "we saw Zorvela Quillon and Marvito Quillon and Yeltrin Quillska",
+        "middle": "Mary Ann Smith",
+        "initial": "John F. Kennedy",
+        "capitals": "JOHN SMITH is John Smith",
+        "in an address": "Ormund Vexley <ormund.vexley@example.org>",
+        "ordinary": "by Orvel Baker for Fresh Bread, since a baker likes fresh bread",
+    }
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def words(cls, spark):
+        rows = rewritten(spark, cls.TEXTS.values())
+        return {name: re.findall(r"\w+", row.text) for name, row in zip(cls.TEXTS, rows)}
+
+    def test_no_surrogate_is_a_real_name_or_stands_for_two(self, words):
+        real = "anna smith isabel karen jones kevin zorvela quillon marvito yeltrin quillska mary "
+        real += "ann john kennedy ormund vexley orvel baker ольга лунова иван лунов лунову"
+        pairs = {
+            (old.lower(), new.lower())
+            for name, text in self.TEXTS.items()
+            for old, new in zip(re.findall(r"\w+", text), words[name], strict=True)
+            if old != new and old[0].isupper() and len(old) > 1
+        }
+        olds, news = zip(*pairs)
+        assert sorted(olds) == sorted(real.split())
+        assert len(set(news)) == len(news) and not set(news) & set(olds)
+
+    def test_spellings_of_one_entity_agree(self, words):
+        assert words["phones"][1:4] == words["phones"][4:7] != ["202", "555", "0147"]
+        assert words["phones"][7] == "".join(words["phones"][:4])
+        _, hers, _, _, his, _, to_him = words["inflected"]
+        assert (hers, to_him) == (f"{his}а", f"{his}у")
+        assert words["capitals"][:2] == [word.upper() for word in words["capitals"][3:]]
+        assert words["capitals"][3:] == [words["initial"][0], words["middle"][2]]
+        assert words["untitled"][2:] == words["titled"][1:3]
+
+    def test_gender_comes_from_titles_other_names_and_endings(self, words):
+        assert words["titled"][1] in WOMEN and words["titled"][5] in MEN
+        assert words["middle"][1] in WOMEN
+        zorvela, marvito, yeltrin = words["by ending"][2::3]
+        assert zorvela in WOMEN and marvito in MEN and yeltrin in WOMEN
+
+    def test_initials_are_replaced_and_ordinary_words_need_a_cue(self, words):
+        assert re.fullmatch("[A-EG-Z]", words["initial"][1])
+        assert " ".join(words["ordinary"][3:]) == "for Fresh Bread since a baker likes fresh bread"
+
+
+def test_unlisted_names_are_found_in_the_corpus(spark, medium_dir):
+    profiles = queries.read(spark, medium_dir, "user_profiles")
+    people = [pair for pair in picked(profiles, "first_name", "last_name") if all(pair)]
+    docs, draw = picked(queries.read(spark, medium_dir, "documents"), "text"), random.Random(0)
+    frames = ["Signed by {} today.", "{} went home.", "we wrote to {}, twice", "Thanks,\n{}"]
+    rows, planted = [], []
+    for no, (text,) in enumerate(docs):
+        name = [part.strip() for part in draw.choice(people)]
+        rows.append((no, f"{text}\n{frames[no % 4].format(' '.join(name))}"))
+        planted.append({(no, part) for part in name})
+    found = find_entities(corpus(spark, rows)).where("kind LIKE '%name'")
+    found = set(picked(found, "doc_id", "value"))
+    for frame in range(4):
+        assert sum(name <= found for name in planted[frame::4]) >= 0.95 * len(planted[frame::4])
+    assert len(found.difference(*planted)) <= 0.005 * len(found)
+
+
+def test_a_roster_of_distinct_names_in_one_text(spark):
+    syllables = ["".join(pair) for pair in product("bdfgklmnprstvz", "aeiou")]
+    words = ["".join(parts).title() for parts in product(syllables, syllables, ["ra", "rn", "ld"])]
+    roster = [f"Mrs. {given} {family}" for given, family in zip(words[::2], words[1::2])]
+    (row,) = rewritten(spark, [", ".join(roster)])
+    surrogates = {entity.surrogate for entity in row.entities}
+    assert len(surrogates) == row.n_entities == len(words) and not surrogates & set(words)
+    given = {entity.surrogate for entity in row.entities if entity.kind == "given_name"}
+    assert given >= set(WOMEN) and all(name.endswith("a") for name in given - set(WOMEN))
+
+
+def test_a_format_is_left_only_when_it_is_full(spark):
+    real = [f"{a}@{b}.io" for a, b in product("abcdefghijklmnopqrstuvwxyz", repeat=2)][:400]
+    (row,) = rewritten(spark, [" ".join(real)])
+    surrogates = {entity.surrogate: entity.in_format for entity in row.entities}
+    assert len(surrogates) == 400 and not set(surrogates) & set(real)
+    assert sum(surrogates.values()) == 26 * 26 - 400
+    assert all(len(surrogate) == (6 if fits else 7) for surrogate, fits in surrogates.items())
+
+
+def test_the_key_is_in_no_plan(spark, monkeypatch):
+    plans, write = [], scratch._write_and_read
+
+    def recording(rows, folder):
+        plans.append(rows._jdf.queryExecution().toString())
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", recording)
+    rewritten(spark, ["al@example.org"], "made-up key")
+    assert "sha2" in "".join(plans) and "made-up key" not in "".join(plans)
+
+
 def test_one_entity_in_several_spellings_and_under_several_keys(spark):
     texts = ["4111 1111 1111 1111 al@example.org", "4111111111111111 AL@EXAMPLE.ORG"]
     first, second = (row.text for row in rewritten(spark, texts))
@@ -111,26 +227,53 @@ def test_a_crowded_format_keeps_entities_distinct_and_a_hot_one_consistent(spark
     assert {row.text for row in repeats} == {surrogates[0]}
 
 
-@pytest.mark.parametrize("rows", [[], [*odd_rows(), (1, LOOKALIKES)]])
+@pytest.mark.parametrize("rows", [[], [*odd_rows(), (1, LOOKALIKES), (2, NOT_PERSONAL)]])
 @pytest.mark.parametrize("key", ["test key", None])
 def test_clean_texts_stay_as_they_are(spark, rows, key):
     result = replace_entities(corpus(spark, rows), key)
     assert picked(result, *result.columns) == in_order((*row, 0, []) for row in rows)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_repeated_rows_and_null_ids(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("kithdex.llm.surrogates._MOST_BROADCAST_BYTES", broadcast_bytes)
+@pytest.fixture(params=[-1, 1 << 20])
+def with_and_without_broadcasts(spark, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("with_and_without_broadcasts")
+def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "at 192.0.2.1"), (1, "at 192.0.2.1"), (1, "192.0.2.1"), (None, "192.0.2.1 " * 5000)]
     result = picked(replace_entities(corpus(spark, rows), "test key"), "doc_id", "text")
     (surrogate,) = {word for _, text in result for word in text.split()} - {"at", "192.0.2.1"}
     assert result == in_order((n, text.replace("192.0.2.1", surrogate)) for n, text in rows)
 
 
-def test_query_leaves_no_real_value(spark, medium_dir):
-    docs = queries.read(spark, medium_dir, "documents")
+def plain_matches(text, uses):
+    """The sample's shapes, and every use of two adjacent words that are seldom in lower case."""
+
+    def is_proper(word):
+        return word.istitle() and 2 * uses[word.lower()] <= uses[word] + uses[word.upper()]
+
     shapes = r"\w[\w.]*@[\w.]+\w|\b\d{16}\b|\+1 \(\d+\) [\d-]+|\d+(?:\.\d+){3}|\b[0-9a-f]{40}\b"
-    real = {value for (text,) in picked(docs, "text") for value in re.findall(shapes, text or "")}
-    assert real and real == {value for (value,) in picked(find_entities(docs), "value")}
-    result = picked(queries.pseudonymised_documents(spark, medium_dir), "text")
-    assert not real & {value for (text,) in result for value in re.findall(shapes, text or "")}
+    matches = [m for m in re.finditer(shapes, text) if not m[0].isdigit() or is_card(m[0])]
+    pairs = regex.findall(r"(?<!the )\b(\p{Lu}\w+) (\p{Lu}\w+)\b(?! \p{Lu})(?<!License)", text)
+    names = {word for a, b in pairs if a != b and is_proper(a) and is_proper(b) for word in (a, b)}
+    matches += [match for match in re.finditer(r"\w+", text) if match[0] in names]
+    return sorted(matches, key=re.Match.start)
+
+
+def test_query_replaces_the_spans_that_plain_python_finds(spark, medium_dir):
+    docs = picked(queries.read(spark, medium_dir, "documents"), "doc_id", "text")
+    uses = Counter(word for _, text in docs for word in set(re.findall(r"(?<!\S)\w+", text)))
+    rows = queries.pseudonymised_documents(spark, medium_dir).collect()
+    result, replaced = {row.doc_id: row for row in rows}, set()
+    for doc_id, text in docs:
+        matches, entities = plain_matches(text, uses), result[doc_id].entities
+        assert [(entity.start, entity.end) for entity in entities] == [m.span() for m in matches]
+        for match, entity in reversed([*zip(matches, entities)]):
+            text = text[: match.start()] + entity.surrogate + text[match.end() :]
+            replaced.add((match[0], entity.surrogate))
+        assert result[doc_id].text == text
+    real, surrogates = map(set, zip(*replaced))
+    assert len(real) == len(surrogates) == len(replaced) and not real & surrogates
