@@ -80,12 +80,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, and the probability of each kind of abuse."""
+    """Whether each document is toxic, and if so which kind of abuse it most likely is."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     chain = toxicity.fit_chain(docs, labels.where(~_held_out()))
-    kinds = [F.col("probabilities")[kind].alias(f"p_{kind}") for kind in toxicity.SEED_WORDS]
     scored = toxicity.score_toxicity(docs, chain)
-    return scored.select("doc_id", "toxic", "score", *kinds, _held_out())
+    return scored.select("doc_id", "toxic", "score", "category", "category_score", _held_out())
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,16 @@ Each category has a logistic model that sees the words of a text and the probabi
 earlier categories. In training, those probabilities come from models that did not see the text, not
 even to choose their features, so that a later model trusts them only as far as they hold on new
 texts.
+
+Labels often say no more than that a text is toxic. Kinds of abuse are then found in the toxic
+examples themselves, as groups of telling words that occur together, in whatever language.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +23,10 @@ from pyspark.sql import functions as F
 
 from kithdex.llm import batches, training
 from kithdex.llm.corpus import doc_id
+from kithdex.llm.sparse import Sparse
+from kithdex.plans.ranking import top_per_group
 from kithdex.plans.scratch import Stage
 
-# Words that tell which kind of abuse a text is, once a label has said that it is toxic. They are
-# English, and none may be an everyday word of another language, as "die" is in German.
-SEED_WORDS = {
-    "threat": ("hurt", "kill", "murder", "shoot", "stab"),
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "dehumanising": ("filth", "garbage", "parasite", "scum", "subhuman", "trash", "vermin"),
-    "contempt": ("despicable", "disgusting", "pathetic", "useless", "vile", "worthless"),
-}
-
 # A word also counts as each of its beginnings, so that a stem is known under unseen endings.
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # Added to every text's length, so that one word of a short text is not taken for a high rate.
@@ -41,27 +37,9 @@ _LEAST_EVIDENCE = 10.0
 _LEAST_SCALE = 0.7
 _PENALTY = 0.1
 _BIAS_PENALTY = 0.01
-
-
-@dataclass(frozen=True)
-class _Sparse:
-    """A matrix with a row per text and a column per feature."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
-
-    def transposed_times(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * errors[self.rows], self.shape[1])
-
-    def only(self, wanted: np.ndarray) -> _Sparse:
-        kept = wanted[self.rows]
-        rows = (np.cumsum(wanted) - 1)[self.rows[kept]]
-        return _Sparse(rows, self.columns[kept], self.values[kept], (wanted.sum(), self.shape[1]))
+# A toxic text is of every kind that has at least this part of the share of its main kind.
+_LEAST_SHARE = 0.5
+_FEWEST_EXAMPLES_OF_KIND = 3
 
 
 @dataclass(frozen=True)
@@ -72,11 +50,11 @@ class _Link:
     earlier_weights: np.ndarray
     bias: float
 
-    def margins(self, words: _Sparse, earlier: np.ndarray) -> np.ndarray:
+    def margins(self, words: Sparse, earlier: np.ndarray) -> np.ndarray:
         return words.times(self.word_weights) + earlier @ self.earlier_weights + self.bias
 
     @classmethod
-    def fit(cls, words: _Sparse, earlier: np.ndarray, labels: np.ndarray, scales: np.ndarray):
+    def fit(cls, words: Sparse, earlier: np.ndarray, labels: np.ndarray, scales: np.ndarray):
         """Word weights are penalised relative to ``scales`` (Wang and Manning, 2012)."""
 
         def unpack(weights: np.ndarray) -> _Link:
@@ -109,9 +87,13 @@ class ToxicityChain:
         return known
 
 
+def _words(texts: pa.Array) -> batches.Words:
+    return batches.Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, r"[\pP\pS]+", " ")))
+
+
 def _stem_hashes(texts: pa.Array) -> tuple[batches.Words, np.ndarray, np.ndarray]:
     """The words, the hashes of each distinct word and its stems, and which of those it has."""
-    words = batches.Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, r"[\pP\pS]+", " ")))
+    words = _words(texts)
     hashes = [~batches.hash_each(words.vocabulary)]
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
@@ -120,7 +102,7 @@ def _stem_hashes(texts: pa.Array) -> tuple[batches.Words, np.ndarray, np.ndarray
     return words, np.column_stack(hashes).view(np.int64), long_enough
 
 
-def _feature_rates(texts: pa.Array, features: np.ndarray) -> _Sparse:
+def _feature_rates(texts: pa.Array, features: np.ndarray) -> Sparse:
     """The root of each feature's uses per hundred words, for each text."""
     words, hashes, exists = _stem_hashes(texts)
     columns = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
@@ -128,17 +110,17 @@ def _feature_rates(texts: pa.Array, features: np.ndarray) -> _Sparse:
     return _rates(words, columns, exists & (columns >= 0), len(features))
 
 
-def _rates(words: batches.Words, columns: np.ndarray, known: np.ndarray, width: int) -> _Sparse:
+def _rates(words: batches.Words, columns: np.ndarray, known: np.ndarray, width: int) -> Sparse:
     telling = known.any(axis=1)[words.codes]
     codes, text_no = words.codes[telling], words.text_no[telling]
     cells = (text_no[:, None] * width + columns[codes])[known[codes]]
     cells, uses = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, width)
     rates = 100 * uses / (words.counts[rows] + _LENGTH_PRIOR)
-    return _Sparse(rows, columns, np.sqrt(rates), (len(words.counts), width))
+    return Sparse(rows, columns, np.sqrt(rates), (len(words.counts), width))
 
 
-def _lists_by_text(matrix: _Sparse, values: np.ndarray) -> pa.Array:
+def _lists_by_text(matrix: Sparse, values: np.ndarray) -> pa.Array:
     lengths = np.bincount(matrix.rows, minlength=matrix.shape[0])
     return batches.list_array(values, batches.offsets_of(lengths))
 
@@ -164,10 +146,8 @@ def _class_sizes(n_folds: int) -> Column:
     return F.array(*map(outside, range(n_folds + 1))).alias("sizes")
 
 
-def _telling_features(
-    examples: DataFrame, n_folds: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features most clearly over-represented in toxic texts, and their log count ratios.
+def _telling_features(examples: DataFrame, n_folds: int) -> tuple[np.ndarray, np.ndarray]:
+    """All features that are clearly over-represented in toxic texts, and their log count ratios.
 
     They are chosen once without each fold, and lastly from all examples. Each choice gives a row of
     ratios, in which a feature that it passed over has 0.
@@ -180,7 +160,7 @@ def _telling_features(
     def surprise(seen: Column, expected_share: float) -> Column:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected_share))
 
-    telling = Stage.save(
+    chosen = (
         batches.map_texts(examples, ["is_toxic", "fold"], _all_features, "features ARRAY<BIGINT>")
         .select("is_toxic", "fold", F.explode("features").alias("feature"))
         .groupBy("feature")
@@ -193,44 +173,30 @@ def _telling_features(
             F.log((toxic / share + 1) / (clean / (1 - share) + 1)).alias("scale"),
         )
         .where((F.col("scale") >= _LEAST_SCALE) & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .toArrow()
     )
-    by_fold = (telling.rows.where(F.col("fold") == fold) for fold in range(n_folds + 1))
-    best = (rows.orderBy(F.desc("evidence"), "feature").limit(max_features) for rows in by_fold)
-    chosen = pa.concat_tables([rows.toArrow() for rows in best])
-    telling.discard()
     features, columns = np.unique(chosen["feature"].to_numpy(), return_inverse=True)
     scales = np.zeros((n_folds + 1, len(features)))
     scales[chosen["fold"].to_numpy(), columns] = chosen["scale"].to_numpy()
     return features, scales
 
 
-def _examples(
-    labelled: DataFrame, categories: Sequence[str], seeds: Mapping[str, Sequence[str]], n_folds: int
-) -> Stage:
-    """Each distinct text once, so that no copy lies in another fold, with all of its labels.
-
-    The seeded labels of a toxic text without any seed word are unknown, and given as NaN.
-    """
+def _examples(labelled: DataFrame, categories: Sequence[str], n_folds: int) -> Stage:
+    """Each distinct text once, so that no copy lies in another fold, with all of its labels."""
     is_toxic = F.array_max(F.array(*categories)) == 1
-    seeded = [
-        (is_toxic & F.col("text").rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b"))
-        for words in seeds.values()
-    ]
-    unknown = is_toxic & ~F.array_contains(F.array(F.lit(False), *seeded), True)
-    kinds = [F.when(unknown, np.nan).otherwise(label.cast("double")) for label in seeded]
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("text")).orderBy("doc_id"))
     examples = labelled.select(
         "doc_id",
         "text",
         is_toxic.alias("is_toxic"),
-        F.array(*kinds, *categories).alias("labels"),
+        F.array(*categories).alias("labels"),
         F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"),
         copy_no.alias("copy_no"),
     )
     return Stage.save(examples.where("copy_no = 1"))
 
 
-def _collect(examples: DataFrame, features: np.ndarray) -> tuple[_Sparse, np.ndarray, np.ndarray]:
+def _collect(examples: DataFrame, features: np.ndarray) -> tuple[Sparse, np.ndarray, np.ndarray]:
     """The feature rates, labels and folds of the bounded sample."""
 
     def sparse_rows(texts: pa.Array) -> dict[str, pa.Array]:
@@ -246,21 +212,59 @@ def _collect(examples: DataFrame, features: np.ndarray) -> tuple[_Sparse, np.nda
     columns, offsets = batches.flat_values(table["columns"])
     values, _ = batches.flat_values(table["values"])
     rows = np.repeat(np.arange(len(table)), np.diff(offsets))
-    words = _Sparse(rows, columns.astype(np.intp), values, (len(table), len(features)))
+    words = Sparse(rows, columns.astype(np.intp), values, (len(table), len(features)))
     return words, batches.matrix_of(table["labels"]), table["fold"].to_numpy()
 
 
+def _leading_words(toxic: DataFrame, features: np.ndarray, topics: np.ndarray) -> list[str]:
+    """For each topic, a word of its own that weighs most in it and in the most ``toxic`` texts."""
+
+    def words_of(texts: pa.Array) -> dict[str, pa.Array]:
+        words = _words(texts)
+        spelled = words.vocabulary.take(words.codes)
+        return {"words": batches.list_array(spelled, batches.offsets_of(words.counts))}
+
+    def weights(words: pa.Array) -> dict[str, pa.Array]:
+        by_topic = np.array([*map(_feature_rates(words, features).times, topics)], float)
+        return {"weights": batches.row_lists(by_topic.T)}
+
+    if not len(topics):
+        return []
+    split = batches.map_texts(toxic, [], words_of, "words ARRAY<STRING>")
+    uses = split.select(F.explode(F.array_distinct("words")).alias("text"))
+    vocabulary = uses.groupBy("text").count()
+    weighed = batches.map_texts(
+        vocabulary, [F.col("text").alias("word"), "count"], weights, "weights ARRAY<DOUBLE>"
+    ).select("word", "count", F.posexplode("weights").alias("topic", "weight"))
+    order = [F.desc(F.col("weight") * F.log1p("count")), "word"]
+    names: dict[int, str] = {}
+    for row in top_per_group(weighed, "topic", order, len(topics)).orderBy(*order).collect():
+        if row.word not in names.values():
+            names.setdefault(row.topic, row.word)
+    return [names.get(topic, str(topic)) for topic in range(len(topics))]
+
+
+def _kinds(
+    words: Sparse, is_toxic: np.ndarray, scales: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A column of labels and a topic for each kind of abuse with examples, the commonest first."""
+    shares, topics = words.only(is_toxic).unit_rows(scales).topics(most)
+    labels = np.zeros((len(is_toxic), len(topics)))
+    labels[is_toxic] = shares > _LEAST_SHARE * shares.max(axis=1, keepdims=True, initial=0)
+    n_examples = labels.sum(axis=0)
+    order = np.argsort(-n_examples, kind="stable")[: (n_examples >= _FEWEST_EXAMPLES_OF_KIND).sum()]
+    return labels[:, order], topics[order]
+
+
 def _fit_links(
-    words: _Sparse, labels: np.ndarray, folds: np.ndarray, scales: np.ndarray
+    words: Sparse, labels: np.ndarray, folds: np.ndarray, scales: np.ndarray
 ) -> list[_Link]:
     links, earlier = [], np.empty((len(labels), 0))
     for targets in labels.T:
-        known = ~np.isnan(targets)
-        links.append(_Link.fit(words.only(known), earlier[known], targets[known], scales[-1]))
+        links.append(_Link.fit(words, earlier, targets, scales[-1]))
         out_of_fold = np.empty(len(labels))
         for fold, fold_scales in enumerate(scales[:-1]):
-            unseen = folds == fold
-            seen = known & ~unseen
+            seen, unseen = folds != fold, folds == fold
             link = _Link.fit(words.only(seen), earlier[seen], targets[seen], fold_scales)
             out_of_fold[unseen] = link.margins(words.only(unseen), earlier[unseen])
         earlier = np.c_[earlier, training.sigmoid(out_of_fold)]
@@ -272,33 +276,35 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
     *,
-    seeds: Mapping[str, Sequence[str]] = SEED_WORDS,
+    n_kinds: int = 8,
     max_labelled: int = 20_000,
-    max_features: int = 20_000,
     n_folds: int = 3,
 ) -> ToxicityChain:
     """Fit a chain on a uniform sample of at most ``max_labelled`` labelled documents.
 
-    ``labels`` has ``doc_id`` and a 0/1 column for each of ``categories``, in chain order. Each of
-    ``seeds`` adds a category before those: a toxic text belongs to it if it has one of its words.
-    That makes a chain of a single yes-or-no label; pass ``{}`` if all categories are labelled.
-    A toxic text without any seed word is of unknown kind, so those categories do not learn from it.
-    They hold only for the languages of the seeds: by default, English.
+    ``labels`` has ``doc_id`` and a 0/1 column for each of ``categories``, in chain order. Before
+    those come up to ``n_kinds`` kinds of abuse that are found in the toxic examples, each named
+    ``like_`` and its leading word. Pass 0 if all categories are labelled. A category without a
+    positive example is left out, unless it is the last. All the sample's telling features are used.
 
     Ids that are null, or whose labels are null or in conflict, are not learned from. Without any
-    example, all probabilities are one half.
+    example, the probability of the last category is one half.
     """
     agreed = training.agreed_labels(labels, categories)
     sample = training.bounded_sample(agreed, max_labelled, by=["doc_id"])
-    examples = _examples(training.texts_of(docs, sample), categories, seeds, n_folds)
-    names = (*seeds, *categories)
-    features, scales = _telling_features(examples.rows, n_folds, max_features)
-    if examples.n_rows:
-        links = _fit_links(*_collect(examples.rows, features), scales)
-    else:
-        links = [_Link(np.zeros(0), np.zeros(place), 0.0) for place in range(len(names))]
+    examples = _examples(training.texts_of(docs, sample), categories, n_folds)
+    if not examples.n_rows:
+        undecided = _Link(np.zeros(0), np.zeros(0), 0.0)
+        return ToxicityChain((categories[-1],), np.zeros(0, np.int64), (undecided,))
+    features, scales = _telling_features(examples.rows, n_folds)
+    words, given, folds = _collect(examples.rows, features)
+    found, topics = _kinds(words, given.any(axis=1), scales[-1], n_kinds)
+    leading = _leading_words(examples.rows.where("is_toxic"), features, topics)
     examples.discard()
+    learnable = np.r_[given[:, :-1].any(axis=0), True]
+    names = (*(f"like_{word}" for word in leading), *compress(categories, learnable))
     used = scales[-1] > 0
+    links = _fit_links(words, np.c_[found, given[:, learnable]], folds, scales)
     narrowed = (replace(link, word_weights=link.word_weights[used]) for link in links)
     return ToxicityChain(names, features[used], tuple(narrowed))
 
@@ -317,14 +323,21 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     """Score every row's whole text, without a shuffle. A null text counts as empty.
 
     Returns ``doc_id``, ``probabilities`` (a struct by category), ``score`` (that of the chain's
-    last category) and ``toxic`` (whether the score is above ``threshold``).
+    last category) and ``toxic`` (whether the score is above ``threshold``). A toxic row also has
+    the likeliest earlier ``category`` and its ``category_score``. Repeated rows are all scored, and
+    an empty table gives no rows.
     """
+    toxic, earlier = F.col("score") > threshold, F.slice("chain", 1, len(chain.categories) - 1)
+    best = F.when(toxic, F.array_max(earlier))
+    category = F.get(F.lit(list(chain.categories)), F.array_position(earlier, best).cast("int") - 1)
     by_name = [F.col("chain")[place].alias(name) for place, name in enumerate(chain.categories)]
     return _with_chain(docs, [doc_id()], chain).select(
         "doc_id",
         F.struct(*by_name).alias("probabilities"),
         "score",
-        (F.col("score") > threshold).alias("toxic"),
+        toxic.alias("toxic"),
+        category.alias("category"),
+        best.alias("category_score"),
     )
 
 

@@ -1,6 +1,8 @@
 """The junk and the abusive texts in these tests are made up."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +10,54 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithdex.llm import quality, queries, toxicity, training
-from tests.llm.corpora import corpus, in_order, odd_rows, picked, prose, table
+from tests.llm.corpora import CLASHING, corpus, in_order, odd_rows, picked, prose, table
 
 
 def labels_of(spark, rows, *names):
-    return table(spark, rows, doc_id=pa.int64(), **dict.fromkeys(names, pa.int32()))
+    labels = table(spark, rows, doc_id=pa.int64(), **dict.fromkeys(names, pa.int32()))
+    clashing = [*CLASHING, "text", "fold", "labels", "good", "seat", "winner_id"]
+    return labels.withColumns(dict.fromkeys(clashing, F.lit("extra")))
+
+
+def newton_fit(design, targets, penalties):
+    weights = np.zeros(design.shape[1])
+    for _ in range(60):
+        chances = training.sigmoid(design @ weights)
+        curvature = design.T * chances * (1 - chances) @ design + np.diag(penalties)
+        weights -= np.linalg.solve(curvature, design.T @ (chances - targets) + penalties * weights)
+    return weights
+
+
+def dense_chain(texts, labels, folds):
+    """Each text's probabilities, from a full matrix of all words and stems."""
+    split = [re.findall(r"\w+", text.lower()) for text in texts]
+    uses = [Counter([(word,) for word in words]) for words in split]
+    for own, words in zip(uses, split):
+        own.update(word[:n] for word in words for n in range(3, min(len(word), 8) + 1))
+    counts = np.array([[own[feature] for own in uses] for feature in set().union(*uses)]).T
+    rates = np.sqrt(100 * counts / (np.array([*map(len, split)])[:, None] + 20))
+
+    def scales(seen):
+        is_toxic = labels[seen].any(axis=1)
+        share = (is_toxic.sum() + 0.5) / (seen.sum() + 1)
+        held = np.array([(counts[seen][side] > 0).sum(axis=0) for side in (is_toxic, ~is_toxic)])
+        shares = np.array([[share], [1 - share]])
+        expected = np.maximum(held.sum(axis=0), 1) * shares
+        evidence = 2 * (held * np.log(np.maximum(held, 1) / expected)).sum(axis=0)
+        ratios = np.log(np.divide(*(held / shares + 1)))
+        return np.where((ratios >= 0.7) & (evidence >= 10), ratios, 0)
+
+    def predict(seen, targets, taught, given):
+        design, asked = (np.c_[rates * scales(seen), x, np.ones(len(x))] for x in (taught, given))
+        penalties = np.r_[np.full(design.shape[1] - 1, 0.1), 0.01]
+        return training.sigmoid(asked @ newton_fit(design[seen], targets[seen], penalties))
+
+    unseen = final = np.empty((len(texts), 0))
+    for targets in labels.T:
+        final = np.c_[final, predict(folds >= 0, targets, unseen, final)]
+        by_fold = [predict(folds != fold, targets, unseen, unseen) for fold in range(3)]
+        unseen = np.c_[unseen, np.choose(folds, by_fold)]
+    return final
 
 
 def held_out_rates(spark, data_dir, result, label, decision):
@@ -57,6 +102,27 @@ class TestQuality:
         unseen = [row.doc_id for row in ranked if row.doc_id >= 100]
         assert np.corrcoef(unseen, range(50))[0, 1] < -0.98
 
+    def test_strengths_match_a_dense_fit_on_feature_differences(self, spark, monkeypatch):
+        monkeypatch.setattr(training, "_LEAST_GAIN", 1e-13)
+        draw = random.Random(0)
+        texts = [prose(n, draw.randrange(5, 80)) + " $$$ 7" * (n % 6) for n in range(60)]
+        matches = [draw.sample(range(60), 2) for _ in range(300)]
+        pairs = [sorted(match, key=lambda n: n % 6 + draw.gauss(0, 2)) for match in matches]
+        docs = corpus(spark, list(enumerate(texts)))
+        preferences = table(spark, pairs, winner_id=pa.int64(), loser_id=pa.int64())
+        scored = quality.score_quality(docs, quality.fit_ranker(docs, preferences))
+
+        features = quality._features(pa.array(texts))
+        features = (features - features.mean(axis=0)) / np.maximum(features.std(axis=0), 0.05)
+        winners, losers = np.array(pairs).T
+        differences = features[winners] - features[losers]
+        strengths = features @ newton_fit(differences, 1, np.ones(features.shape[1]))
+        design = np.c_[strengths, np.ones(60)]
+        outcomes = np.repeat([61 / 62, 1 / 62], 300)
+        calibration = newton_fit(design[np.r_[winners, losers]], outcomes, np.full(2, 1e-3))
+        scores = [row.score for row in scored.orderBy("doc_id").collect()]
+        assert scores == pytest.approx(training.sigmoid(design @ calibration), abs=1e-3)
+
     @pytest.mark.parametrize("classes", [(0, 1), (1,), (None,)])
     def test_odd_rows_all_get_a_score(self, spark, classes):
         docs = corpus(spark, odd_rows())
@@ -78,6 +144,10 @@ class TestToxicity:
         result = queries.toxicity_scores(spark, large_dir)
         rates = held_out_rates(spark, large_dir, result, "toxic", "toxic")
         assert rates[1] >= 0.9 and rates[0] <= 0.01
+        flagged = result.where("toxic").join(queries.read(spark, large_dir, "documents"), "doc_id")
+        has_kind = F.avg((F.col("category_score") > 0.5).cast("int"))
+        by_language = dict(flagged.groupBy("lang").agg(has_kind).collect())
+        assert len(by_language) == 4 and min(by_language.values()) >= 0.9, by_language
 
     def test_chain_of_labelled_categories_with_odd_rows(self, spark):
         draw = random.Random(1)
@@ -90,7 +160,8 @@ class TestToxicity:
         known += [(None, 1, 1, 1), (1, 1, 1, 1), (9000, None, 0, 0), (9001, 0, 0, 0), known[2]]
         categories = ("rude", "threat", "toxic")
         docs = corpus(spark, rows + odd_rows())
-        chain = toxicity.fit_chain(docs, labels_of(spark, known, *categories), categories, seeds={})
+        labels = labels_of(spark, known, *categories)
+        chain = toxicity.fit_chain(docs, labels, categories, n_kinds=0)
         assert (chain.links[-1].earlier_weights > 0).all()
         scored = toxicity.score_toxicity(docs, chain).where("doc_id BETWEEN 400 AND 499").collect()
         assert sorted((r.doc_id, *map(round, r.probabilities[:2])) for r in scored) == truth[400:]
@@ -99,15 +170,36 @@ class TestToxicity:
         harmless = [row for row, (_, *marks) in zip(rows, truth) if not any(marks)]
         assert picked(clean, "doc_id", "text") == in_order(harmless + odd_rows())
 
-    def test_texts_in_another_language_do_not_mislead_the_seeded_categories(self, spark):
-        # Made-up abuse: "grumbel" is an insult that only some texts use beside an English one.
-        endings = [" idiot grumbel"] + [" die grumbel"] * 3 + [" die"] * 2 + [""] * 4
-        docs = corpus(spark, [(n, prose(n, 40, 200) + endings[n % 10]) for n in range(500)])
-        labels = labels_of(spark, [(n, int(n % 10 < 4)) for n in range(500)], "toxic")
-        chain = toxicity.fit_chain(docs, labels)
-        (scores,) = chain.probabilities(pa.array([prose(500, 40, 200) + " die grumbel" * 3]))
-        found = {name for name, score in zip(chain.categories, scores) if score > 0.5}
-        assert found == {"insult", "toxic"}
+    def test_kinds_are_found_in_the_toxic_examples(self, spark):
+        # Made-up abuse in three vocabularies. "die" is as common in clean texts.
+        kinds = ["grumbel snorf", "blarg wuzzle", "хрюмза брыкс"]
+        endings = [f" {words} die {words}" for words in kinds] + [" die"] * 7
+        docs = corpus(spark, [(n, prose(n, 40, 200) + endings[n % 10]) for n in range(600)])
+        labels = labels_of(spark, [(n, 0, int(n % 10 < 3)) for n in range(500)], "threat", "toxic")
+        chain = toxicity.fit_chain(docs, labels, ["threat", "toxic"])
+        assert len(chain.categories) == 4 and "threat" not in chain.categories
+        for row in toxicity.score_toxicity(docs, chain).where("doc_id >= 500").collect():
+            if row.doc_id % 10 < 3:
+                assert row.toxic and row.category_score > 0.9
+                assert row.category.removeprefix("like_") in kinds[row.doc_id % 10].split()
+            else:
+                assert (row.toxic, row.category, row.category_score) == (False, None, None)
+
+    def test_chain_matches_a_dense_fit_in_plain_python(self, spark, monkeypatch):
+        monkeypatch.setattr(training, "_LEAST_GAIN", 1e-13)
+        draw, rows, known = random.Random(3), [], []
+        for n in range(400):
+            rude, threat = draw.random() < 0.2, draw.random() < 0.15
+            words = ["grumbel"] * (draw.random() < (0.8 if rude else 0.03))
+            words += ["zap", "Zappers!"] * (draw.random() < (0.8 if threat else 0.03))
+            rows.append((n, " ".join([prose(n, draw.randrange(5, 30), 50), *words])))
+            known.append((n, int(rude), int(rude or threat)))
+        docs, labels = corpus(spark, rows), labels_of(spark, known, "rude", "toxic")
+        chain = toxicity.fit_chain(docs, labels, ["rude", "toxic"], n_kinds=0)
+        scored = toxicity.score_toxicity(docs, chain).orderBy("doc_id").collect()
+        folds = [n % 3 for (n,) in docs.orderBy("doc_id").select(F.xxhash64("text")).collect()]
+        expected = dense_chain([text for _, text in rows], np.array(known)[:, 1:], np.array(folds))
+        assert np.array([row.probabilities for row in scored]) == pytest.approx(expected, abs=1e-3)
 
     def test_a_category_that_can_only_be_memorised_is_not_trusted(self, spark):
         draw = random.Random(2)
@@ -115,7 +207,8 @@ class TestToxicity:
         docs = corpus(spark, [(n, prose(n, 300, 60_000)) for n in range(600)])
         known = [(n, label, label) for n, label in enumerate(by_chance)]
         categories = ("rude", "toxic")
-        chain = toxicity.fit_chain(docs, labels_of(spark, known, *categories), categories, seeds={})
+        labels = labels_of(spark, known, *categories)
+        chain = toxicity.fit_chain(docs, labels, categories, n_kinds=0)
         assert chain.links[-1].earlier_weights[0] < 0.3
 
     @pytest.mark.parametrize("rows, known", [([], []), (odd_rows(), []), (odd_rows(), [(9000, 0)])])
