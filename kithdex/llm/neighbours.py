@@ -1,13 +1,21 @@
 """Approximate nearest neighbours by cosine, in balanced posting lists (Chen et al., 2021).
 
-Each vector is posted to its nearest centroid and, if it lies near a boundary, to a few more. A
-query finds centroids in their graph and reads the lists of those within a ratio of the nearest
-one's distance. That ratio is calibrated against brute force to reach a chosen recall on the data at
-hand. Long lists are read in pages and popular ones by blocks of queries, so every task is bounded.
+All vectors start in one *cell*. A task clusters a bounded sample of a cell evenly and links the
+centroids in a graph. If the cell is small enough, those centroids are its posting lists, and a
+vector near a boundary is posted to several. Otherwise they divide it into smaller cells, which are
+treated alike. So the index deepens as the table grows, and its lists keep their size.
+
+A query descends through the graphs, keeping the centroids within a ratio of the nearest one's
+distance. That ratio is calibrated against brute force to reach a chosen recall on the data at hand.
+All lists of a vector are in one cell, where a query scores it once. Large cells are read in pages
+and popular ones by blocks of queries, so every task is bounded.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,38 +26,51 @@ from pyspark.sql.types import StructType
 from kithdex.llm import batches
 from kithdex.llm.centroids import CentroidGraph, unit_rows
 from kithdex.llm.training import bounded_sample
-from kithdex.plans.scratch import materialize
+from kithdex.llm.vectors import is_finite, vec_id
+from kithdex.plans.ordered import total_before
+from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.skew import lookup
 from kithdex.sources.tables import empty_table
 
-_TILE_ROWS = 4096
+_TILE_ROWS = 8192
 _LEAST_BEAM = 16
-_SAMPLE_ROWS_PER_LIST = 12
+_MOST_CENTROIDS = 256
+_SAMPLE_ROWS_PER_CENTROID = 12
+# A cell that keeps this share of its parent is mostly copies of one vector, and is not divided.
+_UNDIVIDED_SHARE = 0.9
+_DRAW_RANGE = 1 << 40
 # Added to distances before dividing them, since a vector may lie right on a centroid.
 _DISTANCE_FLOOR = 0.02
 # A matrix product may round equal cosines differently, but by far less than this.
 _ROUNDING = 1e-9
-_MATCHES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_GRAPHS = "cell BIGINT, centroids ARRAY<ARRAY<FLOAT>>, edges ARRAY<ARRAY<BIGINT>>, is_leaf BOOLEAN"
+_MATCHES = "query_id BIGINT, vec_id BIGINT, score DOUBLE, n_scored BIGINT"
 
-Router = Callable[[CentroidGraph, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Gets a cell's graph, whether it is a leaf, and some of the rows that go through it.
+Visit = Callable[[CentroidGraph, bool, pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has ``vec_id``, ``embedding``, ``list_no`` and whether that ``is_nearest``."""
+    """``levels`` has the graphs of the cells at each depth, with the ``sizes`` of their parts.
+
+    ``vectors`` has each ``vec_id`` and ``embedding`` once, with its ``cell`` and its ``lists``
+    there, nearest first.
+    """
 
-    graph: CentroidGraph
-    postings: DataFrame
+    dimensions: int
+    levels: tuple[DataFrame, ...]
+    vectors: DataFrame
 
     @property
-    def vectors(self) -> DataFrame:
-        return self.postings.where("is_nearest").select("vec_id", "embedding")
+    def postings(self) -> DataFrame:
+        return self.vectors.select("vec_id", "cell", F.explode("lists").alias("part"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    sound = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
-    by_id = sound.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
+    has_direction = is_finite() & F.exists("embedding", lambda x: x != 0)
+    sound = rows.where(F.isnotnull("vec_id") & has_direction)
+    return sound.groupBy(vec_id()).agg(F.min("embedding").alias("embedding"))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -62,25 +83,67 @@ def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(_matrix(rows)).astype(np.float32)
 
 
-def _ratios(distances: np.ndarray) -> np.ndarray:
-    return (distances + _DISTANCE_FLOOR) / (distances[:, :1] + _DISTANCE_FLOOR)
+def _root() -> Column:
+    return F.lit(0).cast("long").alias("cell")
+
+
+def _subcell(part: Column) -> Column:
+    return F.xxhash64("cell", part).alias("cell")
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(count))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _tiles_by_cell(rows: DataFrame, name: str) -> DataFrame:
+    """Into how many tiles each cell's rows must be split."""
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
+
+
+def _through_graphs(
+    rows: DataFrame, graphs: DataFrame, visit: Visit, schema: StructType | str
+) -> DataFrame:
+    """Bring each ``cell``'s graph to its rows, which are split into pages if they are many."""
+
+    def run(page: pa.Table, stored: pa.Table) -> pa.Table:
+        arrays = (batches.matrix_of(stored[name][0].values) for name in ("centroids", "edges"))
+        graph, is_leaf = CentroidGraph(*arrays), stored["is_leaf"][0].as_py()
+        row_bytes = graph.centroids[0].nbytes
+        return pa.Table.from_batches(
+            visit(graph, is_leaf, part.select(columns))
+            for batch in page.to_batches()
+            for part in batches.slices(batch, np.full(len(batch), row_bytes))
+        )
+
+    columns, layout = rows.columns, materialize(_tiles_by_cell(rows, "n_pages"))
+    pages = lookup(rows, layout, "cell").withColumn("page", _one_of("n_pages"))
+    copies = graphs.join(layout, "cell").withColumn("page", _each_of("n_pages"))
+    pages, copies = (side.drop("n_pages").groupBy("cell", "page") for side in (pages, copies))
+    return materialize(pages.cogroup(copies).applyInArrow(run, schema))
 
 
-def _routed(vectors: DataFrame, graph: CentroidGraph, router: Router) -> DataFrame:
-    """Each vector once for every list that ``router`` chooses among those that it finds."""
-    shared = batches.share(vectors.sparkSession, graph)
-    schema = StructType([*vectors.schema]).add("list_no", "long").add("is_nearest", "boolean")
-    row_bytes = graph.centroids[0].nbytes
+def _fit_graphs(rows: DataFrame, cells: DataFrame, list_size: int, max_sample: int) -> DataFrame:
+    """The graph of each of ``cells``, which have ``n_rows`` and say if they are ``divisible``."""
+    most = max(2, min(_MOST_CENTROIDS, max_sample // _SAMPLE_ROWS_PER_CENTROID))
 
-    def route(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arriving:
-            for part in batches.slices(batch, np.full(len(batch), row_bytes)):
-                lists, chosen = router(shared.value, _directions(part))
-                rows, places = np.nonzero(chosen)
-                columns = [*part.take(rows).columns, lists[rows, places], places == 0]
-                yield pa.record_batch(columns, names=schema.names)
+    def fit(sample: pa.Table) -> pa.Table:
+        n_lists = -(-sample["n_rows"][0].as_py() // list_size)
+        is_leaf = n_lists <= most or not sample["divisible"][0].as_py()
+        # Smaller cells are made half full, so that few of them need dividing again.
+        n_parts = n_lists if is_leaf else -(-2 * n_lists // most)
+        points = _directions(sample.sort_by([("draw", "ascending"), ("vec_id", "ascending")]))
+        graph = CentroidGraph.fit(points[:max_sample], min(n_parts, most, len(points)))
+        columns = [sample["cell"][:1], [list(graph.centroids)], [list(graph.edges)], [is_leaf]]
+        return pa.table(columns, names=["cell", "centroids", "edges", "is_leaf"])
 
-    return materialize(vectors.mapInArrow(route, schema))
+    draw = F.pmod(F.xxhash64("vec_id", "cell"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
+    drawn = rows.withColumn("draw", draw)
+    sample = lookup(drawn, cells, "cell").where(F.col("draw") * F.col("n_rows") < max_sample)
+    return materialize(sample.groupBy("cell").applyInArrow(fit, _GRAPHS))
 
 
 def build_index(
@@ -95,92 +158,188 @@ def build_index(
 
     Rows take no part if the id or the vector is null, or if the vector is zero, holds a null or
     non-finite component, or differs in length from most. Rows that share an id count once, with the
-    least of their vectors. Centroids are fitted on a uniform sample of at most ``max_sample`` rows:
-    one per ``list_size`` rows of the table, but no more than one per twelve of the sample.
+    least of their vectors. Each cell's centroids are fitted on a uniform sample of at most
+    ``max_sample`` of its rows. There is about one list per ``list_size`` rows of the table.
     """
+    if max_sample < 100:
+        raise ValueError("max_sample must be at least 100")
     usable = materialize(_usable(embeddings))
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
         return None
-    vectors = usable.where(F.size("embedding") == usual["length"])
-    sample = _directions(bounded_sample(vectors, max_sample, by=["vec_id"]).toArrow())
-    n_lists = min(-(-usual["count"] // list_size), len(sample) // _SAMPLE_ROWS_PER_LIST)
 
-    def replicate(graph: CentroidGraph, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def post(graph: CentroidGraph, is_leaf: bool, rows: pa.RecordBatch) -> pa.RecordBatch:
         """A centroid is passed over if a chosen one is nearer to it than the vector is."""
-        lists, distances = graph.search(directions, _LEAST_BEAM)
-        chosen, centroids = _ratios(distances) <= replica_ratio, graph.centroids[lists]
+        lists, distances = graph.search(_directions(rows), _LEAST_BEAM)
+        ratios = (distances + _DISTANCE_FLOOR) / (distances[:, :1] + _DISTANCE_FLOOR)
+        chosen, centroids = ratios <= replica_ratio, graph.centroids[lists]
         apart = 1 - centroids @ centroids.transpose(0, 2, 1)
         for place in range(1, lists.shape[1]):
             covering = chosen[:, :place] & (apart[:, place, :place] < distances[:, [place]])
             chosen[:, place] &= ~covering.any(axis=1)
-        return lists, chosen & (chosen.cumsum(axis=1) <= max_replicas)
-
-    graph = CentroidGraph.fit(sample, max(1, n_lists))
-    return VectorIndex(graph, _routed(vectors, graph, replicate))
-
-
-def _best_in_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """Each query's best ``k`` rows. Those near the cut are scored singly, so ties are exact."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(rows):
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
-        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries)
-        norms, cut = np.linalg.norm(vectors, axis=1), max(0, len(ids) - k - 1)
-        for block in np.array_split(np.arange(len(asked)), -(-len(asked) // 256)):
-            rough = unit_rows(asked[block]) @ vectors.T / norms
-            close = rough >= np.partition(rough, cut, axis=1)[:, [cut]] - _ROUNDING
-            for query_id, query, is_close in zip(query_ids[block], asked[block], close):
-                near = np.flatnonzero(is_close & (ids != query_id))
-                lengths = norms[near] * np.sqrt((query**2).sum())
-                scores = (vectors[near] * query).sum(axis=1) / lengths
-                best = np.lexsort((ids[near], -scores))[:k]
-                found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+        chosen &= chosen.cumsum(axis=1) <= (max_replicas if is_leaf else 1)
+        posted = batches.list_array(lists[chosen], batches.offsets_of(chosen.sum(axis=1)))
+        rows = rows.append_column("lists", posted)
+        return rows.append_column("is_leaf", pa.repeat(is_leaf, len(rows)))
+
+    rows = usable.where(F.size("embedding") == usual["length"]).select("*", _root())
+    cells = rows.groupBy("cell").agg(F.count("*").alias("n_rows"), F.lit(True).alias("divisible"))
+    schema = StructType([*rows.schema, *StructType.fromDDL("lists ARRAY<BIGINT>, is_leaf BOOLEAN")])
+    cells, nearest, levels, leaves = Stage.save(cells), F.col("lists")[0], [], []
+    while cells.n_rows:
+        graphs = _fit_graphs(rows, cells.rows, list_size, max_sample)
+        posted = _through_graphs(rows, graphs, post, schema)
+        parts = posted.groupBy("cell", "is_leaf", nearest.alias("part")).count()
+        sizes = F.map_from_entries(F.collect_list(F.struct("part", "count"))).alias("sizes")
+        levels.append(materialize(graphs.join(parts.groupBy("cell").agg(sizes), "cell")))
+        leaves.append(posted.where("is_leaf").drop("is_leaf"))
+        share = F.col("count") / F.sum("count").over(Window.partitionBy("cell"))
+        facts = {"n_rows": F.col("count"), "divisible": share < _UNDIVIDED_SHARE}
+        smaller = parts.where("NOT is_leaf").withColumns(facts)
+        cells = cells.advance(smaller.select(_subcell(F.col("part")), *facts))
+        rows = posted.where("NOT is_leaf").select("vec_id", "embedding", _subcell(nearest))
+    return VectorIndex(usual["length"], tuple(levels), reduce(DataFrame.union, leaves))
+
+
+def _within_ratio(met: DataFrame, k: int, width: int, max_ratio: float) -> DataFrame:
+    """Parts beyond the width or ratio are kept only until their rows can fill a result."""
+    order = ["distance", "cell", "part"]
+    by_distance = Window.partitionBy("vec_id").orderBy(*order)
+    distance = F.col("distance") + _DISTANCE_FLOOR
+    ratio = F.greatest("ratio", distance / F.first(distance).over(by_distance))
+    is_near = (F.row_number().over(by_distance) <= width) & (ratio <= max_ratio)
+    is_needed = is_near | (total_before("size", ["vec_id"], order) <= k)
+    return met.withColumns({"ratio": ratio, "is_needed": is_needed}).where("is_needed")
+
+
+def _probes(
+    index: VectorIndex, queries: DataFrame, k: int, width: int, max_ratio: float
+) -> DataFrame:
+    """The ``cell`` and ``part`` of each list to read, and the largest ``ratio`` on the way."""
+
+    def search(graph: CentroidGraph, is_leaf: bool, rows: pa.RecordBatch) -> pa.RecordBatch:
+        parts, distances = graph.search(_directions(rows), max(width, k + 1))
+        found = np.isfinite(distances)
+        met = rows.drop_columns("embedding").take(np.nonzero(found)[0])
+        return met.append_column("part", pa.array(parts[found])).append_column(
+            "distance", pa.array(distances[found])
+        )
+
+    schema = "vec_id BIGINT, cell BIGINT, ratio DOUBLE, part BIGINT, distance DOUBLE"
+    frontier, lists = queries.select("*", _root(), F.lit(1.0).alias("ratio")), []
+    for graphs in index.levels:
+        met = _through_graphs(frontier, graphs.drop("sizes"), search, schema)
+        met = lookup(met, graphs.select("cell", "is_leaf", "sizes"), "cell")
+        met = met.withColumn("size", F.try_element_at("sizes", "part")).drop("sizes")
+        lists.append(met.where("is_leaf"))
+        deeper = _within_ratio(met.where("NOT is_leaf AND size > 0"), k, width, max_ratio)
+        frontier = queries.join(deeper.select("vec_id", _subcell(F.col("part")), "ratio"), "vec_id")
+    probes = _within_ratio(reduce(DataFrame.union, lists), k, width, max_ratio)
+    return probes.select("vec_id", "cell", "part", "ratio")
+
+
+def _best_of(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, candidates: Iterator[np.ndarray], k: int
+) -> pa.Table:
+    """Each query's best ``k`` among the rows that ``candidates`` gives for it in turn."""
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
+    norms, found = np.linalg.norm(vectors, axis=1), []
+    for query_id, query, near in zip(queries["vec_id"].to_numpy(), _matrix(queries), candidates):
+        near = near[ids[near] != query_id]
+        # Unlike a matrix product, this sums every row alike, so that copies tie exactly.
+        products = np.einsum("rd,d->r", vectors.take(near, axis=0), query)
+        scores = products / (norms[near] * np.linalg.norm(query))
+        cut = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+        best = np.flatnonzero(scores >= cut)
+        best = best[np.lexsort((ids[near[best]], -scores[best]))[:k]]
+        n_scored = len(near) * (np.arange(len(best)) == 0)
+        found.append((np.full(len(best), query_id), ids[near[best]], scores[best], n_scored))
+    names = ["query_id", "vec_id", "score", "n_scored"]
+    return pa.table(list(map(np.concatenate, zip(*found))), names=names)
+
+
+def _on_probed_lists(queries: pa.Table, page: pa.Table) -> Iterator[np.ndarray]:
+    """For each query, the rows on any of its ``lists``. A row on several of them comes once."""
+    lists, offsets = batches.flat_values(page["lists"])
+    sizes = np.bincount(lists, minlength=_MOST_CENTROIDS)
+    members = np.repeat(np.arange(len(page)), np.diff(offsets))[np.argsort(lists, kind="stable")]
+    starts, last_seen = batches.offsets_of(sizes), np.empty(len(page), np.int64)
+    for probed in (own.values.to_numpy() for own in queries["lists"]):
+        posted = members[batches.ranges(starts[probed], sizes[probed])]
+        places = np.arange(len(posted))
+        last_seen[posted] = places
+        yield posted[last_seen[posted] == places]
+
+
+def _near_the_top(queries: pa.Table, rows: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
+    """For each query, the rows that a matrix product puts within rounding of its best ``k + 1``."""
+    asked, vectors = unit_rows(_matrix(queries)), unit_rows(_matrix(rows))
+    cut = max(0, len(rows) - k - 1)
+    for block in np.array_split(asked, -(-len(asked) // 256)):
+        for cosines in block @ vectors.T:
+            yield np.flatnonzero(cosines >= np.partition(cosines, cut)[cut] - _ROUNDING)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.dense_rank().over(by_score).alias("rank")
-    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
+    rank = F.row_number().over(by_score).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """The true neighbours of a bounded sample of queries, from one scan of all vectors."""
 
     def scan(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arriving:
-            yield from _best_in_tile(queries, batch, k).to_batches()
+        for rows in arriving:
+            if len(queries):
+                yield from _best_of(queries, rows, _near_the_top(queries, rows, k), k).to_batches()
 
-    return _ranked(vectors.mapInArrow(scan, _MATCHES), k)
+    return _ranked(vectors.select("vec_id", "embedding").mapInArrow(scan, _MATCHES), k)
 
 
 def _calibrated(index: VectorIndex, k: int, recall: float, n_trials: int) -> tuple[int, float]:
-    """The least beam width and distance ratio at which sampled rows find their true neighbours."""
-    trials = bounded_sample(index.vectors, n_trials, by=["embedding", "vec_id"]).toArrow()
-    trials = trials.sort_by("vec_id")
-    truth = F.broadcast(_brute_force(index.vectors, trials, k))
-    posted = index.postings.join(truth, "vec_id").select("query_id", "rank", "list_no").toArrow()
-    trial = np.searchsorted(trials["vec_id"].to_numpy(), posted["query_id"].to_numpy())
-    wanted, neighbour = np.unique(trial * k + posted["rank"].to_numpy(), return_inverse=True)
+    """A beam width, and the least distance ratio at which sampled rows find their neighbours."""
+    vectors = index.vectors.select("vec_id", "embedding")
+    trials = materialize(bounded_sample(vectors, n_trials, by=["embedding", "vec_id"]))
+    truth = F.broadcast(_brute_force(vectors, trials.toArrow(), k))
+    posted = materialize(index.postings.join(truth, "vec_id").drop("vec_id"))
     width = _LEAST_BEAM
-    while len(wanted):
-        lists, distances = index.graph.search(_directions(trials), width)
-        holds_it = lists[trial] == posted["list_no"].to_numpy()[:, None]
-        by_posting = np.where(holds_it, _ratios(distances)[trial], np.inf).min(axis=1)
-        needed = np.full(len(wanted), np.inf)
-        np.minimum.at(needed, neighbour, by_posting)
-        if np.isfinite(ratio := np.quantile(needed, recall, method="higher")):
-            return width, ratio
-        width *= 2
-    return width, np.inf
+    while True:
+        probes = _probes(index, trials, k, width, np.inf).withColumnRenamed("vec_id", "query_id")
+        reached = posted.join(probes, ["query_id", "cell", "part"], "left")
+        needed = reached.groupBy("query_id", "rank").agg(F.min("ratio")).collect()
+        ratios = [ratio or np.inf for *_, ratio in needed] or [1.0]
+        if np.isfinite(ratio := np.quantile(ratios, recall, method="higher")):
+            return width, float(ratio)
+        width *= 4
+
+
+def _matches(
+    index: VectorIndex, queries: DataFrame, k: int, recall: float, n_trials: int
+) -> DataFrame:
+    """Each query's best rows in each tile. The first of them has the tile's ``n_scored``."""
+    queries = materialize(_usable(queries).where(F.size("embedding") == index.dimensions))
+    probes = _probes(index, queries, k, *_calibrated(index, k, recall, n_trials))
+    by_cell = probes.groupBy("vec_id", "cell").agg(F.collect_list("part").alias("lists"))
+    asking = materialize(queries.join(by_cell, "vec_id"))
+    n_pages, n_blocks = _tiles_by_cell(index.vectors, "n_pages"), _tiles_by_cell(asking, "n_blocks")
+    layout = materialize(n_pages.join(n_blocks, "cell"))
+
+    def tiled(rows: DataFrame, page: Column, block: Column):
+        placed = lookup(rows, layout, "cell").select(
+            "cell", "vec_id", "embedding", "lists", page.alias("page"), block.alias("block")
+        )
+        return placed.groupBy("cell", "page", "block")
 
+    def score(block: pa.Table, page: pa.Table) -> pa.Table:
+        if not (len(block) and len(page)):
+            return pa.table({})
+        return _best_of(block, page, _on_probed_lists(block, page), k)
 
-def _split_by_list(rows: DataFrame, name: str) -> DataFrame:
-    """Into how many tiles each list's rows must be split. The sample bounds the number of lists."""
-    n_tiles = F.ceil(F.count("*") / _TILE_ROWS)
-    return rows.groupBy("list_no").agg(n_tiles.alias(name))
+    blocks = tiled(asking, _each_of("n_pages"), _one_of("n_blocks"))
+    pages = tiled(index.vectors, _one_of("n_pages"), _each_of("n_blocks"))
+    return blocks.cogroup(pages).applyInArrow(score, _MATCHES)
 
 
 def nearest_neighbours(
@@ -193,55 +352,29 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest found for each row of ``vec_id, embedding``, or all if there are fewer.
 
-    A query never finds its own id. Queries that could not be indexed get no rows. The search is set
-    to reach ``recall`` on ``n_trials`` sampled rows of the index.
+    A query never finds its own id. Queries that could not be indexed get no rows, and without an
+    index none does. The search is set to reach ``recall`` on ``n_trials`` sampled indexed rows.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the
     cosine of the original vectors in double precision.
     """
     if index is None:
         return _ranked(empty_table(queries.sparkSession, _MATCHES), k)
-    width, ratio = _calibrated(index, k, recall, n_trials)
-    counted = index.postings.where("is_nearest").groupBy("list_no").count().toArrow()
-    n_lists, length = index.graph.centroids.shape
-    n_own = np.bincount(counted["list_no"], counted["count"], n_lists)
+    return _ranked(_matches(index, queries, k, recall, n_trials), k)
 
-    def prune(graph: CentroidGraph, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lists beyond the ratio are read only until there are enough rows to fill a result."""
-        lists, distances = graph.search(directions, max(width, k + 1))
-        too_few = n_own[lists].cumsum(axis=1) - n_own[lists] <= k
-        return lists, (_ratios(distances) <= ratio) | too_few
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def score(asking: pa.Table, page: pa.Table) -> pa.Table:
-        return _best_in_tile(asking, page, k)
-
-    probes = _routed(_usable(queries).where(F.size("embedding") == length), index.graph, prune)
-    layout = _split_by_list(index.postings, "n_pages").join(
-        _split_by_list(probes, "n_blocks"), "list_no"
-    )
-
-    def tiled(rows: DataFrame, page: Column, block: Column):
-        placed = rows.join(F.broadcast(layout), "list_no").select(
-            "list_no", "vec_id", "embedding", page.alias("page"), block.alias("block")
-        )
-        return placed.groupBy("list_no", "page", "block")
 
-    asking = tiled(probes, each_of("n_pages"), one_of("n_blocks"))
-    pages = tiled(index.postings, one_of("n_pages"), each_of("n_blocks"))
-    return _ranked(asking.cogroup(pages).applyInArrow(score, _MATCHES), k)
+def count_scored_pairs(
+    index: VectorIndex, queries: DataFrame, k: int = 5, *, recall: float = 0.98, n_trials: int = 512
+) -> int:
+    """How many pairs of a query and a vector :func:`nearest_neighbours` scores."""
+    return _matches(index, queries, k, recall, n_trials).agg(F.sum("n_scored")).first()[0] or 0
 
 
 def measure_recall(
     index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 5, max_queries: int = 1024
 ) -> float:
     """The share of the true neighbours of at most ``max_queries`` sampled queries in ``found``."""
-    usable = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
+    usable = _usable(queries).where(F.size("embedding") == index.dimensions)
     sample = bounded_sample(usable, max_queries, by=["vec_id"]).toArrow()
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     checked = _brute_force(index.vectors, sample, k).join(hits, ["query_id", "vec_id"], "left")

@@ -51,6 +51,28 @@ def test_clusters_and_a_crowd_of_copies_in_small_tiles(spark, monkeypatch):
     assert index.vectors.count() == 3000 < index.postings.count() <= 9000
 
 
+def test_lists_keep_their_size_on_a_table_a_hundred_times_the_sample(spark):
+    draw = np.random.default_rng(1)
+    centres = draw.normal(size=(150, 12))
+    vectors = centres[draw.integers(150, size=20_000)] + draw.normal(0, 0.3, (20_000, 12))
+    embeddings = embeddings_of(spark, list(enumerate(vectors.tolist())))
+    asking = embeddings.where("vec_id % 100 = 0")
+    index = neighbours.build_index(embeddings, list_size=40, max_sample=200)
+    own_lists = index.vectors.groupBy("cell", F.col("lists")[0]).count()
+    sizes = [size for (size,) in picked(own_lists, "count")]
+    assert len(index.levels) >= 3 and sum(sizes) == 20_000
+    assert 30 <= np.median(sizes) <= 45 and max(sizes) <= 3 * 40
+    assert recall_of(neighbours.nearest_neighbours(index, asking), vectors, 100) >= 0.95
+    assert neighbours.count_scored_pairs(index, asking) <= 0.02 * 200 * 20_000
+
+
+def test_a_vector_on_several_probed_lists_is_scored_once():
+    page = pa.table({"lists": [[0, 1, 2], [1], [3, 0], [4], [2, 1]]})
+    asking = pa.table({"lists": [[0, 1], [2], [7], [0, 1, 2, 3, 4]]})
+    candidates = [sorted(rows) for rows in neighbours._on_probed_lists(asking, page)]
+    assert candidates == [[0, 1, 2, 4], [0, 4], [], [0, 1, 2, 3, 4]]
+
+
 def test_odd_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-inf, 1.0], [1.0, 0.0, 0.0]]
