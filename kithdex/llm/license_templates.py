@@ -1,4 +1,4 @@
-"""The usual wording of common license notices: short mentions and the clauses that are quoted."""
+"""The usual wording of common license notices: short mentions, quoted clauses and SPDX tags."""
 
 from typing import NamedTuple
 
@@ -33,6 +33,12 @@ def _creative_commons(terms: str) -> list[Template]:
     ]
 
 
+def _spdx_tags(license: str, family: str) -> list[Template]:
+    suffixes = ("", "+", "-only", "-or-later") if family == "GNU" else ("",)
+    tags = (f"SPDX-License-Identifier: {license}{suffix}" for suffix in suffixes)
+    return [Template(license, family, tag) for tag in tags]
+
+
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code "
@@ -42,9 +48,9 @@ _BSD_CLAUSES = (
     "provided with the distribution."
 )
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "MIT", "under the MIT License"),
-    Template("MIT", "MIT", "SPDX-License-Identifier: MIT"),
+    Template("MIT-0", "MIT", "MIT No Attribution"),
     Template(
         "MIT",
         "MIT",
@@ -55,7 +61,6 @@ TEMPLATES = (
     ),
     Template("Apache-2.0", "Apache", "Apache License, Version 2.0"),
     Template("Apache-2.0", "Apache", "Apache License 2.0"),
-    Template("Apache-2.0", "Apache", "SPDX-License-Identifier: Apache-2.0"),
     Template("BSD-2-Clause", "BSD", "BSD 2-Clause License"),
     Template("BSD-2-Clause", "BSD", _BSD_CLAUSES),
     Template("BSD-3-Clause", "BSD", "BSD 3-Clause License"),
@@ -97,3 +102,6 @@ TEMPLATES = (
         for template in _creative_commons(terms)
     ),
 )
+_TAGGED = dict.fromkeys(notice[:2] for notice in _NOTICES if notice.family != "Proprietary")
+
+TEMPLATES = (*_NOTICES, *(tag for license in _TAGGED for tag in _spdx_tags(*license)))

@@ -3,7 +3,8 @@
 A notice is a tiny part of its document, so whole documents would not collide with it, but windows
 of a few shingles do. Templates are indexed at every offset and documents probe at every second.
 The index is broadcast, so windows are never shuffled, and the cost of a scan does not depend on the
-number of templates. What is retrieved is verified on the shingles' own text.
+number of templates. What is retrieved is verified on the shingles' own text, within a passage of
+about the template's length.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithdex.llm import spread
-from kithdex.llm.corpus import bind, doc_id, doc_key, text_or_empty
+from kithdex.llm.corpus import bind, doc_key, text_or_empty
 from kithdex.llm.license_templates import TEMPLATES, Template
 from kithdex.plans.scratch import Stage
 
@@ -24,6 +25,11 @@ _STRIDE = 2
 # A shingle's hash times a band's multiplier must fit a signed 64-bit integer.
 _HASH_BITS = 40
 _MULTIPLIER_BITS = 22
+# A passage may have this many times its template's shingles, which leaves room for inserted words.
+_STRETCH = 1.5
+# The identifier in an SPDX tag is one word, so that no tag is found within a longer one.
+_TAGGED_ID = r"(?<=identifier:[ \t]{0,8}\(?)\w[\w.+-]*[\w+]"
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def bands_needed(miss_probability: float) -> int:
@@ -38,7 +44,12 @@ def bands_needed(miss_probability: float) -> int:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}]+"), 0)
+    def of(text: Column) -> Column:
+        with_tags = F.regexp_extract_all(text, F.lit(f"{_TAGGED_ID}|{_WORD}"), 0)
+        plain = F.regexp_extract_all(text, F.lit(_WORD), 0)
+        return F.when(text.contains("identifier:"), with_tags).otherwise(plain)
+
+    return bind(F.lower(text_or_empty()), of)
 
 
 def _shingles() -> Column:
@@ -86,6 +97,31 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return listed.select(numbered).select("template_no", "template.*")
 
 
+def _best_passages(occurrences: DataFrame) -> DataFrame:
+    """Where a document holds the most distinct shingles of a template within its ``reach``.
+
+    An occurrence counts for the passages that start within reach before it, but after the one
+    before of its shingle. So one sweep over where those ranges open and close counts all passages.
+    """
+    match, at = Window.partitionBy("doc_key", "template_no"), F.col("at")
+    by_shingle = match.orderBy("shingle", "at")
+    recurs = F.lag("shingle").over(by_shingle) == F.col("shingle")
+    previous = F.when(recurs, F.lag(at).over(by_shingle))
+    events = F.expr("stack(2, opens, 1, at, -1) AS (first_word, step)")
+    sweep = match.orderBy("first_word", F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    by_fit = match.orderBy(F.desc("n_matched"), "first_word")
+    return (
+        occurrences.withColumn("opens", F.greatest(previous, at - F.col("reach")) + 1)
+        # The occurrences in a repeated row count for no passage.
+        .where("opens <= at")
+        .select("doc_key", "template_no", events)
+        .withColumn("n_matched", F.sum("step").over(sweep).cast("int"))
+        .where("step < 0")
+        .withColumn("place", F.row_number().over(by_fit))
+        .where("place = 1")
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -93,10 +129,12 @@ def scan_licenses(
     min_containment: float = 0.8,
     miss_probability: float = 1e-4,
 ) -> DataFrame:
-    """One row for each document and template that has ``min_containment`` of its shingles there.
+    """One row for each document and template with ``min_containment`` of its shingles in a passage.
 
+    A passage is at most half as long again as the template, and the first of the best is reported.
     Shingles are three words, without case and punctuation. A text or template that is null or has
-    fewer words matches nothing. Repeated rows are reported once.
+    fewer words matches nothing. A text of any length is read whole, repeated rows are reported
+    once, and an empty table gives no rows.
 
     Returns ``doc_id``, ``doc_key``, ``license``, ``family``, ``template_no``, ``n_matched``,
     ``containment``, ``first_word`` (where the first matching shingle begins, from 0) and ``best``
@@ -109,7 +147,7 @@ def scan_licenses(
         .groupBy("band_key")
         .agg(F.collect_set("template_no").alias("template_nos"))
     )
-    texts = docs.select(doc_id(), doc_key(), "text")
+    texts = docs.select(doc_key(), "text")
     retrieved = Stage.save(
         _band_keys(texts, "doc_key", _STRIDE, n_bands)
         .join(F.broadcast(index), "band_key")
@@ -118,26 +156,28 @@ def scan_licenses(
         .groupBy("doc_key")
         .agg(F.collect_list("template_no").alias("template_nos"))
     )
-    wanted = known.withColumn("wanted", F.array_distinct(_shingles())).drop("text")
-
-    def overlap(matched: Column) -> Column:
-        return F.struct(
-            F.size(matched).alias("n_matched"),
-            F.try_divide(F.size(matched), F.size("wanted")).alias("containment"),
-            (F.array_position("shingles", F.get(matched, 0)) - 1).alias("first_word"),
-        )
-
-    measured = F.inline(F.transform(F.array(F.array_intersect("shingles", "wanted")), overlap))
+    described = known.withColumn("shingles", _shingles()).drop("text")
+    wanted = described.select(
+        "template_no",
+        F.floor(_STRETCH * F.size("shingles")).alias("reach"),
+        F.explode(F.array_distinct("shingles")).alias("shingle"),
+    )
+    occurrences = (
+        texts.join(spread.broadcast_if_few(retrieved), "doc_key")
+        .select("doc_key", "template_nos", F.posexplode(_shingles()).alias("at", "shingle"))
+        .join(F.broadcast(wanted), "shingle")
+        .where(F.array_contains("template_nos", F.col("template_no")))
+        .withColumn("at", F.col("at").cast("long"))
+    )
     by_fit = Window.partitionBy("doc_key", "family").orderBy(
         F.desc("containment"), F.desc("n_matched")
     )
+    measures = ["n_matched", "containment", "first_word"]
     return (
-        texts.join(spread.broadcast_if_few(retrieved), "doc_key")
-        .withColumn("shingles", _shingles())
-        .select("doc_id", "doc_key", "shingles", F.explode("template_nos").alias("template_no"))
-        .join(F.broadcast(wanted), "template_no")
-        .select("doc_id", "doc_key", "license", "family", "template_no", measured)
+        _best_passages(occurrences)
+        .join(F.broadcast(described), "template_no")
+        .withColumn("containment", F.col("n_matched") / F.size(F.array_distinct("shingles")))
         .where(F.col("containment") >= min_containment)
-        .distinct()
+        .select("doc_key.doc_id", "doc_key", "license", "family", "template_no", *measures)
         .withColumn("best", F.rank().over(by_fit) == 1)
     )

@@ -11,20 +11,23 @@ COLUMNS = ("doc_id", "template_no", "n_matched", "containment", "first_word")
 
 
 def shingles(text):
-    words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
+    words = regex.findall(r"(?<=identifier: )\w\S*[\w+]|[\p{L}\p{N}]+", (text or "").lower())
     return list(zip(words, words[1:], words[2:]))
 
 
 def brute_force(rows):
-    matches, templates = [], [set(shingles(template.text)) for template in TEMPLATES]
+    matches, templates = [], [shingles(template.text) for template in TEMPLATES]
     for doc_id, text in set(rows):
         present = shingles(text)
-        for template_no, wanted in enumerate(templates):
-            shared = wanted.intersection(present)
-            if len(shared) / len(wanted) >= 0.8:
-                first = min(map(present.index, shared))
-                matches.append((doc_id, template_no, len(shared), len(shared) / len(wanted), first))
-    return in_order(matches)
+        distinct = set(present)
+        for template_no, template in enumerate(templates):
+            wanted, reach = set(template), len(template) * 3 // 2
+            if len(wanted & distinct) / len(wanted) >= 0.8:
+                starts = [at for at, shingle in enumerate(present) if shingle in wanted]
+                held = {at: len(wanted.intersection(present[at : at + reach])) for at in starts}
+                first = max(held, key=held.get)
+                matches.append((doc_id, template_no, held[first], held[first] / len(wanted), first))
+    return in_order(match for match in matches if match[3] >= 0.8)
 
 
 def test_every_template_is_found_at_any_offset_and_with_edits(spark):
@@ -48,6 +51,21 @@ def test_the_best_match_tells_variants_apart(spark):
     assert picked(best, "*") == in_order(enumerate(template.license for template in TEMPLATES))
 
 
+def test_shingles_that_lie_apart_do_not_match(spark):
+    apart = f"under the MIT dean {prose(1, 500)} the MIT License"
+    rows = [(1, apart), (2, f"{apart} and under the MIT License")]
+    found = picked(scan_licenses(corpus(spark, rows)), "doc_id", "license", "first_word")
+    assert found == [(2, "MIT", 508)]
+
+
+def test_each_spdx_tag_finds_its_own_license_alone(spark):
+    licenses = {tag: tag for tag in ("MIT", "MIT-0", "BSD-3-Clause", "MPL-2.0", "CC-BY-NC-SA-4.0")}
+    licenses |= {"GPL-3.0-or-later": "GPL-3.0", "LGPL-2.1-only": "LGPL-2.1", "GPL-2.0+": "GPL-2.0"}
+    tags = [*licenses, "MIT-CMU", "BSD-3-Clause-Clear"]
+    docs = corpus(spark, list(enumerate(f"/* SPDX-License-Identifier: {tag} */" for tag in tags)))
+    assert picked(scan_licenses(docs), "doc_id", "license") == list(enumerate(licenses.values()))
+
+
 def test_query_matches_brute_force(spark, medium_dir):
     rows = picked(queries.read(spark, medium_dir, "documents"), "doc_id", "text")
     assert picked(queries.license_matches(spark, medium_dir), *COLUMNS) == brute_force(rows)
