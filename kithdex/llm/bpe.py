@@ -145,7 +145,8 @@ def encode(
 ) -> DataFrame:
     """Encode every row's whole text, without a shuffle. A null text counts as empty.
 
-    Returns the ``carried`` columns and any of these ``outputs``:
+    A text of any length is encoded as one. Repeated rows are all returned, and an empty table gives
+    no rows. The result has the ``carried`` columns and any of these ``outputs``:
 
     - ``n_tokens``, ``ids``, and ``packed_ids`` (the ids as little-endian 32-bit integers);
     - ``starts`` and ``ends``: each token's range of code points in the text, from 0, end excluded;

@@ -101,7 +101,8 @@ def exact_duplicates(
 
     Of each group, the row with the most code points stays, and of those the one with the smallest
     id, null last. A null text counts as empty. Every row is returned and counted, and exactly one
-    per group is ``kept``, even if rows are repeated.
+    per group is ``kept``, even if rows are repeated. A text of any length is compared whole, and an
+    empty table gives no rows.
 
     Returns ``doc_id``, ``doc_key``, ``keep_id``, ``group_size``, ``kept``, ``identity`` (the
     group's name within this corpus) and ``text_sha256`` (of the compared text).

@@ -68,7 +68,9 @@ def plan_mix(
     share ``budget`` times the corpus's size by ``weights``. Those are given by name, with 0 for any
     other source, or as a sequence that is repeated over the sources in code point order, null last.
     A target stops at ``max_repeats`` times its source's size, and the excess is shared out again.
-    A source without words gets no copies. Each row is planned alone, whatever its id.
+    A source without words gets no copies. Each row is planned alone, whatever its id. A text of
+    any length is taken whole, so a source can miss its target by up to its longest document. An
+    empty table gives no rows.
 
     Returns ``doc_id``, ``doc_key``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
     """

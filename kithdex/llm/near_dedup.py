@@ -243,7 +243,7 @@ def near_duplicates(
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a
     shingle has the whole sequence as its only one; a null or wordless text has none and stands
     alone. Every link is confirmed on full sets, and any one is missed with at most
-    ``miss_probability``.
+    ``miss_probability``. A text of any length is read whole, and an empty table gives no rows.
 
     Returns every row, repeated ones too, as ``doc_id``, ``doc_key``, ``n_shingles``,
     ``component_id`` (the group's smallest id, null if it has none) and ``kept`` (the row has it).

@@ -48,6 +48,14 @@ def test_odd_rows_and_pairs_right_at_the_threshold(spark):
     assert {(1, 0), (3, 3)} <= set(picked(result, "doc_id", "component_id"))
 
 
+def test_groups_survive_failed_tasks(spark, failures):
+    draw = random.Random(2)
+    rows = [(n, edited(prose(n % 20, 150), draw.randrange(4), draw)) for n in range(80)]
+    failures.inject()
+    result = picked(near_dedup.near_duplicates(corpus(spark, rows)), *COLUMNS)
+    assert len(failures) > 10 and result == brute_force(rows, 80)
+
+
 def test_loses_no_link_when_crowds_are_spread_over_tiny_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_HOME_TILE_LOAD", 2 * near_dedup._LEAST_LOAD)
     monkeypatch.setattr(near_dedup, "_BLOCK_LOAD", 16 * near_dedup._LEAST_LOAD)

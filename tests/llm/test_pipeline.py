@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from kithdex.errors import OutputExistsError
 from kithdex.plans.scratch import materialize
 from tests.llm.corpora import corpus, odd_rows, picked, prose, table
 
@@ -18,12 +19,16 @@ def write_folder(spark, folder, rows, labels):
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory):
-    """The input and the result of every stage, by name."""
+def folder(spark, tmp_path_factory):
     rows = [(n, prose(n, 80, 300) + " idiot" * 3 * (n % 10 == 0), f"s{n % 4}") for n in range(200)]
     rows += [(300, rows[1][1] + "\n", "s0"), (301, rows[2][1] + " more", None), rows[3]]
     labels = [(n, int(n % 10 == 0)) for n in range(150)]
-    folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows + odd_rows(), labels)
+    return write_folder(spark, tmp_path_factory.mktemp("corpus"), rows + odd_rows(), labels)
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder):
+    """The input and the result of every stage, by name."""
     results = {"input": (docs := spark.read.parquet(f"{folder}/documents.parquet"))}
     for name, stage in corpus_pipeline.STAGES:
         results[name] = docs = materialize(stage(spark, docs, folder))
@@ -51,5 +56,14 @@ def test_the_mix_repeats_documents_and_each_copy_is_encoded(stages):
     assert picked(stages["byte_bpe"], "doc_id", "decoded_sha256") == sorted(digests, key=repr)
 
 
+def test_the_command_writes_what_the_stages_give(spark, folder, stages, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", folder, str(tmp_path / "tokens")])
+    corpus_pipeline.main()
+    written = spark.read.parquet(str(tmp_path / "tokens"))
+    assert picked(written, "*") == picked(stages["byte_bpe"], "*")
+    with pytest.raises(OutputExistsError):
+        corpus_pipeline.main()
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).count() == 0
