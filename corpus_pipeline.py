@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows with the columns of
 ``docs``. ``sf_dir`` is a data folder as described in :mod:`kithdex.llm.queries`.
+
+Every stage reads texts whole, whatever their length, and gives no rows for an empty table. Ids may
+be null or repeated, and further columns may have any name.
 """
 
 import argparse
@@ -21,24 +24,38 @@ from kithdex.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted on the folder's labelled documents rejects. Other rows all stay."""
+    """Drop what a chain fitted on the folder's labelled documents rejects.
+
+    A null text is scored as an empty one, which holds no evidence of abuse. Rows that are not
+    rejected all stay, repeated ones too.
+    """
     chain = toxicity.fit_chain(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return toxicity.without_toxic(docs, chain)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ only in white space. Null counts as empty."""
+    """Keep one row of those whose texts differ only in white space. Null counts as empty.
+
+    The longest text stays, and of equally long ones that with the smallest id, null last.
+    """
     return select_documents(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group at a similarity of 0.8. Texts without words stay."""
+    """Keep the smallest id of each group at a similarity of 0.8. Repeated rows become one.
+
+    Null texts and texts without words are similar to nothing, and stay.
+    """
     kept = near_duplicates(docs).where("kept")
     return select_documents(docs, kept.select("doc_key").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows so that sources get their shares. Copies keep their ``doc_id``."""
+    """Leave out or repeat rows so that sources get their shares. Copies keep their ``doc_id``.
+
+    Null is a source like any other. Null and empty texts weigh nothing and are drawn like the rest
+    of their source, which gets no rows if it has no words at all.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, SOURCE_WEIGHTS))
 
 
