@@ -76,6 +76,22 @@ def test_ties_and_empty_clusters_on_a_coarse_grid(spark, seed):
     assert outcome(found) == brute_force(rows, 12, 4, seed)
 
 
+def test_clusters_survive_failed_tasks_and_lost_blocks(spark, failures, monkeypatch):
+    changes = clustering._changes
+
+    def after_losing_the_cache(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return changes(*arguments)
+
+    monkeypatch.setattr(clustering, "_BLOCK_ROWS", 20)
+    monkeypatch.setattr(clustering, "_changes", after_losing_the_cache)
+    failures.inject()
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(200, 3)).tolist()))
+    found = cluster_vectors(embeddings_of(spark, rows), 4, 3, n_rounds=2)
+    assert len(failures) > 5 and outcome(found) == brute_force(rows, 4, 2)
+
+
 @pytest.mark.parametrize("k, n_rounds", [(1, 3), (3, 0), (3, 3), (20, 3)])
 def test_odd_rows(spark, k, n_rounds):
     usable = [(1, [0.5, -0.25]), (1, [0.5, -0.25]), (1, [9.0, 0.0]), (None, [-3e5, 1e5])]

@@ -81,6 +81,14 @@ def test_ties_copies_and_a_hot_label_over_several_blocks_and_pages(spark, monkey
     assert mined(labelled(spark, rows, pa.string()), 2) == brute_force(rows, 2)
 
 
+def test_triplets_survive_failed_tasks(spark, failures):
+    draw = random.Random(1)
+    rows = [(no, [draw.uniform(-1, 1) for _ in range(4)], no % 3) for no in range(100)]
+    failures.inject()
+    assert mined(labelled(spark, rows), 10) == brute_force(rows, 10) != []
+    assert len(failures) > 3
+
+
 def test_both_ends_of_the_range_count(spark):
     scores = {1: 100, 2: 96, 3: 95, 4: 50, 5: 49}
     rows = [(0, [1 / 256], 0), *((no, [x / 256], int(no > 1)) for no, x in scores.items())]

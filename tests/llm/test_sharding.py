@@ -83,6 +83,15 @@ def test_copies_of_one_row_are_spread_over_all_shards(spark, tmp_path, monkeypat
     assert len(per_shard) == 4 and max(per_shard.values()) < 240
 
 
+def test_failed_tasks_change_no_place(spark, tmp_path, failures):
+    docs = corpus(spark, [(n % 150, prose(n % 150, 3)) for n in range(200)])
+    undisturbed = ids_in_order(write_shards(docs, str(tmp_path / "first"), 3))
+    failures.inject()
+    failures.inject(sharding, "_bucket_starts")
+    assert ids_in_order(write_shards(docs, str(tmp_path / "again"), 3)) == undisturbed
+    assert len(failures) > 3
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 5])
 def test_fewer_rows_than_shards(spark, tmp_path, n_rows):
     docs = corpus(spark, [(n, None) for n in range(n_rows)])
