@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.llm import spread
-from kithdex.llm.corpus import WORD, doc_id, doc_key, select_documents, text_or_empty
+from kithdex.llm.corpus import WORD, doc_id, doc_key, text_or_empty
+from kithdex.llm.selection import select_documents
 from kithdex.plans.ordered import SUM, number_rows, running
 from kithdex.plans.scratch import Stage, materialize
 
@@ -113,6 +114,5 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan`` says."""
-    repeated = F.explode(F.array_repeat("doc_key", F.col("copies").cast("int")))
-    return select_documents(docs, plan.select(repeated.alias("doc_key")), "source")
+    """The rows of ``docs``, each as often as their whole ``plan`` says."""
+    return select_documents(docs, plan, F.sum("copies"), "source")

@@ -16,6 +16,8 @@ _MOST_BROADCAST_ROWS = 200_000
 _KEYS_PER_FILTER_WORD = 4
 _BITS_PER_KEY = 4
 _MOST_FILTER_WORDS = 1 << 21
+# With this many keys for each word, a filter spares fewer than half of the rows.
+_KEYS_PER_FULL_WORD = 32
 
 
 def hot_keys(
@@ -67,10 +69,13 @@ def sift(rows: DataFrame, keys: Stage, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, by whether their ``key`` may be among ``keys``.
 
     Returns those whose key certainly is not, and the rest, which need an exact join. The Bloom
-    filter that decides is of bounded size. Beyond some ten million keys, it spares fewer rows.
+    filter that decides is of bounded size. Beyond some ten million keys it spares fewer rows, and
+    once it would be full, all rows go to the join.
     """
     if not keys.n_rows:
         return rows, rows.limit(0)
+    if keys.n_rows > _KEYS_PER_FULL_WORD * _MOST_FILTER_WORDS:
+        return rows.limit(0), rows
     n_words = min(math.ceil(keys.n_rows / _KEYS_PER_FILTER_WORD), _MOST_FILTER_WORDS)
     hashed, mask = F.xxhash64(key), F.lit(0)
     for no in range(_BITS_PER_KEY):

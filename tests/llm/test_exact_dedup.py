@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from kithdex.llm import exact_dedup, queries
-from kithdex.llm.corpus import select_documents
+from kithdex.llm.selection import keep_documents
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import corpus, in_order, odd_rows, picked, prose
 
@@ -29,7 +29,7 @@ def test_odd_rows_match_brute_force(spark):
     docs = corpus(spark, rows)
     result = exact_dedup.exact_duplicates(docs, block_bytes=1 << 15)
     assert picked(result, *COLUMNS) == brute_force(rows)
-    kept = select_documents(docs, result.where("kept"))
+    kept = keep_documents(docs, result)
     assert kept.columns == docs.columns
     assert picked(kept, "doc_id") == in_order((r[0],) for r in brute_force(rows) if r[3])
 
