@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
 from kithdex.llm import bpe, mixing, toxicity
-from kithdex.llm.corpus import select_documents
 from kithdex.llm.exact_dedup import exact_duplicates
 from kithdex.llm.near_dedup import near_duplicates
 from kithdex.llm.queries import SOURCE_WEIGHTS, default_tokenizer, read
+from kithdex.llm.selection import keep_documents
 from kithdex.plans.scratch import materialize, scratch_scope
 from kithdex.session import build_session
 from kithdex.sources.tables import write_table
@@ -38,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The longest text stays, and of equally long ones that with the smallest id, null last.
     """
-    return select_documents(docs, exact_duplicates(docs).where("kept"))
+    return keep_documents(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and texts without words are similar to nothing, and stay.
     """
-    kept = near_duplicates(docs).where("kept")
-    return select_documents(docs, kept.select("doc_key").distinct())
+    return keep_documents(docs, near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
