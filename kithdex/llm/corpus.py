@@ -1,4 +1,4 @@
-"""What all operators agree on: words, the key of a row, and how decisions reach the documents.
+"""What all operators agree on: words, and the key under which they decide about a row.
 
 A corpus is a DataFrame with ``doc_id`` and ``text``. Operators read only the columns that they
 name, so any others may be present. Ids may be null or repeated.
@@ -6,7 +6,7 @@ name, so any others may be present. Ids may be null or repeated.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -30,20 +30,3 @@ def doc_key(*other_columns: str) -> Column:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once even if ``body`` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def select_documents(docs: DataFrame, wanted: DataFrame, *key_columns: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_key`` is in ``wanted``, once for each time it is there.
-
-    The result has exactly the columns of ``docs``. Of rows with equal keys one stands for all, and
-    reruns choose the same one.
-    """
-    rest = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("doc_key").orderBy(rest))
-    return (
-        docs.select(doc_key(*key_columns), F.struct("*").alias("row"))
-        .withColumn("place", place)
-        .where("place = 1")
-        .join(wanted.select("doc_key"), "doc_key")
-        .select("row.*")
-    )
