@@ -92,6 +92,41 @@ def slices(batch: pa.RecordBatch, n_bytes: np.ndarray) -> Iterator[pa.RecordBatc
         yield batch.slice(start, end - start)
 
 
+def _text_slices(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arriving:
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy())
+
+
+def release_memory() -> None:
+    """A worker outlives its tasks, and its allocators would keep whatever those have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _between_releases(results: Iterator) -> Iterator:
+    """The first release is for an earlier task's model, which Spark has only just dropped."""
+    release_memory()
+    yield from results
+    release_memory()
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
+def text_score(function: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The number that ``function`` makes of each text, which it gets as in :func:`map_texts`.
+
+    Rows wait for their scores in the JVM, so that a filter sends no text back from Python.
+    """
+
+    def run(arriving: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = _text_slices(pa.record_batch({"text": texts}) for texts in arriving)
+        return _between_releases(pa.array(function(part["text"])) for part in parts)
+
+    return F.arrow_udf(run, "DOUBLE")(_valid_text())
+
+
 def map_texts(
     docs: DataFrame, carried: list[str | Column], function: TextFunction, schema: str
 ) -> DataFrame:
@@ -99,16 +134,17 @@ def map_texts(
 
     ``function`` gets whole texts. Null is the empty text, and bytes that are not UTF-8 are U+FFFD.
     """
-    rows = docs.select(*carried, F.make_valid_utf8(text_or_empty()).alias("text"))
+    rows = docs.select(*carried, _valid_text())
     made = StructType.fromDDL(schema)
     result = StructType([*rows.schema[:-1], *made])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, pc.binary_length(batch["text"]).to_numpy()):
-                values = function(part["text"])
-                columns = [*part.columns[:-1], *(values[name] for name in made.names)]
-                yield pa.record_batch(columns, names=result.names)
+    def convert(part: pa.RecordBatch) -> pa.RecordBatch:
+        values = function(part["text"])
+        columns = [*part.columns[:-1], *(values[name] for name in made.names)]
+        return pa.record_batch(columns, names=result.names)
+
+    def run(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _between_releases(map(convert, _text_slices(arriving)))
 
     return rows.mapInArrow(run, result)
 

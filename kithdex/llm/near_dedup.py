@@ -28,6 +28,7 @@ from kithdex.plans.skew import HotKeys
 _LEAST_LOAD = 1 << 11
 _HOME_TILE_LOAD = 1 << 17
 _BLOCK_LOAD = 1 << 20
+_LARGE_TILE_BYTES = 1 << 20
 
 _SKETCH = "n_shingles BIGINT, set_id BINARY, bands ARRAY<BIGINT>"
 _EVIDENCE = "n_shingles BIGINT, shingles BINARY, signature BINARY, bands ARRAY<BIGINT>"
@@ -64,7 +65,10 @@ def _link_tile(hasher: MinHasher, tile: pa.Table) -> pa.Table:
 
 def _links(placements: DataFrame, hasher: MinHasher) -> Stage:
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(hasher, tile)
+        links = _link_tile(hasher, tile)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            batches.release_memory()
+        return links
 
     return Stage.save(placements.groupBy("tile").applyInArrow(link, "node BIGINT, other BIGINT"))
 

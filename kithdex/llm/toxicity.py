@@ -309,14 +309,14 @@ def fit_chain(
     return ToxicityChain(names, features[used], tuple(narrowed))
 
 
-def _with_chain(docs: DataFrame, carried: list[Column], chain: ToxicityChain) -> DataFrame:
+def _with_chain(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     shared = batches.share(docs.sparkSession, chain)
 
     def predict(texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         probabilities = shared.value.probabilities(texts)
         return {"chain": batches.row_lists(probabilities), "score": probabilities[:, -1]}
 
-    return batches.map_texts(docs, carried, predict, "chain ARRAY<DOUBLE>, score DOUBLE")
+    return batches.map_texts(docs, [doc_id()], predict, "chain ARRAY<DOUBLE>, score DOUBLE")
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
@@ -331,7 +331,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     best = F.when(toxic, F.array_max(earlier))
     category = F.get(F.lit(list(chain.categories)), F.array_position(earlier, best).cast("int") - 1)
     by_name = [F.col("chain")[place].alias(name) for place, name in enumerate(chain.categories)]
-    return _with_chain(docs, [doc_id()], chain).select(
+    return _with_chain(docs, chain).select(
         "doc_id",
         F.struct(*by_name).alias("probabilities"),
         "score",
@@ -343,5 +343,6 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
 
 def without_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that :func:`score_toxicity` would not call toxic, without a shuffle."""
-    scored = _with_chain(docs, [F.struct("*").alias("row")], chain)
-    return scored.where(F.col("score") <= threshold).select("row.*")
+    shared = batches.share(docs.sparkSession, chain)
+    score = batches.text_score(lambda texts: shared.value.probabilities(texts)[:, -1])
+    return docs.where(score <= threshold)
