@@ -22,6 +22,8 @@ from kithdex.plans.scratch import materialize, scratch_scope
 from kithdex.session import build_session
 from kithdex.sources.tables import write_table
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted on the folder's labelled documents rejects.
@@ -60,6 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, with a digest of what they decode to. A null text has no tokens."""
+    # Workers that hold a vocabulary have little room left, so they get small batches by default.
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
     outputs = ("n_tokens", "ids", "decoded")
     encoded = bpe.encode(docs, default_tokenizer(), outputs, carried=("doc_id", "source"))
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
