@@ -63,18 +63,14 @@ class _Report:
         self.intake.write_quarantine(self._output)
         self._output.mark_complete()
 
-    def publish(self, results: DataFrame) -> None:
-        write_results(results, self._output.path, single_file=self._single_file)
+    def publish(self, results: DataFrame, keys: DataFrame | None = None) -> None:
+        write_results(results, self._output.path, single_file=self._single_file, keys=keys)
         self._finish()
 
     def publish_in_order(self, results: DataFrame, order: str) -> None:
         write_in_order(results, [order], self._output.path, single_file=self._single_file)
         self._finish()
 
-    def publish_costly(self, results: DataFrame) -> None:
-        """Compute the results just once, although sorting samples them before it reads them."""
-        self.publish(materialize(results))
-
 
 def mutual_friends(
     spark: SparkSession,
@@ -86,8 +82,9 @@ def mutual_friends(
 ) -> None:
     """List the mutual friends of every linked pair of users."""
     report = _Report(spark, output_path, options, intake)
-    pairs = mutual.mutual_friends(explode_edges(report.friend_lists(friends_path)))
-    report.publish_costly(layouts.format_mutual_friends(pairs))
+    pairs, lists = mutual.pairs_and_lists(explode_edges(report.friend_lists(friends_path)))
+    shared = mutual.intersect_lists(pairs, lists, "mutual_friends")
+    report.publish(layouts.format_mutual_friends(shared), layouts.pair_keys(pairs))
 
 
 def chosen_pairs(
@@ -132,8 +129,9 @@ def shared_friend_birthdates(
     report = _Report(spark, output_path, options, intake)
     lists, profiles = report.lists_and_dates(friends_path, profiles_path)
     links = explode_edges(lists)
-    pairs = birthdates.shared_friend_birthdates(links, profiles, after_year, match_on)
-    report.publish_costly(layouts.format_birthdate_report(pairs))
+    pairs, shared = birthdates.pairs_and_birthdates(links, profiles, match_on)
+    counted = birthdates.count_born_after(shared, after_year)
+    report.publish(layouts.format_birthdate_report(counted), layouts.pair_keys(pairs))
 
 
 def youngest_friend_age(

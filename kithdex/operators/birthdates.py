@@ -92,17 +92,18 @@ def _then_nulls(known: Column, n_unknown: Column) -> Column:
     return F.concat(known, F.array_repeat(F.lit(None).cast("string"), n_unknown.cast("int")))
 
 
-def _dates_on_both_lists(links: DataFrame, profiles: DataFrame) -> DataFrame:
+def _dates_on_both_lists(links: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     def dates_of(listed: DataFrame) -> DataFrame:
         dated = attach_birthdates(listed, profiles)
         return dated.select("user_id", F.coalesce("dob_raw", F.lit(MISSING)).alias("dob_raw"))
 
-    shared = intersect_lists(*pairs_and_lists(links, dates_of))
+    pairs, lists = pairs_and_lists(links, dates_of)
+    shared = intersect_lists(pairs, lists)
     dates = _then_nulls(F.array_remove("shared", MISSING), F.array_contains("shared", MISSING))
-    return shared.select(*PAIR, dates.alias("birthdates"))
+    return pairs, shared.select(*PAIR, dates.alias("birthdates"))
 
 
-def _dates_of_mutual_friends(links: DataFrame, profiles: DataFrame) -> DataFrame:
+def _dates_of_mutual_friends(links: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs, lists = pairs_and_lists(links)
     mutual = shared_entries(pairs, lists, "friend_id")
     dated = attach_birthdates(mutual, profiles, HotKeys.find(links, "friend_id"))
@@ -110,8 +111,19 @@ def _dates_of_mutual_friends(links: DataFrame, profiles: DataFrame) -> DataFrame
         "n_unknown", (F.isnotnull("friend_id") & F.isnull("dob_raw")).cast("int")
     )
     hot = lists.hot_pairs(pairs, *PAIR)
-    dates = collected_in_order(rows, PAIR, "dob_raw", sums=["n_unknown"], hot=hot)
-    return dates.select(*PAIR, _then_nulls(F.col("items"), F.col("n_unknown")).alias("birthdates"))
+    listed = collected_in_order(rows, PAIR, "dob_raw", sums=["n_unknown"], hot=hot)
+    dates = _then_nulls(F.col("items"), F.col("n_unknown"))
+    return pairs, listed.select(*PAIR, dates.alias("birthdates"))
+
+
+def pairs_and_birthdates(
+    links: DataFrame, profiles: DataFrame, match_on: MatchOn
+) -> tuple[DataFrame, DataFrame]:
+    """The saved table of linked pairs, and the same pairs with the ``birthdates`` they share."""
+    matchers = {"value": _dates_on_both_lists, "id": _dates_of_mutual_friends}
+    if match_on not in matchers:
+        raise ValueError(f"match_on must be 'value' or 'id', not {match_on!r}")
+    return matchers[match_on](links, profiles)
 
 
 def shared_friend_birthdates(
@@ -126,7 +138,5 @@ def shared_friend_birthdates(
     unknown date matches another unknown date. ``id`` gives one date per mutual friend. Dates are
     in byte order, with nulls last.
     """
-    matchers = {"value": _dates_on_both_lists, "id": _dates_of_mutual_friends}
-    if match_on not in matchers:
-        raise ValueError(f"match_on must be 'value' or 'id', not {match_on!r}")
-    return count_born_after(matchers[match_on](links, profiles), after_year)
+    _, shared = pairs_and_birthdates(links, profiles, match_on)
+    return count_born_after(shared, after_year)

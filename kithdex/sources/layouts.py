@@ -41,6 +41,11 @@ def _read_by_text(spark: SparkSession, path: str) -> DataFrame:
     return _keyed(lines, before_last(line, KEY_SEPARATOR), after_last(line, KEY_SEPARATOR))
 
 
+def pair_keys(pairs: DataFrame) -> DataFrame:
+    """``a,b``: just the ``key`` that each pair has in a report."""
+    return pairs.select(_pair_key().alias("key"))
+
+
 def format_mutual_friends(report: DataFrame, *kept: str) -> DataFrame:
     """``a,b<TAB>[x, y]``, beside the ``kept`` columns."""
     return _keyed(report, _pair_key(), list_text(F.col("mutual_friends")), *kept)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kithdex.filesystem import Folder
 from kithdex.functions.formats import report_line
 from kithdex.plans.ordered import SUM, running, total_before
+from kithdex.plans.ranges import ranged_like
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import shuffle_partitions
 from kithdex.sources.line_ends import CrFiles, large_cr_files
@@ -188,18 +189,29 @@ def read_numbered_lines(
 
 
 def write_in_order(
-    results: DataFrame, order: list[str], path: str, *, single_file: bool = False
+    results: DataFrame,
+    order: list[str],
+    path: str,
+    *,
+    single_file: bool = False,
+    keys: DataFrame | None = None,
 ) -> None:
     """Write ``key<TAB>value`` lines into a new folder whose files, taken by name, are in ``order``.
 
     Readers drop a U+FEFF at the start of a file. So a file whose first key starts with that
     character gets a byte order mark in front, and the key is read back whole.
     ``single_file`` sends every line through one task, which suits small reports only.
+
+    Sorting runs the last stage of ``results`` twice, first to sample it. That is saved if ``keys``
+    is given: a cheap table of the texts in the first column of ``order``, none of them hot.
     """
     Folder(results.sparkSession, path).require_absent()
+    n_partitions = shuffle_partitions(results.sparkSession)
     if single_file:
         ranged = results.repartition(1)
-    elif shuffle_partitions(results.sparkSession) > _MAX_FILES:
+    elif keys is not None:
+        ranged = ranged_like(results, order[0], keys, min(n_partitions, _MAX_FILES))
+    elif n_partitions > _MAX_FILES:
         ranged = results.repartitionByRange(_MAX_FILES, *order)
     else:
         ranged = results.repartitionByRange(*order)
@@ -210,12 +222,14 @@ def write_in_order(
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
-def write_results(results: DataFrame, path: str, *, single_file: bool = False) -> None:
+def write_results(
+    results: DataFrame, path: str, *, single_file: bool = False, keys: DataFrame | None = None
+) -> None:
     """Write the ``key`` and ``value`` columns as lines in byte order of the key's text.
 
     Any further columns order the lines of one key, which also lets very many of them spread over
-    several files.
+    several files. The options are those of :func:`write_in_order`.
     """
     texts = results.withColumn("key", F.col("key").cast("string"))
     order = ["key", *texts.drop("key", "value").columns]
-    write_in_order(texts, order, path, single_file=single_file)
+    write_in_order(texts, order, path, single_file=single_file, keys=keys)

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from kithdex.jobs import reports
 from tests import plain_answers
 
@@ -26,3 +28,24 @@ def test_line_numbers_survive_failed_tasks(spark, tmp_path, failures):
     reports.inverted_index(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert len(failures) > 5
     assert written(tmp_path / "out") == [f"{t}\t[{', '.join(nos)}]" for t, nos in postings.items()]
+
+
+@pytest.mark.usefixtures("as_if_large")
+class TestWithHotKeys:
+    def test_a_pair_report_in_several_files_survives_failed_tasks(self, spark, tmp_path, failures):
+        rng = random.Random(0)
+        lists = {user: {0, *rng.sample(range(40), 12)} for user in range(1, 40)}
+        lists[0] = set(lists)
+        lines = [f"{user}\t{','.join(map(str, friends))}" for user, friends in lists.items()]
+        (tmp_path / "in").write_text("\n".join(lines))
+        pairs = {tuple(sorted([user, friend])) for user in lists for friend in lists[user]}
+        expected = []
+        for a, b in pairs:
+            are_friends = a != b and a in lists[b] and b in lists[a]
+            expected.append(f"{a},{b}\t{sorted(lists[a] & lists[b]) if are_friends else []}")
+
+        failures.inject()
+        failures.inject(reports, "write_results")
+        reports.mutual_friends(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert len(failures) > 5 and len(list((tmp_path / "out").glob("part-*"))) > 5
+        assert written(tmp_path / "out") == sorted(expected)

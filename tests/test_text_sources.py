@@ -183,6 +183,38 @@ def test_the_lines_of_one_key_spread_over_files_in_the_order_given(spark, tmp_pa
     assert "".join(parts) == "".join(f"hot\t{page_no}\n" for page_no in range(500))
 
 
+@pytest.mark.usefixtures("as_if_large")
+class TestRangesFromATableOfKeys:
+    KEYS = [*map(str, range(-300, 3000)), "", " ", "é", "\uffff", "\U0001f600"]
+
+    def parts(self, spark, folder, sampled: list[str]) -> list[list[str]]:
+        def table(keys):
+            return spark.createDataFrame([[key] for key in keys], "key STRING")
+
+        results = table(self.KEYS).withColumn("value", F.lit("v"))
+        text.write_results(results, str(folder), keys=table(sampled))
+        files = sorted(folder.glob("part-*"))
+        parts = [file.read_text(encoding="utf-8").splitlines() for file in files]
+        assert sum(parts, []) == [f"{key}\tv" for key in sorted(self.KEYS, key=str.encode)]
+        return parts
+
+    def test_files_are_in_order_and_of_similar_size(self, spark, tmp_path):
+        sizes = list(map(len, self.parts(spark, tmp_path / "out", self.KEYS)))
+        assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+    @pytest.mark.parametrize("sampled", [[], ["5"] * 200, KEYS[-5:] * 40])
+    def test_misleading_keys_lose_no_line_and_no_order(self, spark, tmp_path, sampled):
+        self.parts(spark, tmp_path / "out", sampled)
+
+    def test_results_are_computed_once(self, spark, tmp_path):
+        n_computed = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda key: n_computed.add(1) or key)
+        keys = spark.range(500).select(F.col("id").cast("string").alias("key"))
+        results = keys.withColumn("value", counted("key"))
+        text.write_results(results, str(tmp_path / "out"), keys=keys)
+        assert n_computed.value == 500
+
+
 @pytest.mark.parametrize(
     ("read", "good", "bad"),
     [
