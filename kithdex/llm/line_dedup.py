@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithdex.llm import spread
 from kithdex.llm.corpus import BLANKS, bind, doc_id, doc_key, text_or_empty
-from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.scratch import Stage
 from kithdex.plans.skew import HotKeys
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -90,7 +90,8 @@ def keep_bitmaps(
     are after stripping ASCII white space and lower-casing A-Z. One of at least ``min_chars`` code
     points that ``min_docs`` ids hold stays only with its ``owner``, the smallest or largest of
     those ids: at each of its places there, or at the first alone. Rows that share an id count as
-    one document, and so do all rows without one, which own a line only if nobody else does.
+    one document, and so do all rows without one, which own a line only if nobody else does. A text
+    of any length is read whole, and an empty table gives no rows.
 
     Returns ``doc_id``, ``doc_key``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the runs of ones
     in the bitmap of lines to keep, each as ``start`` (from 0) and ``length``.
@@ -124,17 +125,21 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` left."""
+    """Every row of ``docs`` as ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` left.
+
+    A null text comes back empty. Only the texts that may have a bitmap are shuffled.
+    """
 
     def kept_lines(lines: Column) -> Column:
         runs = F.transform("keep_runs", lambda run: F.slice(lines, run["start"] + 1, run["length"]))
         return F.array_join(F.flatten(runs), "\n")
 
-    saved = materialize(bitmaps.select("doc_key", "n_dropped", "keep_runs"))
+    saved = Stage.save(bitmaps.select("doc_key", "n_dropped", "keep_runs"))
+    whole, unsure = spread.sift(docs.select(doc_id(), doc_key(), "text"), saved, "doc_key")
     untouched = F.col("keep_runs").isNull()
     return (
-        docs.select(doc_id(), doc_key(), "text")
-        .join(saved, "doc_key", "left")
+        unsure.join(saved.rows, "doc_key", "left")
+        .unionByName(whole, allowMissingColumns=True)
         .select(
             "doc_id",
             F.size(_lines()).cast("long").alias("n_lines"),

@@ -1,8 +1,10 @@
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 
+from kithdex.llm import queries
 from kithdex.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tests.llm.corpora import corpus, in_order, odd_rows, picked, prose
 
@@ -46,6 +48,17 @@ def test_matches_brute_force_with_a_line_in_most_documents(spark, owner, choose,
     assert picked(cleaned, *cleaned.columns) == brute_force(rows, choose, repeats)
 
 
+def test_query_digests_match_brute_force(spark, medium_dir):
+    rows = picked(queries.read(spark, medium_dir, "documents"), "doc_id", "text")
+    expected = [
+        (*counts, hashlib.sha256(text.encode()).hexdigest())
+        for *counts, text in brute_force(rows, max, owner_keeps_repeats=True)
+    ]
+    result = queries.deduplicated_lines(spark, medium_dir)
+    assert picked(result, "doc_id", "n_lines", "n_dropped", "kept_sha256") == in_order(expected)
+    assert any(n_dropped for _, _, n_dropped, _ in expected)
+
+
 def test_bitmaps_hold_runs_of_kept_lines(spark):
     docs = corpus(spark, [(1, "ad"), (2, "AD\na\nb\nad\n ad\nc"), (3, "d")])
     bitmaps = keep_bitmaps(docs, min_chars=2, min_docs=2)
