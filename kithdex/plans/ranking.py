@@ -68,34 +68,14 @@ class RankedLists:
             .agg(F.sort_array(F.collect_list(value)).alias("_values"))
         )
 
-    def _take(self, reads: DataFrame, is_wanted: Column) -> DataFrame:
-        """The wanted values of each read's ``_page``, judged by their ``_index`` in the list."""
-        return (
-            lookup(reads, self._pages, [self._key, "_page"])
-            .select(*reads.columns, F.posexplode("_values").alias("_offset", self._value))
-            .withColumn("_index", F.col("_page") * _VALUES_PER_PAGE + F.col("_offset"))
-            .where(is_wanted)
-            .drop("_page", "_offset", "_index")
-        )
-
     def first(self, requests: DataFrame, count: str) -> DataFrame:
         """Repeat each request for the first ``count`` values of its key's list."""
         wanted = F.col(count)
         pages = F.sequence(F.lit(0), _page_of(wanted - 1))
         reads = requests.where(wanted > 0).withColumn("_page", F.explode(pages))
-        return self._take(reads, F.col("_index") < wanted)
-
-    def evenly_spaced(self, requests: DataFrame, count: str, length: str, phase: str) -> DataFrame:
-        """Repeat each request for ``count`` values at even intervals along its key's list.
-
-        ``length`` is that of the list, and ``count`` lies between 1 and it. If ``phase`` is drawn
-        evenly from 0 to ``length - 1``, every value has the same chance of being taken.
-        """
-        wanted, total, start = F.col(count), F.col(length), F.col(phase)
-        n_pages, step = _page_of(total - 1) + 1, F.col("_step")
-        # With fewer values than pages, each value lies on a page of its own.
-        page = F.when(wanted < n_pages, _page_of(quotient(step * total + start, wanted)))
-        steps = F.sequence(F.lit(0), F.least(wanted, n_pages) - 1)
-        reads = requests.withColumn("_step", F.explode(steps))
-        reads = reads.withColumn("_page", page.otherwise(step)).drop("_step")
-        return self._take(reads, F.pmod(start - F.col("_index") * wanted, total) < wanted)
+        return (
+            lookup(reads, self._pages, [self._key, "_page"])
+            .select(*reads.columns, F.posexplode("_values").alias("_offset", self._value))
+            .where(F.col("_page") * _VALUES_PER_PAGE + F.col("_offset") < wanted)
+            .drop("_page", "_offset")
+        )

@@ -202,3 +202,25 @@ def test_users_whose_walks_meet_nobody_get_the_nearest_strangers(spark, odd_dir)
         strangers = set(brute_force.distances(friends, user)) - own - {user}
         suggested = {row.candidate_id for row in found if row.user_id == user}
         assert suggested <= strangers and len(suggested) == min(10, len(strangers))
+
+
+def test_users_held_up_at_a_hub_borrow_its_best_scores(spark):
+    # The hub has more friends than their walkers can serve. Those with a tail lead its scores.
+    friendships = [(0, leaf) for leaf in range(1, 601)]
+    friendships += [(leaf, 1000 * leaf + no) for leaf in range(1, 13) for no in range(leaf)]
+    links = [link for a, b in friendships for link in ((a, b), (b, a))]
+    graph = FriendGraph(spark.createDataFrame(links, SCHEMAS["friend_links"]))
+    found = walks.random_walk_suggestions(graph, n_walkers=0).orderBy("place").collect()
+    friends = brute_force.friends_of(links)
+    users, exact = brute_force.personalised_pagerank(friends, walks.DEFAULT_RESTART)
+    place_of = {user: place for place, user in enumerate(users)}
+
+    assert Counter(row.user_id for row in found) == dict.fromkeys(users, 10)
+    for user, candidate, score, _ in found:
+        assert candidate not in friends[user] | {user}
+        bound = len(friends[candidate]) / (walks.WALKERS_PER_FRIEND * len(friends[user]))
+        assert score == pytest.approx(exact[place_of[user], place_of[candidate]], abs=bound)
+    borrowed = {row.candidate_id: row.score for row in found if row.user_id == 600}
+    assert list(borrowed) == list(range(12, 2, -1))
+    expected = {leaf: exact[place_of[600], place_of[leaf]] for leaf in borrowed}
+    assert borrowed == pytest.approx(expected, rel=0.05)

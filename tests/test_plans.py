@@ -83,15 +83,12 @@ def test_all_ties_at_the_cut_are_kept(spark):
     assert rows_of(kept) == [(0, 9, 1), (1, 7, 2), (2, 7, 2), (3, 7, 2)]
 
 
-@pytest.mark.parametrize("count", [1, 2, 7, 70])
-def test_evenly_spaced_values_give_each_value_the_same_chance(spark, count):
-    length = 70
-    lists = ranking.RankedLists(spark.range(length).withColumn("key", F.lit(0)), "key", "id")
-    requests = spark.range(length).toDF("phase")
-    requests = requests.withColumns({"key": F.lit(0), "n": F.lit(count), "length": F.lit(length)})
-    taken = lists.evenly_spaced(requests, "n", "length", "phase").collect()
-    assert Counter(row.phase for row in taken) == dict.fromkeys(range(length), count)
-    assert Counter(row.id for row in taken) == dict.fromkeys(range(length), count)
+def test_requests_get_the_first_values_of_a_list_across_its_pages(spark):
+    lists = ranking.RankedLists(spark.range(70).withColumn("key", F.lit(0)), "key", "id")
+    counts = [0, 1, 32, 33, 70, 100]
+    requests = spark.createDataFrame([(0, n) for n in counts], "key INT, n INT")
+    taken = lists.first(requests, "n").select("n", "id")
+    assert Counter(rows_of(taken)) == Counter((n, i) for n in counts for i in range(min(n, 70)))
 
 
 def test_sets_of_every_size_intersect_exactly(spark):
