@@ -83,8 +83,9 @@ def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(_matrix(rows)).astype(np.float32)
 
 
-def _root() -> Column:
-    return F.lit(0).cast("long").alias("cell")
+def _in_root(rows: DataFrame) -> DataFrame:
+    """Save rows with the first ``cell``. As a literal, it would drop out of a join's keys."""
+    return materialize(rows.withColumn("cell", F.lit(0).cast("long")))
 
 
 def _subcell(part: Column) -> Column:
@@ -163,7 +164,7 @@ def build_index(
     """
     if max_sample < 100:
         raise ValueError("max_sample must be at least 100")
-    usable = materialize(_usable(embeddings))
+    usable = _in_root(_usable(embeddings))
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
@@ -183,7 +184,7 @@ def build_index(
         rows = rows.append_column("lists", posted)
         return rows.append_column("is_leaf", pa.repeat(is_leaf, len(rows)))
 
-    rows = usable.where(F.size("embedding") == usual["length"]).select("*", _root())
+    rows = usable.where(F.size("embedding") == usual["length"])
     cells = rows.groupBy("cell").agg(F.count("*").alias("n_rows"), F.lit(True).alias("divisible"))
     schema = StructType([*rows.schema, *StructType.fromDDL("lists ARRAY<BIGINT>, is_leaf BOOLEAN")])
     cells, nearest, levels, leaves = Stage.save(cells), F.col("lists")[0], [], []
@@ -227,14 +228,14 @@ def _probes(
         )
 
     schema = "vec_id BIGINT, cell BIGINT, ratio DOUBLE, part BIGINT, distance DOUBLE"
-    frontier, lists = queries.select("*", _root(), F.lit(1.0).alias("ratio")), []
+    frontier, lists, asking = queries.withColumn("ratio", F.lit(1.0)), [], queries.drop("cell")
     for graphs in index.levels:
         met = _through_graphs(frontier, graphs.drop("sizes"), search, schema)
         met = lookup(met, graphs.select("cell", "is_leaf", "sizes"), "cell")
         met = met.withColumn("size", F.try_element_at("sizes", "part")).drop("sizes")
         lists.append(met.where("is_leaf"))
         deeper = _within_ratio(met.where("NOT is_leaf AND size > 0"), k, width, max_ratio)
-        frontier = queries.join(deeper.select("vec_id", _subcell(F.col("part")), "ratio"), "vec_id")
+        frontier = asking.join(deeper.select("vec_id", _subcell(F.col("part")), "ratio"), "vec_id")
     probes = _within_ratio(reduce(DataFrame.union, lists), k, width, max_ratio)
     return probes.select("vec_id", "cell", "part", "ratio")
 
@@ -301,7 +302,7 @@ def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
 def _calibrated(index: VectorIndex, k: int, recall: float, n_trials: int) -> tuple[int, float]:
     """A beam width, and the least distance ratio at which sampled rows find their neighbours."""
     vectors = index.vectors.select("vec_id", "embedding")
-    trials = materialize(bounded_sample(vectors, n_trials, by=["embedding", "vec_id"]))
+    trials = _in_root(bounded_sample(vectors, n_trials, by=["embedding", "vec_id"]))
     truth = F.broadcast(_brute_force(vectors, trials.toArrow(), k))
     posted = materialize(index.postings.join(truth, "vec_id").drop("vec_id"))
     width = _LEAST_BEAM
@@ -319,10 +320,10 @@ def _matches(
     index: VectorIndex, queries: DataFrame, k: int, recall: float, n_trials: int
 ) -> DataFrame:
     """Each query's best rows in each tile. The first of them has the tile's ``n_scored``."""
-    queries = materialize(_usable(queries).where(F.size("embedding") == index.dimensions))
+    queries = _in_root(_usable(queries).where(F.size("embedding") == index.dimensions))
     probes = _probes(index, queries, k, *_calibrated(index, k, recall, n_trials))
     by_cell = probes.groupBy("vec_id", "cell").agg(F.collect_list("part").alias("lists"))
-    asking = materialize(queries.join(by_cell, "vec_id"))
+    asking = materialize(queries.drop("cell").join(by_cell, "vec_id"))
     n_pages, n_blocks = _tiles_by_cell(index.vectors, "n_pages"), _tiles_by_cell(asking, "n_blocks")
     layout = materialize(n_pages.join(n_blocks, "cell"))
 

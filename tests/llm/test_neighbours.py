@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kithdex.llm import neighbours, queries
 from kithdex.llm.centroids import CentroidGraph, unit_rows
+from kithdex.plans import scratch
 from tests.llm.corpora import picked, table
 
 
@@ -66,6 +67,20 @@ def test_lists_keep_their_size_on_a_table_a_hundred_times_the_sample(spark):
     assert neighbours.count_scored_pairs(index, asking) <= 0.02 * 200 * 20_000
 
 
+def test_every_join_has_a_key(spark, monkeypatch, capsys):
+    write_and_read = scratch._write_and_read
+
+    def explained(rows, folder):
+        rows.explain()
+        return write_and_read(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", explained)
+    embeddings = embeddings_of(spark, [(no, [1.0, no / 8]) for no in range(20)])
+    neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "NestedLoop" not in plans and "Cartesian" not in plans
+
+
 def test_a_vector_on_several_probed_lists_is_scored_once():
     page = pa.table({"lists": [[0, 1, 2], [1], [3, 0], [4], [2, 1]]})
     asking = pa.table({"lists": [[0, 1], [2], [7], [0, 1, 2, 3, 4]]})
