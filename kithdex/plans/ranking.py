@@ -68,13 +68,18 @@ class RankedLists:
             .agg(F.sort_array(F.collect_list(value)).alias("_values"))
         )
 
-    def first(self, requests: DataFrame, count: str) -> DataFrame:
-        """Repeat each request for the first ``count`` values of its key's list."""
+    def first(self, requests: DataFrame, count: str, *, may_be_hot: bool = True) -> DataFrame:
+        """Repeat each request for the first ``count`` values of its key's list.
+
+        Unless some key ``may_be_hot`` among the requests, no job searches them for such keys.
+        """
         wanted = F.col(count)
         pages = F.sequence(F.lit(0), _page_of(wanted - 1))
         reads = requests.where(wanted > 0).withColumn("_page", F.explode(pages))
+        keys = [self._key, "_page"]
+        hot = HotKeys.find(reads, keys) if may_be_hot else HotKeys()
         return (
-            lookup(reads, self._pages, [self._key, "_page"])
+            hot.join(reads, self._pages, keys)
             .select(*reads.columns, F.posexplode("_values").alias("_offset", self._value))
             .where(F.col("_page") * _VALUES_PER_PAGE + F.col("_offset") < wanted)
             .drop("_page", "_offset")
