@@ -145,13 +145,21 @@ def with_offsets(scanned: DataFrame) -> DataFrame:
     """Place every line of a text scan by ``file_name`` and ``byte_offset``. None may be missing.
 
     Each window sees one input split. Spark skips the windows and the join if no offset is used.
+
+    A scan that has not been saved runs a second time to measure its splits. The query fails if the
+    two are cut differently, which takes a change in the cluster's size just as they are planned.
     """
+    # Using the row numbers keeps filters out of the second scan, as they are kept out of the first.
+    # A scan of fewer files would get smaller splits.
+    bytes_before = total_before("_n_bytes", ["file_name"], ["_block", "_first_row"])
     splits = (
         scanned.groupBy(_BLOCK)
-        .agg(F.sum("_bytes").alias("_n_bytes"))
-        .withColumn("_bytes_before", total_before("_n_bytes", ["file_name"], ["_block"]))
+        .agg(F.sum("_bytes").alias("_n_bytes"), F.min("_row").alias("_first_row"))
+        .withColumn("_bytes_before", bytes_before)
     )
-    byte_offset = F.col("_bytes_before") + total_before("_bytes", _BLOCK, ["_row"]) + F.col("_lead")
+    complaint = F.format_string("%s was split in two ways; run the query again", "file_name")
+    split_start = F.coalesce("_bytes_before", F.raise_error(complaint))
+    byte_offset = split_start + total_before("_bytes", _BLOCK, ["_row"]) + F.col("_lead")
     others = scanned.drop(*_PLACE_IN_SCAN, "_bytes", "_lead").columns
     return scanned.join(splits, _BLOCK, "left").select(
         "file_name", byte_offset.alias("byte_offset"), *others

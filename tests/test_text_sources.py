@@ -21,6 +21,17 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture
+def splits_by_core(spark):
+    """Size splits by the bytes that a scan reads per core, as Spark does for larger input."""
+    conf = {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.minPartitionNum": 7}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key in conf:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def several_files(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -115,6 +126,17 @@ def test_files_are_opened_by_tasks_alone(spark, tmp_path):
         text.scan_lines(spark, str(tmp_path))
 
 
+@pytest.mark.usefixtures("splits_by_core")
+@pytest.mark.parametrize(
+    ("line_format", "end"), [("text", "\n"), ("text", "\r"), ("text-crlf", "\r\n")]
+)
+def test_choosing_one_file_leaves_its_offsets_unchanged(spark, tmp_path, line_format, end):
+    contents = {"a": numbers_ending_in(end, 300), "b": numbers_ending_in(end, 500)}
+    expected, chosen = write_files(tmp_path, contents), f"file:{tmp_path / 'b'}"
+    lines = text.read_lines(spark, str(tmp_path), line_format).where(F.col("file_name") == chosen)
+    assert set(map(tuple, lines.collect())) == {row[1:] for row in expected if row[1] == chosen}
+
+
 def test_no_job_examines_small_files(spark, tmp_path):
     write_files(tmp_path, {"cr": numbers_ending_in("\r"), "lf": numbers_ending_in("\n")})
     assert jobs_run_by(spark, lambda: text.read_lines(spark, str(tmp_path))) == 0
