@@ -75,11 +75,19 @@ def youngest_friend_age(
 def collect_friend_birthdates(adjacency: DataFrame, profiles: DataFrame) -> DataFrame:
     """Replace each ``friends`` list by ``birthdates``: one per entry, in order, null if unknown.
 
-    The other columns identify the list, so no group is larger than one input row.
+    Every row gives one row and keeps its other columns, even if they do not tell it from another.
+    Empty and null lists stay so. Entries travel with just the number of their row, so no group is
+    larger than one list.
     """
+    numbered = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")
+    rows = materialize(adjacency.select(*numbered))
+    dated = attach_birthdates(explode_edges(rows.select("row_no", "row.friends")), profiles)
     in_order = F.sort_array(F.collect_list(F.struct("pos", "dob_raw")))["dob_raw"]
-    dated = attach_birthdates(explode_edges(adjacency), profiles)
-    return dated.groupBy(_row_key(adjacency)).agg(in_order.alias("birthdates"))
+    lists = dated.groupBy("row_no").agg(in_order.alias("dates"))
+    birthdates = F.when(F.isnotnull("row.friends"), F.coalesce("dates", F.array()))
+    listed = rows.join(lists, "row_no", "left")
+    completed = listed.select(F.col("row").withField("birthdates", birthdates).alias("row"))
+    return completed.select("row.*").drop("friends")
 
 
 def count_born_after(rows: DataFrame, year: int = DEFAULT_CUTOFF_YEAR) -> DataFrame:

@@ -4,6 +4,7 @@ All people and lines are made up.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithdex.operators import birthdates, index, links, mutual
 from kithdex.sources.parsers import parse_friend_lines
@@ -83,6 +84,25 @@ class TestJoinedLists:
             (4, 3, ["1/1/1990", "9/9/1999"] * 40),
         ]
 
+    def test_every_list_gets_its_own_row_of_birth_dates(self, spark):
+        dates = [(2, "9/9/1999"), (3, "1/1/1990")]
+        profiles = spark.createDataFrame(dates, "user_id BIGINT, dob_raw STRING")
+        lists = [(1, [2, 3]), (1, [2, 3]), (1, [3]), (4, []), (5, None), (6, [None, 2])]
+        lists = spark.createDataFrame(lists, "user_id BIGINT, friends ARRAY<BIGINT>")
+        clashing = dict.fromkeys(["pos", "friend_id", "dob_raw", "row", "row_no"], F.lit("own"))
+        collected = birthdates.collect_friend_birthdates(lists.withColumns(clashing), profiles)
+        assert collected.columns == ["user_id", *clashing, "birthdates"]
+        found = collected.orderBy("user_id", "birthdates").collect()
+        assert {row[name] for row in found for name in clashing} == {"own"}
+        assert [(row.user_id, row.birthdates) for row in found] == [
+            (1, ["1/1/1990"]),
+            (1, ["9/9/1999", "1/1/1990"]),
+            (1, ["9/9/1999", "1/1/1990"]),
+            (4, []),
+            (5, None),
+            (6, [None, "9/9/1999"]),
+        ]
+
     def test_neighborhoods_of_one_sided_self_and_hub_pairs(self, spark):
         lists = {1: [2, 3, 9, 2, None], 2: [1, 3], 3: [3, 9], 4: [1, 2], 5: [None]}
         lists |= {50: [60, *range(100, 160)], 60: [50, *range(140, 180)], 150: [50, 60, 151]}
