@@ -40,38 +40,45 @@ def fisher_yates(n: int, seed: tuple[int, ...]) -> np.ndarray:
     return np.array(order, np.int64)
 
 
+def _all_but_text() -> Column:
+    return F.to_json(F.col("row").dropFields("text"), {"timeZone": "UTC"})
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each whole ``row``, with a hash of all its values as its ``key``, and its ``n_bytes``."""
-    rest = F.to_json(F.col("row").dropFields("text"), {"timeZone": "UTC"})
+    """Each whole ``row``, with a hash of its id and text as its ``key``, and its ``n_bytes``.
+
+    Other columns, such as the time of loading, may differ from one scan to the next.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.octet_length(text_or_empty()).alias("length"))
-    n_bytes = F.col("length").cast("long") + F.octet_length(rest) + _ROW_BYTES
-    return rows.select(F.xxhash64("row.text", rest).alias("key"), "row", n_bytes.alias("n_bytes"))
+    n_bytes = F.col("length").cast("long") + F.octet_length(_all_but_text()) + _ROW_BYTES
+    key = F.xxhash64("row.text", "row.doc_id").alias("key")
+    return rows.select(key, "row", n_bytes.alias("n_bytes"))
 
 
 def _with_copy_numbers(rows: DataFrame, keys: Stage) -> tuple[DataFrame, DataFrame]:
     """The rows with a ``copy_no`` that is unique within their ``key``, and just those two columns.
 
-    Copies are alike, so it does not matter which of them gets which number.
+    Copies are numbered by their other values. Where those are equal too, any order will do.
     """
     only = F.lit(1).cast("long").alias("copy_no")
     single_keys = keys.rows.where("n_copies = 1").select("key", only)
     if keys.n_rows == keys.measures["n_documents"]:
         return rows.select("key", only, "row"), single_keys
     repeated = spread.broadcast_if_few(Stage.save(keys.rows.where("n_copies > 1").select("key")))
-    arrival = F.monotonically_increasing_id().alias("arrival")
-    copies = Stage.save(rows.join(repeated, "key", "left_semi").select("key", "row", arrival))
+    order = {"rest": F.xxhash64(_all_but_text()), "arrival": F.monotonically_increasing_id()}
+    copies = Stage.save(rows.join(repeated, "key", "left_semi").drop("n_bytes").withColumns(order))
     hot = spread.hot_keys_of(copies, "key")
-    numbered = number_rows(copies.rows, "copy_no", order=["arrival"], within="key", hot=hot)
+    numbered = number_rows(copies.rows, "copy_no", order=list(order), within="key", hot=hot)
     copies = copies.advance(numbered.select("key", "copy_no", "row"))
     singles = rows.join(repeated, "key", "left_anti").select("key", only, "row")
     return singles.union(copies.rows), single_keys.union(copies.rows.drop("row"))
 
 
 def _bucket_starts(tickets: DataFrame, bucket: Column) -> DataFrame:
-    """How many rows come before each ``bucket``, as its ``start``."""
+    """The ``count`` of each ``bucket``, and how many rows come before it, as its ``start``."""
     sizes = tickets.groupBy(bucket).count()
     ends = running(sizes, "end", SUM, F.col("count"), order=["bucket"])
-    return ends.select("bucket", (F.col("end") - F.col("count")).alias("start"))
+    return ends.select("bucket", "count", (F.col("end") - F.col("count")).alias("start"))
 
 
 def _in_random_order(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, int]:
@@ -91,6 +98,8 @@ def _in_random_order(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[Dat
 
     def shuffle(arrived: pa.Table) -> pa.Table:
         """The row without a key brings the start. Sorting undoes the chance order of arrival."""
+        if pc.max(arrived["count"]).as_py() != len(arrived) - 1:
+            raise ValueError("the documents changed after they were counted; save them first")
         settled = pc.sort_indices(arrived, [("key", "ascending"), ("copy_no", "ascending")])
         order = fisher_yates(len(arrived) - 1, (seed, arrived["bucket"][0].as_py()))
         positions = pc.max(arrived["start"]).as_py() + np.arange(len(order))
@@ -122,6 +131,9 @@ def write_shards(
     ``slot`` are replaced, and all others are kept. A shard without rows has no folder, so an empty
     table gives an empty one.
 
+    ``docs`` is scanned to count the buckets and again to fill them. If its ids or texts change in
+    between, so that a bucket's count is off, the job fails rather than give two rows one slot.
+
     Returns the table as written.
     """
     if n_shards < 1 or bucket_bytes < 1 or seed < 0:

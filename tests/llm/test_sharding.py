@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from kithdex.errors import OutputExistsError
@@ -92,6 +93,29 @@ def test_failed_tasks_change_no_place(spark, tmp_path, failures):
     assert len(failures) > 3
 
 
+def test_columns_that_differ_between_scans_change_no_place(spark, tmp_path):
+    docs = corpus(spark, [(n % 900, prose(n % 900, 3)) for n in range(1000)])
+    stamped = docs.withColumn("loaded_at", F.now())
+    result = write_shards(stamped, str(tmp_path / "stamped"), 3)
+    assert_even_and_gapless(result, 3)
+    assert ids_in_order(result) == ids_in_order(write_shards(docs, str(tmp_path / "plain"), 3))
+
+
+def test_rows_that_share_id_and_text_keep_their_places_in_any_layout(spark, tmp_path):
+    def places(name, numbers):
+        docs = numbers.select(F.lit(7).alias("doc_id"), F.lit("the same").alias("text"), "id")
+        return picked(write_shards(docs, str(tmp_path / name), 3), "id", "shard", "slot")
+
+    assert places("up", spark.range(0, 60, 1, 4)) == places("down", spark.range(59, -1, -1, 1))
+
+
+def test_texts_that_change_between_scans_are_refused(spark, tmp_path):
+    docs = spark.range(1000).toDF("doc_id").withColumn("text", F.now().cast("string"))
+    with pytest.raises(PythonException, match="changed after they were counted"):
+        write_shards(docs, str(tmp_path / "shards"), 3)
+    assert not list(tmp_path.glob("shards/shard=*"))
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 5])
 def test_fewer_rows_than_shards(spark, tmp_path, n_rows):
     docs = corpus(spark, [(n, None) for n in range(n_rows)])
