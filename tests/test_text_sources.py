@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import time
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -137,6 +138,14 @@ def test_choosing_one_file_leaves_its_offsets_unchanged(spark, tmp_path, line_fo
     assert set(map(tuple, lines.collect())) == {row[1:] for row in expected if row[1] == chosen}
 
 
+def test_scans_that_are_cut_differently_fail_rather_than_lose_offsets(spark, tmp_path):
+    write_files(tmp_path, {"a": "x\n"})
+    elsewhere = F.udf(lambda: time.time_ns(), "long").asNondeterministic()
+    scanned = text.scan_lines(spark, str(tmp_path)).withColumn("_block", elsewhere())
+    with pytest.raises(SparkRuntimeException, match="split in two ways"):
+        text.with_offsets(scanned).collect()
+
+
 def test_no_job_examines_small_files(spark, tmp_path):
     write_files(tmp_path, {"cr": numbers_ending_in("\r"), "lf": numbers_ending_in("\n")})
     assert jobs_run_by(spark, lambda: text.read_lines(spark, str(tmp_path))) == 0
