@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.operators.graph.friendships import FriendGraph
+from kithdex.operators.graph.sketches import pairs_within
 from kithdex.operators.links import LINK, both_directions
 from kithdex.plans.pairing import tiled_join
 from kithdex.plans.scratch import Stage, materialize
@@ -15,9 +16,8 @@ from kithdex.plans.skew import lookup
 # The rows that doubling the jumps may take by default: so many per friendship, and so many anyway.
 _ROUTES_PER_FRIENDSHIP = 16
 _MIN_ROUTES = 10_000_000
-# Sketches have 2 ** bits registers, for standard errors of about 2.3% and 3.3%.
+# Sketches have 2 ** bits registers, for a standard error of about 2.3%.
 _REACH_SKETCH_BITS = 11
-_DISTANCE_SKETCH_BITS = 10
 
 
 def breadth_first(
@@ -147,13 +147,11 @@ def estimate_distance_distribution(graph: FriendGraph, max_hops: int = 6) -> Dat
     """
     n_users = graph.degrees.count()
     n_possible = n_users * (n_users - 1) // 2
-    n_others = F.coalesce(F.sum(F.hll_sketch_estimate("sketch") - 1), F.lit(0))
     estimates = [graph.friendships.count()]
-    sketches = Stage.save(_one_hop_sketches(graph, _DISTANCE_SKETCH_BITS))
-    while len(estimates) < max_hops:
-        sketches = sketches.advance(_one_hop_further(graph, sketches.rows), n_others=n_others)
-        estimates.append(min(n_possible, max(estimates[-1], sketches.measures["n_others"] // 2)))
-    sketches.discard()
+    top_user = graph.degrees.orderBy(F.desc("n_friends"), "user_id").first()
+    sketched = pairs_within(graph, top_user.user_id, max_hops) if top_user else [0] * max_hops
+    for n_pairs in sketched[1:]:
+        estimates.append(min(n_possible, max(estimates[-1], n_pairs)))
     return graph.links.sparkSession.range(1, max_hops + 1, numPartitions=1).select(
         F.col("id").alias("hops"),
         F.lit(estimates).cast("array<bigint>")[F.col("id") - 1].alias("est_pairs"),
