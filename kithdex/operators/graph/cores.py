@@ -1,40 +1,32 @@
 """Core numbers: the largest k such that a user is in a group where all have k friends inside.
 
-Every user starts as a candidate for each level k up to a cheap upper bound, with the ``support`` of
-the friends who are candidates too. Candidates with less than k support drop out and tell their
-friends. All levels are peeled at the same time, and a level is set aside as soon as it is stable.
+Upper bounds are lowered step by step, which settles most graphs. Long chains would take too many
+steps, so what is left of them is peeled: every user starts as a candidate for each level k up to
+their bound, with the ``support`` of the friends who are candidates too. Candidates with less than k
+support drop out and tell their friends. All levels are peeled at the same time, and a level is set
+aside as soon as it is stable.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.operators.graph.components import component_labels
+from kithdex.operators.graph.core_bounds import core_bounds
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import PAIR, both_directions, pair_of
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.sets import SetTable
 from kithdex.plans.skew import lookup
 
+# Lowering the bounds is so much cheaper than peeling that it gets this many times the iterations.
+_STEPS_PER_ITERATION = 8
 
-def _upper_bounds(graph: FriendGraph) -> DataFrame:
-    """The largest k such that k of a user's friends have k friends. It is small even for a hub."""
-    # The window sees one row per distinct degree, of which there are at most 2 * sqrt(friendships).
-    n_as_popular = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("n_friends")))
-    return (
-        graph.tell_friends(graph.degrees)
-        .groupBy("user_id", "n_friends")
-        .count()
-        .withColumn("bound", F.least("n_friends", n_as_popular))
-        .groupBy("user_id")
-        .agg(F.max("bound").alias("bound"))
-    )
 
-
-def _ties(graph: FriendGraph) -> DataFrame:
+def _ties(graph: FriendGraph, bounds: DataFrame) -> DataFrame:
     """Each edge with the ``highest`` level at which both its users are candidates."""
-    bounded = graph.friendships_with(materialize(_upper_bounds(graph)))
+    bounded = graph.friendships_with(bounds)
     highest = F.least("bound_a", "bound_b").alias("highest")
     return both_directions(materialize(bounded.select(*PAIR, highest)))
 
@@ -105,24 +97,27 @@ def _with_cascades(candidates: DataFrame, ties: SetTable) -> DataFrame:
 def core_numbers(graph: FriendGraph, cascade_every: int = 48) -> DataFrame:
     """The exact ``core_number`` of each user with friends, however many iterations it takes.
 
-    Every ``cascade_every`` iterations, chains of users who would fall one by one fall at once.
-    A social graph without long chains has usually settled before the first time.
+    A social graph without long chains is usually settled by its bounds alone. Otherwise, chains of
+    users who would fall one by one fall at once, and again every ``cascade_every`` iterations.
     """
+    bounds, are_exact = core_bounds(graph, _STEPS_PER_ITERATION * cascade_every)
+    if are_exact:
+        return graph.degrees.join(bounds.toDF("user_id", "core_number"), "user_id")
     # There are at most sqrt(2 * friendships) levels, so these sets are small.
     levels = {
         "present": F.collect_set("level"),
         "unstable": F.collect_set(F.when(_drops_out(), F.col("level"))),
     }
-    ties = _ties(graph)
+    ties = _ties(graph, bounds)
     tie_sets = SetTable(ties.withColumn("tie", F.struct("friend_id", "highest")), "user_id", "tie")
     state = Stage.save(_candidates(ties), **levels)
     cores, iteration = [], 0
     while unstable := state.measures["unstable"]:
         is_unstable = F.col("level").isin(unstable)
         candidates = state.rows.where(is_unstable)
-        iteration += 1
         if iteration % cascade_every == 0:
             candidates = materialize(_with_cascades(candidates, tie_sets))
+        iteration += 1
         following = Stage.save(_peeled(candidates, tie_sets), **levels)
         if len(unstable) < len(state.measures["present"]):
             cores.append(state.rows.where(~is_unstable))

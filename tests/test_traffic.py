@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kithdex.operators.graph import distances
+from kithdex.operators.graph import cores, distances
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.traffic import measured, random_links, saved_graph
@@ -20,3 +20,12 @@ def test_distance_sketches_leave_out_what_the_top_user_reaches(spark, tmp_path):
     exact = np.cumsum([at[hops] / 2 for hops in range(1, 7)])
     assert [row[1] for row in found] == pytest.approx(exact, rel=0.1)
     assert traffic.shuffled_bytes + traffic.written_bytes < 600 * len(links)
+
+
+def test_core_numbers_shuffle_rows_only_to_lay_out_the_graph(spark, tmp_path):
+    links = random_links(600, 1500, n_at_hub=200)
+    graph, friends = saved_graph(spark, links), brute_force.friends_of(links)
+    with measured(spark, tmp_path, rows_per_task=2000) as traffic:
+        found = rows_of(cores.core_numbers(graph).drop("n_friends"))
+    assert dict(found) == brute_force.core_numbers(friends)
+    assert traffic.shuffled_rows < 5 * len(links)
