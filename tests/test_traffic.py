@@ -1,11 +1,13 @@
 """Jobs give right answers within a budget of shuffled rows and bytes, in tasks of bounded size."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from kithdex.operators.graph import cores, distances
+from kithdex.operators.learning import embeddings
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.traffic import measured, random_links, saved_graph
@@ -29,3 +31,14 @@ def test_core_numbers_shuffle_rows_only_to_lay_out_the_graph(spark, tmp_path):
         found = rows_of(cores.core_numbers(graph).drop("n_friends"))
     assert dict(found) == brute_force.core_numbers(friends)
     assert traffic.shuffled_rows < 5 * len(links)
+
+
+def test_starting_points_of_embeddings_are_neither_stored_nor_shuffled(spark, tmp_path):
+    ring = [link for a, b in pairwise([*range(2000), 0]) for link in ((a, b), (b, a))]
+    graph = saved_graph(spark, ring)
+    start = np.array([row[1] for row in rows_of(embeddings.user_embeddings(graph, iterations=0))])
+    with measured(spark, tmp_path) as traffic:
+        found = [row[1] for row in rows_of(embeddings.user_embeddings(graph, iterations=1))]
+    sums = start + np.roll(start, 1, axis=0) + np.roll(start, -1, axis=0)
+    assert np.allclose(found, sums / np.linalg.norm(sums, axis=1, keepdims=True))
+    assert traffic.shuffled_bytes + traffic.written_bytes < 3.5 * start.nbytes
