@@ -6,6 +6,7 @@ at its own users on the days around its own adds.
 
 import math
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,12 +114,11 @@ class AddingBursts(_AddHistoryJob):
 
     def _touched_slots(self, nearby: DataFrame, new_slots: DataFrame, n_days: int) -> Stage:
         """The slots of the sessions that have a new add and are either long or possibly cut off."""
-        related = lookup(nearby, new_slots.select("user_id").distinct(), "user_id", "left_semi")
         reach = n_days * MICROS_PER_DAY - sequences.to_micros(self.gap)
         in_reach = F.greatest(F.col("slot") - F.col("start"), F.col("end") - F.col("slot")) <= reach
         is_new, session = F.isnotnull("cell"), Window.partitionBy("user_id", "start")
         touched = (
-            sequences.session_slots(related, self.gap)
+            sequences.session_slots(nearby, self.gap)
             .join(new_slots, ["user_id", "slot"], "left")
             .withColumn("is_whole", F.bool_or(F.when(is_new, in_reach)).over(session))
             .where(F.isnotnull("is_whole"))
@@ -126,19 +126,32 @@ class AddingBursts(_AddHistoryJob):
         )
         return Stage.save(touched, n_cut=F.count_if(~F.col("is_whole")))
 
+    def _of_busy_users(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """The new adds of users with ``min_targets`` adds near enough to be in one session."""
+        n_days = math.ceil(self.min_targets * self.gap / timedelta(days=1))
+        counts = self._history_around(added, max(n_days, 0), batch_id).groupBy("user_id").count()
+        busy = materialize(counts.where(F.col("count") >= self.min_targets).select("user_id"))
+        return lookup(added, busy, "user_id", "left_semi")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = sequences.with_slots(self._record(batch, batch_id, "user_id"), self.gap)
+        suspect = self._of_busy_users(self._record(batch, batch_id, "user_id"), batch_id)
+        added = sequences.with_slots(suspect, self.gap)
         cell = cell_of(day_of(F.col("slot")), "user_id")
         new_slots = materialize(added.select("user_id", "slot", cell).distinct())
-        n_days = math.ceil(2 * self.gap / timedelta(days=1))
+        n_days, found = math.ceil(2 * self.gap / timedelta(days=1)), []
         while True:
+            users = materialize(new_slots.select("user_id").distinct())
             history = self._history_around(new_slots, n_days, batch_id)
-            nearby = sequences.with_slots(history, self.gap)
+            related = materialize(lookup(history, users, "user_id", "left_semi"))
+            nearby = sequences.with_slots(related, self.gap)
             slots = self._touched_slots(nearby, new_slots, n_days)
+            found.append(sequences.bursts(nearby, slots.rows.where("is_whole"), self.min_targets))
             if not slots.measures["n_cut"]:
                 break
-            n_days *= _MARGIN_GROWTH
-        self.sessions.commit(sequences.bursts(nearby, slots.rows, self.min_targets), batch_id)
+            # Only the sessions that may be cut off are looked at again.
+            cut = slots.rows.where(~F.col("is_whole") & F.isnotnull("cell"))
+            new_slots, n_days = cut.select(new_slots.columns), n_days * _MARGIN_GROWTH
+        self.sessions.commit(reduce(DataFrame.union, found), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

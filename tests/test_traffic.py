@@ -1,14 +1,20 @@
 """Jobs give right answers within a budget of shuffled rows and bytes, in tasks of bounded size."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from kithdex.filesystem import Folder
 from kithdex.operators.graph import cores, distances
 from kithdex.operators.learning import embeddings
-from tests import brute_force
+from kithdex.plans.scratch import materialize
+from kithdex.sources.tables import SCHEMAS
+from kithdex.streaming import patterns
+from kithdex.streaming.inbox import Inbox
+from tests import brute_force, odd_tables
 from tests.comparing import rows_of
 from tests.traffic import measured, random_links, saved_graph
 
@@ -42,3 +48,20 @@ def test_starting_points_of_embeddings_are_neither_stored_nor_shuffled(spark, tm
     sums = start + np.roll(start, 1, axis=0) + np.roll(start, -1, axis=0)
     assert np.allclose(found, sums / np.linalg.norm(sums, axis=1, keepdims=True))
     assert traffic.shuffled_bytes + traffic.written_bytes < 3.5 * start.nbytes
+
+
+def adds_at(spark, adds: list[tuple]):
+    """Events from triples of a user, a friend and minutes since the start."""
+    times = [odd_tables.START + timedelta(minutes=minutes) for *_, minutes in adds]
+    rows = [(no, *add[:2], "add", time, time) for no, (add, time) in enumerate(zip(adds, times))]
+    return materialize(spark.createDataFrame(rows, SCHEMAS["link_events"]))
+
+
+def test_one_long_session_does_not_make_a_batch_look_at_everyone_again(spark, tmp_path):
+    adds = [(0, no, 30 * no) for no in range(150)] + [(user, 0, user) for user in range(1, 5000)]
+    batch = adds_at(spark, adds)
+    job = patterns.AddingBursts(Folder(spark, str(tmp_path / "home")), Inbox(str(tmp_path)))
+    with measured(spark, tmp_path) as traffic:
+        job.store(batch, 0)
+    assert rows_of(job.result().select("user_id", "n_adds", "n_targets")) == [(0, 150, 150)]
+    assert traffic.shuffled_rows < 6 * len(adds)
