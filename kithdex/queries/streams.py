@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithdex.plans.scratch import scratch_folder
+from kithdex.plans.skew import tasks_for
 from kithdex.queries.inputs import REPORT_DAY, friend_graph, stored_profiles
 from kithdex.sources.tables import read_table
 from kithdex.sources.text import POSITION
@@ -14,9 +15,11 @@ from kithdex.streaming.job import StreamJob
 def _backfill(spark: SparkSession, data_dir: str, job: type[StreamJob], *arguments) -> DataFrame:
     home = scratch_folder(spark, job.__name__)
     arrival_order = ["received_at", "event_id"] if job.reads == "link_events" else POSITION
-    inbox = replay(read_table(spark, data_dir, job.reads), arrival_order, (home / "inbox").path)
+    rows = read_table(spark, data_dir, job.reads)
+    inbox = replay(rows, arrival_order, (home / "inbox").path)
     # Spark cannot merge the partitions of stream state, so their number follows the input's size.
-    partitions = max(spark.sparkContext.defaultParallelism, inbox.files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, inbox.files_per_batch, tasks_for(spark, rows.count()))
     return job(home, inbox, *arguments).catch_up(partitions)
 
 

@@ -15,8 +15,8 @@ from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import LINK, PAIR, pair_of
 from kithdex.operators.profiles import compute_ages
 from kithdex.plans.ranking import top_per_group
-from kithdex.plans.scratch import materialize
-from kithdex.plans.skew import lookup
+from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.skew import in_bounded_tasks, lookup
 from kithdex.sources.tables import SCHEMAS
 from kithdex.streaming.history import MICROS_PER_DAY, History, cell_of, day_of
 from kithdex.streaming.inbox import Inbox
@@ -197,9 +197,10 @@ class MostAddedUsers(_OncePerEvent):
         )
         added = self.days.commit(_daily_totals(new), batch_id)
         window_start = F.timestamp_micros(F.col("start") * MICROS_PER_DAY)
+        nearby = self.days.read_around(added, through=batch_id, n_days=reach)
+        days = Stage.save(nearby.join(added.select("friend_id").distinct(), "friend_id", "semi"))
         windows = (
-            self.days.read_around(added, through=batch_id, n_days=reach)
-            .join(added.select("friend_id").distinct(), "friend_id", "left_semi")
+            in_bounded_tasks(days.rows, "friend_id", self.n_days * days.n_rows)
             .withColumn("start", F.explode(F.sequence(day - reach, day)))
             .groupBy(window_start.alias("window_start"), "friend_id")
             .agg(F.sum("n_adds").alias("n_adds"))

@@ -12,7 +12,7 @@ from kithdex.operators.graph import cores, distances
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
 from kithdex.sources.tables import SCHEMAS
-from kithdex.streaming import patterns
+from kithdex.streaming import events, patterns
 from kithdex.streaming.inbox import Inbox
 from tests import brute_force, odd_tables
 from tests.comparing import rows_of
@@ -65,3 +65,12 @@ def test_one_long_session_does_not_make_a_batch_look_at_everyone_again(spark, tm
         job.store(batch, 0)
     assert rows_of(job.result().select("user_id", "n_adds", "n_targets")) == [(0, 150, 150)]
     assert traffic.shuffled_rows < 6 * len(adds)
+
+
+def test_weekly_counts_are_summed_in_tasks_of_bounded_size(spark, tmp_path):
+    batch = adds_at(spark, [(0, friend, 0) for friend in [*range(3000), 7]])
+    job = events.MostAddedUsers(Folder(spark, str(tmp_path / "home")), Inbox(str(tmp_path)), k=1)
+    with measured(spark, tmp_path, rows_per_task=500) as traffic:
+        job.store(batch, 0)
+    assert rows_of(job.result().select("friend_id", "n_adds")) == [(7, 2)] * 7
+    assert max(traffic.tasks_by_stage.values()) >= 7 * 3000 / 500
