@@ -1,48 +1,91 @@
 """Who matters in the network by influence."""
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithdex.operators.links import LINK, usable_links
-from kithdex.plans.scratch import Stage, materialize
-from kithdex.plans.sets import SetTable
+from kithdex.operators.links import LINK
+from kithdex.plans.blocks import KEPT, Block, BlockedLinks, Parcel, compress, decompress
+from kithdex.plans.scratch import Stage
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ITERATIONS_PER_CHECKPOINT = 20
+
+
+def _packed(shares: np.ndarray) -> bytes:
+    """Doubles with their like bytes side by side, so that the exponents compress."""
+    return compress(shares.view(np.uint8).reshape(-1, 8).T)
+
+
+def _unpacked(payload: bytes) -> np.ndarray:
+    return decompress(payload, np.uint8).reshape(8, -1).T.flatten().view(np.float64)
+
+
+def _count_links(block: Block, _: dict[int, bytes]) -> Iterator[Parcel]:
+    """Tell the listers how many of this block's users each slot leads to."""
+    yield Parcel(block.number, KEPT, b"", len(block.users))
+    for peer, slots, _ in block.inbound:
+        yield Parcel(peer, block.number, compress(np.bincount(slots)))
+
+
+def _shared_out(
+    n_blocks: int, block: Block, scores: np.ndarray, n_listed: np.ndarray
+) -> Iterator[Parcel]:
+    """For every block, the shares of its slots followed by the score stranded at dead ends."""
+    shares, stranded = scores / np.maximum(n_listed, 1), scores[n_listed == 0].sum()
+    sums = {peer: np.bincount(slots, shares[seats]) for peer, slots, seats in block.outbound}
+    yield Parcel(block.number, KEPT, compress(n_listed))
+    for peer in range(n_blocks):
+        yield Parcel(peer, block.number, _packed(np.append(sums.get(peer, []), stranded)))
+
+
+def _first_scores(block: Block, inbox: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    n_listed = np.zeros(len(block.users), np.int64)
+    for peer, slots, seats in block.outbound:
+        np.add.at(n_listed, seats, decompress(inbox[peer], np.int64)[slots])
+    return np.ones(len(block.users)), n_listed
+
+
+def _next_scores(
+    damping: float, n_users: float, block: Block, inbox: dict[int, bytes]
+) -> tuple[np.ndarray, np.ndarray]:
+    arrived = {peer: _unpacked(inbox[peer]) for peer in sorted(inbox) if peer != KEPT}
+    received = np.full(len(block.users), sum(shares[-1] for shares in arrived.values()) / n_users)
+    for peer, slots, seats in block.inbound:
+        np.add.at(received, seats, arrived[peer][slots])
+    return 1 - damping + damping * received, decompress(inbox[KEPT], np.int64)
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every id in ``links``, following who lists whom.
 
     One-sided links count; repeats and self-links do not. Users who list nobody share their score
-    among everyone, so the scores sum to 1.
+    among everyone, so the scores sum to 1. An iteration shuffles at most one number per link.
     """
-    followed = materialize(
-        usable_links(links).where(F.col("user_id") != F.col("friend_id")).distinct()
-    )
-    lists = SetTable(followed, *LINK)
-    everyone = links.select(F.explode(F.array(*LINK)).alias("user_id")).dropna()
-    is_dead_end = F.col("n_listed") == 0
-    state = Stage.save(
-        followed.unionByName(everyone, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.count("friend_id").alias("n_listed"), F.lit(1.0).alias("score")),
-        stranded=F.count_if(is_dead_end),
-    )
+    blocks = BlockedLinks(links.select(LINK))
+    saved = Stage.save(blocks.deliver(None, _count_links), n_users=F.sum("measure"))
     # Scores average 1 while they are iterated, and are scaled to sum to 1 at the end.
-    n_users = max(state.n_rows, 1)
-    for _ in range(iterations):
-        shares = state.rows.where(~is_dead_end).select(
-            F.col("user_id").alias("lister_id"), (F.col("score") / F.col("n_listed")).alias("share")
-        )
-        received = lists.fan_out(shares, "lister_id", "user_id").select("user_id", "share")
-        own = state.rows.select(
-            "user_id", F.lit(state.measures["stranded"] / n_users).alias("share"), "n_listed"
-        )
-        state = state.advance(
-            received.unionByName(own, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.max("n_listed").alias("n_listed"),
-                (1 - damping + damping * F.sum("share")).alias("score"),
-            ),
-            stranded=F.coalesce(F.sum(F.when(is_dead_end, F.col("score"))), F.lit(0.0)),
-        )
-    return state.rows.select("user_id", (F.col("score") / n_users).alias("score"))
+    n_blocks, n_users = blocks.n_blocks, saved.measures["n_users"] or 1
+
+    def pass_on(scores_of, block: Block, inbox: dict[int, bytes]) -> Iterator[Parcel]:
+        return _shared_out(n_blocks, block, *scores_of(block, inbox))
+
+    def finish(scores_of, block: Block, inbox: dict[int, bytes]) -> Iterator[tuple]:
+        scores, _ = scores_of(block, inbox)
+        return zip(block.users.tolist(), (scores / n_users).tolist())
+
+    parcels, scores_of = saved.rows, _first_scores
+    for iteration in range(iterations):
+        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            saved = saved.advance(parcels)
+            parcels = saved.rows
+        parcels = blocks.deliver(parcels, partial(pass_on, scores_of))
+        scores_of = partial(_next_scores, damping, n_users)
+    ranks = blocks.deliver(parcels, partial(finish, scores_of), "user_id BIGINT, score DOUBLE")
+    return saved.advance(ranks).rows

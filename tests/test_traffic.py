@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from kithdex.filesystem import Folder
-from kithdex.operators.graph import cores, distances
+from kithdex.operators.graph import centrality, cores, distances
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
 from kithdex.sources.tables import SCHEMAS
@@ -74,3 +74,12 @@ def test_weekly_counts_are_summed_in_tasks_of_bounded_size(spark, tmp_path):
         job.store(batch, 0)
     assert rows_of(job.result().select("friend_id", "n_adds")) == [(7, 2)] * 7
     assert max(traffic.tasks_by_stage.values()) >= 7 * 3000 / 500
+
+
+def test_pagerank_shuffles_rows_only_to_lay_out_the_links(spark, tmp_path):
+    links = [*random_links(1000, 4000)[::3], (2000, None), (2001, 2001)]
+    stored = saved_graph(spark, links).links
+    with measured(spark, tmp_path, rows_per_task=1000) as traffic:
+        scores = dict(rows_of(centrality.pagerank(stored, iterations=5)))
+    assert scores == pytest.approx(brute_force.pagerank(links, iterations=5), rel=1e-10)
+    assert traffic.shuffled_rows < 3 * len(links)
