@@ -9,14 +9,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithdex import settings
 from kithdex.operators.events import adds_of_others, is_add, usable_events
 from kithdex.operators.links import LINK, PAIR, pair_of, usable_links
 from kithdex.plans.ordered import MAX, SUM, running
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.sets import SetTable
 from kithdex.plans.skew import HotKeys, lookup
 
 _STORED, _QUESTION, _EVENT = range(3)
+# A user's log is read through at each add, so it is kept to this fraction of an inline set.
+_LOG_FRACTION = 1 / 8
+_MOST_BROADCAST_USERS = 200_000
 
 
 def _moment(time: Column, kind: int, tiebreak: str) -> Column:
@@ -24,15 +28,19 @@ def _moment(time: Column, kind: int, tiebreak: str) -> Column:
     return F.struct(*parts).alias("moment")
 
 
-def _flips(links: DataFrame, events: DataFrame) -> DataFrame:
-    """The moments at which a link really changes, with ``step`` 1 for on and -1 for off."""
+def _entries(links: DataFrame, events: DataFrame) -> DataFrame:
+    """Each ``moment`` at which a link's ``state`` is set to 1 or 0. Repeats are kept."""
     stored = usable_links(links).select(
         *LINK, _moment(F.lit(None).cast("timestamp"), _STORED, "user_id"), F.lit(1).alias("state")
     )
     logged = usable_events(events).select(
         *LINK, _moment(F.col("event_time"), _EVENT, "event_id"), is_add().cast("int")
     )
-    entries = stored.union(logged)
+    return stored.union(logged)
+
+
+def _flips(entries: DataFrame) -> DataFrame:
+    """The moments at which a link really changes, with ``step`` 1 for on and -1 for off."""
     with_previous = running(
         entries.distinct(),
         "previous",
@@ -90,19 +98,14 @@ def _link_questions(asks: DataFrame, flips: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
 
-def mutual_friends_at_add_time(links: DataFrame, events: DataFrame) -> DataFrame:
-    """For each add, the ``n_mutual`` ids on both lists just then, and ``was_listed_back``.
+def _from_flips(asks: DataFrame, flips: DataFrame) -> DataFrame:
+    """Parts of the answers for adds between users with any number of links and events.
 
     A shared id changes a pair's count when one of its two links flips while the other is on, so
     the count at each add is a running sum of such changes. Where the links flip more often than
     the pair is asked about, they are probed at each add instead. Either way, the many events of a
     hot link are never multiplied by the many events of a hot pair.
     """
-    flips = materialize(_flips(links, events))
-    asked_at = _moment(F.col("event_time"), _QUESTION, "event_id")
-    asks = materialize(
-        adds_of_others(events).select("event_id", *LINK, *pair_of(*LINK), asked_at).distinct()
-    )
     answers = materialize(_level_at(flips, _link_questions(asks, flips), LINK).where("level = 1"))
 
     def listed(purpose: str) -> DataFrame:
@@ -115,6 +118,93 @@ def mutual_friends_at_add_time(links: DataFrame, events: DataFrame) -> DataFrame
         summed.select("event_id", "level", F.lit(False).alias("is_back"))
         .union(probed.select("event_id", F.lit(1), F.lit(False)))
         .union(listed("back").select("event_id", F.lit(0), F.lit(True)))
+    )
+
+
+def _with_list(asks: DataFrame, logs: DataFrame, user: str, name: str, hot: HotKeys) -> DataFrame:
+    """Add the array ``name`` of the distinct ids that ``user`` lists at each moment."""
+
+    def has_happened(entry: Column) -> Column:
+        return F.isnull(entry.time) | (entry.time < F.col("moment.time"))
+
+    def is_in_force(entry: Column, place: Column) -> Column:
+        later = F.get("log", place + 1)
+        is_replaced = later.friend_id.eqNullSafe(entry.friend_id) & has_happened(later)
+        return (entry.state == 1) & has_happened(entry) & ~is_replaced
+
+    listed = F.coalesce(F.filter("log", is_in_force)["friend_id"], F.array())
+    return hot.join(asks, logs.toDF(user, "log"), user, "left").withColumn(name, listed).drop("log")
+
+
+def _others_on(listed: str) -> Column:
+    return F.array_remove(F.array_remove(listed, F.col("user_id")), F.col("friend_id"))
+
+
+def _from_logs(asks: DataFrame, logs: DataFrame, hot: HotKeys) -> DataFrame:
+    """The answers for adds between two users who both have a log."""
+    own = _with_list(asks, logs, "user_id", "own", hot)
+    return _with_list(own, logs, "friend_id", "theirs", hot).select(
+        "event_id",
+        F.size(F.array_intersect(_others_on("own"), "theirs")),
+        F.array_contains("theirs", F.col("user_id")),
+    )
+
+
+def _from_probes(asks: DataFrame, logs: DataFrame, flips: DataFrame, hot: HotKeys) -> DataFrame:
+    """Parts of the answers where only ``quiet_id`` has a log, by probing the other user's links."""
+    adder_is_quiet = F.col("quiet_id") == F.col("user_id")
+    known = materialize(_with_list(asks, logs, "quiet_id", "listed", hot))
+    others = _others_on("listed")
+    sought = F.when(adder_is_quiet, F.array_append(others, F.col("user_id"))).otherwise(others)
+    questions = known.withColumn("sought", F.explode(sought)).select(
+        "event_id",
+        "moment",
+        F.when(adder_is_quiet, F.col("friend_id")).otherwise(F.col("user_id")).alias("user_id"),
+        F.col("sought").alias("friend_id"),
+        (F.col("sought") == F.col("user_id")).alias("is_back"),
+    )
+    found = _level_at(flips, questions, LINK).where("level = 1")
+    probed = found.select("event_id", (~F.col("is_back")).cast("int"), "is_back")
+    is_back = ~adder_is_quiet & F.array_contains("listed", F.col("user_id"))
+    return probed.union(known.select("event_id", F.lit(0), is_back))
+
+
+def mutual_friends_at_add_time(links: DataFrame, events: DataFrame) -> DataFrame:
+    """For each add, the ``n_mutual`` ids on both lists just then, and ``was_listed_back``.
+
+    A quiet user's few links and events travel as one sorted *log*, which gives their list at any
+    moment. Those of a busy user stay in separate rows.
+    """
+    entries = _entries(links, events)
+    longest = _LOG_FRACTION * settings.INLINE_SET_SIZE.read(links.sparkSession)
+    counted = Stage.save(entries.groupBy("user_id").count().where(F.col("count") > longest))
+    busy = F.broadcast(counted.rows) if counted.n_rows <= _MOST_BROADCAST_USERS else counted.rows
+    hubs = HotKeys.among(counted.rows, "user_id", "count")
+    flips = materialize(_flips(hubs.join(entries, busy, "user_id", "left_semi")))
+    log = F.sort_array(F.collect_list(F.struct("friend_id", "moment.time", "moment.id", "state")))
+    quiet = hubs.join(entries, busy, "user_id", "left_anti")
+    logs = materialize(quiet.groupBy("user_id").agg(log.alias("log")))
+
+    added = adds_of_others(events).select("event_id", *LINK, "event_time")
+    hot = HotKeys.find(added.select(F.explode(F.array(*LINK)).alias("user_id")), "user_id")
+    added = added.distinct()
+    for user in LINK:
+        added = hot.join(added, busy.toDF(user, f"{user}_count"), user, "left")
+    quiet_ids = [F.when(F.isnull(f"{user}_count"), F.col(user)) for user in LINK]
+    asks = materialize(
+        added.select(
+            "event_id",
+            *LINK,
+            _moment(F.col("event_time"), _QUESTION, "event_id"),
+            F.array_compact(F.array(*quiet_ids)).alias("quiet_ids"),
+        )
+    )
+    neither, one, both = (asks.where(F.size("quiet_ids") == n_quiet) for n_quiet in range(3))
+    one = one.withColumn("quiet_id", F.get("quiet_ids", 0)).drop("quiet_ids")
+    return (
+        _from_flips(neither.select("event_id", *LINK, *pair_of(*LINK), "moment"), flips)
+        .union(_from_probes(one, logs, flips, hot))
+        .union(_from_logs(both.drop("quiet_ids"), logs, hot))
         .groupBy("event_id")
         .agg(F.sum("level").alias("n_mutual"), F.bool_or("is_back").alias("was_listed_back"))
     )
@@ -128,7 +218,7 @@ def friendship_periods(links: DataFrame, events: DataFrame) -> DataFrame:
     """
     time, step, starts = F.col("time"), F.col("step"), F.col("level") == 2
     steps = materialize(
-        _flips(links, events)
+        _flips(_entries(links, events))
         .where(F.col("user_id") != F.col("friend_id"))
         .groupBy(*pair_of(*LINK), F.col("moment.time").alias("time"))
         .agg(F.sum(step).alias("step"))

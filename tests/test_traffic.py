@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from kithdex.filesystem import Folder
+from kithdex.operators import history
 from kithdex.operators.graph import centrality, cores, distances
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
@@ -83,3 +84,13 @@ def test_pagerank_shuffles_rows_only_to_lay_out_the_links(spark, tmp_path):
         scores = dict(rows_of(centrality.pagerank(stored, iterations=5)))
     assert scores == pytest.approx(brute_force.pagerank(links, iterations=5), rel=1e-10)
     assert traffic.shuffled_rows < 3 * len(links)
+
+
+def test_quiet_users_mutual_friends_do_not_travel_one_by_one(spark, tmp_path):
+    links = random_links(100, 3000)
+    friends, pairs = brute_force.friends_of(links), links[::2]
+    stored, log = saved_graph(spark, links).links, adds_at(spark, [(*pair, 0) for pair in pairs])
+    with measured(spark, tmp_path) as traffic:
+        found = rows_of(history.mutual_friends_at_add_time(stored, log))
+    assert found == [(no, len(friends[a] & friends[b]), True) for no, (a, b) in enumerate(pairs)]
+    assert traffic.shuffled_rows < 5 * len(links)
