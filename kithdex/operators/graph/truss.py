@@ -1,6 +1,7 @@
 """The close-knit backbone of the network, in which mutual friends back every friendship.
 
-Triangles are listed once. Those with a weak side are then dropped until none is left.
+Triangles are listed once. Those with a weak side are then dropped until none is left. As soon as a
+pass drops only a small share, the rest stay where they are and only the losses are followed.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,13 @@ from kithdex.operators.graph.components import component_labels
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.graph.triangles import CORNERS, SIDES, side_counts, sides_of, triangles
 from kithdex.operators.links import PAIR, pair_of
-from kithdex.plans.scratch import Stage, materialize
-from kithdex.plans.skew import HotKeys, lookup
+from kithdex.plans.scratch import Stage, bucketed, materialize
+from kithdex.plans.skew import HotKeys, lookup, tasks_for
+
+# Whole passes go on while each leaves less than this share of the triangles.
+_SHARE_LEFT = 0.75
+# Following the losses is so much cheaper than a pass that it gets this many times the iterations.
+_STEPS_PER_ITERATION = 3
 
 
 def _weak_sides(found: DataFrame, min_mutual: int) -> DataFrame:
@@ -38,13 +44,39 @@ def _doomed_sides(found: DataFrame, min_mutual: int, hot: HotKeys) -> DataFrame:
     return lookup(grouped, falling, "label", "left_semi").select(PAIR)
 
 
+def _falling(stage: Stage, min_mutual: int, hot: HotKeys, max_steps: int) -> tuple[DataFrame, bool]:
+    """The triangles that fall within ``max_steps``, and whether all others are known to stay."""
+    n_tasks = tasks_for(stage.rows.sparkSession, len(SIDES) * stage.n_rows)
+    key, salted = hot.salted_keys(PAIR), hot.salted(sides_of(stage.rows), PAIR, CORNERS)
+    sides = bucketed(salted.repartition(n_tasks, *key), n_tasks, key)
+    counts = bucketed(sides.groupBy(PAIR).count().repartition(n_tasks, *PAIR), n_tasks, PAIR)
+
+    def in_buckets(few: DataFrame, keys: list[str]) -> DataFrame:
+        # With any other number of partitions, Spark may shuffle the bucketed side of the join.
+        return few.repartition(n_tasks, *keys).hint("shuffle_hash")
+
+    def resting_on(weak: DataFrame) -> DataFrame:
+        sought = in_buckets(hot.repeated(weak.select(PAIR), PAIR), key)
+        return sides.join(sought, key, "left_semi").select(CORNERS).distinct()
+
+    fallen, n_before = Stage.save(resting_on(counts.where(F.col("count") < min_mutual))), 0
+    for _ in range(max_steps):
+        if fallen.n_rows == n_before:
+            break
+        hit = counts.join(in_buckets(side_counts(fallen.rows), PAIR), PAIR)
+        n_before = fallen.n_rows
+        fallen = fallen.advance(resting_on(hit.where(F.expr("count - n_mutual") < min_mutual)))
+    return fallen.rows, fallen.n_rows == n_before
+
+
 def mutual_friend_truss(
     graph: FriendGraph, min_mutual: int = 2, cascade_every: int = 16
 ) -> DataFrame:
     """The largest set of friendships in which each has ``min_mutual`` triangles inside the set.
 
-    Every ``cascade_every`` iterations, chains of friendships that would fall one by one fall at
-    once. A social graph without long chains has usually settled before the first time.
+    Every ``cascade_every`` passes, or a few times as many steps of following the losses, chains of
+    friendships that would fall one by one fall at once. A social graph without long chains has
+    usually settled before the first time.
     """
     if min_mutual < 1:
         raise ValueError("min_mutual must be at least 1")
@@ -53,7 +85,14 @@ def mutual_friend_truss(
     n_before, iteration = None, 0
     while stage.n_rows not in (0, n_before):
         iteration += 1
-        if iteration % cascade_every == 0:
+        is_cascade = iteration % cascade_every == 0
+        if not is_cascade and n_before and stage.n_rows >= _SHARE_LEFT * n_before:
+            fallen, is_all = _falling(stage, min_mutual, hot, _STEPS_PER_ITERATION * cascade_every)
+            stage = stage.advance(stage.rows.join(fallen, CORNERS, "left_anti"))
+            if is_all:
+                break
+            is_cascade = True
+        if is_cascade:
             dropped = _doomed_sides(stage.rows, min_mutual, hot)
         else:
             dropped = _weak_sides(stage.rows, min_mutual)

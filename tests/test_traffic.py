@@ -2,14 +2,14 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from kithdex.filesystem import Folder
 from kithdex.operators import history
-from kithdex.operators.graph import centrality, cores, distances
+from kithdex.operators.graph import centrality, cores, distances, truss
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
 from kithdex.sources.tables import SCHEMAS
@@ -94,3 +94,17 @@ def test_quiet_users_mutual_friends_do_not_travel_one_by_one(spark, tmp_path):
         found = rows_of(history.mutual_friends_at_add_time(stored, log))
     assert found == [(no, len(friends[a] & friends[b]), True) for no, (a, b) in enumerate(pairs)]
     assert traffic.shuffled_rows < 5 * len(links)
+
+
+def test_a_strip_that_unravels_slowly_does_not_move_the_rest_of_the_truss(spark, tmp_path):
+    clique = list(combinations(range(-40, 0), 2))
+    tube = [
+        (user, user - user % 4 + 4 * onward + (user + around) % 4)
+        for user in range(40)
+        for onward, around in [(0, 1), (1, 0), (1, 1)]
+    ]
+    graph = saved_graph(spark, [link for a, b in clique + tube for link in ((a, b), (b, a))])
+    with measured(spark, tmp_path) as traffic:
+        found = rows_of(truss.mutual_friend_truss(graph))
+    assert found == [(a, b, 38) for a, b in clique]
+    assert traffic.shuffled_rows < 12 * len(list(combinations(range(40), 3)))
