@@ -17,7 +17,7 @@ from kithdex.operators.mutual import intersect_lists, pairs_and_lists, shared_en
 from kithdex.operators.profiles import as_friends, compute_ages
 from kithdex.plans.ordered import collected_in_order
 from kithdex.plans.scratch import materialize
-from kithdex.plans.skew import HotKeys, lookup
+from kithdex.plans.skew import HotKeys
 
 # Births after this year are counted unless the caller names another.
 DEFAULT_CUTOFF_YEAR = 1995
@@ -35,13 +35,18 @@ def attach_birthdates(
     return dated.select(*edges.columns, "dob_raw")
 
 
-def attach_ages(edges: DataFrame, ages: DataFrame, on_missing: OnMissing = "error") -> DataFrame:
-    """Add the ``age`` of each ``friend_id``. An unknown age fails the query, or is skipped."""
+def attach_ages(
+    edges: DataFrame, ages: DataFrame, on_missing: OnMissing = "error", n_edges: int = 0
+) -> DataFrame:
+    """Add the ``age`` of each ``friend_id``. An unknown age fails the query, or is skipped.
+
+    Pass ``n_edges``, if known, to bound each task's share of them.
+    """
     if on_missing not in ("error", "skip"):
         raise ValueError(f"on_missing must be 'error' or 'skip', not {on_missing!r}")
     # Unless the ages are saved, Spark may defer working them out and then do so for every link.
     known = materialize(as_friends(ages.select("user_id", "age")))
-    aged = lookup(edges, known, "friend_id", "left")
+    aged = HotKeys.find(edges, "friend_id").join(edges, known, "friend_id", "left", n_edges)
     if on_missing == "skip":
         return aged.where(F.col("age").isNotNull()).select(*edges.columns, "age")
     complaint = F.format_string("friend %d has no valid birth date", "friend_id")
@@ -68,7 +73,8 @@ def youngest_friend_age(
     The other columns identify the list. With a line's position among them, a user who has several
     lines gets a row for each.
     """
-    aged = attach_ages(explode_edges(adjacency), compute_ages(profiles, as_of), on_missing)
+    n_edges = adjacency.agg(F.sum(F.array_size("friends"))).first()[0] or 0
+    aged = attach_ages(explode_edges(adjacency), compute_ages(profiles, as_of), on_missing, n_edges)
     return min_age_per_user(aged, _row_key(adjacency))
 
 

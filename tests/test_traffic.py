@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from kithdex.filesystem import Folder
-from kithdex.operators import history
+from kithdex.operators import birthdates, history
 from kithdex.operators.graph import centrality, cores, distances, truss
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
@@ -108,3 +108,13 @@ def test_a_strip_that_unravels_slowly_does_not_move_the_rest_of_the_truss(spark,
         found = rows_of(truss.mutual_friend_truss(graph))
     assert found == [(a, b, 38) for a, b in clique]
     assert traffic.shuffled_rows < 12 * len(list(combinations(range(40), 3)))
+
+
+def test_ages_are_attached_in_tasks_of_bounded_size(spark, tmp_path):
+    lists = spark.range(50).selectExpr("id AS user_id", "sequence(id, id + 799) AS friends")
+    profiles = spark.range(900).selectExpr("id AS user_id", "concat('1/1/', 1100 + id) AS dob_raw")
+    day = odd_tables.START.date()
+    with measured(spark, tmp_path, rows_per_task=2000) as traffic:
+        found = rows_of(birthdates.youngest_friend_age(lists, profiles, day))
+    assert found == [(user, day.year - 1899 - user) for user in range(50)]
+    assert traffic.most_rows_fetched < 2 * 2000
