@@ -13,6 +13,8 @@ from kithdex.plans.pairing import tiled_join
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import lookup
 
+# Merging sorts the sketches, each of which is worth about this many narrow rows.
+_ROWS_PER_SKETCH = 2
 # The rows that doubling the jumps may take by default: so many per friendship, and so many anyway.
 _ROUTES_PER_FRIENDSHIP = 16
 _MIN_ROUTES = 10_000_000
@@ -124,7 +126,8 @@ def _one_hop_sketches(graph: FriendGraph, bits: int) -> DataFrame:
 def _one_hop_further(graph: FriendGraph, sketches: DataFrame) -> DataFrame:
     """Merge the sketches of each user's friends, which between them cover the user's own."""
     merged = F.hll_union_agg("sketch").alias("sketch")
-    return graph.tell_friends(sketches).groupBy("user_id").agg(merged)
+    n_rows = _ROWS_PER_SKETCH * 2 * graph.friendships.count()
+    return graph.tell_friends(sketches, n_rows).groupBy("user_id").agg(merged)
 
 
 def estimate_two_hop_reach(graph: FriendGraph) -> DataFrame:

@@ -118,3 +118,12 @@ def test_ages_are_attached_in_tasks_of_bounded_size(spark, tmp_path):
         found = rows_of(birthdates.youngest_friend_age(lists, profiles, day))
     assert found == [(user, day.year - 1899 - user) for user in range(50)]
     assert traffic.most_rows_fetched < 2 * 2000
+
+
+def test_reach_sketches_are_merged_in_tasks_of_bounded_size(spark, tmp_path):
+    ring = [link for a, b in pairwise([*range(2000), 0]) for link in ((a, b), (b, a))]
+    graph = saved_graph(spark, ring)
+    with measured(spark, tmp_path, rows_per_task=200) as traffic:
+        found = rows_of(distances.estimate_two_hop_reach(graph))
+    assert found == [(user, 2, 4) for user in range(2000)]
+    assert max(traffic.tasks_by_stage.values()) >= len(ring) / 200
