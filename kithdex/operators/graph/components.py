@@ -7,6 +7,8 @@ constant factor, so the number of passes is logarithmic even for a long chain.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.graph.triangles import CORNERS, triangles
 from kithdex.operators.links import LINK, PAIR, both_directions, pair_of
 from kithdex.plans.scratch import Stage, materialize
-from kithdex.plans.skew import HotKeys, lookup
+from kithdex.plans.skew import HotKeys, lookup, tasks_for
 
 # Keeping the hash lets a large group swallow its neighbours. Changing it breaks up unlucky orders.
 _PASSES_PER_HASH = 4
@@ -73,21 +75,48 @@ def friend_components(graph: FriendGraph) -> DataFrame:
     return lookup(labelled, components, "label").drop("label")
 
 
+def _labels_within_tasks(tied: DataFrame, n_tasks: int) -> DataFrame:
+    """:func:`component_labels` per ``owner_id`` in one shuffle, for owners with few ties."""
+
+    def label(ties: pa.Table) -> pa.Table:
+        owners, owner_nos = np.unique(ties["owner_id"], return_inverse=True)
+        users, user_nos = np.unique(np.append(ties["user_a"], ties["user_b"]), return_inverse=True)
+        codes = np.tile(owner_nos, 2) * len(users) + user_nos
+        members, ends = np.unique(codes, return_inverse=True)
+        roots, ends = np.arange(len(members)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        ids = users[members % len(users)]
+        return pa.table([owners[members // len(users)], ids, ids[roots]], schema.names)
+
+    schema = tied.toDF("owner_id", "user_id", "label").schema
+    parts = tied.withColumn("part", F.pmod(F.xxhash64("owner_id"), F.lit(n_tasks)).cast("int"))
+    return parts.repartitionById(n_tasks, "part").groupBy("part").applyInArrow(label, schema)
+
+
 def friend_circles(graph: FriendGraph) -> DataFrame:
     """Split each user's friends into circles that are connected without passing through the user.
 
-    A triangle ties two friends of each of its corners. All users' circles are solved as one graph,
-    so a hub's circles are spread over the cluster like any others.
+    A triangle ties two friends of each of its corners. An ordinary user's ties meet in one task.
+    Those of all hubs are solved as one graph, which is spread over the cluster.
     """
     ties = [
         F.struct(F.col(owner).alias("owner_id"), *pair_of(*(c for c in CORNERS if c != owner)))
         for owner in CORNERS
     ]
     tied = materialize(triangles(graph).select(F.inline(F.array(*ties))))
-    member = ["owner_id", "user_id"]
+    hubs = HotKeys.find(tied, "owner_id")
+    is_hub, member = hubs.contains("owner_id"), ["owner_id", "user_id"]
+    labels = _labels_within_tasks(tied.where(~is_hub), tasks_for(tied.sparkSession, tied.count()))
+    if hubs:
+        labels = labels.unionByName(component_labels(materialize(tied.where(is_hub)), ["owner_id"]))
     return (
         graph.edges.toDF(*member)
-        .join(component_labels(tied, ["owner_id"]), member, "left")
+        .join(labels, member, "left")
         .groupBy("owner_id", F.coalesce("label", "user_id"))
         .agg(F.min("user_id").alias("circle_id"), F.count("*").alias("n_members"))
         .select(F.col("owner_id").alias("user_id"), "circle_id", "n_members")

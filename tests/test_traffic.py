@@ -9,7 +9,7 @@ import pytest
 
 from kithdex.filesystem import Folder
 from kithdex.operators import birthdates, history
-from kithdex.operators.graph import centrality, cores, distances, truss
+from kithdex.operators.graph import centrality, components, cores, distances, truss
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
 from kithdex.sources.tables import SCHEMAS
@@ -127,3 +127,11 @@ def test_reach_sketches_are_merged_in_tasks_of_bounded_size(spark, tmp_path):
         found = rows_of(distances.estimate_two_hop_reach(graph))
     assert found == [(user, 2, 4) for user in range(2000)]
     assert max(traffic.tasks_by_stage.values()) >= len(ring) / 200
+
+
+def test_circles_of_ordinary_users_take_one_shuffle_of_their_ties(spark, tmp_path):
+    graph = saved_graph(spark, [(a, b) for a in range(40) for b in range(40)])
+    with measured(spark, tmp_path) as traffic:
+        found = rows_of(components.friend_circles(graph))
+    assert found == [(user, int(user == 0), 39) for user in range(40)]
+    assert traffic.shuffled_rows < 1.5 * 3 * len(list(combinations(range(40), 3)))
