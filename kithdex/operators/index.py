@@ -49,8 +49,9 @@ def page_postings(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Cut each token's sorted ``postings`` into arrays of ``page_size``, by ``page_no`` from 1."""
+    sortable = _sortable(postings, order)
     placed = number_rows(
-        _sortable(postings, order), "place", within="token", order=["line_no"], hot=hot
+        sortable, "place", within="token", order=["line_no"], hot=hot, n_rows=postings.count()
     )
     return placed.groupBy("token", F.ceil(F.col("place") / page_size).alias("page_no")).agg(
         F.sort_array(F.collect_list("line_no")).cast("array<bigint>").alias("postings")

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from kithdex import settings
 from kithdex.plans.scratch import Stage, materialize
-from kithdex.plans.skew import HotKeys, Keys, key_list, shuffle_partitions
+from kithdex.plans.skew import (
+    HotKeys,
+    Keys,
+    in_bounded_tasks,
+    key_list,
+    shuffle_partitions,
+)
 
 Order = Sequence[str | Column]
 
@@ -55,11 +61,12 @@ def running(
     within: Keys = (),
     include_own: bool = True,
     hot: HotKeys | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add ``name``: the fold of ``value`` over the rows so far, per ``within`` or over all rows.
 
-    Pass ``hot`` if the hot keys are known from something cheaper to scan than ``rows``.
-    Keys must not be null.
+    Pass ``hot`` if the hot keys are known from something cheaper to scan than ``rows``, and
+    ``n_rows``, if known, to bound what each task sorts. Keys must not be null.
     """
     keys = key_list(within)
 
@@ -89,17 +96,22 @@ def running(
             return group.rows.withColumn(name, whole)
         return over_slices(group.rows)
     hot = HotKeys.find(rows, keys) if hot is None else hot
-    if not hot:
-        return rows.withColumn(name, whole)
     is_hot = hot.contains(keys)
-    return rows.where(~is_hot).withColumn(name, whole).unionByName(over_slices(rows.where(is_hot)))
+    ordinary = in_bounded_tasks(rows.where(~is_hot), keys, n_rows).withColumn(name, whole)
+    return ordinary.unionByName(over_slices(rows.where(is_hot))) if hot else ordinary
 
 
 def number_rows(
-    rows: DataFrame, name: str, *, order: Order, within: Keys = (), hot: HotKeys | None = None
+    rows: DataFrame,
+    name: str,
+    *,
+    order: Order,
+    within: Keys = (),
+    hot: HotKeys | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add ``name``: the row's place from 1, without gaps, per ``within`` or over all rows."""
-    return running(rows, name, SUM, F.lit(1), order=order, within=within, hot=hot)
+    return running(rows, name, SUM, F.lit(1), order=order, within=within, hot=hot, n_rows=n_rows)
 
 
 def _gathered_in_order(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from kithdex.filesystem import Folder
-from kithdex.operators import birthdates, history
+from kithdex.operators import birthdates, history, index
 from kithdex.operators.graph import centrality, components, cores, distances, truss
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
@@ -135,3 +135,11 @@ def test_circles_of_ordinary_users_take_one_shuffle_of_their_ties(spark, tmp_pat
         found = rows_of(components.friend_circles(graph))
     assert found == [(user, int(user == 0), 39) for user in range(40)]
     assert traffic.shuffled_rows < 1.5 * 3 * len(list(combinations(range(40), 3)))
+
+
+def test_postings_are_paged_in_tasks_of_bounded_size(spark, tmp_path):
+    postings = spark.range(40_000).selectExpr("string(id % 400) AS token", "id AS line_no")
+    with measured(spark, tmp_path, rows_per_task=2000) as traffic:
+        found = rows_of(index.page_postings(postings, 100))
+    assert found == sorted((str(no), 1, list(range(no, 40_000, 400))) for no in range(400))
+    assert traffic.most_rows_fetched < 2 * 2000
