@@ -19,6 +19,7 @@ from kithdex.plans.skew import (
     in_bounded_tasks,
     key_list,
     shuffle_partitions,
+    tasks_for,
 )
 
 Order = Sequence[str | Column]
@@ -46,8 +47,10 @@ def total_before(value: str | Column, within: Sequence[str], order: Order) -> Co
     return F.coalesce(F.sum(value).over(_rows_so_far(within, order, False)), F.lit(0))
 
 
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    ranged = rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *order)
+def _sliced(rows: DataFrame, order: Order, n_rows: int = 0) -> DataFrame:
+    spark = rows.sparkSession
+    n_slices = max(2 * shuffle_partitions(spark), tasks_for(spark, n_rows))
+    ranged = rows.repartitionByRange(n_slices, *order)
     return ranged.withColumn("_slice", F.spark_partition_id())
 
 
@@ -72,7 +75,7 @@ def running(
 
     def over_slices(large: DataFrame) -> DataFrame:
         # Slice bounds come from a random sample, so they are fixed before being used twice.
-        sliced = materialize(_sliced(large, [*keys, *order]))
+        sliced = materialize(_sliced(large, [*keys, *order], n_rows))
         slice_key = [*keys, "_slice"]
         earlier = fold.aggregate(F.col("_total")).over(_rows_so_far(keys, ["_slice"], False))
         carried = (
@@ -82,7 +85,8 @@ def running(
         )
         local = fold.aggregate(value).over(_rows_so_far(slice_key, order, include_own))
         return (
-            sliced.withColumn("_local", local)
+            in_bounded_tasks(sliced, slice_key, n_rows)
+            .withColumn("_local", local)
             # At most one row per slice plus one per hot key, however large the input is.
             .join(F.broadcast(carried), slice_key)
             .select(*rows.columns, fold.combine(F.col("_carried"), F.col("_local")).alias(name))

@@ -12,6 +12,7 @@ from kithdex.operators import birthdates, history, index
 from kithdex.operators.graph import centrality, components, cores, distances, truss
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
+from kithdex.plans.skew import HotKeys
 from kithdex.sources.tables import SCHEMAS
 from kithdex.streaming import events, patterns
 from kithdex.streaming.inbox import Inbox
@@ -143,3 +144,13 @@ def test_postings_are_paged_in_tasks_of_bounded_size(spark, tmp_path):
         found = rows_of(index.page_postings(postings, 100))
     assert found == sorted((str(no), 1, list(range(no, 40_000, 400))) for no in range(400))
     assert traffic.most_rows_fetched < 2 * 2000
+
+
+def test_a_very_frequent_token_is_listed_in_tasks_of_bounded_size(spark, tmp_path):
+    postings = materialize(spark.range(40_000).selectExpr("'the' AS token", "id AS line_no"))
+    hot = HotKeys.find(postings, "token", threshold=1000)
+    with measured(spark, tmp_path, rows_per_task=400) as traffic:
+        found = rows_of(index.collect_postings(postings, "numeric", 1000, hot))
+    pages = np.arange(40_000).reshape(-1, 1000).tolist()
+    assert found == [("the", no, str(page)) for no, page in enumerate(pages, 1)]
+    assert traffic.most_rows_fetched < 8 * 400
