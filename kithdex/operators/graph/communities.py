@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kithdex.functions.numbers import steady
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import LINK, PAIR, attach_to_both, both_directions, hot_users, pair_of
-from kithdex.plans.scratch import Stage, materialize
+from kithdex.plans.scratch import Stage, bucketed, materialize
 from kithdex.plans.sets import SetTable
-from kithdex.plans.skew import lookup
+from kithdex.plans.skew import lookup, tasks_for
 
 _VOTES_PER_CHECKPOINT = 2
 # Users move at the same time. Holding some back each sweep keeps neighbours from trading places.
@@ -60,24 +60,36 @@ class _WeightedGraph:
         self.volume = volume
         self._percent_moving = percent_moving
         self._hubs = hot_users(ties)
+        self._n_tasks = tasks_for(ties.sparkSession, 2 * ties.count())
+        links = both_directions(ties.where(F.col("user_a") != F.col("user_b")))
+        key = self._hubs.salted_keys("friend_id")
+        spread = self._hubs.salted(links, "friend_id", "user_id").repartition(self._n_tasks, *key)
+        self._links = bucketed(spread.sortWithinPartitions(key), self._n_tasks, key)
 
     def _options(self, nodes: DataFrame) -> DataFrame:
-        """Each node's own and neighbouring communities, with their ``total`` strengths."""
+        """Each node's own and neighbouring communities, with their ``total`` strengths.
+
+        The links stay in their buckets, and one shuffle serves both the sum and the last join.
+        """
+        hubs = self._hubs
+        key, far_key = map(hubs.salted_keys, LINK)
         totals = nodes.groupBy("community").agg(F.sum("strength").alias("total"))
-        placed = lookup(nodes, totals, "community")
-        neighbours = self._hubs.join(
-            both_directions(self.ties.where(F.col("user_a") != F.col("user_b"))),
-            placed.select(F.col("user_id").alias("friend_id"), "community", "total"),
-            "friend_id",
-        )
+        placed = lookup(nodes.select("user_id", "community"), totals, "community")
+        friends = hubs.repeated(placed.withColumnRenamed("user_id", "friend_id"), "friend_id")
+        neighbours = self._links.join(self._beside(friends, far_key), far_key)
         columns = ["user_id", F.col("community").alias("option"), "total"]
-        options = (
-            neighbours.select(*columns, "weight")
-            .union(placed.select(*columns, F.lit(0)))
-            .groupBy("user_id", "option", "total")
+        offered = neighbours.select(*columns, "weight").union(placed.select(*columns, F.lit(0)))
+        return (
+            hubs.salted(offered, "user_id", "option")
+            .repartition(self._n_tasks, *key)
+            .groupBy(*key, "option", "total")
             .agg(F.sum("weight").alias("weight"))
+            .join(self._beside(hubs.repeated(nodes, "user_id"), key), key)
         )
-        return self._hubs.join(options, nodes, "user_id")
+
+    def _beside(self, few: DataFrame, key: list[str]) -> DataFrame:
+        """Lay out one row per node like the links, in parts that are small enough to hash."""
+        return few.repartition(self._n_tasks, *key).hint("shuffle_hash")
 
     def _sweep(self, nodes: DataFrame) -> Stage:
         """Measure the nodes' modularity, and find each one's ``next`` community and ``gain``."""

@@ -6,10 +6,11 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
 from kithdex.operators import birthdates, history, index
-from kithdex.operators.graph import centrality, components, cores, distances, truss
+from kithdex.operators.graph import centrality, communities, components, cores, distances, truss
 from kithdex.operators.learning import embeddings
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys
@@ -32,6 +33,20 @@ def test_distance_sketches_leave_out_what_the_top_user_reaches(spark, tmp_path):
     assert traffic.shuffled_bytes + traffic.written_bytes < 600 * len(links)
 
 
+def test_a_modularity_sweep_shuffles_each_link_once(spark, tmp_path):
+    links = random_links(200, 5000)
+    graph = saved_graph(spark, links)
+    ties = graph.friendships.withColumn("weight", F.lit(1))
+    level = communities._WeightedGraph(ties, len(links), percent_moving=70)
+    alone = ["user_id", "n_friends AS strength", "0L AS inside", "user_id AS community"]
+    nodes = graph.degrees.selectExpr(*alone)
+    with measured(spark, tmp_path) as traffic:
+        reached = level._sweep(nodes).measures["modularity"]
+    friends = brute_force.friends_of(links)
+    assert reached == pytest.approx(brute_force.modularity(friends, dict(zip(friends, friends))))
+    assert traffic.shuffled_rows < 1.5 * len(links)
+
+
 def test_core_numbers_shuffle_rows_only_to_lay_out_the_graph(spark, tmp_path):
     links = random_links(600, 1500, n_at_hub=200)
     graph, friends = saved_graph(spark, links), brute_force.friends_of(links)
