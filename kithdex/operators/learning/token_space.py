@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithdex.functions.numbers import steady
+from kithdex.operators.learning.occurrences import Occurrences
 from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys
 
@@ -39,7 +40,7 @@ def _gram(points: DataFrame, width: int) -> np.ndarray:
     return np.array([row[1:] for row in sorted(by_axis.agg(*sums).collect())]).reshape(-1, width)
 
 
-def _multiplied(entries: DataFrame, points: DataFrame, hot: HotKeys, width: int) -> DataFrame:
+def _multiplied(occurrences: Occurrences, points: DataFrame, width: int) -> DataFrame:
     """Each token's sum, over its lines, of the mean point of the line's other tokens."""
     line = Window.partitionBy("line_no")
     own = [F.col("point")[axis] * F.col("scale") for axis in range(width)]
@@ -48,7 +49,7 @@ def _multiplied(entries: DataFrame, points: DataFrame, hot: HotKeys, width: int)
         for axis, value in enumerate(own)
     ]
     sums = [F.sum(f"axis_{axis}") * F.col("scale") for axis in range(width)]
-    company = hot.join(entries, points, "token").select("token", "scale", *others)
+    company = occurrences.with_vectors(points).select("token", "scale", *others)
     return company.groupBy("token", "scale").agg(F.array(*sums).alias("point"))
 
 
@@ -80,7 +81,7 @@ def topic_leanings(lines: DataFrame, hot: HotKeys, n_topics: int) -> DataFrame:
     )
     if not points.n_rows:
         return points.rows.select("token", F.col("point").alias("weights"))
-    growth = np.inf
+    occurrences, growth = Occurrences(entries, hot, n_topics), np.inf
     while True:
         sizes, axes = np.linalg.eigh(_gram(points.rows, n_topics))
         kept = sizes > _NEGLIGIBLE * sizes.max()
@@ -89,7 +90,7 @@ def topic_leanings(lines: DataFrame, hot: HotKeys, n_topics: int) -> DataFrame:
         if abs(growth - previous) <= _TOLERANCE * growth:
             break
         orthonormal = materialize(points.rows.withColumn("point", _times(basis @ axes[:, kept].T)))
-        points = points.advance(_multiplied(entries, orthonormal, hot, n_topics))
+        points = points.advance(_multiplied(occurrences, orthonormal, n_topics))
     in_anchors = np.zeros((n_topics, n_topics))
     in_anchors[:, : kept.sum()] = basis @ np.linalg.inv(_anchors(points.rows, basis) @ basis)
     in_anchors /= np.linalg.norm(np.linalg.pinv(basis) @ in_anchors, axis=0) + _NEGLIGIBLE

@@ -3,7 +3,7 @@
 Each line is taken to draw its tokens partly from one topic and partly from the vocabulary at large.
 Topics start from the company that all tokens keep, and are refined by assigning lines to topics and
 counting again until the fit stops improving. The model is a table with a row per token, so the
-vocabulary can be of any size. Only tables with a fixed number of rows per topic are broadcast.
+vocabulary can be of any size. Only tables with a bounded number of rows are broadcast.
 """
 
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.functions.numbers import steady
+from kithdex.operators.learning.occurrences import Occurrences
 from kithdex.operators.learning.token_space import topic_leanings
 from kithdex.operators.vocabulary import non_empty_tokens
 from kithdex.plans.ranking import top_per_group
@@ -32,7 +33,7 @@ class Topics(NamedTuple):
 class _Corpus:
     """Numbered lines as sets of non-empty tokens."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, n_topics: int):
         tokens = F.array_distinct(non_empty_tokens(F.col("line"))).alias("tokens")
         saved = Stage.save(lines.select("line_no", tokens), n_entries=F.sum(F.size("tokens")))
         self.lines = saved.rows
@@ -40,6 +41,7 @@ class _Corpus:
         self.counts = materialize(self.entries.groupBy("token").agg(F.count("*").alias("n_lines")))
         self._n_entries = saved.measures["n_entries"] or 1
         self.hot = HotKeys.find(self.entries, "token")
+        self._occurrences = Occurrences(self.entries, self.hot, n_topics)
 
     def describe(self, assigned: DataFrame) -> DataFrame:
         """Each token's ``share`` of each topic, and its ``lift`` over its share of everything."""
@@ -66,7 +68,7 @@ class _Corpus:
         best = F.array_max("scores")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         assigned = (
-            self.hot.join(self.entries, materialize(weights), "token")
+            self._occurrences.with_vectors(materialize(weights))
             .groupBy("line_no")
             .agg(F.array(*sums).alias("scores"))
             .withColumns({"topic_id": F.array_position("scores", best), "confidence": 1 / odds})
@@ -93,7 +95,7 @@ def learn_topics(
     Refinement ends when it improves the fit by less than the share ``tolerance``. A topic's leading
     tokens are those that set it apart most, so one that is frequent everywhere leads nowhere.
     """
-    corpus = _Corpus(lines)
+    corpus = _Corpus(lines, n_topics)
     assigned = corpus.assign(topic_leanings(corpus.lines, corpus.hot, n_topics), n_topics)
     fit = 0.0
     while True:

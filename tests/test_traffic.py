@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kithdex.filesystem import Folder
 from kithdex.operators import birthdates, history, index
 from kithdex.operators.graph import centrality, communities, components, cores, distances, truss
-from kithdex.operators.learning import embeddings
+from kithdex.operators.learning import embeddings, token_space
 from kithdex.plans.scratch import materialize
 from kithdex.plans.skew import HotKeys
 from kithdex.sources.tables import SCHEMAS
@@ -84,6 +84,17 @@ def test_one_long_session_does_not_make_a_batch_look_at_everyone_again(spark, tm
     assert traffic.shuffled_rows < 6 * len(adds)
 
 
+def test_vectors_of_common_tokens_are_not_shuffled_with_each_occurrence(spark, tmp_path):
+    token = "concat(id % 20, '-', pmod(hash(id, no), 30))"
+    tokens = f"array_distinct(transform(sequence(1, 8), no -> {token})) AS tokens"
+    lines = materialize(spark.range(4000).selectExpr("id AS line_no", tokens))
+    with measured(spark, tmp_path) as traffic:
+        found = rows_of(token_space.topic_leanings(lines, HotKeys(), 20))
+    leanings = {(token.partition("-")[0], np.argmax(weights)) for token, weights in found}
+    assert len(leanings) == len({topic for _, topic in leanings}) == 20
+    assert traffic.shuffled_rows < 3 * 8 * 4000
+
+
 def test_weekly_counts_are_summed_in_tasks_of_bounded_size(spark, tmp_path):
     batch = adds_at(spark, [(0, friend, 0) for friend in [*range(3000), 7]])
     job = events.MostAddedUsers(Folder(spark, str(tmp_path / "home")), Inbox(str(tmp_path)), k=1)
