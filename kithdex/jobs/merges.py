@@ -5,19 +5,29 @@ one that stops leaves the old table readable, and merging the same input twice c
 ``seed_path`` names plain Parquet data that stands in for the table until it has a version.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithdex.filesystem import Folder
 from kithdex.jobs.intake import DEFAULT_OPTIONS, Intake, JobOptions
 from kithdex.operators import events, mutual
 from kithdex.operators.graph import accounts
 from kithdex.operators.graph.friendships import FriendGraph
+from kithdex.operators.links import LINK, PAIR
 from kithdex.operators.profiles import latest_profiles, merge_profiles
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import bucketed, materialize
+from kithdex.plans.skew import tasks_for
 from kithdex.sources.parsers import good_lines
 from kithdex.sources.snapshots import SnapshotTable
 from kithdex.sources.tables import PROFILE_FIELDS, SCHEMAS, empty_table, read_parquet, write_table
 
+# Sorted ids take fewer bytes under zstd than as entries of a dictionary.
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# Once this share of the users edit their lists, picking out their pairs costs more than it saves.
+_WIDE_SHARE = 0.1
+
 
 def _seed(spark: SparkSession, path: str | None, like: str) -> DataFrame:
     return read_parquet(spark, path, like) if path else empty_table(spark, SCHEMAS[like])
@@ -78,6 +88,10 @@ def _link_states_path(version: Folder) -> str:
     return (version / "_state" / "links").path
 
 
+def _n_users(rows: DataFrame) -> int:
+    return rows.agg(F.approx_count_distinct("user_id")).first()[0]
+
+
 def refresh_mutual_friends(
     spark: SparkSession,
     links_path: str,
@@ -96,14 +110,27 @@ def refresh_mutual_friends(
     if not table.exists():
         links = read_parquet(spark, links_path, like="friend_links")
         with table.new_version() as version:
-            mutual.mutual_friends(links).write.parquet(version.path)
-            events.states_of_links(links).distinct().write.parquet(_link_states_path(version))
+            pairs = mutual.mutual_friends(links).sortWithinPartitions(PAIR)
+            pairs.write.options(**_COMPACT).parquet(version.path)
+            listed = links.select(LINK).distinct().sortWithinPartitions(LINK)
+            states = events.states_of_links(listed)
+            states.write.options(**_COMPACT).parquet(_link_states_path(version))
     stored, old_states = table.read(), spark.read.parquet(_link_states_path(table.current()))
-    states = materialize(events.update_states(old_states, log).drop("was_stored"))
-    changes = materialize(mutual.mutual_friend_changes(stored, states.where("is_listed"), log))
+    if _n_users(log) > _WIDE_SHARE * _n_users(old_states):
+        # In the same buckets, the table and its changes are compared and merged after one shuffle.
+        n_buckets = tasks_for(spark, stored.count())
+        save = partial(bucketed, n_buckets=n_buckets, keys=PAIR, **_COMPACT)
+        stored = save(stored.repartition(n_buckets, *PAIR).sortWithinPartitions(PAIR))
+        states, editors = events.apply_events(old_states, log), None
+    else:
+        states, editors, save = events.update_states(old_states, log), log, materialize
     with table.new_version() as version:
-        mutual.apply_mutual_friend_changes(stored, changes).write.parquet(version.path)
-        states.write.parquet(_link_states_path(version))
+        states.drop("was_stored").write.options(**_COMPACT).parquet(_link_states_path(version))
+        links = spark.read.parquet(_link_states_path(version)).where("is_listed")
+        changes = save(mutual.mutual_friend_changes(stored, links, editors))
+        merged = mutual.apply_mutual_friend_changes(stored, changes)
+        # The folder is there by now, with nothing but the link states in it.
+        merged.write.options(**_COMPACT).parquet(version.path, mode="append")
         intake.write_quarantine(version)
     return changes
 

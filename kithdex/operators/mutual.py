@@ -6,6 +6,7 @@ other are compared; one-sided pairs and self pairs are reported with nothing in
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,11 @@ from kithdex.operators.links import (
     select_pairs,
     usable_links,
 )
+from kithdex.plans.linked_lists import LinkedLists
 from kithdex.plans.overlap import side_by_side
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.sets import SetTable
-from kithdex.plans.skew import HotKeys, lookup
+from kithdex.plans.skew import HotKeys, lookup, tasks_for
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
@@ -63,6 +65,52 @@ def intersect_lists(pairs: DataFrame, lists: SetTable, name: str = "shared") ->
     return shared.union(pairs.where(~is_reciprocal()).select(*PAIR, F.array()))
 
 
+def _hubs(links: DataFrame) -> HotKeys:
+    """The users who list, or are listed, very often."""
+    return HotKeys.find(links, "id", lambda few: few.select(F.explode(F.array(*LINK)).alias("id")))
+
+
+def intersect_all_lists(
+    links: DataFrame,
+    name: str = "shared",
+    labelled: Callable[[DataFrame], DataFrame] = lambda links: links,
+    labels: pa.Array | None = None,
+) -> DataFrame:
+    """:func:`intersect_lists` for every linked pair, which needs no table of pairs beforehand.
+
+    ``labelled`` may add a text to each link, to stand on the list in place of the friend. Lists
+    travel packed if they hold ``bigint`` ids, or if ``labels`` names all those texts in byte order.
+    """
+    links = usable_links(links)
+    entries = labelled(links)
+    value = entries.columns[-1]
+    if {kind for _, kind in links.dtypes} != {"bigint"} or (labels is None and value not in LINK):
+        unpacked = pairs_and_lists(links, lambda listed: labelled(listed).select("user_id", value))
+        return intersect_lists(*unpacked, name)
+    hubs = _hubs(links)
+    lists = LinkedLists(entries, hubs, tasks_for(links.sparkSession, links.count()), labels)
+    shared = lists.intersections().toDF(*PAIR, name)
+    if not hubs:
+        return shared
+    to_hub = hubs.contains("friend_id")
+    from_hub = F.when(F.isnull("user_id"), to_hub).otherwise(hubs.contains("user_id"))
+    of_hubs = entries.where(from_hub).select("user_id", value).toDF("hub", "value")
+    of_hubs = materialize(of_hubs.distinct())
+    found = (
+        lists.sought_at_hubs()
+        .join(of_hubs, of_hubs.columns, "left_semi")
+        .groupBy(pair_of("user", "hub"))
+        .agg(F.sort_array(F.collect_list("value")).alias(name))
+    )
+    with_one_hub = canonical_pairs(links.where(from_hub != to_hub)).join(found, PAIR, "left")
+    if_returned = F.coalesce(F.when(is_reciprocal(), F.col(name)), F.array())
+    shared = shared.union(with_one_hub.select(*PAIR, if_returned))
+    among_hubs = Stage.save(canonical_pairs(links.where(from_hub & to_hub)))
+    if not among_hubs.n_rows:
+        return shared
+    return shared.union(intersect_lists(among_hubs.rows, SetTable(of_hubs, "hub", "value"), name))
+
+
 def _mutual_friends_of(wanted: DataFrame, pairs: DataFrame) -> DataFrame:
     lists = lists_for(wanted.where(is_reciprocal()), links_of(pairs))
     return intersect_lists(wanted, lists, "mutual_friends")
@@ -71,7 +119,7 @@ def _mutual_friends_of(wanted: DataFrame, pairs: DataFrame) -> DataFrame:
 def mutual_friends(links: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """The ascending ``mutual_friends`` of every linked pair, or of those that are requested."""
     if requests is None:
-        return intersect_lists(*pairs_and_lists(links), "mutual_friends")
+        return intersect_all_lists(links, "mutual_friends")
     pairs = linked_pairs(links)
     return _mutual_friends_of(materialize(select_pairs(pairs, requests)), pairs)
 
@@ -127,19 +175,25 @@ def _involving(pairs: DataFrame, users: DataFrame) -> DataFrame:
     return flagged.where(F.col("_found_a") | F.col("_found_b")).select(pairs.columns)
 
 
-def mutual_friend_changes(stored: DataFrame, links: DataFrame, editors: DataFrame) -> DataFrame:
+def mutual_friend_changes(
+    stored: DataFrame, links: DataFrame, editors: DataFrame | None
+) -> DataFrame:
     """How a ``stored`` result of :func:`mutual_friends` differs from that of the new ``links``.
 
-    ``editors`` holds the ``user_id`` of everyone whose list may have changed. A pair's row depends
-    on its two users' lists alone, so only pairs with an editor are computed again. Each changed
-    pair has a ``change_type`` (``insert``, ``update`` or ``delete``) and its lists ``before`` and
-    ``after``.
+    ``editors`` holds the ``user_id`` of everyone whose list may have changed, or is None if
+    anyone's may have. A pair's row depends on its two users' lists alone, so only pairs with an
+    editor are computed again. Each changed pair has a ``change_type`` (``insert``, ``update`` or
+    ``delete``) and its lists ``before`` and ``after``.
     """
-    editors = materialize(editors.select("user_id").distinct())
-    links = materialize(usable_links(links))
-    pairs = linked_pairs(_involving(links.select(*LINK, *pair_of(*LINK)), editors))
-    after = intersect_lists(pairs, lists_for(pairs.where(is_reciprocal()), links), "after")
-    before = _involving(stored, editors).withColumnRenamed("mutual_friends", "before")
+    before = stored.withColumnRenamed("mutual_friends", "before")
+    if editors is None:
+        after = intersect_all_lists(links, "after")
+    else:
+        editors = materialize(editors.select("user_id").distinct())
+        links = materialize(usable_links(links))
+        pairs = linked_pairs(_involving(links.select(*LINK, *pair_of(*LINK)), editors))
+        after = intersect_lists(pairs, lists_for(pairs.where(is_reciprocal()), links), "after")
+        before = _involving(before, editors)
     change_type = (
         F.when(F.col("before").isNull(), "insert")
         .when(F.col("after").isNull(), "delete")
