@@ -7,20 +7,23 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithdex.functions.dates import birth_year
 from kithdex.functions.formats import MISSING
-from kithdex.operators.links import PAIR, explode_edges
-from kithdex.operators.mutual import intersect_lists, pairs_and_lists, shared_entries
+from kithdex.operators.links import LINK, PAIR, explode_edges, pairs_with_repeats
+from kithdex.operators.mutual import intersect_all_lists, pairs_and_lists, shared_entries
 from kithdex.operators.profiles import as_friends, compute_ages
 from kithdex.plans.ordered import collected_in_order
-from kithdex.plans.scratch import materialize
+from kithdex.plans.scratch import Stage, materialize
 from kithdex.plans.skew import HotKeys
 
 # Births after this year are counted unless the caller names another.
 DEFAULT_CUTOFF_YEAR = 1995
+# Dates travel as numbers while their different texts, which every task then holds, fit in this.
+_MOST_DATE_BYTES = 16 * 1024 * 1024
 
 MatchOn = Literal["value", "id"]
 OnMissing = Literal["error", "skip"]
@@ -106,15 +109,30 @@ def _then_nulls(known: Column, n_unknown: Column) -> Column:
     return F.concat(known, F.array_repeat(F.lit(None).cast("string"), n_unknown.cast("int")))
 
 
+def _date_text() -> Column:
+    return F.coalesce("dob_raw", F.lit(MISSING)).alias("dob_raw")
+
+
+def _all_date_texts(profiles: DataFrame) -> pa.Array | None:
+    """The different texts in byte order, with that for no date, or None if they are too many."""
+    unknown = profiles.sparkSession.range(1, numPartitions=1).select(F.lit(MISSING))
+    different = profiles.select(_date_text()).union(unknown).distinct()
+    # Each text also takes four bytes for its offset.
+    texts = Stage.save(different, n_bytes=F.sum(F.octet_length("dob_raw") + 4))
+    if texts.measures["n_bytes"] > _MOST_DATE_BYTES:
+        return None
+    return texts.rows.toArrow()["dob_raw"].combine_chunks().sort()
+
+
 def _dates_on_both_lists(links: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    def dates_of(listed: DataFrame) -> DataFrame:
-        dated = attach_birthdates(listed, profiles)
-        return dated.select("user_id", F.coalesce("dob_raw", F.lit(MISSING)).alias("dob_raw"))
+    profiles = materialize(profiles.select("user_id", "dob_raw"))
+
+    def dated(listed: DataFrame) -> DataFrame:
+        return attach_birthdates(listed, profiles).select(*LINK, _date_text())
 
-    pairs, lists = pairs_and_lists(links, dates_of)
-    shared = intersect_lists(pairs, lists)
+    shared = intersect_all_lists(links, "shared", dated, _all_date_texts(profiles))
     dates = _then_nulls(F.array_remove("shared", MISSING), F.array_contains("shared", MISSING))
-    return pairs, shared.select(*PAIR, dates.alias("birthdates"))
+    return pairs_with_repeats(links), shared.select(*PAIR, dates.alias("birthdates"))
 
 
 def _dates_of_mutual_friends(links: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +151,7 @@ def _dates_of_mutual_friends(links: DataFrame, profiles: DataFrame) -> tuple[Dat
 def pairs_and_birthdates(
     links: DataFrame, profiles: DataFrame, match_on: MatchOn
 ) -> tuple[DataFrame, DataFrame]:
-    """The saved table of linked pairs, and the same pairs with the ``birthdates`` they share."""
+    """The linked pairs, cheap to scan but perhaps repeated, and each with its ``birthdates``."""
     matchers = {"value": _dates_on_both_lists, "id": _dates_of_mutual_friends}
     if match_on not in matchers:
         raise ValueError(f"match_on must be 'value' or 'id', not {match_on!r}")

@@ -39,6 +39,11 @@ def usable_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("friend_id").isNotNull()).select(LINK)
 
 
+def pairs_with_repeats(links: DataFrame) -> DataFrame:
+    """Every linked pair, once for each of its links. This takes no shuffle."""
+    return usable_links(links).select(pair_of(*LINK))
+
+
 def canonical_pairs(links: DataFrame) -> DataFrame:
     """One row per linked pair, with its ``n_entries`` and who it is ``listed_by``.
 
