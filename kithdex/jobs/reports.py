@@ -18,7 +18,7 @@ from kithdex.functions.formats import report_line
 from kithdex.jobs.intake import DEFAULT_OPTIONS, Intake, JobOptions
 from kithdex.operators import birthdates, index, mutual
 from kithdex.operators.graph.friendships import FriendGraph
-from kithdex.operators.links import explode_edges
+from kithdex.operators.links import explode_edges, pairs_with_repeats
 from kithdex.operators.profiles import latest_profiles
 from kithdex.operators.quality import clean_friend_lists
 from kithdex.plans.ordered import number_rows
@@ -82,9 +82,9 @@ def mutual_friends(
 ) -> None:
     """List the mutual friends of every linked pair of users."""
     report = _Report(spark, output_path, options, intake)
-    pairs, lists = mutual.pairs_and_lists(explode_edges(report.friend_lists(friends_path)))
-    shared = mutual.intersect_lists(pairs, lists, "mutual_friends")
-    report.publish(layouts.format_mutual_friends(shared), layouts.pair_keys(pairs))
+    links = explode_edges(report.friend_lists(friends_path))
+    lines = layouts.format_mutual_friends(mutual.mutual_friends(links))
+    report.publish(lines, layouts.pair_keys(pairs_with_repeats(links)))
 
 
 def chosen_pairs(
