@@ -20,6 +20,7 @@ from kithdex import settings
 from kithdex.operators.events import adds_of_others
 from kithdex.operators.graph.friendships import FriendGraph
 from kithdex.operators.links import LINK, PAIR, both_directions, pair_of
+from kithdex.operators.profiles import as_friends
 from kithdex.plans.ordered import number_rows
 from kithdex.plans.pairing import Memberships, shared_groups, tiled_join
 from kithdex.plans.ranking import RankedLists, top_per_group
@@ -98,10 +99,10 @@ def _has_crowd(deferred: DataFrame) -> bool:
 def candidate_meetings(graph: FriendGraph, edges: DataFrame, k: int, min_mutual: int) -> DataFrame:
     """The evidence from which mutual friends are counted, complete for every pair that can win.
 
-    ``edges`` carry each friend's ``n_friends``.
+    ``edges`` carry each popular friend's ``n_friends``, and are scanned several times.
     """
     groups = edges.select(*LINK, "n_friends").toDF("member", "group", "size")
-    entries = materialize(groups.withColumn("weight", F.lit(1)))
+    entries = groups.withColumn("weight", F.lit(1))
     memberships, finders = Memberships(entries, _MAX_IN_SUBSETS, graph.hubs), [_lowest_ids_per_set]
     if _has_crowd(memberships.deferred):
         memberships = Memberships(entries, _MAX_DEFERRED, graph.hubs)
@@ -116,14 +117,36 @@ def candidate_meetings(graph: FriendGraph, edges: DataFrame, k: int, min_mutual:
     return reduce(DataFrame.unionByName, (find(users, min_mutual) for find in finders), meetings)
 
 
-def _surplus_clones(graph: FriendGraph, k: int) -> DataFrame:
-    """The users who have exactly the same friends as ``k + 1`` lower ids.
+def _joined(graph: FriendGraph, edges: DataFrame, users: Stage, on: str, how: str) -> DataFrame:
+    """Join edges with counted users, which are broadcast if few. The result is cheap to scan."""
+    if users.n_rows <= settings.ROWS_PER_TASK.read(edges.sparkSession):
+        return edges.join(F.broadcast(users.rows), on, how)
+    return materialize(graph.hubs.join(edges, users.rows, on, how))
+
+
+def _edges_with_popularity(graph: FriendGraph) -> DataFrame:
+    """The edges with the friend's ``n_friends``, or 0 if those are too few to defer the friend."""
+    is_popular = F.col("n_friends") > settings.LARGE_GROUP_SIZE.read(graph.links.sparkSession)
+    popular = Stage.save(as_friends(graph.degrees.where(is_popular)))
+    return _joined(graph, graph.edges, popular, "friend_id", "left").fillna(0, ["n_friends"])
+
+
+def _surplus_clones(graph: FriendGraph, edges: DataFrame, k: int) -> DataFrame:
+    """The users who have exactly the same friends as ``k + 1`` lower ids, all of them popular.
 
     They can be on nobody's list, and their own list is that of the last of those, ``stand_in``.
+    Clones with any other friend are too few to be a crowd.
     Friend sets are compared by a 128-bit fingerprint.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "friend_id")) for seed in (1, 2))
-    users = graph.edges.groupBy("user_id").agg(F.array(*digests).alias("fingerprint"))
+    users = materialize(
+        edges.where(F.col("n_friends") > 0)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_popular"), F.array(*digests).alias("fingerprint"))
+        .join(graph.degrees, "user_id")
+        .where(F.col("n_popular") >= F.col("n_friends"))
+        .select("user_id", "fingerprint")
+    )
     stand_ins = (
         top_per_group(users, "fingerprint", ["user_id"], k + 1)
         .where(F.col("place") > k)
@@ -134,7 +157,7 @@ def _surplus_clones(graph: FriendGraph, k: int) -> DataFrame:
 
 
 def _best_strangers(graph: FriendGraph, edges: DataFrame, k: int, min_mutual: int) -> DataFrame:
-    """Suggestions among the users of ``edges``, which carry each friend's ``n_friends``."""
+    """Suggestions among the users of ``edges``, which carry popular friends' ``n_friends``."""
     strangers = (
         candidate_meetings(graph, edges, k, min_mutual)
         .groupBy(PAIR)
@@ -148,11 +171,11 @@ def _best_strangers(graph: FriendGraph, edges: DataFrame, k: int, min_mutual: in
 
 def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) -> DataFrame:
     """For each user, the ``k`` non-friends with the most mutual friends, lower ids first."""
-    edges = graph.edges_with(graph.degrees)
-    clones = Stage.save(_surplus_clones(graph, k))
+    edges = _edges_with_popularity(graph)
+    clones = Stage.save(_surplus_clones(graph, edges, k))
     if not clones.n_rows:
         return _best_strangers(graph, edges, k, min_mutual)
-    without_clones = graph.hubs.join(edges, clones.rows, "user_id", "left_anti")
+    without_clones = _joined(graph, edges, clones, "user_id", "left_anti")
     best = materialize(_best_strangers(graph, without_clones, k, min_mutual))
     copied = lookup(clones.rows, best.withColumnRenamed("user_id", "stand_in"), "stand_in")
     return best.unionByName(copied.drop("stand_in"))

@@ -53,7 +53,7 @@ class Memberships:
             .groupBy("member")
             .agg(largest_first.alias("deferred"))
         )
-        self._max_deferred = max_deferred
+        self._large, self._max_deferred = large, max_deferred
         self._entries = hot_members.join(entries, self.deferred, "member", "left")
 
     def _n_deferred_by_both(self) -> Column:
@@ -67,23 +67,38 @@ class Memberships:
         )
         return sum(also_deferred, F.lit(0))
 
-    def meetings(self) -> DataFrame:
-        """A row per group and pair ``member_a < member_b`` in it that do not both defer it.
+    def _met_in_small_groups(self) -> DataFrame:
+        """Nobody defers these, so both sides of the join are alike and share one shuffle."""
+        small = self._entries.where(F.col("size") <= self._large)
+        grouped = small.select("group", "weight", "member", "deferred").repartition(
+            shuffle_partitions(small.sparkSession), "group"
+        )
+        others = grouped.toDF("group", "other_weight", "other", "other_deferred")
+        met = grouped.join(others, "group").where(F.col("member") < F.col("other"))
+        # The two weights are equal. Reading both keeps Spark from pruning the sides differently.
+        return met.withColumn("weight", F.least("weight", "other_weight")).drop("other_weight")
 
-        ``n_deferred`` is the number of groups that both defer. See :func:`shared_groups`.
-        """
+    def _met_in_large_groups(self) -> DataFrame:
+        large = self._entries.where(F.col("size") > self._large)
         defers = F.coalesce(F.array_contains("deferred", F.col("group")), F.lit(False))
-        active = self._entries.where(~defers)
-        others = self._entries.select(
+        others = large.select(
             "group",
             "size",
             F.col("member").alias("other"),
             F.col("deferred").alias("other_deferred"),
             defers.alias("other_defers"),
         )
+        met = tiled_join(large.where(~defers), others, "group", "size")
+        return met.where(F.col("other_defers") | (F.col("member") < F.col("other")))
+
+    def meetings(self) -> DataFrame:
+        """A row per group and pair ``member_a < member_b`` in it that do not both defer it.
+
+        ``n_deferred`` is the number of groups that both defer. See :func:`shared_groups`.
+        """
+        in_small = self._met_in_small_groups()
         return (
-            tiled_join(active, others, "group", "size")
-            .where(F.col("other_defers") | (F.col("member") < F.col("other")))
+            in_small.union(self._met_in_large_groups().select(in_small.columns))
             .select(
                 F.least("member", "other").alias("member_a"),
                 F.greatest("member", "other").alias("member_b"),
