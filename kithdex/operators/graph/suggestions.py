@@ -181,14 +181,26 @@ def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) ->
     return best.unionByName(copied.drop("stand_in"))
 
 
+def _adds_of_strangers(graph: FriendGraph, events: DataFrame) -> DataFrame:
+    """The distinct adds between non-friends. Taken by pair, each friendship is shuffled once."""
+    by_a = F.col("user_id") < F.col("friend_id")
+    pairs = (
+        adds_of_others(events)
+        .groupBy(pair_of(*LINK))
+        .agg(F.bool_or(by_a).alias("by_a"), F.bool_or(~by_a).alias("by_b"))
+        .join(graph.friendships, PAIR, "left_anti")
+    )
+    was_added = F.when(by_a, F.col("by_a")).otherwise(F.col("by_b"))
+    return both_directions(pairs).where(was_added).select(LINK)
+
+
 def backtest(graph: FriendGraph, events: DataFrame, k: int = 10) -> DataFrame:
     """For each ``list_length`` up to ``k``, how well that many suggestions foretold later adds.
 
     A target is a distinct add of somebody who was not a friend. ``hit_share`` is the share of
     suggestions that were targets, and ``recall`` the share of targets that were suggested.
     """
-    added = adds_of_others(events).select(LINK).distinct()
-    targets = Stage.save(added.join(graph.edges, LINK, "left_anti").withColumn("hit", F.lit(1)))
+    targets = Stage.save(_adds_of_strangers(graph, events).withColumn("hit", F.lit(1)))
     by_place = (
         friend_suggestions(graph, k)
         .withColumnsRenamed({"candidate_id": "friend_id", "place": "list_length"})
